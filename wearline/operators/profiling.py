@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wearline import schemas as S
 from wearline.functions.numeric import clip, finite
-from wearline.operators.assembly import has_reading_key
+from wearline.operators.assembly import has_reading_key, label_completed_runs
 from wearline.operators.cleaning import SENSOR_FLOORS, clean_readings, drop_copies
 from wearline.operators.features import unit_segments
 from wearline.operators.joins import FIRST_CYCLE, LAST_CYCLE, unit_totals
@@ -186,31 +186,64 @@ def feed_quality(feed: DataFrame, late_after: timedelta = timedelta(minutes=10))
 def approx_active_units(feed: DataFrame, jobs: DataFrame, lines: DataFrame) -> DataFrame:
     """Deliveries and estimated distinct units and readings per plant and week, per plant, and in all.
 
-    Messages are sketched per unit and week before any join. The sketches keep the smallest hashes, so neither
-    the order of messages nor their redelivery changes an estimate.
+    Messages are sketched once, and the totals are unions of the weekly sketches. A sketch keeps the smallest
+    hashes, so neither the order of messages nor their redelivery changes an estimate.
     """
-    unit_weeks = (
+    weeks = (
         feed.where(has_reading_key())
-        .groupBy(S.UNIT, F.trunc(F.col("received_at").cast("date"), "week").alias("week_start"))
+        .join(jobs.join(lines, "line_id").select(S.UNIT, "plant"), S.UNIT, "left")
+        .groupBy("plant", F.trunc(F.col("received_at").cast("date"), "week").alias("week_start"))
         .agg(
             F.count("*").alias("deliveries"),
+            F.theta_sketch_agg(S.UNIT, SKETCH_BITS).alias("units"),
             F.theta_sketch_agg(F.xxhash64(*S.READING_KEY), SKETCH_BITS).alias("readings"),
         )
     )
     grain = F.get(F.lit(["plant_week", "plant", "all"]), F.grouping("plant") + F.grouping("week_start"))
+    estimates = [
+        F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_BITS)).alias(f"approx_{name}")
+        for name in ("units", "readings")
+    ]
     return (
-        unit_weeks.join(jobs.join(lines, "line_id").select(S.UNIT, "plant"), S.UNIT, "left")
-        .rollup("plant", "week_start")
-        .agg(
-            grain.alias("grain"),
-            F.sum("deliveries").alias("deliveries"),
-            F.theta_sketch_estimate(F.theta_sketch_agg(S.UNIT, SKETCH_BITS)).alias("approx_units"),
-            F.theta_sketch_estimate(F.theta_union_agg("readings", SKETCH_BITS)).alias("approx_readings"),
-        )
+        weeks.rollup("plant", "week_start")
+        .agg(grain.alias("grain"), F.sum("deliveries").alias("deliveries"), *estimates)
         .select("grain", "plant", "week_start", "deliveries", "approx_units", "approx_readings")
     )
 
 
+def label_audit(telemetry: DataFrame) -> DataFrame:
+    """Per unit, how many of its stored labels disagree with those that follow from its own readings."""
+    relabelled = label_completed_runs(telemetry.withColumnsRenamed({S.RUL: "stored_rul", S.STATE: "stored_state"}))
+    return relabelled.groupBy(S.UNIT).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.col("stored_rul") != F.col(S.RUL)).alias("wrong_rul"),
+        F.count_if(F.col("stored_state") != F.col(S.STATE)).alias("wrong_state"),
+        F.count_if(F.isnull("stored_state") & F.isnotnull(S.STATE)).alias("missing_state"),
+        F.count_if(F.isnotnull("stored_state") & F.isnull(S.STATE)).alias("unfounded_state"),
+    )
+
+
+def signal_drift(archive: DataFrame, live: DataFrame, signals: Sequence[str] = S.SIGNALS) -> DataFrame:
+    """Per signal, its level, spread and missing share in two tables of distinct, clean readings.
+
+    ``shift`` is the difference of the means in standard deviations of the archive.
+    """
+
+    def describe(readings: DataFrame, side: str) -> DataFrame:
+        return (
+            readings.unpivot([], list(signals), "signal", "value")
+            .groupBy("signal")
+            .agg(
+                F.avg("value").alias(f"{side}_mean"),
+                F.when(F.min("value") == F.max("value"), 0.0).otherwise(F.stddev_pop("value")).alias(f"{side}_std"),
+                F.avg(F.isnull("value").cast("double")).alias(f"{side}_missing"),
+            )
+        )
+
+    shift = F.try_divide(F.col("live_mean") - F.col("archive_mean"), "archive_std")
+    return describe(archive, "archive").join(describe(live, "live"), "signal", "full").withColumn("shift", shift)
+
+
 def _correlation(value: str, target: str) -> list[Column]:
     """Aggregates for the number of complete pairs and their correlation, null if either side is constant."""
     x, y = F.when(F.isnotnull(target), F.col(value)), F.when(F.isnotnull(value), F.col(target))

@@ -49,6 +49,34 @@ def planned_vs_actual_life(feed: DataFrame, jobs: DataFrame, tool_changes: DataF
     )
 
 
+def survival_curve(telemetry: DataFrame, step: int = 20, horizon: int = 400, band_width: int = 20) -> DataFrame:
+    """A life table per speed band: the share of tools that outlive each ``step`` cycles up to ``horizon``.
+
+    A unit without a life label was withdrawn, or is still running, at its last cycle. It counts as at risk for
+    half of that step, so long-lived tools are not left out just because they have not failed yet.
+    """
+    labelled_life = F.max(F.try_add(S.CYCLE, S.RUL))
+    life, end = F.col("life"), F.col("through_cycle")
+    steps = (
+        telemetry.groupBy(S.UNIT)
+        .agg(
+            bin_start(F.max(finite(S.SPEED)), band_width).alias("speed_band"),
+            F.coalesce(labelled_life, F.max(S.CYCLE)).alias("life"),
+            labelled_life.isNotNull().alias("failed"),
+        )
+        .withColumn("through_cycle", F.explode(F.lit(list(range(step, horizon + 1, step)))))
+        .where(life > end - step)
+        .groupBy("speed_band", end)
+        .agg(
+            F.count("*").alias("at_risk"),
+            F.count_if((life <= end) & F.col("failed")).alias("failures"),
+            F.count_if((life <= end) & ~F.col("failed")).alias("withdrawn"),
+        )
+    )
+    hazard = F.col("failures") / (F.col("at_risk") - F.col("withdrawn") / 2)
+    return steps.withColumn("survival", F.product(1 - hazard).over(Window.partitionBy("speed_band").orderBy(end)))
+
+
 def wear_curve_residuals(telemetry: DataFrame, curve: physics.WearCurve = physics.NOMINAL_WEAR) -> DataFrame:
     """Per reading, the share of the unit's cycles so far, the wear expected there, and the wear beyond that."""
     return (

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.operators import profiling
+from wearline.operators.assembly import assemble_telemetry
+from wearline.operators.cleaning import clean_readings
 from wearline.operators.features import engineer_features
+from wearline.plans.ingest import LIVE_TABLES
 from wearline.sources.readers import read_table, read_tables
 
 
@@ -49,3 +52,14 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many tools reported and how many cycles they cut, per plant and week, with totals."""
     return profiling.approx_active_units(*read_tables(spark, data_dir, "sensor_feed", "cutting_jobs", "shop_lines"))
+
+
+def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find units whose stored life or state labels contradict their readings, before a model learns from them."""
+    return profiling.label_audit(read_table(spark, data_dir, "telemetry"))
+
+
+def live_signal_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the live fleet's conditions and sensors have moved from the archive that models are trained on."""
+    telemetry, *live = read_tables(spark, data_dir, "telemetry", *LIVE_TABLES)
+    return profiling.signal_drift(clean_readings(telemetry), assemble_telemetry(*live))

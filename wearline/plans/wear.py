@@ -22,6 +22,11 @@ def planned_vs_actual_life(spark: SparkSession, data_dir: str) -> DataFrame:
     return wear.planned_vs_actual_life(*read_tables(spark, data_dir, *LIVE_TABLES, "shop_lines"))
 
 
+def tool_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that a tool reaches a given age at each cutting speed, counting tools that have not failed too."""
+    return wear.survival_curve(read_table(spark, data_dir, "telemetry"))
+
+
 def wear_curve_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each measured wear with the three-stage wear curve at that point of the tool's life."""
     return wear.wear_curve_residuals(read_table(spark, data_dir, "telemetry"))

@@ -65,7 +65,8 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike cached blocks, the files outlive executors and tell the optimizer their true size.
     """
     path = scratch_folder(df.sparkSession, "table")
-    df.write.parquet(path)
+    # Dictionaries double the time to write measurements, which short-lived files never earn back.
+    df.write.option("parquet.enable.dictionary", False).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -81,6 +82,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file or folder was last changed, in milliseconds since the epoch."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that everything in ``folder`` has been written."""
     system, marker = _locate(spark, child(folder, COMPLETE_MARKER))

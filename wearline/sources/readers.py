@@ -30,17 +30,21 @@ CSV_READ_OPTIONS = {
 }
 
 
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table lies: at ``<name>.parquet``, or else at ``<name>.csv``. Either may be a file or a folder."""
+    parquet, csv = child(data_dir, f"{name}.parquet"), child(data_dir, f"{name}.csv")
+    return csv if not exists(spark, parquet) and exists(spark, csv) else parquet
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, *, exact: bool = False) -> DataFrame:
-    """Read ``<name>.parquet``, or else ``<name>.csv``, and check it against its declared schema.
+    """Read a table and check it against its declared schema.
 
-    Either may be one file or a folder of files. Undeclared Parquet columns are left out, or refused if
-    ``exact`` is set.
+    Undeclared Parquet columns are left out, or refused if ``exact`` is set.
     """
-    schema = S.TABLES[name]
-    parquet, csv = child(data_dir, f"{name}.parquet"), child(data_dir, f"{name}.csv")
-    if not exists(spark, parquet) and exists(spark, csv):
-        return read_csv(spark, csv, schema)
-    return conform(spark.read.parquet(parquet), schema, name, exact=exact)
+    path = table_path(spark, data_dir, name)
+    if path.endswith(".csv"):
+        return read_csv(spark, path, S.TABLES[name])
+    return conform(spark.read.parquet(path), S.TABLES[name], name, exact=exact)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

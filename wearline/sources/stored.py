@@ -66,17 +66,11 @@ class KeyedTable:
     readers that still use them; the storage's retention rules may expire all below the newest snapshot.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: T.StructType,
-        key: Sequence[str],
-        compact_every: int = 50,
-    ):
+    compact_every = 50
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str]):
         self.schema = schema
         self.key = list(key)
-        self.compact_every = compact_every
         change_schema = S.record(**S.fields_of(schema), **{_DELETED: S.BOOLEAN})
         self._snapshots = AppendTable(spark, child(path, "snapshots"), schema)
         self._changes = AppendTable(spark, child(path, "changes"), change_schema)

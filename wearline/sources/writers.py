@@ -14,7 +14,7 @@ from wearline.sources.readers import CSV_DIALECT, CSV_READ_OPTIONS
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table, optionally with one folder per value of the ``partition_by`` columns."""
-    df.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    df.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
