@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 from collections.abc import Mapping, Sequence
 from pathlib import Path
 
@@ -43,6 +45,13 @@ def column(df: DataFrame, name: str, order: Sequence[str] = S.READING_KEY) -> li
     return [row[name] for row in sorted(df.collect(), key=lambda row: [row[key] for key in order])]
 
 
+def physical_plan(df: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:

@@ -1,12 +1,18 @@
 """DuckDB statements of the results of :mod:`wearline.plans.splits`."""
 
-UNIT_SIDES = """
-SELECT unit_id,
-    CASE WHEN row_number() OVER (ORDER BY md5('42:' || unit_id), unit_id) <= ceil(count(*) OVER () / 4)
-         THEN 'test' ELSE 'train' END AS side,
-    count(DISTINCT cycle) AS n_rows
-FROM telemetry GROUP BY unit_id
-"""
+
+def sides_of(table: str) -> str:
+    """The units of a table of readings, with their side and their number of readings."""
+    return f"""
+    SELECT unit_id,
+        CASE WHEN row_number() OVER (ORDER BY md5('42:' || unit_id), unit_id) <= ceil(count(*) OVER () / 4)
+             THEN 'test' ELSE 'train' END AS side,
+        count(DISTINCT cycle) AS n_rows
+    FROM {table} GROUP BY unit_id
+    """
+
+
+UNIT_SIDES = sides_of("telemetry")
 
 UNIT_FOLDS = f"""
 SELECT unit_id, n_rows,

@@ -15,7 +15,8 @@ from wearline.operators.joins import matching
 from wearline.sources.folders import child, output_folder
 from wearline.sources.readers import read_table
 from wearline.sources.stored import KeyedTable
-from wearline.streaming.runtime import Sink, StreamJob, held, table_stream
+from wearline.sources.streams import table_stream
+from wearline.streaming.runtime import Sink, StreamJob, held
 
 # A longer silence ends a session.
 SESSION_GAP_MINUTES = 15

@@ -16,7 +16,8 @@ from wearline.operators.cleaning import drop_copies
 from wearline.operators.joins import matching
 from wearline.sources.folders import child, output_folder
 from wearline.sources.stored import KeyedTable
-from wearline.streaming.runtime import Sink, StreamJob, held, table_stream
+from wearline.sources.streams import table_stream
+from wearline.streaming.runtime import Sink, StreamJob, held
 
 # How far before a failure its messages are looked for.
 WARNING_MINUTES = 60

@@ -14,7 +14,8 @@ from wearline.operators.metrics import error_figures, usable_predictions
 from wearline.sources.folders import child, output_folder
 from wearline.sources.readers import read_tables
 from wearline.sources.stored import AppendTable, KeyedTable
-from wearline.streaming.runtime import Sink, StreamJob, held, table_stream
+from wearline.sources.streams import table_stream
+from wearline.streaming.runtime import Sink, StreamJob, held
 
 SCORES = S.record(message_id=S.LONG, unit_id=S.LONG, cycle=S.LONG, machine_id=S.LONG, predicted_rul=S.DOUBLE)
 

@@ -13,7 +13,8 @@ from wearline.operators.health import HEALTH_WEIGHTS, grade_health, signal_extre
 from wearline.operators.joins import broadcast_if_small, matching
 from wearline.sources.folders import child, output_folder
 from wearline.sources.stored import AppendTable, KeyedTable
-from wearline.streaming.runtime import Sink, StreamJob, held, table_stream
+from wearline.sources.streams import table_stream
+from wearline.streaming.runtime import Sink, StreamJob, held
 
 # The health board sums a unit up in stretches of 2^10 cycles, so that a correction reopens only one of them.
 STRETCH_BITS = 10

@@ -1,8 +1,7 @@
-"""Reading tables as streams, and running streams into stored tables exactly once."""
+"""Running streams into stored tables exactly once."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -11,14 +10,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wearline import schemas as S
-from wearline.sources.folders import child, is_complete, is_folder, mark_complete
-from wearline.sources.readers import read_table
+from wearline.sources.folders import child
 from wearline.sources.stored import AppendTable, KeyedTable
 
-# The number of batches in which the present content of a table is streamed.
-BATCHES = 3
-
 # Without a watermark the state grows with the data, so it belongs on disk. A session's own choice comes first.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -69,25 +63,6 @@ class StreamJob:
         return self.result.read()
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = BATCHES) -> DataFrame:
-    """A table as a stream with its declared schema, in about ``batches`` batches.
-
-    A table that is a folder of Parquet files is streamed in place, and later files are picked up as they come.
-    A stream cannot take part of a file, so any other table is first cut into files under ``folder``. If it has
-    changed since the last call it is delivered anew, which the jobs treat like any other redelivery.
-    """
-    table, source = read_table(spark, data_dir, name), table_path(spark, data_dir, name)
-    if not (source.endswith(".parquet") and is_folder(spark, source)):
-        delivery = child(folder, "inbox", name, str(modified_at(spark, source)))
-        if not is_complete(spark, delivery):
-            rows_per_file = math.ceil(table.count() / batches)
-            table.write.option("maxRecordsPerFile", rows_per_file).parquet(delivery, mode="overwrite")
-            mark_complete(spark, delivery)
-        table, source = spark.read.schema(table.schema).parquet(delivery), child(folder, "inbox", name, "*")
-    files_per_batch = max(1, math.ceil(len(table.inputFiles()) / batches))
-    return spark.readStream.schema(S.TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-
-
 @contextmanager
 def held(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows of a batch while they are used more than once."""

@@ -10,7 +10,8 @@ from wearline.operators.joins import matching, unit_totals
 from wearline.operators.uploads import ACCEPTED_LINES, REFUSALS, accepted_lines, judge_lines, refusals
 from wearline.sources.folders import child, output_folder
 from wearline.sources.stored import AppendTable, KeyedTable
-from wearline.streaming.runtime import Sink, StreamJob, held, table_stream
+from wearline.sources.streams import table_stream
+from wearline.streaming.runtime import Sink, StreamJob, held
 
 LEDGER = S.record(
     unit_id=S.LONG,
