@@ -89,7 +89,8 @@ def taylor_fleet(count, feed=None):
 
 
 def test_taylor_constants_are_recovered(table):
-    unusable = [{"unit_id": 98, "cycle": 1, "rul": 5, S.SPEED: 0.0, S.FEED: 1.0, S.DEPTH: 1.0}, {"unit_id": 99, "cycle": 1}]
+    standing = {"unit_id": 98, "cycle": 1, "rul": 5, S.SPEED: 0.0, S.FEED: 1.0, S.DEPTH: 1.0}
+    unusable = [standing, {"unit_id": 99, "cycle": 1}]
     fit = fits.fit_taylor_constants(table("telemetry", [*taylor_fleet(30), *unusable])).first()
     assert tuple(fit) == pytest.approx((30, 350, 0.25, 0.2, 0.12, 0))
 

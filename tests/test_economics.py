@@ -50,7 +50,8 @@ def test_a_month_without_hours_has_savings_but_no_effectiveness(table):
 def test_the_assumed_miss_rate_gives_the_assumed_savings(spark, table):
     plan = {"scenario_id": 1, "line_id": 1, "plan_month": date(2025, 3, 1), "plan_kind": "baseline"}
     one_in_six = spark.sql("SELECT 'v' AS model_version, 1 / 6 AS miss_rate")
-    (priced,) = business_cases.model_driven_savings(one_in_six, table("scenarios", [plan]), table("shop_lines", [])).collect()
+    scenarios, lines = table("scenarios", [plan]), table("shop_lines", [])
+    (priced,) = business_cases.model_driven_savings(one_in_six, scenarios, lines).collect()
     assert (priced.assumed_savings_inr, priced.model_savings_inr) == pytest.approx((1_192_400, 1_192_400))
 
 

@@ -23,7 +23,8 @@ def test_cutting_mechanics(table):
 
 
 def test_differences_count_rows_and_start_at_zero(table):
-    rows = unit_rows(cycle=[1, 2, 50, 51], flank_wear_vb_mm=[0.10, 0.12, 0.17, 0.16], spindle_temp_rise_c=[8, NAN, 9, 12])
+    wear, temperature = [0.10, 0.12, 0.17, 0.16], [8, NAN, 9, 12]
+    rows = unit_rows(cycle=[1, 2, 50, 51], flank_wear_vb_mm=wear, spindle_temp_rise_c=temperature)
     trends = rolling_trends(table("telemetry", rows))
     assert column(trends, S.WEAR_RATE) == close([0, 0.02, 0.05, -0.01])
     assert column(trends, S.WEAR_ACCELERATION) == close([0, 0.02, 0.03, -0.06])

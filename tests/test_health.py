@@ -34,7 +34,8 @@ def test_a_recovery_does_not_undo_the_first_critical_cycle(table):
 
 def test_trajectory_of_a_chosen_unit_comes_in_order(table):
     telemetry = table("telemetry", unit_rows(4, cycle=[1]) + unit_rows(5, cycle=[90, 7, 8, 7]))
-    assert [(row.step, row.cycle) for row in health.unit_trajectory(telemetry, 5).collect()] == [(1, 7), (2, 8), (3, 90)]
+    trajectory = health.unit_trajectory(telemetry, 5).collect()
+    assert [(row.step, row.cycle) for row in trajectory] == [(1, 7), (2, 8), (3, 90)]
     assert health.unit_trajectory(telemetry, 6).count() == 0
 
 

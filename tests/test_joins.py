@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import column, physical_plan, unit_rows
 from wearline.operators import joins
 from wearline.operators.assembly import attach_conditions
+from wearline.sources.folders import materialize
 
 
 @pytest.fixture
@@ -53,12 +54,22 @@ def test_select_more_units_than_can_be_broadcast(table, no_broadcast, keep, expe
     assert column(selected, "unit_id") == expected
 
 
-def test_matching_takes_null_as_a_value(table, no_broadcast):
+@pytest.mark.parametrize("broadcast_limit", [1, 100])
+def test_matching_takes_null_as_a_value(table, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
     jobs = table("cutting_jobs", [{"unit_id": 1}, {"unit_id": 2, "line_id": 5}, {"unit_id": 3, "line_id": 6}])
     wanted = table("shop_lines", [{}, {"line_id": 6}])
     assert column(jobs.transform(joins.matching(wanted, ["line_id"])), "unit_id", ["unit_id"]) == [1, 3]
 
 
+def test_matching_pushes_the_ranges_of_its_keys_into_the_scan(spark, table, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_RANGES", 2)
+    wanted = table("cutting_jobs", [{"unit_id": unit_id} for unit_id in (7, 9003, 9000, 9010)])
+    found = materialize(spark.range(10_000).toDF("unit_id")).transform(joins.matching(wanted, ["unit_id"]))
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(unit_id,7),LessThanOrEqual(unit_id,7))" in physical_plan(found)
+    assert column(found, "unit_id", ["unit_id"]) == [7, 9000, 9003, 9010]
+
+
 def test_conditions_are_null_without_a_job(table):
     readings = table("sensor_feed", [{"unit_id": 1, "cycle": 1}, {"unit_id": 2, "cycle": 1}])
     jobs = table("cutting_jobs", [{"unit_id": 1, "rpm": 3000.0, "tool_diameter_mm": 10.0}])

@@ -40,7 +40,8 @@ def brute_force_shapley(leaves, readings):
 
 
 def stored_leaves(data_dir, model_name):
-    return [leaf for leaf in pq.read_table(f"{data_dir}/model_leaves.parquet").to_pylist() if leaf["model_name"] == model_name]
+    leaves = pq.read_table(f"{data_dir}/model_leaves.parquet").to_pylist()
+    return [leaf for leaf in leaves if leaf["model_name"] == model_name]
 
 
 def in_order(rows):
@@ -68,14 +69,14 @@ def test_deep_trees(table):
 
     def grow(path):
         if len(path) == 8 or (len(path) > 2 and chance.random() < 0.3):
-            return [{"leaf_value": chance.uniform(-9, 9), "splits": path}]
+            return [{"class_id": 0, "tree_no": 1, "leaf_value": chance.uniform(-9, 9), "splits": path}]
         node = {"feature": chance.choice(S.SIGNALS), "threshold": chance.random()}
         share, missing_left = chance.random(), chance.random() < 0.5
         left = {**node, "is_left": True, "takes_missing": missing_left, "row_share": share}
         right = {**node, "is_left": False, "takes_missing": not missing_left, "row_share": 1 - share}
         return grow([*path, left]) + grow([*path, right])
 
-    leaves = [{"leaf_id": at, "model_name": "rul", "class_id": 0, "tree_no": 1, **leaf} for at, leaf in enumerate(grow([]))]
+    leaves = [{"leaf_id": at, "model_name": "rul", **leaf} for at, leaf in enumerate(grow([]))]
     values = {name: [chance.random() if chance.random() < 0.8 else None for _ in range(50)] for name in S.SIGNALS}
     readings = table("telemetry", unit_rows(**values))
     explained = stored.attribute(readings, stored.stored_rul_model(table("model_leaves", leaves)))

@@ -67,7 +67,8 @@ def test_rejected_messages_are_quarantined_once(spark, deliver, tmp_path):
 
 
 def test_a_late_reading_revises_only_the_rows_whose_frames_hold_it(spark, deliver, tmp_path):
-    data = deliver(sensor_feed=[message(cycle, 1, cycle) for cycle in range(1, 61) if cycle != 30] + [message(99, 2, 1)])
+    with_a_gap = [message(cycle, 1, cycle) for cycle in range(1, 61) if cycle != 30]
+    data = deliver(sensor_feed=[*with_a_gap, message(99, 2, 1)])
     readings.stream_rolling_features(spark, data, tmp_path)
     deliver(sensor_feed=[message(30, 1, 30, vibration_rms_ms2=50.0)])
     assert_matches_sql(readings.stream_rolling_features(spark, data, tmp_path), results_sql.LIVE_TRENDS, data)
@@ -76,7 +77,8 @@ def test_a_late_reading_revises_only_the_rows_whose_frames_hold_it(spark, delive
 
 
 def test_a_corrected_spike_no_longer_counts_as_an_extreme(spark, deliver, tmp_path):
-    data = deliver(sensor_feed=[message(at, 1, at, flank_wear_vb_mm=wear) for at, wear in ((1, 0.1), (2, 9.0), (3, 0.3))])
+    spiked = [message(cycle, 1, cycle, flank_wear_vb_mm=wear) for cycle, wear in enumerate([0.1, 9.0, 0.3], start=1)]
+    data = deliver(sensor_feed=spiked)
     assert readings.stream_health_status(spark, data, tmp_path).first().health_index > 35
     deliver(sensor_feed=[message(4, 1, 2, flank_wear_vb_mm=0.2)])
     assert readings.stream_health_status(spark, data, tmp_path).first().health_index == pytest.approx(0)

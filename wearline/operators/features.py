@@ -12,7 +12,7 @@ from wearline.functions import physics
 from wearline.functions.numeric import finite
 from wearline.functions.series import difference, rolling_mean, rolling_std, snr_db
 from wearline.operators.cleaning import clean_readings, nullify_non_finite
-from wearline.operators.segments import Segments
+from wearline.operators.segments import Segments, unit_segments
 from wearline.validation import conform
 
 # Lengths of the rolling frames, in rows.
@@ -78,11 +78,6 @@ def backfill(readings: DataFrame, columns: Sequence[str] = S.MEASUREMENTS) -> Da
     return ahead.withColumns({**filled, "n_filled": sum(received)}).select(*readings.columns, "n_filled")
 
 
-def unit_segments(readings: DataFrame) -> Segments:
-    """Plan windows that run along each unit's readings in cycle order."""
-    return Segments.plan(readings, [S.UNIT], [S.CYCLE])
-
-
 def add_trends(readings: DataFrame, history: WindowSpec) -> DataFrame:
     """Add the differences and rolling statistics over a window of a unit's readings in cycle order."""
     trends = {S.THERMAL_GROWTH: difference(S.TEMPERATURE, history), S.WEAR_RATE: difference(S.WEAR, history)}

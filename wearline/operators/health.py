@@ -34,35 +34,40 @@ HEALTH_SCORES = S.record(
 
 
 def signal_extremes(signals: Sequence[str] = tuple(HEALTH_WEIGHTS)) -> dict[str, Column]:
-    """The aggregates ``min_<signal>`` and ``max_<signal>`` that :func:`grade_health` needs."""
+    """The aggregates ``min_<signal>`` and ``max_<signal>`` that :func:`scale_signals` needs."""
     return {
         **{f"min_{signal}": F.min(signal) for signal in signals},
         **{f"max_{signal}": F.max(signal) for signal in signals},
     }
 
 
-def grade_health(readings: DataFrame, weights: Mapping[str, float] = HEALTH_WEIGHTS) -> DataFrame:
-    """Add the scaled signals, the index and its band to readings that carry their unit's extremes.
+def scale_signals(readings: DataFrame, signals: Sequence[str] = tuple(HEALTH_WEIGHTS)) -> DataFrame:
+    """To readings that carry :func:`signal_extremes`, add each signal's place between them as ``<name>_norm``."""
 
-    A signal that is missing, or constant for the unit, makes the index and the band null.
-    """
-    scaled, degradation = {}, F.lit(0.0)
-    for signal, weight in weights.items():
-        name, low, high = f"{SHORT_NAMES.get(signal, signal)}_norm", F.col(f"min_{signal}"), F.col(f"max_{signal}")
-        scaled[name] = F.try_divide(F.col(signal) - low, high - low)
-        degradation += weight * F.col(name)
-    return (
-        readings.withColumns(scaled)
-        .withColumn("health_index", clip(100 * (1 - degradation), 0.0, 100.0))
-        .withColumn("health_band", health_band(F.col("health_index")))
-    )
+    def place(signal: str) -> Column:
+        low, high = F.col(f"min_{signal}"), F.col(f"max_{signal}")
+        return F.try_divide(F.col(signal) - low, high - low)
+
+    return readings.withColumns({_scaled_name(signal): place(signal) for signal in signals})
+
+
+def minmax_by_unit(readings: DataFrame, signals: Sequence[str] = tuple(HEALTH_WEIGHTS)) -> DataFrame:
+    """Each reading once, with its signals scaled from 0 to 1 over the unit's life; null for a constant signal."""
+    extremes = signal_extremes(signals)
+    scaled = scale_signals(with_unit_extremes(nullify_non_finite(readings), **extremes), signals)
+    return scaled.drop(FIRST_CYCLE, LAST_CYCLE, *extremes)
+
+
+def grade_health(scaled: DataFrame, weights: Mapping[str, float] = HEALTH_WEIGHTS) -> DataFrame:
+    """Add ``health_index`` and ``health_band`` to scaled signals. Both are null if one of those is."""
+    degradation = sum(weight * F.col(_scaled_name(signal)) for signal, weight in weights.items())
+    graded = scaled.withColumn("health_index", clip(100 * (1 - degradation), 0.0, 100.0))
+    return graded.withColumn("health_band", health_band(F.col("health_index")))
 
 
 def health_index(readings: DataFrame, weights: Mapping[str, float] = HEALTH_WEIGHTS) -> DataFrame:
-    """Each reading once, with its signals scaled to the unit's range, ``health_index`` and ``health_band``."""
-    extremes = signal_extremes(list(weights))
-    graded = grade_health(with_unit_extremes(nullify_non_finite(readings), **extremes), weights)
-    return graded.drop(FIRST_CYCLE, LAST_CYCLE, *extremes)
+    """Each reading once, with its scaled signals, ``health_index`` and ``health_band``."""
+    return grade_health(minmax_by_unit(readings, list(weights)), weights)
 
 
 def health_scores(readings: DataFrame) -> DataFrame:
@@ -135,3 +140,7 @@ def degradation_curve(telemetry: DataFrame, bins: int = 20) -> DataFrame:
             *[quantile("health_index", percent / 100).alias(f"health_p{percent}") for percent in (10, 50, 90)],
         )
     )
+
+
+def _scaled_name(signal: str) -> str:
+    return f"{SHORT_NAMES.get(signal, signal)}_norm"

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wearline import schemas as S
 from wearline.operators.cleaning import drop_copies
@@ -20,6 +25,9 @@ SALTS = 4093
 
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Enough to tell a few long-running units and late stragglers from the block of newest ids.
+MAX_RANGES = 8
+
 
 def unit_totals(readings: DataFrame, **figures: Column) -> DataFrame:
     """One row per unit with its first and last cycle and the given aggregates."""
@@ -57,11 +65,21 @@ def select_units(readings: DataFrame, units: DataFrame, keep: bool = True) -> Da
     return join_unit_facts(readings, unit_totals(readings).join(listed, S.UNIT, how)).select(*readings.columns)
 
 
-def matching(wanted: DataFrame, columns: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A transformation that keeps the rows which agree with some row of ``wanted`` in ``columns``, nulls included."""
-    values = F.struct(*columns)
-    listed = broadcast_if_small(wanted.select(*columns).distinct().select(values.alias("_wanted")))
-    return lambda rows: rows.join(listed, values == F.col("_wanted"), "left_semi")
+def matching(wanted: DataFrame, columns: Sequence[str], **figures: Column) -> Callable[[DataFrame], DataFrame]:
+    """A transformation that keeps the rows which agree with some row of ``wanted`` in ``columns``.
+
+    The columns are ids or times, and null agrees with null. ``figures`` are aggregates of ``wanted`` that are
+    put on the matching rows. Keys that are few enough are broadcast, and also become a filter on their ranges,
+    by which a scan skips most of a table that is clustered by them. More keys are left to a shuffle join.
+    """
+    named = [figure.alias(name) for name, figure in figures.items()]
+    keys = wanted.groupBy(*columns).agg(*named) if named else wanted.select(*columns).distinct()
+    listed, nearby = keys.select(F.struct(*columns).alias("_wanted"), *figures), F.lit(True)
+    few = keys.select(*columns).limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if few.num_rows <= MAX_BROADCAST_ROWS:
+        listed = F.broadcast(listed)
+        nearby = reduce(and_, [_within_ranges(keys.schema[name], few[name]) for name in columns])
+    return lambda rows: rows.where(nearby).join(listed, F.struct(*columns) == F.col("_wanted")).drop("_wanted")
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -76,5 +94,16 @@ def _is_small(df: DataFrame) -> bool:
     return df.count() <= MAX_BROADCAST_ROWS
 
 
+def _within_ranges(field: T.StructField, values: pa.ChunkedArray) -> Column:
+    """A condition that all ``values`` meet: a few ranges, which leave out the widest gaps between them."""
+    known = np.unique(values.drop_null().to_numpy())
+    gaps = np.sort(np.argsort(np.diff(known))[-(MAX_RANGES - 1) :])
+    condition = F.isnull(field.name) if values.null_count else F.lit(False)
+    for run in np.split(known, gaps + 1) if known.size else []:
+        low, high = (F.lit(str(end)).cast(field.dataType) for end in (run[0], run[-1]))
+        condition |= F.col(field.name).between(low, high)
+    return condition
+
+
 def _stripe(cycle: str) -> Column:
     return F.shiftright(cycle, STRIPE_BITS)

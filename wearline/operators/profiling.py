@@ -14,10 +14,10 @@ from wearline import schemas as S
 from wearline.functions.numeric import clip, finite
 from wearline.operators.assembly import has_reading_key, label_completed_runs
 from wearline.operators.cleaning import SENSOR_FLOORS, clean_readings, drop_copies
-from wearline.operators.features import unit_segments
 from wearline.operators.joins import FIRST_CYCLE, LAST_CYCLE, unit_totals
 from wearline.operators.matrix import with_state_codes
 from wearline.operators.quantiles import quantile, rank_values
+from wearline.operators.segments import unit_segments
 
 # Quantile sketches are off by at most 1/1000 in rank.
 QUANTILE_ACCURACY = 1000

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wearline import schemas as S
 from wearline.sources.folders import materialize
 
 # A group is not worth cutting into segments of fewer rows than this setting says.
@@ -91,9 +92,9 @@ class Segments:
         )
         return compute(distinct, self.window).where(~F.col(_BORROWED)).drop(_BORROWED)
 
-    def distinct(self, rows: DataFrame) -> DataFrame:
-        """Drop copies in the shuffle that the other methods need anyway."""
-        return self.look_back(rows, 0, lambda distinct, _: distinct)
+    def distinct(self, rows: DataFrame, *, ordered: bool = False) -> DataFrame:
+        """Only drop copies, in the shuffle that the other methods or a sorted result need anyway."""
+        return self.look_back(rows, 0, lambda distinct, _: distinct, ordered=ordered)
 
     def look_ahead(self, rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
         """Add, under each name, the nearest non-null value on a later row of the group, however far away."""
@@ -197,6 +198,11 @@ class Segments:
         return rows.join(F.broadcast(lookup), segment == F.col("_for"), "left").drop("_for")
 
 
+def unit_segments(readings: DataFrame) -> Segments:
+    """Plan windows that run along each unit's readings in cycle order."""
+    return Segments.plan(readings, [S.UNIT], [S.CYCLE])
+
+
 def number_rows(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str, total: str | None = None
 ) -> DataFrame:

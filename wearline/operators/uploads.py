@@ -12,7 +12,8 @@ from pyspark.sql import types as T
 
 from wearline import schemas as S
 from wearline.functions.numeric import finite
-from wearline.operators.cleaning import clean_readings, latest_per_key
+from wearline.operators.cleaning import latest_per_key, nullify_non_finite
+from wearline.operators.segments import unit_segments
 
 READ = "read"
 ACCEPTED = "accepted"
@@ -101,9 +102,10 @@ def winning_lines(uploads: DataFrame) -> DataFrame:
 
 
 def starting_archive(telemetry: DataFrame) -> DataFrame:
-    """The telemetry as an archive that no upload has touched."""
+    """The telemetry as an archive that no upload has touched, sorted by unit and cycle."""
+    readings = unit_segments(telemetry).distinct(nullify_non_finite(telemetry), ordered=True)
     no_line = {name: F.lit(None).cast(ARCHIVE[name].dataType) for name in LINE_RECENCY}
-    return clean_readings(telemetry).withColumns({"outcome": F.lit("kept"), **no_line}).select(*ARCHIVE.names)
+    return readings.withColumns({"outcome": F.lit("kept"), **no_line}).select(*ARCHIVE.names)
 
 
 def archive_changes(archive: DataFrame, winners: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ from wearline.functions import physics
 from wearline.functions.grading import DEGRADED_WEAR_MM, HEALTHY
 from wearline.functions.numeric import TOLERANCE, bin_start, finite, is_finite
 from wearline.operators.assembly import failed_units, has_reading_key, job_conditions
-from wearline.operators.features import cutting_mechanics, unit_segments
+from wearline.operators.features import cutting_mechanics
 from wearline.operators.joins import LAST_CYCLE, join_unit_facts, unit_totals, with_unit_extremes
 from wearline.operators.quantiles import quantile, rank_values
+from wearline.operators.segments import unit_segments
 
 
 def tool_life_plan(jobs: DataFrame, taylor: physics.TaylorConstants = physics.NOMINAL_TAYLOR) -> DataFrame:

@@ -52,7 +52,7 @@ def feature_table_refresh(spark: SparkSession, data_dir: str, output_dir: str |
 
     def create_if_new() -> None:
         if table.is_new():
-            features = engineer_features(read_table(spark, data_dir, "telemetry"))
+            features = engineer_features(read_table(spark, data_dir, "telemetry"), ordered=True)
             table.create(features.withColumn("unit_refreshed", F.lit(False)))
 
     uploaded = winning_lines(read_uploads(spark, data_dir))

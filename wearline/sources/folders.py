@@ -24,16 +24,20 @@ def child(folder: str, *names: str) -> str:
     return posixpath.join(str(folder), *names)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder for scratch data that every executor can reach, named by ``spark.checkpoint.dir``.
 
     A local session that names none gets a temporary folder, which goes away with the process.
     """
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     return _local_root().name
 

@@ -62,8 +62,9 @@ class AppendTable:
 class KeyedTable:
     """A table with one row per key, kept as a snapshot and the batches of changes made since.
 
-    After ``compact_every`` batches the changes are folded into a new snapshot. Older folders are left for
-    readers that still use them; the storage's retention rules may expire all below the newest snapshot.
+    After ``compact_every`` batches the changes are folded into a new snapshot. Files are sorted by key, so a
+    look-up skips most of them. Folders numbered below the newest snapshot are no longer read; they are left for
+    readers that still use them, and for the storage's retention rules.
     """
 
     compact_every = 50
@@ -80,7 +81,7 @@ class KeyedTable:
         return self._next_batch() == 0
 
     def create(self, rows: DataFrame) -> None:
-        """Store ``rows`` as the whole content of the table."""
+        """Store ``rows``, best sorted by key, as the whole content of the table."""
         self._snapshots.append(rows, self._next_batch())
 
     def upsert(self, rows: DataFrame, batch: int | None = None, deleted: DataFrame | None = None) -> DataFrame:
@@ -93,10 +94,10 @@ class KeyedTable:
         if deleted is not None:
             tombstones = deleted.select(*self.key, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        stored = self._changes.append(changes, batch)
+        stored = self._changes.append(changes.sortWithinPartitions(*self.key), batch)
         _, pending = self._current_batches()
         if len(pending) >= self.compact_every:
-            self._snapshots.append(self.read(), pending[-1])
+            self._snapshots.append(self.read().orderBy(*self.key), pending[-1])
         return self._live(stored)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:

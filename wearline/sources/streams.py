@@ -10,6 +10,9 @@ from wearline import schemas as S
 from wearline.sources.folders import child, is_complete, is_folder, mark_complete, modified_at
 from wearline.sources.readers import read_table, table_path
 
+# Bounds the work that a stop can undo, and what one busy key can bring to a task, on a long backlog.
+MAX_FILES_PER_BATCH = 2000
+
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = 3) -> DataFrame:
     """A table as a stream with its declared schema, in about ``batches`` batches.
@@ -26,5 +29,5 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, folder: str, bat
             table.write.option("maxRecordsPerFile", rows_per_file).parquet(delivery, mode="overwrite")
             mark_complete(spark, delivery)
         table, source = spark.read.schema(table.schema).parquet(delivery), child(folder, "inbox", name, "*")
-    files_per_batch = max(1, math.ceil(len(table.inputFiles()) / batches))
+    files_per_batch = min(math.ceil(len(table.inputFiles()) / batches) or 1, MAX_FILES_PER_BATCH)
     return spark.readStream.schema(S.TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(source)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from wearline import schemas as S
 from wearline.operators.assembly import MESSAGE_RECENCY, current_readings, has_reading_key, rejected_messages
 from wearline.operators.cleaning import drop_copies, floor_sensors, latest_per_key
-from wearline.operators.features import TREND_DEPTH, TREND_SIGNALS, add_trends, unit_segments
-from wearline.operators.health import HEALTH_WEIGHTS, grade_health, signal_extremes
-from wearline.operators.joins import broadcast_if_small, matching
+from wearline.operators.features import TREND_DEPTH, TREND_SIGNALS, add_trends
+from wearline.operators.health import HEALTH_WEIGHTS, grade_health, scale_signals, signal_extremes
+from wearline.operators.joins import matching
+from wearline.operators.segments import unit_segments
 from wearline.sources.folders import child, output_folder
 from wearline.sources.stored import AppendTable, KeyedTable
 from wearline.sources.streams import table_stream
@@ -52,8 +53,8 @@ def maintain_trends(feed: DataFrame, folder: str) -> StreamJob:
 
     def revise(changes: DataFrame, batch: int) -> None:
         changed = readings.upsert(changes.withColumn("changed_in", F.lit(batch).cast("long")), batch)
-        earliest = broadcast_if_small(changed.groupBy(S.UNIT).agg(F.min(S.CYCLE).alias("earliest_change")))
-        with held(readings.read(lambda rows: _from_earliest_change(rows, earliest))) as context:
+        of_changed_units = matching(changed, [S.UNIT], earliest_change=F.min(S.CYCLE))
+        with held(readings.read(lambda rows: _from_earliest_change(of_changed_units(rows)))) as context:
             recomputed = unit_segments(context).look_back(context, TREND_DEPTH, _add_trends_and_revision)
             trends.upsert(recomputed.where(F.col("revised_in") == batch), batch)
 
@@ -99,14 +100,13 @@ def stream_health_status(spark: SparkSession, data_dir: str, output_dir: str | N
     return maintain_health(table_stream(spark, data_dir, "sensor_feed", folder), folder).catch_up()
 
 
-def _from_earliest_change(readings: DataFrame, earliest: DataFrame) -> DataFrame:
-    """The readings of changed units from their earliest change on, and those that its frames reach back to."""
-    candidates = readings.join(earliest, S.UNIT)
+def _from_earliest_change(readings: DataFrame) -> DataFrame:
+    """The readings from their unit's ``earliest_change`` on, and those that its frames reach back to."""
     is_past = F.col(S.CYCLE) < F.col("earliest_change")
     # Spark applies a limit on a rank before the shuffle, so a long past never meets in one task.
     steps_back = F.dense_rank().over(Window.partitionBy(S.UNIT).orderBy(F.desc(S.CYCLE)))
-    lead_in = candidates.where(is_past).withColumn("steps_back", steps_back).where(F.col("steps_back") <= TREND_DEPTH)
-    return candidates.where(~is_past).unionByName(lead_in.drop("steps_back")).select(*readings.columns)
+    lead_in = readings.where(is_past).withColumn("steps_back", steps_back).where(F.col("steps_back") <= TREND_DEPTH)
+    return readings.where(~is_past).unionByName(lead_in.drop("steps_back")).drop("earliest_change")
 
 
 def _add_trends_and_revision(readings: DataFrame, history: WindowSpec) -> DataFrame:
@@ -135,4 +135,5 @@ def _status_of_units(stretches: DataFrame) -> DataFrame:
         F.max("latest_complete").alias("latest_complete"),
         *[extreme for signal in HEALTH_WEIGHTS for extreme in overall(signal)],
     )
-    return grade_health(units.select("*", "latest_complete.*")).withColumnRenamed(S.CYCLE, "status_cycle")
+    at_status_cycle = units.select("*", "latest_complete.*").withColumnRenamed(S.CYCLE, "status_cycle")
+    return grade_health(scale_signals(at_status_cycle))

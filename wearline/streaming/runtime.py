@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wearline.sources.folders import child
+from wearline.sources.folders import child, is_local
 from wearline.sources.stored import AppendTable, KeyedTable
 
 # Without a watermark the state grows with the data, so it belongs on disk. A session's own choice comes first.
@@ -42,7 +42,7 @@ class StreamJob:
 
     def start(self, **trigger: Any) -> list[StreamingQuery]:
         """Start or resume the queries, for example with ``processingTime="1 minute"``."""
-        with _session_defaults(self.sinks[0].rows.sparkSession, STATE_SETTINGS):
+        with _state_settings(self.sinks[0].rows.sparkSession):
             return [
                 sink.rows.writeStream.outputMode(sink.output_mode)
                 .foreachBatch(sink.store)
@@ -74,8 +74,12 @@ def held(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open. A query keeps the ones that it was started with."""
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply those state settings that the session leaves open. A query keeps the ones it was started with."""
+    defaults = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Every shuffle partition has a state store of its own, and Spark's default of 200 swamps one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     open_settings = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in open_settings:
         spark.conf.set(key, defaults[key])
