@@ -12,7 +12,7 @@ from tests.awkward import HEADER, NIGHT, csv_line, message, upload
 from tests.support import assert_matches_sql, assert_same_rows, unit_rows, write_tables
 from wearline import schemas as S
 from wearline.operators.assembly import union_fleet
-from wearline.plans import features, features_sql, ingest, scoring
+from wearline.plans import archive, archive_sql, features, features_sql, ingest, scoring
 from wearline.sources import stored
 from wearline.validation import SchemaMismatch
 
@@ -108,7 +108,7 @@ MERGED = [
 
 def merge(spark, folder, name, files):
     data = write_tables(folder / name, telemetry=ARCHIVE, telemetry_files=files)
-    merged = ingest.telemetry_archive_merge(spark, data, folder)
+    merged = archive.telemetry_archive_merge(spark, data, folder)
     return sorted(map(tuple, merged.select(*S.READING_KEY, "rpm", "outcome", "file_id").collect()))
 
 
@@ -126,14 +126,14 @@ def test_a_stopped_merge_leaves_the_old_archive(spark, tmp_path, stop_before_com
     assert merge(spark, tmp_path, "again", [EARLIER, LATER]) == MERGED
 
 
-def test_a_refresh_rewrites_only_changed_units_and_can_be_repeated(spark, tmp_path, stop_before_commit):
+def test_a_refresh_rewrites_changed_units_once_however_often_it_runs(spark, tmp_path, stop_before_commit):
     data = write_tables(tmp_path / "in", telemetry=ARCHIVE, telemetry_files=[EARLIER, LATER])
     with pytest.raises(InterruptedError):
-        features.feature_table_refresh(spark, data, tmp_path)
+        archive.feature_table_refresh(spark, data, tmp_path)
     for _ in range(2):
-        refreshed = features.feature_table_refresh(spark, data, tmp_path)
-        assert_matches_sql(refreshed, features_sql.REFRESHED_FEATURE_TABLE, data)
-    assert set(pq.read_table(tmp_path / "feature_table" / "changes")[S.UNIT].to_pylist()) == {1}
+        refreshed = archive.feature_table_refresh(spark, data, tmp_path)
+        assert_matches_sql(refreshed, archive_sql.REFRESHED_FEATURE_TABLE, data)
+    assert pq.read_table(tmp_path / "feature_table" / "changes")[S.UNIT].to_pylist() == [1] * 5
 
 
 def test_the_fleet_is_written_in_order(spark, small_dir, tmp_path):

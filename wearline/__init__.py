@@ -10,5 +10,3 @@ measured for one unit and cycle. RUL is the remaining useful life in cycles.
 ``plans``      batch jobs and reports over a folder of tables
 ``streaming``  jobs that keep tables up to date as data arrives
 """
-
-__version__ = "0.1.0"

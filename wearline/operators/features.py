@@ -25,17 +25,22 @@ TREND_SIGNALS = (S.VIBRATION, S.KURTOSIS, S.TEMPERATURE, S.WEAR)
 
 
 def engineer_features(telemetry: DataFrame, *, ordered: bool = False) -> DataFrame:
-    """Each reading once, with its 16 columns and the 15 engineered features.
+    """The feature table: :func:`add_features` for input that must have exactly the 16 telemetry columns."""
+    return add_features(conform(telemetry, S.TELEMETRY, "telemetry", exact=True), ordered=ordered)
+
+
+def add_features(readings: DataFrame, *, ordered: bool = False) -> DataFrame:
+    """Each reading once, with its own columns followed by the 15 engineered features.
 
     The table is shuffled once. With ``ordered`` that same shuffle sorts the result by unit and cycle.
     The signal-to-noise ratio looks ahead where it is undefined, as on a unit's first row; all other features
     depend on the past alone.
     """
-    readings = nullify_non_finite(conform(telemetry, S.TELEMETRY, "telemetry", exact=True))
     segments = unit_segments(readings)
-    trends = segments.look_back(readings, TREND_DEPTH, add_trends, ordered=ordered)
+    trends = segments.look_back(nullify_non_finite(readings), TREND_DEPTH, add_trends, ordered=ordered)
     snr = snr_db(F.col(f"vib_rms_roll_mean_{SHORT_FRAME}"), F.col(f"vib_rms_roll_std_{SHORT_FRAME}"))
-    return _add_filled(segments, trends, S.SNR, snr).withColumns(_mechanics()).select(*S.FEATURES.names)
+    features = _add_filled(segments, trends, S.SNR, snr).withColumns(_mechanics())
+    return features.select(*readings.columns, *S.ENGINEERED_FEATURES)
 
 
 def cutting_mechanics(telemetry: DataFrame) -> DataFrame:

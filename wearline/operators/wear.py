@@ -99,19 +99,20 @@ def wear_state_episodes(telemetry: DataFrame) -> DataFrame:
     segments = unit_segments(judged)
     marked = segments.look_back(judged, 1, mark_starts)
     numbered = segments.running_total(marked, F.col("starts").cast("int"), "episode_no")
-    # The first row of an episode also reports to the episode before it, which so learns its successor.
-    owners = F.when(F.col("starts") & (F.col("episode_no") > 1), F.lit([0, 1])).otherwise(F.lit([0]))
-    is_own = F.col("back") == 0
+    episodes = numbered.groupBy(S.UNIT, "episode_no", S.STATE).agg(
+        F.min(S.CYCLE).alias("first_cycle"), F.max(S.CYCLE).alias("last_cycle"), F.count("*").alias("n_rows")
+    )
+    # An episode also reports to the one before it, which so learns its successor without another window.
+    number, owner = F.col("episode_no"), F.col("owner")
     return (
-        numbered.withColumn("back", F.explode(owners))
-        .groupBy(S.UNIT, (F.col("episode_no") - F.col("back")).alias("episode_no"))
+        episodes.withColumn("owner", F.explode(F.array(number, number - 1)))
+        .where(owner > 0)
+        .groupBy(S.UNIT, owner)
         .agg(
-            F.max(F.when(is_own, F.col(S.STATE))).alias(S.STATE),
-            F.min(F.when(is_own, F.col(S.CYCLE))).alias("first_cycle"),
-            F.max(F.when(is_own, F.col(S.CYCLE))).alias("last_cycle"),
-            F.count_if(is_own).alias("n_rows"),
-            F.max(F.when(~is_own, F.col(S.STATE))).alias("next_state"),
+            F.max(F.when(owner == number, F.struct(S.STATE, "first_cycle", "last_cycle", "n_rows"))).alias("own"),
+            F.max(F.when(owner < number, F.col(S.STATE))).alias("next_state"),
         )
+        .select(S.UNIT, owner.alias("episode_no"), "own.*", "next_state")
     )
 
 

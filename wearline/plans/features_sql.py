@@ -1,8 +1,7 @@
 """DuckDB statements of the results of :mod:`wearline.plans.features`."""
 
 from wearline import schemas as S
-from wearline.plans.common_sql import READINGS, STATE_CODES, TELEMETRY_COLUMNS, each
-from wearline.plans.ingest_sql import ACCEPTED_LINES, MERGED_ARCHIVE
+from wearline.plans.common_sql import READINGS, STATE_CODES, each
 
 _ROLLING = """
 avg(vibration_rms_ms2) OVER last_{0} AS vib_rms_roll_mean_{0},
@@ -54,11 +53,6 @@ def features_of(readings: str) -> str:
 
 FEATURE_TABLE = features_of(READINGS)
 
-REFRESHED_FEATURE_TABLE = f"""
-SELECT *, unit_id IN (SELECT unit_id FROM ({ACCEPTED_LINES})) AS unit_refreshed
-FROM ({features_of(f"SELECT {TELEMETRY_COLUMNS} FROM ({MERGED_ARCHIVE})")})
-"""
-
 BACKFILLED_SENSORS = f"""
 SELECT unit_id, cycle, {each("last_value(r.{0} IGNORE NULLS) OVER backwards AS {0}", S.MEASUREMENTS)},
     {each("(r.{0} IS NULL AND count(r.{0}) OVER backwards > 0)::INT", S.MEASUREMENTS, " + ")} AS n_filled

@@ -6,7 +6,6 @@ from wearline.plans.common_sql import (
     CURRENT_READINGS,
     IS_FAILURE,
     JOBS,
-    READINGS,
     TELEMETRY_COLUMNS,
     WEAR_STATE,
     each,
@@ -57,14 +56,14 @@ SELECT *,
 FROM split
 """
 
-_TYPED_LINES = f"""
+TYPED_LINES = f"""
 SELECT file_id, line_no, {each("try_cast({0} AS BIGINT) AS {0}", S.READING_KEY)},
     {each(finite("try_cast({0} AS DOUBLE)") + " AS {0}", S.SIGNALS)},
     try_cast(rul AS BIGINT) AS rul, nullif(tool_state, '') AS tool_state, received_at
 FROM ({_LINES}) WHERE verdict = 'accepted'
 """
 
-ACCEPTED_LINES = f"SELECT * EXCLUDE (received_at) FROM ({_TYPED_LINES})"
+ACCEPTED_LINES = f"SELECT * EXCLUDE (received_at) FROM ({TYPED_LINES})"
 
 FILE_AUDIT = f"""
 SELECT file_id, file_name, deliveries, status,
@@ -73,17 +72,6 @@ FROM ({_FILES}) LEFT JOIN ({_LINES}) USING (file_id)
 GROUP BY ALL
 """
 
-MERGED_ARCHIVE = f"""
-WITH target AS ({READINGS}), winners AS (
-    SELECT * FROM ({_TYPED_LINES})
-    QUALIFY row_number() OVER (PARTITION BY unit_id, cycle ORDER BY received_at DESC, file_id DESC, line_no DESC) = 1
-)
-SELECT {TELEMETRY_COLUMNS}, 'kept' AS outcome, NULL::BIGINT AS file_id
-FROM target ANTI JOIN winners USING (unit_id, cycle)
-UNION ALL SELECT {TELEMETRY_COLUMNS}, 'updated', file_id FROM winners SEMI JOIN target USING (unit_id, cycle)
-UNION ALL SELECT {TELEMETRY_COLUMNS}, 'inserted', file_id FROM winners ANTI JOIN target USING (unit_id, cycle)
-"""
-
 FLEET_UNION = f"""
 SELECT 'archive' AS origin, {TELEMETRY_COLUMNS} FROM ({CLEAN_TELEMETRY})
 UNION ALL SELECT 'files', {TELEMETRY_COLUMNS} FROM ({ACCEPTED_LINES})

@@ -68,7 +68,7 @@ def tool_change_worklist(spark: SparkSession, data_dir: str, output_dir: str | N
     *fleet, leaves = read_tables(spark, data_dir, *LIVE_TABLES, "shop_lines", "model_leaves")
     worklist = stored.change_worklist(*fleet, stored.stored_rul_model(leaves))
     # Not every file system takes every letter, so folders get an encoded name and the rows keep the real one.
-    foldered = worklist.withColumn("for_plant", F.url_encode("plant"))
+    foldered = worklist.withColumn("for_plant", F.url_encode("plant")).sortWithinPartitions("for_plant", "urgency_rank")
     path = child(output_folder(spark, output_dir), "worklist")
     return write_table(foldered, path, partition_by=["for_plant"]).drop("for_plant")
 
