@@ -21,7 +21,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         # A zone whose clocks change within the time span of the tables; no result may depend on it.
         "spark.sql.session.timeZone": "America/New_York",
     }

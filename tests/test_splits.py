@@ -1,5 +1,6 @@
 """Splits keep units whole and do not depend on how the rows arrive."""
 
+import hashlib
 import random
 from collections import Counter
 
@@ -42,6 +43,12 @@ def test_a_sample_takes_all_of_too_few_readings(table):
     assert sorted(column(splits.sample_readings(table("telemetry", fleet([2, 3]))), "draw_no")) == [1, 2, 3, 4, 5]
 
 
+def test_a_sample_of_many_readings_is_those_with_the_lowest_digests(spark):
+    readings = spark.range(50_000).selectExpr("7L AS unit_id", "id AS cycle")
+    lowest = sorted(range(50_000), key=lambda cycle: hashlib.md5(f"1:7:{cycle}".encode()).hexdigest())[:600]
+    assert column(splits.sample_readings(readings), "cycle", ["draw_no"]) == lowest
+
+
 def test_the_written_sides_share_no_unit(spark, small_dir, tmp_path):
     sides = unit_holdout_split(spark, small_dir, tmp_path).collect()
     for side in ("train", "test"):

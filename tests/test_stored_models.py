@@ -118,6 +118,14 @@ def test_sampled_drivers_are_close_and_repeatable(spark, fleet_dir):
     assert_same_rows(stored.approx_drivers_by_state(reshuffled, model), estimates)
 
 
+def test_the_sample_grows_while_a_rare_large_contribution_makes_it_noisy(spark):
+    rare = Split(S.RPM, 0.5, True)
+    model = Ensemble([[Leaf(0.0, (Step(rare, True, 1.0),)), Leaf(1000.0, (Step(rare, False, 0.0),))]])
+    readings = spark.range(50_000).selectExpr("1L unit_id", "id cycle", "double(id < 500) rpm", "'Healthy' tool_state")
+    (estimate,) = stored.approx_drivers_by_state(readings, model, [S.RPM], rows_per_state=1000).collect()
+    assert estimate.importance == pytest.approx(10)
+
+
 def test_equal_margins_go_to_the_first_class(table):
     model = stored.stored_state_model(table("model_leaves", []))
     assert stored.score_state(table("telemetry", unit_rows(rpm=[1])), model).first().predicted_state == "Critical"

@@ -38,8 +38,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     jobs = available_jobs()
     options = _parser(jobs).parse_args(argv)
     if options.command == "list":
-        for name, job in jobs.items():
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items()))
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wearline").setLevel(logging.INFO)

@@ -10,6 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def utc_clock(instant: Column) -> Column:
+    """What a UTC clock shows at a timestamp that has a zone."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
+
+
 def slot_start(moment: Column, minutes: int = 60) -> Column:
     """The start of the clock slot that holds a moment. ``minutes`` must divide a day."""
     day = moment.cast("date").cast("timestamp_ntz")

@@ -21,7 +21,7 @@ from wearline.concurrency import run_together
 from wearline.functions.grading import best_label
 from wearline.functions.numeric import finite
 from wearline.models.trees import MAX_LEAVES, Ensemble, Leaf, Split, Step
-from wearline.sources.folders import child, enable_checkpoints, read_document, write_document
+from wearline.sources.folders import child, claim, enable_checkpoints, read_document, write_document
 
 # MLlib refuses missing values. They become a number below all real ones, which a split can single out.
 MISSING = -1e30
@@ -138,9 +138,9 @@ class BoostedModel(ABC):
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the ensembles with the feature order and the classes, replacing an earlier model."""
-        writers = [booster.write().overwrite() for booster in self.boosters]
-        run_together(spark, [partial(writer.save, _booster_path(path, at)) for at, writer in enumerate(writers)])
         description = {"features": self.features, "classes": self.classes, "settings": asdict(self.settings)}
+        targets = zip(self.boosters, _booster_paths(claim(spark, path), description))
+        run_together(spark, [partial(booster.write().overwrite().save, folder) for booster, folder in targets])
         write_document(spark, child(path, "model.json"), description)
 
     @classmethod
@@ -246,9 +246,5 @@ def _vector(features: Sequence[str]) -> Column:
     return array_to_vector(values).alias(VECTOR, metadata={"ml_attr": {"num_attrs": len(features)}})
 
 
-def _booster_path(path: str, position: int) -> str:
-    return child(path, f"ensemble-{position}")
-
-
 def _booster_paths(path: str, description: dict[str, Any]) -> list[str]:
-    return [_booster_path(path, at) for at in range(len(description["classes"]) or 1)]
+    return [child(path, f"ensemble-{at}") for at in range(len(description["classes"]) or 1)]

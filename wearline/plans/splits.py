@@ -37,4 +37,5 @@ def explanation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw the 600 test readings on which trained models are explained; every run draws the same."""
     keys = read_table(spark, data_dir, "telemetry").select(*S.READING_KEY)
     test_units = splits.holdout_sides(keys).where(F.col("side") == splits.TEST)
-    return splits.sample_readings(splits.with_sides(keys, test_units).drop("side").distinct())
+    (n_readings,) = test_units.agg(F.sum("n_rows")).first()
+    return splits.sample_readings(splits.with_sides(keys, test_units).drop("side").distinct(), n_readings=n_readings)

@@ -92,6 +92,21 @@ def modified_at(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getModificationTime()
 
 
+def claim(spark: SparkSession, path: str) -> str:
+    """Reserve ``path`` for a result that replaces its predecessor, and return it.
+
+    A hidden marker beside the path records the claim. Data that lies there without one is someone else's,
+    for example an input of the same name, and is never replaced.
+    """
+    system, location = _locate(spark, path)
+    _, marker = _locate(spark, child(location.getParent().toString(), f".{location.getName()}.wearline"))
+    if not system.exists(marker):
+        if system.exists(location) and len(system.listStatus(location)):
+            raise FileExistsError(f"{path} holds data that this library did not write")
+        system.create(marker).close()
+    return path
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that everything in ``folder`` has been written."""
     system, marker = _locate(spark, child(folder, COMPLETE_MARKER))

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from wearline import schemas as S
 from wearline.concurrency import run_together
+from wearline.functions.clock import utc_clock
 from wearline.sources.folders import child, exists
 from wearline.validation import SchemaMismatch, conform
 
@@ -36,6 +37,11 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return csv if not exists(spark, parquet) and exists(spark, csv) else parquet
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds a table."""
+    return exists(spark, table_path(spark, data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, *, exact: bool = False) -> DataFrame:
     """Read a table and check it against its declared schema.
 
@@ -80,7 +86,7 @@ def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     They come from the ``telemetry_files`` table or, if there is none, from a folder of that name.
     """
     folder = child(data_dir, "telemetry_files")
-    if not exists(spark, f"{folder}.parquet") and exists(spark, folder):
+    if not has_table(spark, data_dir, "telemetry_files") and exists(spark, folder):
         return read_upload_folder(spark, folder)
     return read_table(spark, data_dir, "telemetry_files")
 
@@ -92,10 +98,9 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     that is replaced counts as a new one. Spark does not list files of zero bytes.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    since_epoch = F.unix_micros("modificationTime") * F.expr("INTERVAL '0.000001' SECOND")
     return files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
-        (F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch).alias("received_at"),
+        utc_clock(F.col("modificationTime")).alias("received_at"),
         F.col("content").cast("string").alias("csv_text"),
     )

@@ -1,4 +1,4 @@
-"""Writers for results. Each replaces earlier output and returns the rows as they are now stored.
+"""Writers for results. Each replaces its own earlier output, nothing else, and returns the rows as stored.
 
 Handing back the stored rows spares the caller a second run of the plan.
 """
@@ -9,24 +9,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from wearline.sources.folders import claim
 from wearline.sources.readers import CSV_DIALECT, CSV_READ_OPTIONS
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table, optionally with one folder per value of the ``partition_by`` columns."""
-    df.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
+    writer = df.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+    writer.parquet(claim(df.sparkSession, path), mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Write a folder of headed CSV files. If ``df`` is ordered, so are the files, taken by name."""
-    df.write.csv(
-        path, mode="overwrite", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **CSV_DIALECT
-    )
+    writer = df.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **CSV_DIALECT)
+    writer.csv(claim(df.sparkSession, path), mode="overwrite")
     return df.sparkSession.read.csv(path, df.schema, multiLine=True, **CSV_READ_OPTIONS)
 
 
 def write_report(df: DataFrame, path: str) -> DataFrame:
     """Write one JSON record per row. Nested columns stay nested, numbers stay numbers, nulls are spelt out."""
-    df.write.json(path, mode="overwrite", ignoreNullFields=False)
+    df.write.json(claim(df.sparkSession, path), mode="overwrite", ignoreNullFields=False)
     return df.sparkSession.read.json(path, schema=df.schema, mode="FAILFAST")

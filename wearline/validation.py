@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wearline.functions.clock import utc_clock
+
+# For each declared type, the others that convert to it without loss.
+_NARROWER = {
+    "bigint": ("tinyint", "smallint", "int"),
+    "double": ("tinyint", "smallint", "int", "float"),
+    "timestamp_ntz": ("timestamp",),
+}
+
 
 class SchemaMismatch(ValueError):
     """An input does not have the columns that were declared for it."""
 
 
 def require_columns(df: DataFrame, schema: T.StructType, name: str, *, exact: bool = False) -> None:
-    """Refuse ``df`` unless it has every declared column with the declared type.
+    """Refuse ``df`` unless it has every declared column, with the declared type or a narrower one.
 
     Names are matched ignoring case. With ``exact``, undeclared columns are refused too.
     """
@@ -21,7 +31,7 @@ def require_columns(df: DataFrame, schema: T.StructType, name: str, *, exact: bo
         declared = field.dataType.simpleString()
         if field.name not in found:
             problems.append(f"{field.name} is missing")
-        elif found[field.name] != declared:
+        elif found[field.name] not in (declared, *_NARROWER.get(declared, ())):
             problems.append(f"{field.name} is {found[field.name]}, not {declared}")
     if exact:
         problems += [f"{column} is not declared" for column in found if column not in schema.names]
@@ -30,6 +40,14 @@ def require_columns(df: DataFrame, schema: T.StructType, name: str, *, exact: bo
 
 
 def conform(df: DataFrame, schema: T.StructType, name: str, *, exact: bool = False) -> DataFrame:
-    """Check ``df`` and return the declared columns, in the declared order and spelling."""
+    """Check ``df`` and return the declared columns, in the declared order, spelling and type."""
     require_columns(df, schema, name, exact=exact)
-    return df if df.columns == schema.names else df.select(*schema.names).toDF(*schema.names)
+    if df.schema == schema:
+        return df
+    found = {column.lower(): (F.col(column), kind) for column, kind in df.dtypes if column.lower() in schema.names}
+
+    def declared(field: T.StructField) -> Column:
+        column, kind = found[field.name]
+        return (utc_clock(column) if kind == "timestamp" else column.cast(field.dataType)).alias(field.name)
+
+    return df.select(*map(declared, schema))
