@@ -60,8 +60,20 @@ def table(spark):
 
 
 @pytest.fixture
-def tiny_segments(spark):
+def configure(spark):
+    """Change session settings that are at their default, for one test."""
+    changed = []
+
+    def set_value(key, value):
+        changed.append(key)
+        spark.conf.set(key, value)
+
+    yield set_value
+    for key in changed:
+        spark.conf.unset(key)
+
+
+@pytest.fixture
+def tiny_segments(configure):
     """Cut even groups of a few rows, as if they were huge."""
-    spark.conf.set(MIN_ROWS_SETTING, "4")
-    yield
-    spark.conf.unset(MIN_ROWS_SETTING)
+    configure(MIN_ROWS_SETTING, "4")

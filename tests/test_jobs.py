@@ -64,12 +64,9 @@ def test_assembled_csv_feeds_the_feature_job(spark, small_dir, tiny_segments, tm
     assert summary == {"rows": telemetry.num_rows, "added_columns": list(S.ENGINEERED_FEATURES)}
 
 
-def test_feature_files_are_ordered_even_where_a_unit_spans_several(spark, awkward_dir, tiny_segments, tmp_path):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        features.feature_engineering_job(spark, awkward_dir, tmp_path)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def test_feature_files_are_ordered_where_a_unit_spans_several(spark, awkward_dir, configure, tiny_segments, tmp_path):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    features.feature_engineering_job(spark, awkward_dir, tmp_path)
     keys = written_keys(tmp_path / "features.csv")
     assert len(list((tmp_path / "features.csv").glob("*.csv"))) > 2
     assert keys == sorted(set(keys))

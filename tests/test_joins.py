@@ -1,5 +1,7 @@
 """Joins to per-unit facts lose no row, with or without a broadcast, and spread long runs."""
 
+from datetime import datetime, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,15 +12,10 @@ from wearline.sources.folders import materialize
 
 
 @pytest.fixture
-def no_broadcast(spark, monkeypatch):
+def no_broadcast(configure, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    earlier = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key, value in earlier.items():
-        spark.conf.set(key, value)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
 
 
 def test_extreme_cycles_meet_their_unit_once(table):
@@ -70,6 +67,16 @@ def test_matching_pushes_the_ranges_of_its_keys_into_the_scan(spark, table, monk
     assert column(found, "unit_id", ["unit_id"]) == [7, 9000, 9003, 9010]
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_matching_is_exact_for_huge_ids_and_for_times_that_the_session_zone_skips(configure, table, ansi):
+    skipped = datetime(2025, 3, 9, 2, 30, 0, 1)
+    rows = [{"message_id": at, "unit_id": 2**62 + at, "measured_at": skipped + timedelta(hours=at)} for at in range(3)]
+    feed = materialize(table("sensor_feed", rows))
+    configure("spark.sql.ansi.enabled", ansi)
+    found = feed.transform(joins.matching(feed.where("message_id != 1"), ["unit_id", "measured_at"]))
+    assert column(found, "message_id", ["message_id"]) == [0, 2]
+
+
 def test_conditions_are_null_without_a_job(table):
     readings = table("sensor_feed", [{"unit_id": 1, "cycle": 1}, {"unit_id": 2, "cycle": 1}])
     jobs = table("cutting_jobs", [{"unit_id": 1, "rpm": 3000.0, "tool_diameter_mm": 10.0}])

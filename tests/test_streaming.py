@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.awkward import NIGHT, message, minutes
+from tests.awkward import NIGHT, TICK, message, minutes
 from tests.support import arrow_table, assert_matches_sql, write_tables
 from wearline import schemas as S
 from wearline.sources.stored import AppendTable, KeyedTable
@@ -93,6 +93,23 @@ def test_a_late_message_joins_two_sessions(spark, deliver, tmp_path):
     assert tuple(session) == (5, NIGHT, NIGHT + minutes(30), 30.0, 4)
 
 
+def test_a_failure_meets_messages_that_come_before_and_after_it(spark, deliver, tmp_path):
+    def critical(message_id, at):
+        return message(message_id, 1, 1, at, flank_wear_vb_mm=0.3)
+
+    failure = {"change_id": 1, "unit_id": 1, "changed_at": NIGHT, "reason": "failure"}
+    deliveries = [
+        {"sensor_feed": [critical(1, NIGHT), critical(2, NIGHT + TICK)], "tool_changes": []},
+        {"tool_changes": [failure]},
+        {"sensor_feed": [critical(3, NIGHT - minutes(60)), critical(4, NIGHT - minutes(60) - TICK)]},
+    ]
+    seen = []
+    for tables in deliveries:
+        warnings = alerts.stream_failure_warnings(spark, deliver(**tables), tmp_path)
+        seen.append([(row.n_messages, row.warning_minutes) for row in warnings.collect()])
+    assert seen == [[], [(1, 0.0)], [(2, 60.0)]]
+
+
 def test_a_replaced_file_is_delivered_anew(spark, tmp_path):
     first, earlier = message(2, 1, 2, flank_wear_vb_mm=0.2), message(1, 1, 1, NIGHT - minutes(1), flank_wear_vb_mm=0.15)
     data = write_tables(tmp_path / "in", sensor_feed=[first])

@@ -10,7 +10,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wearline import schemas as S
 from wearline.operators.cleaning import drop_copies
@@ -78,7 +77,7 @@ def matching(wanted: DataFrame, columns: Sequence[str], **figures: Column) -> Ca
     few = keys.select(*columns).limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if few.num_rows <= MAX_BROADCAST_ROWS:
         listed = F.broadcast(listed)
-        nearby = reduce(and_, [_within_ranges(keys.schema[name], few[name]) for name in columns])
+        nearby = reduce(and_, [_within_ranges(name, few[name]) for name in columns])
     return lambda rows: rows.where(nearby).join(listed, F.struct(*columns) == F.col("_wanted")).drop("_wanted")
 
 
@@ -94,15 +93,13 @@ def _is_small(df: DataFrame) -> bool:
     return df.count() <= MAX_BROADCAST_ROWS
 
 
-def _within_ranges(field: T.StructField, values: pa.ChunkedArray) -> Column:
+def _within_ranges(name: str, values: pa.ChunkedArray) -> Column:
     """A condition that all ``values`` meet: a few ranges, which leave out the widest gaps between them."""
     known = np.unique(values.drop_null().to_numpy())
     gaps = np.sort(np.argsort(np.diff(known))[-(MAX_RANGES - 1) :])
-    condition = F.isnull(field.name) if values.null_count else F.lit(False)
-    for run in np.split(known, gaps + 1) if known.size else []:
-        low, high = (F.lit(str(end)).cast(field.dataType) for end in (run[0], run[-1]))
-        condition |= F.col(field.name).between(low, high)
-    return condition
+    # Spark reads a quoted limit as the type of the column.
+    ranges = [f"`{name}` BETWEEN '{run[0]}' AND '{run[-1]}'" for run in np.split(known, gaps + 1) if run.size]
+    return F.expr(" OR ".join([*ranges, f"`{name}` IS NULL" if values.null_count else "false"]))
 
 
 def _stripe(cycle: str) -> Column:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline import schemas as S
@@ -19,10 +20,13 @@ from wearline.sources.stored import KeyedTable
 from wearline.sources.streams import table_stream
 from wearline.streaming.runtime import Sink, StreamJob, held
 
-# How far before a failure its messages are looked for.
-WARNING_MINUTES = 60
+HOUR = timedelta(hours=1)
+UNIT_HOUR = (S.UNIT, "hour")
 
-FAILURE = ("change_id", S.UNIT, "changed_at")
+# A message or a logged failure, with its message or change id.
+EVENTS = S.record(
+    unit_id=S.LONG, hour=S.TIMESTAMP, is_failure=S.BOOLEAN, event_id=S.LONG, at=S.TIMESTAMP, wear=S.DOUBLE
+)
 
 WARNINGS = S.record(
     change_id=S.LONG,
@@ -57,39 +61,27 @@ def raise_wear_alerts(feed: DataFrame, folder: str) -> StreamJob:
 def match_failures(feed: DataFrame, tool_changes: DataFrame, folder: str) -> StreamJob:
     """Keep in ``warnings`` what each failed unit reported in the hour before, whichever stream is ahead.
 
-    The streams are joined on unit and clock hour, so a message meets only failures that are near it in time,
-    and a busy unit is spread over many tasks.
+    Both streams are stored in ``events`` by unit and clock hour. A batch works out again only the failures that
+    it brings, or that one of its messages can bear on.
     """
-    reach = F.lit(timedelta(minutes=WARNING_MINUTES))
-    changed_at, measured_at, wear = F.col("changed_at"), F.col("measured_at"), F.col("wear")
-    is_usable = is_failure(F.col("reason")) & F.isnotnull(S.UNIT) & changed_at.isNotNull()
-    failures = tool_changes.where(is_usable).select(*FAILURE)
-    slots = F.array(slot_start(changed_at - reach, WARNING_MINUTES), slot_start(changed_at, WARNING_MINUTES))
-    messages = feed.where(F.isnotnull(S.UNIT) & measured_at.isNotNull()).select(
-        "message_id", S.UNIT, measured_at, finite(S.WEAR).alias("wear")
-    )
-    matches = (
-        drop_copies(messages, ["message_id"])
-        .withColumn("slot", slot_start(measured_at, WARNING_MINUTES))
-        .join(drop_copies(failures, ["change_id"]).withColumn("slot", F.explode(slots)), [S.UNIT, "slot"])
-        .where(measured_at.between(changed_at - reach, changed_at))
-        .select(
-            *FAILURE,
-            F.lit(1).alias("n_messages"),
-            wear.alias("max_wear"),
-            F.when(wear >= CRITICAL_WEAR_MM, measured_at).alias("first_critical_at"),
-        )
-    )
+    events = KeyedTable(feed.sparkSession, child(folder, "events"), EVENTS, [*UNIT_HOUR, "is_failure", "event_id"])
     warnings = KeyedTable(feed.sparkSession, child(folder, "warnings"), WARNINGS, ["change_id"])
 
-    def add_matches(new_matches: DataFrame, batch: int) -> None:
-        with held(_combine_warnings(new_matches)) as added:
-            known = warnings.read(matching(added, warnings.key))
-            warnings.upsert(_combine_warnings(known.unionByName(added)), batch)
+    def update(news: DataFrame, batch: int) -> None:
+        arrived = events.upsert(drop_copies(news, events.key), batch)
+        with held(events.read(matching(_and_next_hour(arrived), UNIT_HOUR)).where("is_failure")) as failures:
+            earlier = failures.withColumn("hour", F.col("hour") - F.lit(HOUR))
+            messages = events.read(matching(_and_next_hour(earlier), UNIT_HOUR)).where("NOT is_failure")
+            warnings.upsert(_sum_up_hour_before(failures, messages), batch)
 
-    # The failures themselves come along, so that one without messages has a row too.
-    news = matches.unionByName(failures, allowMissingColumns=True)
-    return StreamJob(folder, warnings, [Sink("warnings", news, add_matches)])
+    def as_events(rows: DataFrame, failure: bool, event_id: str, at: str, wear: Column) -> DataFrame:
+        placed = rows.where(F.isnotnull(S.UNIT) & F.isnotnull(at))
+        return placed.select(S.UNIT, slot_start(F.col(at)), F.lit(failure), event_id, at, wear).toDF(*EVENTS.names)
+
+    both = as_events(feed, False, "message_id", "measured_at", finite(S.WEAR)).unionByName(
+        as_events(tool_changes.where(is_failure(F.col("reason"))), True, "change_id", "changed_at", F.lit(None))
+    )
+    return StreamJob(folder, warnings, [Sink("warnings", both, update)])
 
 
 def stream_wear_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -105,14 +97,48 @@ def stream_failure_warnings(spark: SparkSession, data_dir: str, output_dir: str
     return match_failures(feed, tool_changes, folder).catch_up()
 
 
-def _combine_warnings(parts: DataFrame) -> DataFrame:
-    """Merge single matches, or earlier results of this function, into one row per failure."""
-    return (
-        parts.groupBy(*FAILURE)
+def _and_next_hour(events: DataFrame) -> DataFrame:
+    """Each event in its own hour and, marked as ``carried``, in the next."""
+    both = events.withColumn("carried", F.explode(F.lit([False, True])))
+    return both.withColumn("hour", _later_if_carried("hour"))
+
+
+def _later_if_carried(moment: str) -> Column:
+    return F.when(F.col("carried"), F.col(moment) + F.lit(HOUR)).otherwise(F.col(moment))
+
+
+def _sum_up_hour_before(failures: DataFrame, messages: DataFrame) -> DataFrame:
+    """One row of ``warnings`` per failure, without pairing failures with messages.
+
+    The hour before a failure is the start of its own clock hour and the end of the previous one. With the
+    previous hour's messages carried forward, these are two running totals, from either end of one clock hour.
+    """
+    at, wear, carried = F.col("at"), F.col("wear"), F.col("carried")
+    instants = (
+        _and_next_hour(messages)
+        .groupBy(*UNIT_HOUR, carried, _later_if_carried("at").alias("at"))
         .agg(
-            F.zeroifnull(F.sum("n_messages")).alias("n_messages"),
-            F.max("max_wear").alias("max_wear"),
-            F.min("first_critical_at").alias("first_critical_at"),
+            F.count("*").alias("n"),
+            F.max(wear).alias("wear"),
+            F.min(F.when(wear >= CRITICAL_WEAR_MM, at)).alias("critical_at"),
+        )
+    )
+    hour = Window.partitionBy(*UNIT_HOUR)
+
+    def from_both_ends(aggregate: Callable[[Column], Column], name: str) -> tuple[Column, Column]:
+        own, previous = F.when(~carried, F.col(name)), F.when(carried, F.col(name))
+        return aggregate(own).over(hour.orderBy(at)), aggregate(previous).over(hour.orderBy(at.desc()))
+
+    return (
+        instants.unionByName(failures, allowMissingColumns=True)
+        .withColumns(
+            {
+                "n_messages": sum(map(F.zeroifnull, from_both_ends(F.sum, "n"))),
+                "max_wear": F.greatest(*from_both_ends(F.max, "wear")),
+                "first_critical_at": F.least(*from_both_ends(F.min, "critical_at")),
+            }
         )
-        .withColumn("warning_minutes", minutes_between(F.col("first_critical_at"), F.col("changed_at")))
+        .where("is_failure")
+        .withColumn("warning_minutes", minutes_between(F.col("first_critical_at"), at))
+        .withColumnsRenamed({"event_id": "change_id", "at": "changed_at"})
     )
