@@ -35,7 +35,8 @@ def deliver(tmp_path):
         for name, records in tables.items():
             folder = tmp_path / "in" / f"{name}.parquet"
             folder.mkdir(parents=True, exist_ok=True)
-            pq.write_table(arrow_table(name, records), folder / f"{len(list(folder.iterdir()))}.parquet")
+            pq.write_table(arrow_table(name, records), tmp_path / "arriving")
+            (tmp_path / "arriving").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
         return str(tmp_path / "in")
 
     return add
@@ -120,6 +121,22 @@ def test_a_replaced_file_is_delivered_anew(spark, tmp_path):
     assert (alert.message_id, alert.suppressed) == (1, 1)
 
 
+def test_a_running_job_can_be_read_between_batches(spark, deliver, tmp_path):
+    inbox = deliver(sensor_feed=[message(1, 1, 1, flank_wear_vb_mm=0.2)]) + "/sensor_feed.parquet"
+    job = alerts.raise_wear_alerts(spark.readStream.schema(S.SENSOR_FEED).parquet(inbox), str(tmp_path / "out"))
+    (query,) = job.start(processingTime="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert {alert.severity for alert in job.result.read().collect()} == {"Degraded"}
+        deliver(sensor_feed=[message(2, 1, 2, flank_wear_vb_mm=0.3)])
+        # The first wait can end on a listing of the folder that began before the delivery.
+        for _ in range(2):
+            query.processAllAvailable()
+        assert {alert.severity for alert in job.result.read().collect()} == {"Degraded", "Critical"}
+    finally:
+        query.stop()
+
+
 def test_an_empty_stream_gives_an_empty_table_and_leaves_the_session_as_it_was(spark, empty_dir):
     assert_matches_sql(alerts.stream_wear_alerts(spark, empty_dir), results_sql.WEAR_ALERTS, empty_dir)
     assert all(spark.conf.get(key, None) is None for key in runtime.STATE_SETTINGS)

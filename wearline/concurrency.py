@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -9,11 +10,17 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+JOBS_AT_ONCE = 8
+
 Result = TypeVar("Result")
 
 
-def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]], at_once: int = 8) -> list[Result]:
-    """Run ``jobs`` concurrently, in the caller's job group, and return their results in order."""
+def run_together(
+    spark: SparkSession, jobs: Iterable[Callable[[], Result]], at_once: int = JOBS_AT_ONCE
+) -> list[Result]:
+    """Run ``jobs`` concurrently, in the caller's job group, and return their results in order.
+
+    A failure is raised once the running jobs have ended; those that are still waiting are not started.
+    """
     with ThreadPoolExecutor(at_once) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [future.result() for future in pending]
+        return list(pool.map(operator.call, map(inheritable_thread_target(spark), jobs)))

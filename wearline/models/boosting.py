@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline import schemas as S
-from wearline.concurrency import run_together
+from wearline.concurrency import JOBS_AT_ONCE, run_together
 from wearline.functions.grading import best_label
 from wearline.functions.numeric import finite
 from wearline.models.trees import MAX_LEAVES, Ensemble, Leaf, Split, Step
@@ -32,9 +32,9 @@ MAX_BINS = 128
 # Every class gets an ensemble of its own, so free text in the label column must not be taken for classes.
 MAX_CLASSES = 32
 
-# Boosting runs one Spark job per tree level, so training rows are not spread more thinly than this.
+# Boosting runs one Spark job per tree level. Smaller tasks are all overhead, and larger ones strain the cache.
 MIN_ROWS_PER_TASK = 50_000
-MAX_ROWS_PER_TASK = 2_000_000
+MAX_ROWS_PER_TASK = 1_000_000
 
 SEED = 42
 
@@ -88,8 +88,10 @@ class BoostedModel(ABC):
 
     @classmethod
     @contextmanager
-    def training_set(cls, rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> Iterator[DataFrame]:
-        """The labelled rows as cached vectors, for any number of fits.
+    def training_set(
+        cls, rows: DataFrame, features: Sequence[str], keep: Sequence[str] = (), core_share: float = 1.0
+    ) -> Iterator[DataFrame]:
+        """The labelled rows as cached vectors, for any number of fits that each get ``core_share`` of the cores.
 
         MLlib samples by position. Laying the rows out by their keys alone makes a fit repeatable, and
         independent of every column and row that is not trained on.
@@ -100,9 +102,9 @@ class BoostedModel(ABC):
         count = labelled.count()
         if not count:
             raise ValueError(f"There are no training rows with a {cls.label}")
-        busy = min(spark.sparkContext.defaultParallelism, math.ceil(count / MIN_ROWS_PER_TASK))
+        busy = min(core_share * spark.sparkContext.defaultParallelism, count / MIN_ROWS_PER_TASK)
         examples = (
-            labelled.repartition(max(busy, math.ceil(count / MAX_ROWS_PER_TASK)), *S.READING_KEY)
+            labelled.repartition(math.ceil(max(busy, count / MAX_ROWS_PER_TASK)), *S.READING_KEY)
             .sortWithinPartitions(*S.READING_KEY)
             .select(cls.label, *keep, _vector(features))
             .persist()
@@ -205,6 +207,12 @@ class StateModel(BoostedModel):
         return best_label({state: margins[code] for code, state in enumerate(self.classes)})
 
 
+def fits_at_once(spark: SparkSession, n_rows: int) -> int:
+    """How many fits may run side by side. Each caches a copy of its rows, so large ones take turns."""
+    room = spark.sparkContext.defaultParallelism * MAX_ROWS_PER_TASK
+    return max(1, min(JOBS_AT_ONCE, room // max(1, n_rows)))
+
+
 def list_states(rows: DataFrame) -> list[str]:
     """The wear states that occur, in the alphabetical order that gives them their codes."""
     states = rows.select(S.STATE).where(F.isnotnull(S.STATE)).distinct().take(MAX_CLASSES + 1)

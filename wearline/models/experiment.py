@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from wearline import schemas as S
 from wearline.concurrency import run_together
-from wearline.models.boosting import BoostedModel, RulModel, Settings, list_states, saved_ensembles
+from wearline.models.boosting import BoostedModel, RulModel, Settings, fits_at_once, list_states, saved_ensembles
 from wearline.models.search import Budget, Search, SearchResult, cross_validate
 from wearline.models.shapley import shapley_values
 from wearline.operators import metrics
 from wearline.operators.cleaning import nullify_non_finite
-from wearline.operators.splits import TEST, TRAIN, assign_folds, holdout_sides, sample_readings, with_sides
+from wearline.operators.splits import N_FOLDS, TEST, TRAIN, assign_folds, holdout_sides, sample_readings, with_sides
 from wearline.sources.folders import materialize
 
 # For models that are fitted without a search.
@@ -61,17 +61,9 @@ class Experiment:
 
     def tune(self, search: Search, budget: Budget, features: Sequence[str] = S.MODEL_FEATURES) -> SearchResult:
         """Cross-validate the candidates of a search on the training units."""
-        with search.model.training_set(self.train, features, keep=["fold"]) as examples:
+        with search.model.training_set(self.train, features, keep=["fold"], core_share=1 / N_FOLDS) as examples:
             return cross_validate(examples, search, budget, features)
 
-    def tune_and_fit(
-        self, search: Search, budget: Budget, features: Sequence[str] = S.MODEL_FEATURES
-    ) -> tuple[BoostedModel, SearchResult]:
-        """Tune, then refit the best candidate on all training units."""
-        with search.model.training_set(self.train, features, keep=["fold"]) as examples:
-            result = cross_validate(examples, search, budget, features)
-            return search.model.fit_examples(examples, result.best.settings, features), result
-
     def predictions(self, model: BoostedModel) -> DataFrame:
         """``actual`` and ``predicted`` for every labelled test reading."""
         return model.compare(self.test.where(F.isnotnull(model.label)))
@@ -121,9 +113,10 @@ class Experiment:
         self, feature_sets: Mapping[str, Sequence[str]] = ABLATION_SETS, settings: Settings = DEFAULT_SETTINGS
     ) -> DataFrame:
         """The test error of a life model per feature set, beside that of 'none', the training mean."""
-        fits = [partial(RulModel.fit, self.train, settings, features) for features in feature_sets.values()]
-        models = dict(zip(feature_sets, run_together(self.rows.sparkSession, fits)))
+        spark = self.rows.sparkSession
         train_rows, mean_rul = self.train.agg(F.count(S.RUL), F.avg(S.RUL)).first()
+        fits = [partial(RulModel.fit, self.train, settings, features) for features in feature_sets.values()]
+        models = dict(zip(feature_sets, run_together(spark, fits, fits_at_once(spark, train_rows))))
         scored = self.test.where(F.isnotnull(S.RUL)).withColumn("none", F.lit(mean_rul))
         for name, model in models.items():
             scored = model.predict(scored, name)

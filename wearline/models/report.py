@@ -43,7 +43,8 @@ class PublishedModel(NamedTuple):
 def publish_model(experiment: Experiment, search: Search, budget: Budget, folder: str) -> PublishedModel:
     """Tune and refit a model, and write ``<name>_model``, ``<name>_test`` and ``<name>_metrics.json``."""
     spark = experiment.rows.sparkSession
-    model, result = experiment.tune_and_fit(search, budget)
+    result = experiment.tune(search, budget)
+    model = search.model.fit(experiment.train, result.best.settings)
     path = child(folder, f"{search.name}_model")
     _, predictions = run_together(
         spark,

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from wearline import schemas as S
 from wearline.concurrency import run_together
-from wearline.models.boosting import BoostedModel, RulModel, Settings, StateModel
+from wearline.models.boosting import BoostedModel, RulModel, Settings, StateModel, fits_at_once
 from wearline.operators.metrics import class_scores, error_figures
 from wearline.operators.splits import N_FOLDS
 from wearline.sources.readers import from_records
@@ -168,10 +168,11 @@ def cross_validate(examples: DataFrame, search: Search, budget: Budget, features
 
     A fold has no score if it, or the rest, has no labelled rows.
     """
-    filled = {fold for (fold,) in examples.select("fold").distinct().collect()}
+    spark = examples.sparkSession
+    fold_sizes = dict(examples.groupBy("fold").count().collect())
 
     def score(settings: Settings, fold: int) -> float | None:
-        if fold not in filled or len(filled) < 2:
+        if fold not in fold_sizes or len(fold_sizes) < 2:
             return None
         model = search.model.fit_examples(examples.where(F.col("fold") != fold), settings, features)
         return search.score(model.compare(examples.where(F.col("fold") == fold), keep=()))
@@ -179,7 +180,7 @@ def cross_validate(examples: DataFrame, search: Search, budget: Budget, features
     candidates = search.candidates(budget)
     fitted = [_settings(drawn, budget) for drawn in candidates]
     fits = [partial(score, settings, fold) for settings in fitted for fold in range(N_FOLDS)]
-    scores = run_together(examples.sparkSession, fits)
+    scores = run_together(spark, fits, fits_at_once(spark, sum(fold_sizes.values())))
     trials = [
         Trial(at + 1, drawn, settings, scores[at * N_FOLDS : (at + 1) * N_FOLDS])
         for at, (drawn, settings) in enumerate(zip(candidates, fitted))

@@ -25,7 +25,12 @@ UNIT_HOUR = (S.UNIT, "hour")
 
 # A message or a logged failure, with its message or change id.
 EVENTS = S.record(
-    unit_id=S.LONG, hour=S.TIMESTAMP, is_failure=S.BOOLEAN, event_id=S.LONG, at=S.TIMESTAMP, wear=S.DOUBLE
+    unit_id=S.LONG,
+    hour=S.TIMESTAMP,
+    is_failure=S.BOOLEAN,
+    event_id=S.LONG,
+    at=S.TIMESTAMP,
+    wear=S.DOUBLE,
 )
 
 WARNINGS = S.record(
@@ -74,14 +79,7 @@ def match_failures(feed: DataFrame, tool_changes: DataFrame, folder: str) -> Str
             messages = events.read(matching(_and_next_hour(earlier), UNIT_HOUR)).where("NOT is_failure")
             warnings.upsert(_sum_up_hour_before(failures, messages), batch)
 
-    def as_events(rows: DataFrame, failure: bool, event_id: str, at: str, wear: Column) -> DataFrame:
-        placed = rows.where(F.isnotnull(S.UNIT) & F.isnotnull(at))
-        return placed.select(S.UNIT, slot_start(F.col(at)), F.lit(failure), event_id, at, wear).toDF(*EVENTS.names)
-
-    both = as_events(feed, False, "message_id", "measured_at", finite(S.WEAR)).unionByName(
-        as_events(tool_changes.where(is_failure(F.col("reason"))), True, "change_id", "changed_at", F.lit(None))
-    )
-    return StreamJob(folder, warnings, [Sink("warnings", both, update)])
+    return StreamJob(folder, warnings, [Sink("warnings", _as_events(feed, tool_changes), update)])
 
 
 def stream_wear_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -97,6 +95,22 @@ def stream_failure_warnings(spark: SparkSession, data_dir: str, output_dir: str
     return match_failures(feed, tool_changes, folder).catch_up()
 
 
+def _as_events(feed: DataFrame, tool_changes: DataFrame) -> DataFrame:
+    """The messages and the failures that have a unit and a time, as one stream."""
+    messages = feed.select(
+        S.UNIT, F.col("message_id").alias("event_id"), F.col("measured_at").alias("at"), finite(S.WEAR).alias("wear")
+    )
+    failures = tool_changes.where(is_failure(F.col("reason"))).select(
+        S.UNIT, F.col("change_id").alias("event_id"), F.col("changed_at").alias("at")
+    )
+    return (
+        messages.withColumn("is_failure", F.lit(False))
+        .unionByName(failures.withColumn("is_failure", F.lit(True)), allowMissingColumns=True)
+        .where(F.isnotnull(S.UNIT) & F.isnotnull("at"))
+        .withColumn("hour", slot_start(F.col("at")))
+    )
+
+
 def _and_next_hour(events: DataFrame) -> DataFrame:
     """Each event in its own hour and, marked as ``carried``, in the next."""
     both = events.withColumn("carried", F.explode(F.lit([False, True])))
