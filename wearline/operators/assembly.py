@@ -98,8 +98,11 @@ def overlay_readings(readings: DataFrame, newer: DataFrame) -> DataFrame:
 
 def order_readings(readings: DataFrame) -> DataFrame:
     """Sort by unit and cycle, keeping copies."""
-    # Sorting by the source partition last lets the copies of one reading spread over several tasks.
-    return readings.withColumn("_source", F.spark_partition_id()).orderBy(*S.READING_KEY, "_source").drop("_source")
+    # Ranging by the source partition last spreads the copies of one reading over several tasks. Copies compress
+    # to almost nothing, so the number of tasks is fixed, or adaptive execution would merge them again.
+    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = readings.withColumn("_source", F.spark_partition_id()).repartitionByRange(tasks, *S.READING_KEY, "_source")
+    return ranged.drop("_source").sortWithinPartitions(*S.READING_KEY)
 
 
 def _labels(failed: Column) -> dict[str, Column]:
