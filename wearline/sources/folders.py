@@ -26,7 +26,7 @@ def child(folder: str, *names: str) -> str:
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all of the session runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -80,6 +80,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, which means the same to code that does not know the session's default file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether there is a folder at ``path``."""
     system, location = _locate(spark, path)
@@ -124,18 +130,28 @@ def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or [])
 
 
-def write_document(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a small value, such as a run's settings or totals, as one JSON file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file."""
     system, location = _locate(spark, path)
     with contextlib.closing(system.create(location)) as stream:
-        stream.write(json.dumps(content, indent=2).encode())
+        stream.write(content)
 
 
-def read_document(spark: SparkSession, path: str) -> Any:
-    """Read what :func:`write_document` wrote."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read one small file."""
     system, location = _locate(spark, path)
     with contextlib.closing(system.open(location)) as stream:
-        return json.loads(stream.readAllBytes())
+        return bytes(stream.readAllBytes())
+
+
+def write_document(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a small value, such as a run's settings or totals, as one JSON file."""
+    write_bytes(spark, path, json.dumps(content, indent=2).encode())
+
+
+def read_document(spark: SparkSession, path: str) -> Any:
+    """Read what :func:`write_document` wrote."""
+    return json.loads(read_bytes(spark, path))
 
 
 def _locate(spark: SparkSession, path: str):
