@@ -287,15 +287,15 @@ def _remove(batches: Batches, width: int) -> Batches:
         runs = docs["runs"].flatten()
         rows = np.repeat(np.arange(len(docs)), docs["runs"].value_lengths().fill_null(0).to_numpy())
         windows = np.maximum(np.diff(offsets) - width + 1, 0)[rows]
-        starts, stops = (offsets[rows] + np.minimum(runs.field(end).to_numpy(), windows) for end in ("start", "stop"))
+        # With one unused position after each document, the ranges of neighbours do not touch.
+        apart = offsets + np.arange(len(offsets))
+        starts, stops = (apart[rows] + np.minimum(runs.field(end).to_numpy(), windows) for end in ("start", "stop"))
         is_original = runs.field("original").to_numpy(zero_copy_only=False)
-        repeats = _covered(len(data), starts[~is_original], stops[~is_original])
-        starts, stops = true_runs(repeats & ~_covered(len(data), starts[is_original], stops[is_original]))
+        suspect = _covered(apart[-1], starts[~is_original], stops[~is_original])
+        starts, stops = true_runs(suspect & ~_covered(apart[-1], starts[is_original], stops[is_original]))
 
-        stops, rows = stops + (width - 1), np.searchsorted(offsets, starts, "right") - 1
-        # Shifted by their row, spans in neighbouring documents do not touch.
-        starts, stops = _united(starts + rows, stops + rows)
-        rows = np.searchsorted(offsets + np.arange(len(offsets)), starts, "right") - 1
+        starts, stops = _united(starts, stops + (width - 1))
+        rows = np.searchsorted(apart, starts, "right") - 1
         starts, stops = starts - rows, stops - rows
         span_offsets = np.searchsorted(rows, np.arange(len(offsets)))
         spans = pa.StructArray.from_arrays([starts - offsets[rows], stops - offsets[rows]], ["start", "stop"])
