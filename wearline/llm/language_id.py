@@ -25,6 +25,7 @@ from wearline.llm.runtime import id_and_text, map_groups, ship_code, stage
 UNDETERMINED = "und"
 FEATURE_BITS = 14
 LONGEST_NGRAM = 4
+MIN_USUAL_SHARE = 0.5
 TEXT_PER_BATCH = 1 << 18
 
 # Besides each training text, excerpts of so many words are learnt, so that short texts are classified well too.
@@ -44,6 +45,7 @@ class LanguageModel:
     families: Sequence[Family]
     between_families: np.ndarray
     within_families: Sequence[np.ndarray]
+    usual_features: Mapping[str, np.ndarray]
 
     @classmethod
     def fit(
@@ -59,14 +61,15 @@ class LanguageModel:
 
         A sample of at most ``texts_per_language`` different texts is drawn for each language by hash, and each side
         of a duel gets about that many, so the size of a training task does not depend on the corpus. ``families``
-        names the family of each language; one that it leaves out stands alone. Without it, the languages with the
-        most similar n-grams are joined until there are about as many families as each has members.
+        names the family of each language; one that it leaves out stands alone. Without it, families are found by
+        clustering the languages' n-gram profiles.
         """
         sample = _sample(labelled, texts_per_language)
         profiles = map_groups(sample, "lang", _profile, "lang string, profile array<double>").toArrow().sort_by("lang")
         languages = profiles["lang"].to_pylist()
+        profiles = flat(profiles["profile"]).reshape(len(languages), 1 << FEATURE_BITS)
         if families is None:
-            groups = _cluster(languages, flat(profiles["profile"]).reshape(len(languages), 1 << FEATURE_BITS))
+            groups = _cluster(languages, profiles)
         else:
             names = {language: (language in families, families.get(language, language)) for language in languages}
             groups = sorted({tuple(x for x in languages if names[x] == names[language]) for language in languages})
@@ -75,15 +78,20 @@ class LanguageModel:
         duels = [list(itertools.combinations(sides, 2)) for sides in contests]
         weights = _fit_duels(sample, list(itertools.chain(*duels)), texts_per_language, cost, epochs)
         between, *within = np.split(weights, np.cumsum([len(contest) for contest in duels])[:-1])
-        return cls(groups, between, within)
+        return cls(groups, between, within, dict(zip(languages, map(_usual_features, profiles))))
 
     def classify(self, vector: Vector) -> tuple[str, float]:
-        """The language of one text, and the product of the confidences of both steps."""
+        """The language of one text, and the product of the confidences of both steps.
+
+        Some language always wins, so confidence is lowered if too little of the text is usual in the winner.
+        """
         if not len(vector[0]) or not self.families:
             return UNDETERMINED, 0.0
         family, family_confidence = _vote(self.between_families, len(self.families), vector)
-        language, confidence = _vote(self.within_families[family], len(self.families[family]), vector)
-        return self.families[family][language], family_confidence * confidence
+        member, confidence = _vote(self.within_families[family], len(self.families[family]), vector)
+        language = self.families[family][member]
+        usual = vector[1] * self.usual_features[language].take(vector[0])
+        return language, family_confidence * confidence * min(1.0, float(usual @ usual) / MIN_USUAL_SHARE)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -158,18 +166,25 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
 def _profile(texts: pa.Table) -> pa.Table:
     total = np.zeros(1 << FEATURE_BITS)
     for indices, values in text_vectors(texts.sort_by("rank")["text"]):
-        total[indices] += values
-    return pa.table({"lang": texts["lang"][:1], "profile": lists(total / np.linalg.norm(total))})
+        total[indices] += values**2
+    return pa.table({"lang": texts["lang"][:1], "profile": lists(np.sqrt(total / total.sum()))})
 
 
 def _cluster(languages: Sequence[str], profiles: np.ndarray) -> list[Family]:
-    """Join the two groups with the greatest mean similarity, again and again."""
-    similarity, groups = profiles @ profiles.T, [[number] for number in range(len(languages))]
-    while len(groups) > math.ceil(math.sqrt(len(languages))):
-        one, other = max(itertools.combinations(groups, 2), key=lambda pair: similarity[np.ix_(*pair)].mean())
-        groups.remove(other)
-        one += other
-    return [tuple(languages[number] for number in sorted(group)) for group in groups]
+    """Join the two groups with the greatest mean similarity again and again, and stop where it drops the most."""
+    similarity, steps, levels = profiles @ profiles.T, [[(number,) for number in range(len(languages))]], []
+    while len(groups := steps[-1]) > 1:
+        level, one, other = max((similarity[np.ix_(*pair)].mean(), *pair) for pair in itertools.combinations(groups, 2))
+        steps.append(sorted({*groups, tuple(sorted(one + other))} - {one, other}))
+        levels.append(level)
+    joins = 1 + np.argmin(np.diff(levels)) if len(levels) > 1 else 0
+    return [tuple(languages[number] for number in group) for group in steps[joins]]
+
+
+def _usual_features(profile: np.ndarray) -> np.ndarray:
+    """Marks the most frequent features, which together make up nine tenths of a language's text."""
+    descending = np.sort(profile)[::-1]
+    return profile >= descending[np.searchsorted(np.cumsum(descending**2), 0.9)]
 
 
 def _fit_duels(
