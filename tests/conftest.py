@@ -10,8 +10,8 @@ import pytest
 from tests.awkward import write_awkward_tables
 from tests.support import write_tables
 from wearline import schemas as S
-from wearline.operators.segments import MIN_ROWS_SETTING
 from wearline.session import build_session
+from wearline.settings import MIN_SEGMENT_ROWS
 from wearline.sources.readers import from_records
 
 
@@ -59,6 +59,12 @@ def table(spark):
     return lambda name, records: from_records(spark, records, S.TABLES[name])
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a job on tables given as records; the other tables are empty."""
+    return lambda job, **tables: job(spark, write_tables(tmp_path / "tables", **dict.fromkeys(S.TABLES, ()) | tables))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings that are at their default, for one test."""
@@ -76,4 +82,4 @@ def configure(spark):
 @pytest.fixture
 def tiny_segments(configure):
     """Cut even groups of a few rows, as if they were huge."""
-    configure(MIN_ROWS_SETTING, "4")
+    configure(MIN_SEGMENT_ROWS.key, "4")

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -20,6 +21,15 @@ from wearline import schemas as S
 NAN = float("nan")
 INF = float("inf")
 
+# A stored life model of one split: 100 cycles up to 0.2 mm of wear or if wear is missing, and 10 beyond.
+WEAR_STUMP = [
+    {
+        **{"leaf_id": int(left), "model_name": "rul", "class_id": 0, "tree_no": 1, "leaf_value": life},
+        "splits": [{"feature": S.WEAR, "threshold": 0.2, "is_left": left, "takes_missing": left, "row_share": 0.5}],
+    }
+    for left, life in ((True, 100.0), (False, 10.0))
+]
+
 
 def arrow_table(name: str, records: Sequence[Mapping]) -> pa.Table:
     """Records as one of the declared tables; absent fields are null."""
@@ -40,6 +50,21 @@ def unit_rows(unit_id: int = 1, **series: Sequence) -> list[dict]:
     return [{"unit_id": unit_id, "cycle": cycle, **dict(zip(series, values))} for cycle, values in steps]
 
 
+def logged(version: str, unit_id: int, **series: Sequence) -> list[dict]:
+    """What one model version logged for the readings of a unit."""
+    return [{**row, S.VERSION: version} for row in unit_rows(unit_id, **series)]
+
+
+def assert_rows(result: DataFrame, *expected: tuple) -> None:
+    """A result has just these rows, in any order, with numbers equal to six digits."""
+    unmatched = list(map(tuple, result.collect()))
+    for row in expected:
+        wanted = tuple(pytest.approx(value, 1e-6, 1e-9) if type(value) in (int, float) else value for value in row)
+        assert wanted in unmatched
+        unmatched.remove(wanted)
+    assert not unmatched
+
+
 def column(df: DataFrame, name: str, order: Sequence[str] = S.READING_KEY) -> list:
     """The values of one column, in the given order."""
     return [row[name] for row in sorted(df.collect(), key=lambda row: [row[key] for key in order])]

@@ -81,3 +81,11 @@ def test_one_shuffle_and_one_sort_serve_all_features(spark, small_dir, ordered):
     assert plan.count("Exchange") == 1
     assert plan.count("Sort [") == 1
     assert "Python" not in plan
+
+
+def test_the_trends_of_a_cut_unit_are_computed_once(spark, small_dir, tiny_segments, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = physical_plan(engineer_features(read_table(spark, small_dir, "telemetry")))
+    steps = plan.splitlines()
+    assert sum("Window [" in step and "stddev" in step for step in steps) == 1
+    assert sum("Exchange hashpartitioning" in step and "_segment" in step for step in steps) == 1

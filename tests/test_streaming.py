@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.awkward import NIGHT, TICK, message, minutes
-from tests.support import arrow_table, assert_matches_sql, write_tables
+from tests.awkward import HEADER, NIGHT, TICK, csv_line, message, minutes, upload
+from tests.support import NAN, arrow_table, assert_matches_sql, assert_rows, write_tables
 from wearline import schemas as S
 from wearline.sources.stored import AppendTable, KeyedTable
 from wearline.streaming import activity, alerts, predictions, readings, results_sql, runtime, uploads
@@ -42,6 +42,26 @@ def deliver(tmp_path):
     return add
 
 
+@pytest.fixture
+def looked_up(monkeypatch):
+    """Run a job, and return how many stored rows its largest look-up handed on."""
+
+    def measure(job, *arguments):
+        read, sizes = KeyedTable.read, [0]
+
+        def counting_read(table, *narrow):
+            rows = read(table, *narrow)
+            sizes.append(rows.count() if narrow else 0)
+            return rows
+
+        with monkeypatch.context() as patch:
+            patch.setattr(KeyedTable, "read", counting_read)
+            assert_matches_sql(job(*arguments), STATEMENTS[job], arguments[1])
+        return max(sizes)
+
+    return measure
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_a_stop_in_the_middle_of_a_batch_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, monkeypatch, job):
     append = AppendTable.append
@@ -73,10 +93,63 @@ def test_a_late_reading_revises_only_the_rows_whose_frames_hold_it(spark, delive
     readings.stream_rolling_features(spark, data, tmp_path)
     deliver(sensor_feed=[message(30, 1, 30, vibration_rms_ms2=50.0)])
     assert_matches_sql(readings.stream_rolling_features(spark, data, tmp_path), results_sql.LIVE_TRENDS, data)
-    revised = pq.read_table(tmp_path / "live_trends" / "trends" / "changes" / "batch=1")
+    revised = pq.read_table(tmp_path / "live_trends" / "trends" / "changes" / "batch=3")
     assert sorted(revised[S.CYCLE].to_pylist()) == list(range(30, 45))
 
 
+@pytest.mark.parametrize("stride", [1, 100])
+def test_a_correction_reads_only_its_surroundings_in_a_long_history(spark, deliver, looked_up, tmp_path, stride):
+    history = [message(step, 1, step * stride, vibration_rms_ms2=step % 7) for step in range(20_000)]
+    deliver(sensor_feed=[])
+    readings.stream_rolling_features(spark, deliver(sensor_feed=history), tmp_path)
+    data = deliver(sensor_feed=[message(99_999, 1, 1023 * stride, vibration_rms_ms2=50.0)])
+    assert looked_up(readings.stream_rolling_features, spark, data, tmp_path) <= 768
+
+
+def test_a_late_message_meets_only_the_sessions_of_its_day(spark, deliver, looked_up, tmp_path):
+    hourly = [message(hour, 1, hour, NIGHT + minutes(60 * hour)) for hour in range(2000)]
+    data = deliver(sensor_feed=hourly, cutting_jobs=[{"unit_id": 1, "machine_id": 5}])
+    activity.stream_cutting_sessions(spark, data, tmp_path)
+    deliver(sensor_feed=[message(9999, 1, 1, NIGHT + minutes(6005))])
+    assert looked_up(activity.stream_cutting_sessions, spark, data, tmp_path) == 24
+
+
+def test_the_ledger_adds_up_without_reading_earlier_lines(spark, deliver, tmp_path):
+    def export(file_id, cycles, at):
+        return upload(file_id, "\n".join([HEADER, *(csv_line(cycle=cycle) for cycle in cycles)]), at)
+
+    first = export(1, [5, 6, 6], NIGHT + TICK)
+    uploads.stream_file_ingest(spark, deliver(telemetry_files=[first]), tmp_path)
+    for stored in tmp_path.glob("live_uploads/lines/*/*.parquet"):
+        # Damage made up for the test: reading these lines again would fail.
+        stored.write_text("unreadable")
+    data = deliver(telemetry_files=[first, export(2, [2, 6, ""], NIGHT), upload(3, None)])
+    assert_rows(uploads.stream_file_ingest(spark, data, tmp_path), (1, 2, 5, 3, 2, 6, NIGHT + TICK))
+
+
+def test_a_folder_with_one_file_runs_in_several_batches(spark, deliver, tmp_path):
+    data = deliver(sensor_feed=[message(number, 1, number, flank_wear_vb_mm=0.2) for number in range(9)])
+    assert alerts.stream_wear_alerts(spark, data, tmp_path).first().suppressed == 8
+    batches = sorted(tmp_path.glob("live_alerts/alerts/changes/batch=*"))
+    assert [pq.read_table(batch)["suppressed"].to_pylist() for batch in batches] == [[2], [5], [8]]
+
+
+def test_hours_include_their_start_and_count_corrections(run):
+    one, two = NIGHT - minutes(30), NIGHT + minutes(30)
+    values = [(1, one, -9, 0.3), (2, two - TICK, 4, 0.1), (1, one, NAN, NAN), (1, two, 1, 0.1), (3, one, 1, 0.1)]
+    feed = [
+        message(number, unit, 1, at, vibration_rms_ms2=vibration, flank_wear_vb_mm=wear, spindle_temp_rise_c=number)
+        for number, (unit, at, vibration, wear) in enumerate(values)
+    ]
+    jobs = [{"unit_id": unit, "line_id": 7} for unit in (1, 2)]
+    assert_rows(
+        run(activity.stream_line_hourly, sensor_feed=[*feed, *feed, message(9, 1, 1, None)], cutting_jobs=jobs),
+        (7, one, 3, 2, 2, 2, 0.3, 1),
+        (7, two, 1, 1, 1, 3, 0.1, 0),
+        (None, one, 1, 1, 1, 4, 0.1, 0),
+    )
+
+
 def test_a_corrected_spike_no_longer_counts_as_an_extreme(spark, deliver, tmp_path):
     spiked = [message(cycle, 1, cycle, flank_wear_vb_mm=wear) for cycle, wear in enumerate([0.1, 9.0, 0.3], start=1)]
     data = deliver(sensor_feed=spiked)

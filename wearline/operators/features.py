@@ -12,7 +12,7 @@ from wearline.functions import physics
 from wearline.functions.numeric import finite
 from wearline.functions.series import difference, rolling_mean, rolling_std, snr_db
 from wearline.operators.cleaning import clean_readings, nullify_non_finite
-from wearline.operators.segments import Segments, unit_segments
+from wearline.operators.segments import unit_segments
 from wearline.validation import conform
 
 # Lengths of the rolling frames, in rows.
@@ -32,14 +32,19 @@ def engineer_features(telemetry: DataFrame, *, ordered: bool = False) -> DataFra
 def add_features(readings: DataFrame, *, ordered: bool = False) -> DataFrame:
     """Each reading once, with its own columns followed by the 15 engineered features.
 
-    The table is shuffled once. With ``ordered`` that same shuffle sorts the result by unit and cycle.
-    The signal-to-noise ratio looks ahead where it is undefined, as on a unit's first row; all other features
-    depend on the past alone.
+    All readings are shuffled and computed once; the segments of an oversized unit exchange a few rows beforehand.
+    With ``ordered`` that same shuffle sorts the result by unit and cycle. The signal-to-noise ratio looks ahead
+    where it is undefined, as on a unit's first row; all other features depend on the past alone.
     """
+
+    def add_trends_and_ratio(df: DataFrame, history: WindowSpec) -> DataFrame:
+        ratio = snr_db(F.col(f"vib_rms_roll_mean_{SHORT_FRAME}"), F.col(f"vib_rms_roll_std_{SHORT_FRAME}"))
+        return add_trends(df, history).withColumn(S.SNR, ratio)
+
+    finite_readings = nullify_non_finite(readings)
     segments = unit_segments(readings)
-    trends = segments.look_back(nullify_non_finite(readings), TREND_DEPTH, add_trends, ordered=ordered)
-    snr = snr_db(F.col(f"vib_rms_roll_mean_{SHORT_FRAME}"), F.col(f"vib_rms_roll_std_{SHORT_FRAME}"))
-    features = _add_filled(segments, trends, S.SNR, snr).withColumns(_mechanics())
+    trends = segments.look_around(finite_readings, TREND_DEPTH, add_trends_and_ratio, S.SNR, ordered=ordered)
+    features = trends.withColumns({S.SNR: F.coalesce(S.SNR, F.lit(0.0)), **_mechanics()})
     return features.select(*readings.columns, *S.ENGINEERED_FEATURES)
 
 
@@ -66,8 +71,8 @@ def rolling_snr(readings: DataFrame, column: str, name: str, rows: int = SHORT_F
         return df.withColumn(name, ratio)
 
     segments = unit_segments(readings)
-    ratios = segments.look_back(readings.withColumn(column, finite(column)), rows - 1, add_ratio)
-    return segments.finish(_add_filled(segments, ratios, name, F.col(name)))
+    ratios = segments.look_around(readings.withColumn(column, finite(column)), rows - 1, add_ratio, name)
+    return segments.finish(ratios.withColumn(name, F.coalesce(name, F.lit(0.0))))
 
 
 def backfill(readings: DataFrame, columns: Sequence[str] = S.MEASUREMENTS) -> DataFrame:
@@ -103,9 +108,3 @@ def _mechanics() -> dict[str, Column]:
         S.REMOVAL_RATE: physics.material_removal_rate(feed, depth, F.col(S.RPM)),
         S.EFFICIENCY: physics.mechanical_efficiency(force, F.col(S.SPEED), F.col(S.POWER)),
     }
-
-
-def _add_filled(segments: Segments, rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add ``value``, falling back on the unit's next defined one and then on 0."""
-    ahead = segments.look_ahead(rows.withColumn(name, value), {"_next": F.col(name)})
-    return ahead.withColumn(name, F.coalesce(name, "_next", F.lit(0.0))).drop("_next")

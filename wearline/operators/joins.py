@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wearline import schemas as S
 from wearline.operators.cleaning import drop_copies
+from wearline.operators.segments import unit_segments
 
 FIRST_CYCLE = "first_cycle"
 LAST_CYCLE = "last_cycle"
@@ -41,19 +42,18 @@ def join_unit_facts(readings: DataFrame, facts: DataFrame) -> DataFrame:
     so Spark broadcasts it only while it measures small. Beyond that the salt spreads long runs over many
     tasks; adaptive execution alone cannot split a skewed join whose other side is an aggregate.
     """
-    first, last = _stripe(FIRST_CYCLE), _stripe(LAST_CYCLE)
-    stripes = F.sequence(first, F.least(last, first + (SALTS - 1)))
-    replicated = facts.withColumn("_salt", F.explode(stripes)).withColumn("_salt", F.pmod("_salt", SALTS))
-    salted = readings.withColumn("_salt", F.pmod(_stripe(S.CYCLE), SALTS))
-    return salted.join(replicated, [S.UNIT, "_salt"]).drop("_salt")
+    return _salted(readings).join(_replicated(facts), [S.UNIT, "_salt"]).drop("_salt")
 
 
 def with_unit_extremes(readings: DataFrame, **extremes: Column) -> DataFrame:
     """Each reading once, with its unit's first and last cycle and the given minima and maxima.
 
-    Copies do not change an extreme, so the extremes come straight from the input.
+    Copies do not change an extreme, so the extremes come straight from the input. One shuffle serves both to drop
+    the copies and to join, unless so many rows are one reading that they must be merged beforehand.
     """
-    return join_unit_facts(drop_copies(readings), unit_totals(readings, **extremes))
+    spread = drop_copies(readings) if unit_segments(readings).has_hot_key else readings
+    distinct = drop_copies(_salted(spread).repartition(S.UNIT, "_salt"), [*S.READING_KEY, "_salt"])
+    return distinct.join(_replicated(unit_totals(readings, **extremes)), [S.UNIT, "_salt"]).drop("_salt")
 
 
 def select_units(readings: DataFrame, units: DataFrame, keep: bool = True) -> DataFrame:
@@ -64,21 +64,20 @@ def select_units(readings: DataFrame, units: DataFrame, keep: bool = True) -> Da
     return join_unit_facts(readings, unit_totals(readings).join(listed, S.UNIT, how)).select(*readings.columns)
 
 
-def matching(wanted: DataFrame, columns: Sequence[str], **figures: Column) -> Callable[[DataFrame], DataFrame]:
+def matching(wanted: DataFrame, columns: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A transformation that keeps the rows which agree with some row of ``wanted`` in ``columns``.
 
-    The columns are ids or times, and null agrees with null. ``figures`` are aggregates of ``wanted`` that are
-    put on the matching rows. Keys that are few enough are broadcast, and also become a filter on their ranges,
-    by which a scan skips most of a table that is clustered by them. More keys are left to a shuffle join.
+    The columns are ids or times, and null agrees with null. Keys that are few enough are computed once and
+    broadcast, and also become a filter on their ranges, by which a scan skips most of a table that is clustered by
+    them. More keys are left to a shuffle join.
     """
-    named = [figure.alias(name) for name, figure in figures.items()]
-    keys = wanted.groupBy(*columns).agg(*named) if named else wanted.select(*columns).distinct()
-    listed, nearby = keys.select(F.struct(*columns).alias("_wanted"), *figures), F.lit(True)
-    few = keys.select(*columns).limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    keys, key = wanted.select(*columns).distinct(), F.struct(*columns)
+    listed, nearby = keys.select(key.alias("_wanted")), F.lit(True)
+    few = keys.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if few.num_rows <= MAX_BROADCAST_ROWS:
-        listed = F.broadcast(listed)
+        listed = F.broadcast(keys.sparkSession.createDataFrame(few, keys.schema).select(key.alias("_wanted")))
         nearby = reduce(and_, [_within_ranges(name, few[name]) for name in columns])
-    return lambda rows: rows.where(nearby).join(listed, F.struct(*columns) == F.col("_wanted")).drop("_wanted")
+    return lambda rows: rows.where(nearby).join(listed, key == F.col("_wanted"), "left_semi")
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -102,5 +101,15 @@ def _within_ranges(name: str, values: pa.ChunkedArray) -> Column:
     return F.expr(" OR ".join([*ranges, f"`{name}` IS NULL" if values.null_count else "false"]))
 
 
+def _salted(readings: DataFrame) -> DataFrame:
+    return readings.withColumn("_salt", F.pmod(_stripe(S.CYCLE), SALTS))
+
+
+def _replicated(facts: DataFrame) -> DataFrame:
+    first, last = _stripe(FIRST_CYCLE), _stripe(LAST_CYCLE)
+    stripes = F.sequence(first, F.least(last, first + (SALTS - 1)))
+    return facts.withColumn("_salt", F.explode(stripes)).withColumn("_salt", F.pmod("_salt", SALTS))
+
+
 def _stripe(cycle: str) -> Column:
     return F.shiftright(cycle, STRIPE_BITS)

@@ -19,20 +19,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wearline import schemas as S
+from wearline.settings import MIN_SEGMENT_ROWS
 from wearline.sources.folders import materialize
 
-# A group is not worth cutting into segments of fewer rows than this setting says.
-MIN_ROWS_SETTING = "spark.wearline.minSegmentRows"
-DEFAULT_MIN_ROWS = 50_000
-
 # These two bound the sample, the cuts and every table that is broadcast below by the number of shuffle
 # partitions, whatever the size of the data.
 SEGMENTS_PER_PARTITION = 4
 SAMPLES_PER_SEGMENT = 32
 
+# A segment's first defined value is looked for among so many of its rows, before it is looked for in all.
+HEAD_ROWS = 32
+
 SEGMENT = "_segment"
 _BORROWED = "_borrowed"
 
+Computation = Callable[[DataFrame, WindowSpec], DataFrame]
+
 
 @dataclass(frozen=True)
 class Segments:
@@ -54,7 +56,7 @@ class Segments:
         settings = rows.sparkSession.conf
         total = keys.count()
         most_segments = SEGMENTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-        segment_rows = max(int(settings.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS))), total / most_segments)
+        segment_rows = max(MIN_SEGMENT_ROWS.of(rows.sparkSession), total / most_segments)
         cuts = _sample_cuts(keys, group, order, segment_rows) if total > segment_rows else []
         return cls(tuple(group), tuple(order), keys.schema, tuple(cuts))
 
@@ -63,34 +65,39 @@ class Segments:
         """The rows of one segment, in order."""
         return Window.partitionBy(*self._partition).orderBy(*self.order)
 
-    def look_back(
-        self,
-        rows: DataFrame,
-        depth: int,
-        compute: Callable[[DataFrame, WindowSpec], DataFrame],
-        *,
-        ordered: bool = False,
-    ) -> DataFrame:
+    def look_back(self, rows: DataFrame, depth: int, compute: Computation, *, ordered: bool = False) -> DataFrame:
         """Apply ``compute(rows, window)``, whose frames may reach up to ``depth`` rows back.
 
         Rows that agree in group and order are copies, and only one of them is kept. With ``ordered`` the
         result is sorted by group and order across partitions, which costs no further shuffle.
         """
-        if self._has_hot_key:
-            rows = rows.dropDuplicates([*self.group, *self.order])
-        own = self._assign(rows)
-        padded = own.withColumn(_BORROWED, F.lit(False))
-        if self.cuts and depth:
-            padded = padded.unionByName(self._lent_rows(own, depth).withColumn(_BORROWED, F.lit(True)))
-        shuffle = padded.repartitionByRange if ordered else padded.repartition
-        position = F.struct(*self.order)
-        distinct = (
-            shuffle(*self._partition)
-            .withColumn("_copy", position.eqNullSafe(F.lag(position).over(self.window)))
-            .where(~F.col("_copy"))
-            .drop("_copy")
-        )
-        return compute(distinct, self.window).where(~F.col(_BORROWED)).drop(_BORROWED)
+        own = self._prepare(rows)
+        return self._compute(own, self._lent_rows(own, depth), compute, ordered)
+
+    def look_around(
+        self, rows: DataFrame, depth: int, compute: Computation, name: str, *, ordered: bool = False
+    ) -> DataFrame:
+        """:meth:`look_back`, and then fill the gaps of the computed column ``name`` with its next value in the group.
+
+        Of later segments only the first value is needed. It is worked out from their first rows, so the rows of a cut
+        group are computed once; only a segment that starts with a long gap is computed twice.
+        """
+        own = self._prepare(rows)
+        lent = self._lent_rows(own, depth)
+        computed = self._compute(own, lent, compute, ordered)
+        within = computed.withColumn(name, F.coalesce(name, _next_value(name).over(self.window)))
+        if not self.cuts:
+            return within
+
+        def first_values(part: DataFrame) -> DataFrame:
+            return self._per_segment(self._compute(part, lent, compute), [self._first_value(name)])
+
+        firsts = materialize(first_values(self._ends(own, HEAD_ROWS, F.asc)))
+        if not (unknown := firsts.where(F.isnull(name))).isEmpty():
+            searched = self._attach(own.where(self._is_cut), unknown, F.lit(True)).where("_handed").drop("_handed")
+            firsts = materialize(firsts.where(F.isnotnull(name)).unionByName(first_values(searched)))
+        handed = self._attach(within, firsts, _next_value(name).over(self._across_segments))
+        return handed.withColumn(name, F.coalesce(name, "_handed")).drop("_handed")
 
     def distinct(self, rows: DataFrame, *, ordered: bool = False) -> DataFrame:
         """Only drop copies, in the shuffle that the other methods or a sorted result need anyway."""
@@ -102,8 +109,7 @@ class Segments:
         within = rows.withColumns({name: _next_value(name).over(self.window) for name in values})
         if not self.cuts:
             return within
-        position = F.struct(*self.order)
-        firsts = [F.min_by(name, F.when(F.isnotnull(name), position)).alias(name) for name in values]
+        firsts = [self._first_value(name) for name in values]
         beyond = F.struct(*[_next_value(name).over(self._across_segments).alias(name) for name in values])
         return (
             self._attach(within, self._per_segment(rows, firsts), beyond)
@@ -131,6 +137,21 @@ class Segments:
         weights = self._per_segment(rows, [F.sum(weight).alias("_weight")])
         return self._attach(within, weights, handed).withColumns(sums).drop("_handed")
 
+    def running_extremes(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Each row once, with ``min_<column>`` and ``max_<column>`` over it and all earlier rows of its group."""
+        ways = {"min": (F.min, F.least), "max": (F.max, F.greatest)}
+        extremes = [(f"{way}_{column}", column, *ways[way]) for way in ways for column in columns]
+        so_far = self.window.rowsBetween(Window.unboundedPreceding, 0)
+        within = self.distinct(rows).withColumns({name: of(column).over(so_far) for name, column, of, _ in extremes})
+        if not self.cuts:
+            return within
+        # Copies do not change an extreme, so those of whole segments come straight from the input.
+        whole = self._per_segment(self._assign(rows), [of(column).alias(name) for name, column, of, _ in extremes])
+        earlier_segments = self._across_segments.rowsBetween(Window.unboundedPreceding, -1)
+        handed = F.struct(*[of(name).over(earlier_segments).alias(name) for name, _, of, _ in extremes])
+        overall = {name: either(name, f"_handed.{name}") for name, _, _, either in extremes}
+        return self._attach(within, whole, handed).withColumns(overall).drop("_handed")
+
     @staticmethod
     def finish(rows: DataFrame) -> DataFrame:
         """Remove the helper column."""
@@ -145,7 +166,7 @@ class Segments:
         return Window.partitionBy(*self.group).orderBy(SEGMENT)
 
     @property
-    def _has_hot_key(self) -> bool:
+    def has_hot_key(self) -> bool:
         """Whether the copies of one row outgrow a segment, so that they must be merged before the shuffle."""
         return len({cut.key for cut in self.cuts}) < len(self.cuts)
 
@@ -171,22 +192,50 @@ class Segments:
         number = F.aggregate(strides, F.lit(0), advance)
         return rows.withColumn(SEGMENT, F.when(self._is_cut, number).otherwise(0))
 
-    def _lent_rows(self, rows: DataFrame, depth: int) -> DataFrame:
-        """For every segment, copies of the ``depth`` rows before it, even if they span several segments."""
-        from_the_end = Window.partitionBy(*self._partition).orderBy(*map(F.desc, self.order))
-        tails = (
+    def _prepare(self, rows: DataFrame) -> DataFrame:
+        return self._assign(rows.dropDuplicates([*self.group, *self.order]) if self.has_hot_key else rows)
+
+    def _compute(self, own: DataFrame, lent: DataFrame | None, compute: Computation, ordered: bool = False):
+        """Shuffle segments together with the rows lent to them, drop copies, compute, and drop the lent rows."""
+        padded = own.withColumn(_BORROWED, F.lit(False))
+        if lent is not None:
+            padded = padded.unionByName(lent.withColumn(_BORROWED, F.lit(True)))
+        shuffle = padded.repartitionByRange if ordered else padded.repartition
+        position = F.struct(*self.order)
+        distinct = (
+            shuffle(*self._partition)
+            .withColumn("_copy", position.eqNullSafe(F.lag(position).over(self.window)))
+            .where(~F.col("_copy"))
+            .drop("_copy")
+        )
+        return compute(distinct, self.window).where(~F.col(_BORROWED)).drop(_BORROWED)
+
+    def _ends(self, rows: DataFrame, count: int, direction: Callable[[str], Column]) -> DataFrame:
+        """The first or last rows of each segment of a cut group. Spark applies the limit before the shuffle."""
+        from_the_end = Window.partitionBy(*self._partition).orderBy(*map(direction, self.order))
+        return (
             rows.where(self._is_cut)
             .withColumn("_place", F.dense_rank().over(from_the_end))
-            .where(F.col("_place") <= depth)
+            .where(F.col("_place") <= count)
             .dropDuplicates([*self._partition, "_place"])
+            .drop("_place")
         )
+
+    def _lent_rows(self, rows: DataFrame, depth: int) -> DataFrame | None:
+        """For every segment, stored copies of the ``depth`` rows before it, even if they span several segments."""
+        if not (self.cuts and depth):
+            return None
         within_reach = Window.partitionBy(*self.group).orderBy(*self.order).rowsBetween(1, depth)
-        return (
-            tails.withColumn("_reached", F.collect_set(SEGMENT).over(within_reach))
+        return materialize(
+            self._ends(rows, depth, F.desc)
+            .withColumn("_reached", F.collect_set(SEGMENT).over(within_reach))
             .withColumn(SEGMENT, F.explode(F.array_remove("_reached", F.col(SEGMENT))))
             .select(*rows.columns)
         )
 
+    def _first_value(self, name: str) -> Column:
+        return F.min_by(name, F.when(F.isnotnull(name), F.struct(*self.order))).alias(name)
+
     def _per_segment(self, rows: DataFrame, figures: Sequence[Column]) -> DataFrame:
         """One row per segment of a cut group: at most twice as many rows as there are cuts."""
         return rows.where(self._is_cut).groupBy(*self._partition).agg(*figures)

@@ -8,7 +8,8 @@ import json
 import posixpath
 import tempfile
 import uuid
-from typing import Any
+from collections.abc import Iterator
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,21 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 COMPLETE_MARKER = "_COMPLETE"
 
 
+class Extent(NamedTuple):
+    """A number of files and their size."""
+
+    files: int
+    bytes: int
+
+
+class StoredFile(NamedTuple):
+    """A file's path within a folder, its size, and when it was last changed, in milliseconds since the epoch."""
+
+    name: str
+    bytes: int
+    modified_at: int
+
+
 def child(folder: str, *names: str) -> str:
     """The path of ``names`` inside ``folder``."""
     return posixpath.join(str(folder), *names)
@@ -54,19 +70,29 @@ def enable_checkpoints(spark: SparkSession) -> None:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path in the shared folder."""
-    return child(shared_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+    """A new, unused path in the shared folder, for data that is of no use once the application has ended."""
+    return child(_scratch_root(spark, shared_root(spark)), f"{purpose}-{uuid.uuid4().hex}")
+
+
+@functools.cache
+def _scratch_root(spark: SparkSession, root: str) -> str:
+    """Make a folder for this session alone, which Hadoop removes when the JVM exits."""
+    system, location = _locate(spark, path := child(root, f"scratch-{uuid.uuid4().hex}"))
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a job publishes: the folder that the caller chose, or else a new scratch folder."""
-    return str(output_dir) if output_dir else scratch_folder(spark, "output")
+    """Where a job publishes: the folder that the caller chose, or else a new one in the shared folder."""
+    return str(output_dir) if output_dir else child(shared_root(spark), f"output-{uuid.uuid4().hex}")
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, for plans that read it several times.
 
-    Unlike cached blocks, the files outlive executors and tell the optimizer their true size.
+    Unlike cached blocks, the files outlive executors and tell the optimizer their true size. They are removed when the
+    application ends.
     """
     path = scratch_folder(df.sparkSession, "table")
     # Dictionaries double the time to write measurements, which short-lived files never earn back.
@@ -98,6 +124,23 @@ def modified_at(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getModificationTime()
 
 
+def extent(spark: SparkSession, path: str) -> Extent:
+    """How much lies at or below ``path``."""
+    system, location = _locate(spark, path)
+    summary = system.getContentSummary(location)
+    return Extent(summary.getFileCount(), summary.getLength())
+
+
+def files_below(spark: SparkSession, folder: str) -> Iterator[StoredFile]:
+    """All files in and below ``folder``, whatever their names. The listing is read page by page, never held whole."""
+    system, location = _locate(spark, folder)
+    root, listing = system.makeQualified(location).toString(), system.listFiles(location, True)
+    while listing.hasNext():
+        status = listing.next()
+        name = status.getPath().toString().removeprefix(root).lstrip("/")
+        yield StoredFile(name, status.getLen(), status.getModificationTime())
+
+
 def claim(spark: SparkSession, path: str) -> str:
     """Reserve ``path`` for a result that replaces its predecessor, and return it.
 

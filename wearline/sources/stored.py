@@ -8,13 +8,14 @@ batch, however large the table. There must be one writer at a time.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wearline import schemas as S
-from wearline.sources.folders import child, complete_subfolders, is_complete, mark_complete
+from wearline.sources.folders import child, complete_subfolders, extent, is_complete, mark_complete
 from wearline.sources.readers import from_records
 
 _BATCH = "batch"
@@ -28,23 +29,31 @@ class AppendTable:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._written: list[int] = []
 
     def batches(self) -> list[int]:
-        """The numbers of the complete batches, ascending."""
+        """The numbers of the complete batches, ascending. The writer knows them without listing the folder."""
+        if self._written and not is_complete(self.spark, self._folder(self._written[-1] + 1)):
+            return self._written
         names = complete_subfolders(self.spark, self.path)
         return sorted(int(name.removeprefix(f"{_BATCH}=")) for name in names)
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store ``rows`` as the given batch, unless it is stored already, and return the stored batch."""
-        folder = self._folder(batch)
+        folder, known = self._folder(batch), self.batches()
         if is_complete(self.spark, folder):
             # A stream that replays a batch saves its state only when the rows are consumed.
             rows.write.format("noop").mode("append").save()
         else:
             rows.select(*self.schema.names).write.parquet(folder, mode="overwrite")
             mark_complete(self.spark, folder)
+        self._written = sorted({*known, batch})
         return self.read([batch])
 
+    def size(self, batches: Sequence[int]) -> int:
+        """The bytes that the given batches take."""
+        return sum(extent(self.spark, self._folder(batch)).bytes for batch in batches)
+
     def read(self, batches: Sequence[int] | None = None, *, numbered: bool = False) -> DataFrame:
         """The rows of the given batches, by default of all. ``numbered`` adds a ``batch`` column."""
         batches = self.batches() if batches is None else batches
@@ -62,18 +71,21 @@ class AppendTable:
 class KeyedTable:
     """A table with one row per key, kept as a snapshot and the batches of changes made since.
 
-    After ``compact_every`` batches the changes are folded into a new snapshot. Files are sorted by key, so a
-    look-up skips most of them. Folders numbered below the newest snapshot are no longer read; they are left for
-    readers that still use them, and for the storage's retention rules.
+    Every ``compact_every`` batches are merged into one, at the cost of their own rows. Only when all changes have
+    grown to ``snapshot_share`` of the snapshot is the table rewritten, so upkeep costs a constant factor on what
+    changes. Files are sorted by key, so a look-up skips most of them. Folders that were merged or folded in are no
+    longer read; they are left for readers that still use them, and for the storage's retention rules.
     """
 
     compact_every = 50
+    snapshot_share = 0.25
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str]):
         self.schema = schema
         self.key = list(key)
         change_schema = S.record(**S.fields_of(schema), **{_DELETED: S.BOOLEAN})
         self._snapshots = AppendTable(spark, child(path, "snapshots"), schema)
+        self._merged = AppendTable(spark, child(path, "merged"), change_schema)
         self._changes = AppendTable(spark, child(path, "changes"), change_schema)
 
     def is_new(self) -> bool:
@@ -92,12 +104,10 @@ class KeyedTable:
         batch = self._next_batch() if batch is None else batch
         changes = rows.withColumn(_DELETED, F.lit(False))
         if deleted is not None:
-            tombstones = deleted.select(*self.key, F.lit(True).alias(_DELETED))
+            tombstones = deleted.withColumn(_DELETED, F.lit(True))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         stored = self._changes.append(changes.sortWithinPartitions(*self.key), batch)
-        _, pending = self._current_batches()
-        if len(pending) >= self.compact_every:
-            self._snapshots.append(self.read().orderBy(*self.key), pending[-1])
+        self._compact()
         return self._live(stored)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
@@ -106,14 +116,10 @@ class KeyedTable:
         ``narrow`` picks rows by their key columns. It is applied before versions are compared, so that only
         the wanted keys are shuffled.
         """
-        snapshot, pending = self._current_batches()
-        if not pending:
+        snapshot, merged, recent = self._current_batches()
+        if not merged and not recent:
             return narrow(self._snapshots.read(snapshot))
-        changes = narrow(self._changes.read(pending, numbered=True))
-        if len(pending) > 1:
-            values = [name for name in self._changes.schema.names if name not in self.key]
-            newest = F.max_by(F.struct(*values), _BATCH).alias("newest")
-            changes = changes.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
+        changes = self._newest_changes(merged, recent, narrow)
         if not snapshot:
             return self._live(changes)
         # Keys are compared as structs, in which null equals null.
@@ -126,10 +132,34 @@ class KeyedTable:
     def _next_batch(self) -> int:
         return max([-1, *self._snapshots.batches(), *self._changes.batches()]) + 1
 
-    def _current_batches(self) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if there is one, and the batches of changes after it."""
+    def _current_batches(self) -> tuple[list[int], list[int], list[int]]:
+        """The newest snapshot, if there is one, the merged changes after it, and the single batches after those."""
         snapshot = self._snapshots.batches()[-1:]
-        return snapshot, [batch for batch in self._changes.batches() if batch > max(snapshot, default=-1)]
+        merged = [batch for batch in self._merged.batches() if batch > max(snapshot, default=-1)]
+        covered = max([-1, *snapshot, *merged])
+        return snapshot, merged, [batch for batch in self._changes.batches() if batch > covered]
+
+    def _newest_changes(
+        self, merged: Sequence[int], recent: Sequence[int], narrow: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        sources = ((self._merged, merged), (self._changes, recent))
+        parts = [table.read(batches, numbered=True) for table, batches in sources if batches]
+        changes = narrow(reduce(DataFrame.unionByName, parts))
+        if len(merged) + len(recent) == 1:
+            return changes
+        values = [name for name in self._changes.schema.names if name not in self.key]
+        newest = F.max_by(F.struct(*values), _BATCH).alias("newest")
+        return changes.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
+
+    def _compact(self) -> None:
+        snapshot, merged, recent = self._current_batches()
+        if len(recent) < self.compact_every:
+            return
+        changed = self._merged.size(merged) + self._changes.size(recent)
+        if changed >= self.snapshot_share * self._snapshots.size(snapshot):
+            self._snapshots.append(self.read().orderBy(*self.key), recent[-1])
+        else:
+            self._merged.append(self._newest_changes([], recent, lambda rows: rows).orderBy(*self.key), recent[-1])
 
     def _live(self, changes: DataFrame) -> DataFrame:
         return changes.where(~F.col(_DELETED)).select(*self.schema.names)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wearline import schemas as S
-from wearline.sources.folders import child, is_complete, is_folder, mark_complete, modified_at
+from wearline.sources.folders import child, complete_subfolders, is_complete, is_folder, mark_complete, modified_at
 from wearline.sources.readers import read_table, table_path
 
 # Bounds the work that a stop can undo, and what one busy key can bring to a task, on a long backlog.
@@ -18,16 +20,29 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, folder: str, bat
     """A table as a stream with its declared schema, in about ``batches`` batches.
 
     A table that is a folder of Parquet files is streamed in place, and later files are picked up as they come.
-    A stream cannot take part of a file, so any other table is first cut into files under ``folder``. If it has
-    changed since the last call it is delivered anew, which the jobs treat like any other redelivery.
+    A stream cannot take part of a file, so any other table is first cut into files under ``folder``, and so is the
+    only file of a folder that starts with one. If a table that is no folder has changed since the last call it is
+    delivered anew, which the jobs treat like any other redelivery.
     """
     table, source = read_table(spark, data_dir, name), table_path(spark, data_dir, name)
-    if not (source.endswith(".parquet") and is_folder(spark, source)):
-        delivery = child(folder, "inbox", name, str(modified_at(spark, source)))
-        if not is_complete(spark, delivery):
+    inbox, files = child(folder, "inbox", name), table.inputFiles()
+
+    def stream(path: str, n_files: int) -> DataFrame:
+        files_per_batch = min(math.ceil(n_files / batches) or 1, MAX_FILES_PER_BATCH)
+        return spark.readStream.schema(S.TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+    def in_pieces(version: str) -> DataFrame:
+        if not is_complete(spark, delivery := child(inbox, version)):
             rows_per_file = math.ceil(table.count() / batches)
             table.write.option("maxRecordsPerFile", rows_per_file).parquet(delivery, mode="overwrite")
             mark_complete(spark, delivery)
-        table, source = spark.read.schema(table.schema).parquet(delivery), child(folder, "inbox", name, "*")
-    files_per_batch = min(math.ceil(len(table.inputFiles()) / batches) or 1, MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(S.TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+        return stream(child(inbox, "*"), len(spark.read.schema(table.schema).parquet(delivery).inputFiles()))
+
+    if not (source.endswith(".parquet") and is_folder(spark, source)):
+        return in_pieces(str(modified_at(spark, source)))
+    cut_files = complete_subfolders(spark, inbox)
+    if not cut_files and len(files) != 1:
+        return stream(source, len(files))
+    (first_file,) = cut_files or [posixpath.basename(files[0])]
+    later_files = stream(source, len(files)).where(F.col("_metadata.file_name") != first_file)
+    return in_pieces(first_file).unionByName(later_files)

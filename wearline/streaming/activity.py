@@ -2,25 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline import schemas as S
-from wearline.functions.clock import minutes_between, slot_start
+from wearline.functions.clock import slot_start
 from wearline.functions.grading import CRITICAL_WEAR_MM
-from wearline.operators.cleaning import drop_copies, floor_sensors
+from wearline.operators.cleaning import floor_sensors
 from wearline.operators.joins import matching
+from wearline.operators.sessions import SESSION_GAP, SESSIONS, busy_slots, each_date, join_spells, timed_messages
 from wearline.sources.folders import child, output_folder
 from wearline.sources.readers import read_table
 from wearline.sources.stored import KeyedTable
 from wearline.sources.streams import table_stream
 from wearline.streaming.runtime import Sink, StreamJob, held
 
-# A longer silence ends a session.
-SESSION_GAP_MINUTES = 15
-
 LINE_HOURS = S.record(
     line_id=S.LONG,
     hour_start=S.TIMESTAMP,
@@ -30,10 +28,6 @@ LINE_HOURS = S.record(
     n_critical=S.LONG,
 )
 
-SESSIONS = S.record(
-    machine_id=S.LONG, session_start=S.TIMESTAMP, session_end=S.TIMESTAMP, span_minutes=S.DOUBLE, n_messages=S.LONG
-)
-
 
 def summarise_line_hours(feed: DataFrame, jobs: DataFrame, folder: str) -> StreamJob:
     """Keep in ``hours`` the figures of each line and clock hour of measurement.
@@ -43,7 +37,7 @@ def summarise_line_hours(feed: DataFrame, jobs: DataFrame, folder: str) -> Strea
     """
     spark = feed.sparkSession
     per_unit = (
-        floor_sensors(_timed_messages(feed))
+        floor_sensors(timed_messages(feed))
         .groupBy(S.UNIT, slot_start(F.col("measured_at")).alias("hour_start"))
         .agg(
             F.count("*").alias("n_messages"),
@@ -81,20 +75,20 @@ def track_sessions(feed: DataFrame, jobs: DataFrame, folder: str) -> StreamJob:
     """Keep in ``sessions`` each machine's spells of messages without a long silence.
 
     A late message can prolong a session at either end or join two. Spark's session windows need a watermark
-    to emit changes, so each batch is merged with the stored sessions of its machines instead.
+    to emit changes, so each batch is merged with the stored sessions of its machines and days instead.
     """
     sessions = KeyedTable(feed.sparkSession, child(folder, "sessions"), SESSIONS, ["machine_id", "session_start"])
 
     def merge(messages: DataFrame, batch: int) -> None:
-        with held(_busy_slots(messages, jobs)) as slots:
-            known = sessions.read(matching(slots, ["machine_id"])).select(*slots.columns)
+        with held(busy_slots(messages, jobs)) as slots:
+            known = sessions.read(_sessions_near(slots)).select(*slots.columns)
             spells = known.withColumn("is_new", F.lit(False)).unionByName(slots.withColumn("is_new", F.lit(True)))
-            merged = _join_spells(spells).where("is_touched")
+            merged = join_spells(spells).where("is_touched")
             opens_session = F.col("own_start") == F.col("session_start")
             absorbed = merged.where(~opens_session & ~F.col("is_new")).withColumn("session_start", F.col("own_start"))
             sessions.upsert(merged.where(opens_session).dropDuplicates(sessions.key), batch, deleted=absorbed)
 
-    messages = _timed_messages(feed.select("message_id", S.UNIT, "measured_at"))
+    messages = timed_messages(feed.select("message_id", S.UNIT, "measured_at"))
     return StreamJob(folder, sessions, [Sink("sessions", messages, merge)])
 
 
@@ -112,44 +106,18 @@ def stream_cutting_sessions(spark: SparkSession, data_dir: str, output_dir: str
     return track_sessions(feed, read_table(spark, data_dir, "cutting_jobs"), folder).catch_up()
 
 
-def _timed_messages(feed: DataFrame) -> DataFrame:
-    """Each message once that says which unit was measured, and when."""
-    return drop_copies(feed.where(F.isnotnull(S.UNIT) & F.isnotnull("measured_at")), ["message_id"])
-
+def _sessions_near(slots: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Picks the stored sessions that touch a day on which one of their machine's ``slots`` could join them.
 
-def _busy_slots(messages: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Messages as one short spell per machine and clock slot; a slot is too short to hold a silence.
-
-    However busy a machine is, it then has at most 96 rows a day. Summing per unit first keeps a busy unit out
-    of the join.
+    A session only ever grows, so whenever an outdated version of it is picked, the current one is picked as well.
     """
-    return (
-        messages.groupBy(S.UNIT, slot_start(F.col("measured_at"), SESSION_GAP_MINUTES).alias("slot"))
-        .agg(F.min("measured_at").alias("first"), F.max("measured_at").alias("last"), F.count("*").alias("n"))
-        .join(jobs.select(S.UNIT, "machine_id").where(F.isnotnull("machine_id")), S.UNIT)
-        .groupBy("machine_id", "slot")
-        .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").alias("n_messages"))
-        .drop("slot")
-    )
+    start, end = F.col("session_start"), F.col("session_end")
+    days = slots.select("machine_id", each_date(start - SESSION_GAP, end + SESSION_GAP).alias("day"))
+    on_these_days = matching(days, days.columns)
+    first_midnight = F.lit(days.agg(F.min("day")).first()[0]).cast("timestamp_ntz")
 
+    def pick(stored: DataFrame) -> DataFrame:
+        recent = stored.where(end >= first_midnight).withColumn("day", each_date(start, end))
+        return on_these_days(recent).drop("day").distinct()
 
-def _join_spells(spells: DataFrame) -> DataFrame:
-    """Give every spell the figures of the session that it is part of, and keep its start as ``own_start``."""
-    in_time = Window.partitionBy("machine_id").orderBy("session_start", "is_new")
-    busy_until = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    follows_silence = F.col("session_start") > busy_until + F.lit(timedelta(minutes=SESSION_GAP_MINUTES))
-    session = Window.partitionBy("machine_id", "session_no")
-    return (
-        spells.withColumn("follows_silence", follows_silence)
-        .withColumn("session_no", F.count_if("follows_silence").over(in_time))
-        .withColumns(
-            {
-                "own_start": F.col("session_start"),
-                "session_start": F.min("session_start").over(session),
-                "session_end": F.max("session_end").over(session),
-                "n_messages": F.sum("n_messages").over(session),
-                "is_touched": F.max("is_new").over(session),
-            }
-        )
-        .withColumn("span_minutes", minutes_between(F.col("session_start"), F.col("session_end")))
-    )
+    return pick

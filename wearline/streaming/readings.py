@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from wearline import schemas as S
@@ -12,7 +16,7 @@ from wearline.operators.features import TREND_DEPTH, TREND_SIGNALS, add_trends
 from wearline.operators.health import HEALTH_WEIGHTS, grade_health, scale_signals, signal_extremes
 from wearline.operators.joins import matching
 from wearline.operators.segments import unit_segments
-from wearline.sources.folders import child, output_folder
+from wearline.sources.folders import child, materialize, output_folder
 from wearline.sources.stored import AppendTable, KeyedTable
 from wearline.sources.streams import table_stream
 from wearline.streaming.runtime import Sink, StreamJob, held
@@ -20,6 +24,10 @@ from wearline.streaming.runtime import Sink, StreamJob, held
 # The health board sums a unit up in stretches of 2^10 cycles, so that a correction reopens only one of them.
 STRETCH_BITS = 10
 
+# Trends look their neighbours up in stretches of 2^8 cycles, and where that finds too few, in 2^6 times as many.
+TREND_STRETCH_BITS = 8
+WIDENING_BITS = 6
+
 TRENDS = S.record(unit_id=S.LONG, cycle=S.LONG, **S.doubles(S.TREND_FEATURES))
 
 HEALTH_STATUS = S.record(
@@ -42,19 +50,23 @@ def upsert_readings(feed: DataFrame, folder: str) -> StreamJob:
 def maintain_trends(feed: DataFrame, folder: str) -> StreamJob:
     """Keep the differences and rolling statistics of every reading in ``trends``.
 
-    A new or corrected reading revises its own row and the 14 after it. Nothing else is rewritten, and of a
-    unit's past only the 14 rows before its earliest change are shuffled.
+    A new or corrected reading revises its own row and the 14 after it. Nothing else is rewritten, and only the
+    stretches of cycles around the changes are read, however long a unit's history is.
     """
     spark = feed.sparkSession
-    latest = current_readings(feed).select(*S.READING_KEY, *TREND_SIGNALS)
+    stretch = F.shiftright(S.CYCLE, TREND_STRETCH_BITS).alias("stretch")
+    latest = current_readings(feed).select(S.UNIT, stretch, S.CYCLE, *TREND_SIGNALS)
     stored_schema = S.record(**S.fields_of(latest.schema), changed_in=S.LONG)
-    readings = KeyedTable(spark, child(folder, "readings"), stored_schema, S.READING_KEY)
+    readings = KeyedTable(spark, child(folder, "readings"), stored_schema, [S.UNIT, "stretch", S.CYCLE])
+    spans = KeyedTable(spark, child(folder, "spans"), S.record(unit_id=S.LONG, first=S.LONG, last=S.LONG), [S.UNIT])
     trends = KeyedTable(spark, child(folder, "trends"), TRENDS, S.READING_KEY)
 
     def revise(changes: DataFrame, batch: int) -> None:
         changed = readings.upsert(changes.withColumn("changed_in", F.lit(batch).cast("long")), batch)
-        of_changed_units = matching(changed, [S.UNIT], earliest_change=F.min(S.CYCLE))
-        with held(readings.read(lambda rows: _from_earliest_change(of_changed_units(rows)))) as context:
+        ends = spans.read(matching(changed, spans.key)).union(changed.select(S.UNIT, "stretch", "stretch"))
+        ends = ends.groupBy(S.UNIT).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        reopened = changed.select(S.UNIT, "stretch").distinct().join(spans.upsert(ends, batch), S.UNIT)
+        with _readings_around(readings, reopened) as context:
             recomputed = unit_segments(context).look_back(context, TREND_DEPTH, _add_trends_and_revision)
             trends.upsert(recomputed.where(F.col("revised_in") == batch), batch)
 
@@ -100,13 +112,34 @@ def stream_health_status(spark: SparkSession, data_dir: str, output_dir: str | N
     return maintain_health(table_stream(spark, data_dir, "sensor_feed", folder), folder).catch_up()
 
 
-def _from_earliest_change(readings: DataFrame) -> DataFrame:
-    """The readings from their unit's ``earliest_change`` on, and those that its frames reach back to."""
-    is_past = F.col(S.CYCLE) < F.col("earliest_change")
-    # Spark applies a limit on a rank before the shuffle, so a long past never meets in one task.
-    steps_back = F.dense_rank().over(Window.partitionBy(S.UNIT).orderBy(F.desc(S.CYCLE)))
-    lead_in = readings.where(is_past).withColumn("steps_back", steps_back).where(F.col("steps_back") <= TREND_DEPTH)
-    return readings.where(~is_past).unionByName(lead_in.drop("steps_back")).drop("earliest_change")
+@contextmanager
+def _readings_around(readings: KeyedTable, reopened: DataFrame) -> Iterator[DataFrame]:
+    """The readings of the ``reopened`` stretches, and at least the 14 on either side; some may come twice.
+
+    The neighbouring stretches usually hold those. Where cycles are sparse the search goes on in ever wider blocks,
+    until it has enough rows on both sides or has passed the unit's ``first`` and ``last`` stretch.
+    """
+    found = []
+    with ExitStack() as cached:
+        for bits in range(0, 64, WIDENING_BITS):
+            # The stored column itself lets the first search skip files.
+            block = "block" if bits else "stretch"
+            own, first, last = (F.shiftright(name, bits) for name in ("stretch", "first", "last"))
+            wanted = reopened.select(S.UNIT, F.explode(F.array(own - 1, own, own + 1)).alias(block))
+            found.append(cached.enter_context(held(readings.read(_in_blocks(wanted, own)))))
+            sizes = found[-1].groupBy(S.UNIT, own.alias("needed")).count()
+            needs = reopened.withColumn("needed", F.explode(F.array(own - 1, own + 1)))
+            needs = needs.where((F.col("needed") > first) & (F.col("needed") < last))
+            unmet = needs.join(sizes.where(F.col("count") >= TREND_DEPTH), [S.UNIT, "needed"], "left_anti")
+            reopened = materialize(unmet.drop("needed").distinct())
+            if reopened.isEmpty():
+                break
+        yield reduce(DataFrame.unionByName, found)
+
+
+def _in_blocks(wanted: DataFrame, block: Column) -> Callable[[DataFrame], DataFrame]:
+    pick = matching(wanted, wanted.columns)
+    return lambda rows: pick(rows.withColumn("block", block)).drop("block")
 
 
 def _add_trends_and_revision(readings: DataFrame, history: WindowSpec) -> DataFrame:

@@ -25,22 +25,32 @@ LEDGER = S.record(
 
 
 def ingest_files(uploads: DataFrame, folder: str) -> StreamJob:
-    """Append each new file's good lines to ``lines`` and the rest to ``quarantine``, and update the ``ledger``."""
+    """Append each new file's good lines to ``lines`` and the rest to ``quarantine``, and update the ``ledger``.
+
+    A batch adds its own totals to the ledger and never reads earlier lines. The one figure that does not add up, the
+    number of distinct cycles, is kept right by a table of the ``cycles`` seen so far.
+    """
     spark = uploads.sparkSession
     lines = AppendTable(spark, child(folder, "lines"), ACCEPTED_LINES)
     quarantine = AppendTable(spark, child(folder, "quarantine"), REFUSALS)
+    cycles = KeyedTable(spark, child(folder, "cycles"), S.record(unit_id=S.LONG, cycle=S.LONG), S.READING_KEY)
     ledger = KeyedTable(spark, child(folder, "ledger"), LEDGER, [S.UNIT])
 
     def load(files: DataFrame, batch: int) -> None:
         with held(judge_lines(files)) as judged:
             added = lines.append(accepted_lines(judged), batch)
             quarantine.append(refusals(judged), batch)
-        entries = unit_totals(
-            lines.read().transform(matching(added, [S.UNIT])),
-            n_files=F.count_distinct("file_id"),
-            n_lines=F.count("*"),
-            n_cycles=F.count_distinct(S.CYCLE),
-            last_received_at=F.max("received_at"),
+        new_cycles = cycles.upsert(added.select(*cycles.key).subtract(cycles.read(matching(added, cycles.key))), batch)
+        arrived = unit_totals(
+            added, n_files=F.count_distinct("file_id"), n_lines=F.count("*"), last_received_at=F.max("received_at")
+        )
+        parts = ledger.read(matching(added, ledger.key))
+        for part in (arrived, new_cycles.select(S.UNIT, F.lit(1).alias("n_cycles"))):
+            parts = parts.unionByName(part, allowMissingColumns=True)
+        entries = parts.groupBy(S.UNIT).agg(
+            *[F.sum(name).alias(name) for name in ("n_files", "n_lines", "n_cycles")],
+            F.min("first_cycle").alias("first_cycle"),
+            *[F.max(name).alias(name) for name in ("last_cycle", "last_received_at")],
         )
         ledger.upsert(entries, batch)
 
