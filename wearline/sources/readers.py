@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import re
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Any
@@ -15,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from wearline import schemas as S
 from wearline.concurrency import run_together
 from wearline.functions.clock import utc_clock
-from wearline.sources.folders import child, exists
+from wearline.sources.folders import child, exists, extent, files_below, modified_at, read_bytes, scratch_folder
 from wearline.validation import SchemaMismatch, conform
 
 CSV_DIALECT = {"header": True, "escape": '"'}
@@ -30,6 +32,11 @@ CSV_READ_OPTIONS = {
     "nullValue": "\0",
 }
 
+# The paths that Spark's file sources take for hidden or unfinished, and skip.
+_SKIPPED_PATH = re.compile(r"(^|/)(\.|_(?!metadata|common_metadata)[^=/]*(/|$))|\._COPYING_(/|$)")
+_FILE_CONTENTS = S.record(path=S.STRING, modified_at=S.LONG, content=T.BinaryType())
+_FILES_PER_PORTION = 256
+
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where a table lies: at ``<name>.parquet``, or else at ``<name>.csv``. Either may be a file or a folder."""
@@ -42,15 +49,21 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return exists(spark, table_path(spark, data_dir, name))
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> dict[str, int] | None:
+    """Figures that change when a table is replaced or gains files; None if there is no such table."""
+    path = table_path(spark, data_dir, name)
+    return {**extent(spark, path)._asdict(), "modified_at": modified_at(spark, path)} if exists(spark, path) else None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, *, exact: bool = False) -> DataFrame:
-    """Read a table and check it against its declared schema.
+    """Read an input table, or the written ``features``, and check it against its declared schema.
 
     Undeclared Parquet columns are left out, or refused if ``exact`` is set.
     """
-    path = table_path(spark, data_dir, name)
+    path, schema = table_path(spark, data_dir, name), S.FEATURES if name == "features" else S.TABLES[name]
     if path.endswith(".csv"):
-        return read_csv(spark, path, S.TABLES[name])
-    return conform(spark.read.parquet(path), S.TABLES[name], name, exact=exact)
+        return read_csv(spark, path, schema)
+    return conform(spark.read.parquet(path), schema, name, exact=exact)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -95,12 +108,27 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Present the files below ``folder`` as a ``telemetry_files`` table.
 
     A file was received when it was last modified. Its id is a hash of its path and that time, so a file
-    that is replaced counts as a new one. Spark does not list files of zero bytes.
+    that is replaced counts as a new one. Every file gets a row, also one that is empty or looks hidden.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).where("length > 0")
+    files = files.select("path", F.unix_millis("modificationTime").alias("modified_at"), "content")
+    if files.count() != extent(spark, folder).files:
+        files = files.unionByName(_skipped_files(spark, folder))
+    modified = F.timestamp_millis("modified_at")
     return files.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
+        F.xxhash64("path", modified).alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
-        utc_clock(F.col("modificationTime")).alias("received_at"),
+        utc_clock(modified).alias("received_at"),
         F.col("content").cast("string").alias("csv_text"),
     )
+
+
+def _skipped_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that Spark's reader passes over, copied into a table a few at a time."""
+    skipped = (file for file in files_below(spark, folder) if not file.bytes or _SKIPPED_PATH.search(file.name))
+    table = scratch_folder(spark, "skipped-files")
+    for portion in itertools.batched(skipped, _FILES_PER_PORTION):
+        paths = {child(folder, file.name): file.modified_at for file in portion}
+        records = [{"path": path, "modified_at": at, "content": read_bytes(spark, path)} for path, at in paths.items()]
+        from_records(spark, records, _FILE_CONTENTS).coalesce(1).write.parquet(table, mode="append")
+    return spark.read.parquet(table) if exists(spark, table) else from_records(spark, [], _FILE_CONTENTS)

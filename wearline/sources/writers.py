@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from wearline.sources.folders import claim
 from wearline.sources.readers import CSV_DIALECT, CSV_READ_OPTIONS
@@ -21,10 +22,15 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:
-    """Write a folder of headed CSV files. If ``df`` is ordered, so are the files, taken by name."""
-    writer = df.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **CSV_DIALECT)
+    """Write a folder of headed CSV files. If ``df`` is ordered, so are the files, taken by name.
+
+    The files are read back in splits, unless a value was seen to hold a line break.
+    """
+    texts, seen = F.concat_ws("", *[name for name, kind in df.dtypes if kind == "string"]), Observation()
+    watched = df.observe(seen, F.count_if(texts.rlike("[\r\n]")).alias("line_breaks"))
+    writer = watched.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **CSV_DIALECT)
     writer.csv(claim(df.sparkSession, path), mode="overwrite")
-    return df.sparkSession.read.csv(path, df.schema, multiLine=True, **CSV_READ_OPTIONS)
+    return df.sparkSession.read.csv(path, df.schema, multiLine=seen.get["line_breaks"] > 0, **CSV_READ_OPTIONS)
 
 
 def write_report(df: DataFrame, path: str) -> DataFrame:
