@@ -116,3 +116,12 @@ def test_without_rows_there_are_no_constants(spark, empty_dir):
     assert tuple(calibration.wear_curve_fit(spark, empty_dir).first()) == (0, *[None] * 7)
     laws = calibration.sensor_response_fit(spark, empty_dir).collect()
     assert [tuple(law)[1:] for law in laws] == [(0, *[None] * 4)] * 4
+
+
+def test_a_short_stretch_of_a_long_life_still_has_its_own_coefficients(table):
+    cycles = np.arange(50_000, 50_020)
+    p = cycles / 100_000
+    wear = 0.04 * -np.expm1(-6 * p) + 0.12 * p + 0.2 * p**8
+    rows = unit_rows(cycle=cycles.tolist(), rul=(100_000 - cycles).tolist(), flank_wear_vb_mm=wear.tolist())
+    fit = fits.fit_unit_wear(table("telemetry", rows)).first()
+    assert (fit.break_in, fit.steady, fit.runaway) == pytest.approx((0.04, 0.12, 0.2), rel=1e-5)

@@ -52,7 +52,7 @@ def test_unjudged_readings_do_not_end_an_episode(table):
 def test_running_tools_count_towards_survival(table):
     fleet = [{"unit_id": 1, "cycle": 5, "rul": 15}, {"unit_id": 2, "cycle": 30, "rul": 0}]
     fleet += [{"unit_id": 3, "cycle": 25}, {"unit_id": 4, "cycle": 900}]
-    curve = wear.survival_curve(table("telemetry", fleet), horizon=60)
+    curve = wear.survival_curve(table("telemetry", fleet))
     assert column(curve, "at_risk", ["through_cycle"]) == [4, 3, 1]
     assert column(curve, "survival", ["through_cycle"]) == pytest.approx([0.75, 0.45, 0.45])
 
@@ -60,3 +60,9 @@ def test_running_tools_count_towards_survival(table):
 def test_only_the_signals_of_the_index_are_read(spark, small_dir):
     plan = physical_plan(first_critical_lead_time(spark, small_dir))
     assert not any(name in plan for name in (S.FORCE, S.COOLANT, S.STATE, "Window"))
+
+
+def test_readings_are_shuffled_once_even_without_a_broadcast(spark, small_dir, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    readings_side = physical_plan(first_critical_lead_time(spark, small_dir)).split("Join")[1].split("FileScan")[0]
+    assert readings_side.count("Exchange") == 1

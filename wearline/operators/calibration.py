@@ -13,7 +13,7 @@ from wearline import schemas as S
 from wearline.functions import physics
 from wearline.functions.numeric import TOLERANCE, finite, is_finite
 from wearline.operators.cleaning import clean_readings, drop_copies
-from wearline.operators.least_squares import linear_fit, summarise_scatter
+from wearline.operators.least_squares import linear_fit, summarise_scatter, unit_linear_fits
 
 # The physically plausible ranges within which shapes are searched.
 BREAK_IN_RATES = (1.0, 20.0)
@@ -52,7 +52,7 @@ def fit_wear_curve(telemetry: DataFrame) -> DataFrame:
 def fit_unit_wear(telemetry: DataFrame, min_rows: int = 20) -> DataFrame:
     """For each failed unit with enough readings, its own amounts of break-in, steady and runaway wear."""
     stages = physics.wear_stages(F.col("life_fraction"))
-    fits = linear_fit(_wear_by_life_fraction(telemetry), [S.UNIT], stages, F.col(S.WEAR))
+    fits = unit_linear_fits(_wear_by_life_fraction(telemetry), stages, F.col(S.WEAR))
     return fits.where(F.col("n_rows") >= min_rows)
 
 

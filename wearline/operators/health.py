@@ -17,7 +17,7 @@ from wearline.functions.numeric import clip
 from wearline.operators.cleaning import nullify_non_finite
 from wearline.operators.joins import FIRST_CYCLE, LAST_CYCLE, with_unit_extremes
 from wearline.operators.quantiles import quantile, rank_values
-from wearline.operators.segments import number_rows
+from wearline.operators.segments import number_rows, unit_segments
 
 # How much each signal counts towards the index.
 HEALTH_WEIGHTS = {S.WEAR: 0.40, S.VIBRATION: 0.25, S.TEMPERATURE: 0.20, S.ACOUSTIC: 0.15}
@@ -75,6 +75,13 @@ def health_scores(readings: DataFrame) -> DataFrame:
     return health_index(readings.select(*S.READING_KEY, *HEALTH_WEIGHTS)).select(*HEALTH_SCORES.names)
 
 
+def causal_health_scores(readings: DataFrame) -> DataFrame:
+    """Like :func:`health_scores`, but against the unit's extremes up to each cycle, so without hindsight."""
+    signals = nullify_non_finite(readings.select(*S.READING_KEY, *HEALTH_WEIGHTS))
+    so_far = unit_segments(signals).running_extremes(signals, list(HEALTH_WEIGHTS))
+    return grade_health(scale_signals(so_far)).select(*HEALTH_SCORES.names)
+
+
 def unit_trajectory(telemetry: DataFrame, unit_id: int | None = None) -> DataFrame:
     """One unit's readings in cycle order, numbered as ``step``, with their health. By default the first unit."""
     if unit_id is None:

@@ -1,4 +1,4 @@
-"""Least-squares fits from one aggregation, so that they cost one pass however large a group is."""
+"""Least-squares fits from aggregations, so that no group has to fit into one task."""
 
 from __future__ import annotations
 
@@ -12,6 +12,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wearline import schemas as S
+from wearline.operators.joins import join_unit_facts, unit_totals
+from wearline.sources.folders import materialize
+
 # A term counts as a combination of the others once less than this share of its mean square is its own.
 RANK_TOLERANCE = 1e-13
 
@@ -31,6 +35,38 @@ def linear_fit(
     With ``intercept`` there is a column of that name too. All but ``n_rows`` are null where the fit is not
     unique. The normal equations are solved in column arithmetic, which suits a handful of terms.
     """
+    figures = [*group, "n_rows", *terms, "rmse", *["intercept"] * intercept]
+    return _solved_system(df, group, terms, target, intercept).select(*figures)
+
+
+def unit_linear_fits(readings: DataFrame, terms: Mapping[str, Column], target: Column) -> DataFrame:
+    """:func:`linear_fit` per unit, also for terms that are nearly combinations of each other.
+
+    The normal equations lose half the digits. A first pass therefore only finds how much of each term the earlier
+    ones explain, and the second fits on what is left of the terms, which is nearly orthogonal.
+    """
+    names = list(terms)
+    pairs = list(itertools.combinations(range(len(names)), 2))
+    shares = {f"share{k}_{j}": F.zeroifnull(F.try_divide(f"m{k}_{j}", f"m{k}_{k}")) for k, j in pairs}
+    sizes = {f"size{k}": F.col(f"square{k}") for k in range(len(names))}
+    rough = _solved_system(readings, [S.UNIT], terms, target).withColumns(shares | sizes)
+    rough = materialize(rough.select(S.UNIT, *shares, *sizes).join(unit_totals(readings), S.UNIT))
+
+    rests = []
+    for j, term in enumerate(terms.values()):
+        rests.append(term - sum(F.col(f"share{k}_{j}") * rest for k, rest in enumerate(rests)))
+    fit = _solved_system(join_unit_facts(readings, rough), [S.UNIT], dict(zip(names, rests)), target)
+    fit = fit.join(rough, S.UNIT)
+    for k, j in sorted(pairs, reverse=True):
+        fit = fit.withColumn(names[k], F.col(names[k]) - F.col(f"share{k}_{j}") * F.col(names[j]))
+    is_unique = reduce(and_, [F.col(f"m{k}_{k}") > RANK_TOLERANCE**2 * F.col(size) for k, size in enumerate(sizes)])
+    return fit.select(S.UNIT, "n_rows", *[F.when(is_unique, F.col(name)).alias(name) for name in (*names, "rmse")])
+
+
+def _solved_system(
+    df: DataFrame, group: Sequence[str], terms: Mapping[str, Column], target: Column, intercept: bool = False
+) -> DataFrame:
+    """The figures of a fit, with the eliminated moments ``m<i>_<j>`` and each term's mean ``square<i>``."""
     names, last = list(terms), len(terms)
     inputs = [f"x{i}" for i in range(last + 1)]
     pairs = list(itertools.combinations_with_replacement(range(last + 1), 2))
@@ -65,8 +101,7 @@ def linear_fit(
 
     offset = F.col(f"mean{last}") - sum(F.col(name) * F.col(f"mean{i}") for i, name in enumerate(names))
     rmse = F.when(is_unique, F.when(is_independent(last), F.sqrt(cell(last, last))).otherwise(0.0))
-    fit = system.select(*group, "n_rows", *names, rmse.alias("rmse"), offset.alias("intercept"))
-    return fit if intercept else fit.drop("intercept")
+    return system.withColumns({"rmse": rmse, "intercept": offset})
 
 
 @dataclass(frozen=True)

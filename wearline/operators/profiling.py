@@ -26,15 +26,13 @@ QUANTILE_ACCURACY = 1000
 SKETCH_BITS = 14
 
 
-def table_summary(table: DataFrame, name: str, base: DataFrame | None = None) -> DataFrame:
-    """One row with a table's numbers of rows, units and columns, and the columns that ``base`` lacks."""
-    known = {column.lower() for column in (table if base is None else base).columns}
-    added = [column.lower() for column in table.columns if column.lower() not in known]
+def table_summary(table: DataFrame, name: str, added: Sequence[str] = ()) -> DataFrame:
+    """One row with a table's numbers of rows, units and columns, as they are once it has gained ``added`` columns."""
     return table.agg(
         F.lit(name).alias("table_name"),
         F.count("*").alias("n_rows"),
         F.count_distinct(S.UNIT).alias("n_units"),
-        F.lit(len(table.columns)).alias("n_columns"),
+        F.lit(len(table.columns) + len(added)).alias("n_columns"),
         F.lit(",".join(added)).alias("added_columns"),
     )
 
@@ -186,18 +184,24 @@ def feed_quality(feed: DataFrame, late_after: timedelta = timedelta(minutes=10))
 def approx_active_units(feed: DataFrame, jobs: DataFrame, lines: DataFrame) -> DataFrame:
     """Deliveries and estimated distinct units and readings per plant and week, per plant, and in all.
 
-    Messages are sketched once, and the totals are unions of the weekly sketches. A sketch keeps the smallest
-    hashes, so neither the order of messages nor their redelivery changes an estimate.
+    Messages are sketched per unit and week before anything is joined, so a busy unit weighs no more than another,
+    and all totals are unions of those sketches. A sketch keeps the smallest hashes, so neither the order of messages
+    nor their redelivery changes an estimate.
     """
     weeks = (
         feed.where(has_reading_key())
-        .join(jobs.join(lines, "line_id").select(S.UNIT, "plant"), S.UNIT, "left")
-        .groupBy("plant", F.trunc(F.col("received_at").cast("date"), "week").alias("week_start"))
+        .groupBy(S.UNIT, F.trunc(F.col("received_at").cast("date"), "week").alias("week_start"))
         .agg(
             F.count("*").alias("deliveries"),
-            F.theta_sketch_agg(S.UNIT, SKETCH_BITS).alias("units"),
             F.theta_sketch_agg(F.xxhash64(*S.READING_KEY), SKETCH_BITS).alias("readings"),
         )
+        .join(jobs.join(lines, "line_id").select(S.UNIT, "plant"), S.UNIT, "left")
+        .groupBy("plant", "week_start")
+        .agg(
+            F.sum("deliveries").alias("deliveries"),
+            F.theta_sketch_agg(S.UNIT, SKETCH_BITS).alias("units"),
+            F.theta_union_agg("readings", SKETCH_BITS).alias("readings"),
+        )
     )
     grain = F.get(F.lit(["plant_week", "plant", "all"]), F.grouping("plant") + F.grouping("week_start"))
     estimates = [
@@ -212,14 +216,29 @@ def approx_active_units(feed: DataFrame, jobs: DataFrame, lines: DataFrame) -> D
 
 
 def label_audit(telemetry: DataFrame) -> DataFrame:
-    """Per unit, how many of its stored labels disagree with those that follow from its own readings."""
+    """Per unit, how many of its stored labels contradict its own readings or each other.
+
+    Every ``rul`` names a life, ``cycle + rul``. The unit's life is the one named most often that does not end before
+    its last reading, the shortest of equals, and labels that name another are wrong. ``lost_tail`` counts the cycles
+    of that life after the last reading; they make no label wrong.
+    """
     relabelled = label_completed_runs(telemetry.withColumnsRenamed({S.RUL: "stored_rul", S.STATE: "stored_state"}))
-    return relabelled.groupBy(S.UNIT).agg(
+    state_faults = {
+        "wrong_state": F.col("stored_state") != F.col(S.STATE),
+        "missing_state": F.isnull("stored_state") & F.isnotnull(S.STATE),
+        "unfounded_state": F.isnotnull("stored_state") & F.isnull(S.STATE),
+    }
+    lives = relabelled.groupBy(S.UNIT, F.try_subtract("stored_rul", S.RUL).alias("tail")).agg(
         F.count("*").alias("n_rows"),
-        F.count_if(F.col("stored_rul") != F.col(S.RUL)).alias("wrong_rul"),
-        F.count_if(F.col("stored_state") != F.col(S.STATE)).alias("wrong_state"),
-        F.count_if(F.isnull("stored_state") & F.isnotnull(S.STATE)).alias("missing_state"),
-        F.count_if(F.isnotnull("stored_state") & F.isnull(S.STATE)).alias("unfounded_state"),
+        F.count("stored_rul").alias("n_labels"),
+        *[F.count_if(fault).alias(name) for name, fault in state_faults.items()],
+    )
+    usual = F.max(F.when(F.col("tail") >= 0, F.struct("n_labels", (-F.col("tail")).alias("shortness"))))
+    return lives.groupBy(S.UNIT).agg(
+        F.sum("n_rows").alias("n_rows"),
+        (F.sum("n_labels") - F.zeroifnull(usual["n_labels"])).alias("wrong_rul"),
+        *[F.sum(name).alias(name) for name in state_faults],
+        (-usual["shortness"]).alias("lost_tail"),
     )
 
 

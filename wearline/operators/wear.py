@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wearline import schemas as S
@@ -50,28 +50,34 @@ def planned_vs_actual_life(feed: DataFrame, jobs: DataFrame, tool_changes: DataF
     )
 
 
-def survival_curve(telemetry: DataFrame, step: int = 20, horizon: int = 400, band_width: int = 20) -> DataFrame:
-    """A life table per speed band: the share of tools that outlive each ``step`` cycles up to ``horizon``.
+def unit_lives(telemetry: DataFrame, **figures: Column) -> DataFrame:
+    """Each unit's ``life`` in cycles, if that is positive, whether it ``failed``, and any further aggregates.
 
-    A unit without a life label was withdrawn, or is still running, at its last cycle. It counts as at risk for
-    half of that step, so long-lived tools are not left out just because they have not failed yet.
+    A unit with life labels failed at the greatest cycle that they name. Any other has lived to its last cycle.
     """
     labelled_life = F.max(F.try_add(S.CYCLE, S.RUL))
+    life = F.coalesce(labelled_life, F.max(S.CYCLE))
+    lives = unit_totals(telemetry, life=life, failed=labelled_life.isNotNull(), **figures)
+    return lives.where(F.col("life") > 0).select(S.UNIT, "life", "failed", *figures)
+
+
+def survival_curve(telemetry: DataFrame, step: int = 20, band_width: int = 20) -> DataFrame:
+    """A life table per speed band: the share of tools that outlive each ``step`` cycles, however long they live.
+
+    A unit without a life label was withdrawn, or is still running, at its last cycle. It counts as at risk for
+    half of that step, so long-lived tools are not left out just because they have not failed yet. Steps in which no
+    life ends change nothing and get no row.
+    """
     life, end = F.col("life"), F.col("through_cycle")
+    from_here_on = Window.partitionBy("speed_band").orderBy(end.desc())
     steps = (
-        telemetry.groupBy(S.UNIT)
-        .agg(
-            bin_start(F.max(finite(S.SPEED)), band_width).alias("speed_band"),
-            F.coalesce(labelled_life, F.max(S.CYCLE)).alias("life"),
-            labelled_life.isNotNull().alias("failed"),
-        )
-        .withColumn("through_cycle", F.explode(F.lit(list(range(step, horizon + 1, step)))))
-        .where(life > end - step)
+        unit_lives(telemetry, speed_band=bin_start(F.max(finite(S.SPEED)), band_width))
+        .withColumn("through_cycle", life + F.pmod(-life, step))
         .groupBy("speed_band", end)
         .agg(
-            F.count("*").alias("at_risk"),
-            F.count_if((life <= end) & F.col("failed")).alias("failures"),
-            F.count_if((life <= end) & ~F.col("failed")).alias("withdrawn"),
+            F.sum(F.count("*")).over(from_here_on).alias("at_risk"),
+            F.count_if("failed").alias("failures"),
+            F.count_if(~F.col("failed")).alias("withdrawn"),
         )
     )
     hazard = F.col("failures") / (F.col("at_risk") - F.col("withdrawn") / 2)

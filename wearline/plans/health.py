@@ -16,6 +16,11 @@ def health_index_job(spark: SparkSession, data_dir: str, output_dir: str | None
     return write_table(scores, child(output_folder(spark, output_dir), "health"))
 
 
+def causal_health_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every reading against its unit's extremes so far, as a live board would have, to backtest alerts."""
+    return health.causal_health_scores(read_table(spark, data_dir, "telemetry"))
+
+
 def first_unit_trajectory(spark: SparkSession, data_dir: str, unit_id: int | None = None) -> DataFrame:
     """One unit's whole history in cycle order with its health index; by default the unit with the least id."""
     return health.unit_trajectory(read_table(spark, data_dir, "telemetry"), unit_id)

@@ -6,8 +6,8 @@ from wearline.plans.common_sql import READINGS, TELEMETRY_COLUMNS
 _SCALED = "({0} - min({0}) OVER life) / nullif(max({0}) OVER life - min({0}) OVER life, 0)"
 
 
-def health_of(readings: str) -> str:
-    """Distinct, clean readings with their scaled signals, health index and band."""
+def health_of(readings: str, frame: str = "") -> str:
+    """Distinct, clean readings with their scaled signals, health index and band, within a window ``frame``."""
     return f"""
     SELECT *,
         100 * (1 - (0.40 * wear_norm + 0.25 * vibration_norm + 0.20 * temperature_norm + 0.15 * acoustic_norm))
@@ -18,7 +18,7 @@ def health_of(readings: str) -> str:
     FROM (
         SELECT *, {_SCALED.format(S.WEAR)} AS wear_norm, {_SCALED.format(S.VIBRATION)} AS vibration_norm,
             {_SCALED.format(S.TEMPERATURE)} AS temperature_norm, {_SCALED.format(S.ACOUSTIC)} AS acoustic_norm
-        FROM ({readings}) WINDOW life AS (PARTITION BY unit_id)
+        FROM ({readings}) WINDOW life AS (PARTITION BY unit_id {frame})
     )
     """
 
@@ -30,6 +30,11 @@ SELECT unit_id, cycle, wear_norm, vibration_norm, temperature_norm, acoustic_nor
 FROM ({_GRADED})
 """
 
+CAUSAL_HEALTH_SCORES = f"""
+SELECT unit_id, cycle, wear_norm, vibration_norm, temperature_norm, acoustic_norm, health_index, health_band
+FROM ({health_of(READINGS, "ORDER BY cycle")})
+"""
+
 FIRST_UNIT_TRAJECTORY = f"""
 SELECT row_number() OVER (ORDER BY cycle) AS step, {TELEMETRY_COLUMNS}, health_index, health_band
 FROM ({_GRADED}) WHERE unit_id = (SELECT min(unit_id) FROM telemetry)

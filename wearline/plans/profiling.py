@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wearline import schemas as S
 from wearline.operators import profiling
 from wearline.operators.assembly import assemble_telemetry
 from wearline.operators.cleaning import clean_readings
@@ -15,7 +16,8 @@ from wearline.sources.readers import read_table, read_tables
 def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the telemetry as delivered and of the feature table, and the columns that the latter adds."""
     telemetry = read_table(spark, data_dir, "telemetry")
-    features = profiling.table_summary(engineer_features(telemetry), "features", base=telemetry)
+    # The feature table has a row for each distinct reading, so no feature needs to be computed.
+    features = profiling.table_summary(clean_readings(telemetry), "features", S.ENGINEERED_FEATURES)
     return profiling.table_summary(telemetry, "telemetry").unionByName(features)
 
 

@@ -76,13 +76,18 @@ GROUP BY received_date
 """
 
 LABEL_AUDIT = f"""
-SELECT unit_id, count(*) AS n_rows, count(*) FILTER (rul <> cycles_left) AS wrong_rul,
+WITH readings AS (
+    SELECT *, cycle::HUGEINT + rul AS life, max(cycle) OVER (PARTITION BY unit_id) AS last, {WEAR_STATE} AS by_wear
+    FROM ({READINGS})
+), usual AS (
+    SELECT unit_id, life AS usual_life FROM readings WHERE life >= last GROUP BY unit_id, life
+    QUALIFY row_number() OVER (PARTITION BY unit_id ORDER BY count(*) DESC, life) = 1
+)
+SELECT unit_id, count(*) AS n_rows, count(rul) FILTER (life IS DISTINCT FROM usual_life) AS wrong_rul,
     count(*) FILTER (tool_state <> by_wear) AS wrong_state,
     count(by_wear) FILTER (tool_state IS NULL) AS missing_state,
-    count(tool_state) FILTER (by_wear IS NULL) AS unfounded_state
-FROM (
-    SELECT *, max(cycle) OVER (PARTITION BY unit_id) - cycle AS cycles_left, {WEAR_STATE} AS by_wear FROM ({READINGS})
-)
+    count(tool_state) FILTER (by_wear IS NULL) AS unfounded_state, max(usual_life - last)::BIGINT AS lost_tail
+FROM readings LEFT JOIN usual USING (unit_id)
 GROUP BY unit_id
 """
 

@@ -28,13 +28,15 @@ GROUP BY plant, product
 SURVIVAL_CURVE = f"""
 WITH units AS (
     SELECT 20 * floor(max(cutting_speed_m_min) / 20)::BIGINT AS speed_band, count(rul) > 0 AS failed,
-        coalesce(max(cycle + rul), max(cycle)) AS life, unnest(range(20, 401, 20))::INT AS through_cycle
-    FROM ({READINGS}) GROUP BY unit_id
+        coalesce(max(cycle + rul), max(cycle)) AS life, (life + 19) // 20 * 20 AS through_cycle
+    FROM ({READINGS}) GROUP BY unit_id HAVING life > 0
 ), steps AS (
-    SELECT speed_band, through_cycle, count(*) AS at_risk,
-        count(*) FILTER (life <= through_cycle AND failed) AS failures,
-        count(*) FILTER (life <= through_cycle AND NOT failed) AS withdrawn
-    FROM units WHERE life > through_cycle - 20 GROUP BY ALL
+    SELECT speed_band, through_cycle,
+        (SELECT count(*) FROM units AS other
+         WHERE other.speed_band IS NOT DISTINCT FROM units.speed_band AND other.life > units.through_cycle - 20)
+            AS at_risk,
+        count(*) FILTER (failed) AS failures, count(*) FILTER (NOT failed) AS withdrawn
+    FROM units GROUP BY speed_band, through_cycle
 )
 SELECT *,
     product(1 - failures / (at_risk - withdrawn / 2)) OVER (PARTITION BY speed_band ORDER BY through_cycle) AS survival
