@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import NAN, assert_same_rows, column, physical_plan, run_sql, unit_rows
 from wearline import schemas as S
-from wearline.models import stored, trees
+from wearline.models import stored
 from wearline.models.trees import Ensemble, Leaf, Split, Step
 from wearline.plans import scoring
 from wearline.plans.common_sql import READINGS
@@ -126,6 +126,18 @@ def test_the_sample_grows_while_a_rare_large_contribution_makes_it_noisy(spark):
     assert estimate.importance == pytest.approx(10)
 
 
+@pytest.mark.parametrize("unit_id", [1, 2, 3])
+def test_a_sample_that_misses_a_rare_large_leaf_is_not_trusted(spark, unit_id):
+    def stump(threshold, value):
+        split = Split(S.RPM, threshold, True)
+        return [Leaf(0.0, (Step(split, True, 1.0),)), Leaf(value, (Step(split, False, 0.0),))]
+
+    columns = [f"{unit_id}L unit_id", "id cycle", "if(id < 15, 2D, 1D) rpm", "'Healthy' tool_state"]
+    readings, model = spark.range(300_000).selectExpr(*columns), Ensemble([stump(0.5, 0.1), stump(1.5, 1000.0)])
+    (estimate,) = stored.approx_drivers_by_state(readings, model, [S.RPM], rows_per_state=10_000).collect()
+    assert estimate.importance == pytest.approx(0.15, rel=0.05)
+
+
 def test_equal_margins_go_to_the_first_class(table):
     model = stored.stored_state_model(table("model_leaves", []))
     assert stored.score_state(table("telemetry", unit_rows(rpm=[1])), model).first().predicted_state == "Critical"
@@ -137,8 +149,8 @@ def test_input_without_a_feature_of_the_model_is_refused(spark, small_dir, table
         stored.score_rul(table("telemetry", []).drop(S.WEAR), model)
 
 
-def test_an_oversized_model_is_refused(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(trees, "MAX_LEAVES", 10)
+def test_an_oversized_model_is_refused(spark, small_dir, configure):
+    configure("spark.wearline.maxLeaves", "10")
     with pytest.raises(ValueError, match="more than 10 leaves"):
         stored.stored_rul_model(read_table(spark, small_dir, "model_leaves"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import importlib
 import inspect
 import logging
@@ -12,7 +13,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline import plans, streaming
-from wearline.models.search import FULL_BUDGET, QUICK_BUDGET, Budget
+from wearline.models.experiment import Design
+from wearline.models.search import Budget
 from wearline.plans.full_run import STAGES, FullRun
 from wearline.session import build_session
 from wearline.sources.folders import child
@@ -48,13 +50,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run_stages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    run = FullRun(spark, options.input, options.output, _budget(options))
+    run = FullRun(spark, options.input, options.output, _budget(options), _design(options, Design()))
     return run.run_stage(options.only) if options.only else run.run(options.stop_after)
 
 
 def _run_job(spark: SparkSession, job: Callable[..., DataFrame], options: argparse.Namespace) -> DataFrame:
     offered = {"output_dir": options.output, "budget": _budget(options), "unit_id": options.unit}
     accepted = inspect.signature(job).parameters
+    if "design" in accepted:
+        offered["design"] = _design(options, accepted["design"].default)
     result = job(spark, options.input, **{name: value for name, value in offered.items() if name in accepted})
     if options.save:
         return WRITERS[options.save](result, child(options.output, "results", f"{options.name}.{options.save}"))
@@ -62,7 +66,12 @@ def _run_job(spark: SparkSession, job: Callable[..., DataFrame], options: argpar
 
 
 def _budget(options: argparse.Namespace) -> Budget:
-    return FULL_BUDGET if options.full_search else Budget(options.candidates, options.tree_factor)
+    return Budget(options.candidates, options.tree_factor)
+
+
+def _design(options: argparse.Namespace, default: Design) -> Design:
+    chosen = {"excluded_features": options.exclude, "test_share": options.test_share, "seed": options.seed}
+    return dataclasses.replace(default, **{name: value for name, value in chosen.items() if value is not None})
 
 
 def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
@@ -71,10 +80,12 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     common.add_argument("--output", required=True, help="folder for results")
     common.add_argument("--master", help="Spark master, unless spark-submit names one")
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
-    search = common.add_argument_group("model search")
-    search.add_argument("--candidates", type=int, default=QUICK_BUDGET.candidates, help="settings to try")
-    search.add_argument("--tree-factor", type=float, default=QUICK_BUDGET.tree_factor, help="factor on tree counts")
-    search.add_argument("--full-search", action="store_true", help="try all candidates with all their trees")
+    training = common.add_argument_group("training")
+    training.add_argument("--candidates", type=int, help="try only so many settings; all by default")
+    training.add_argument("--tree-factor", type=float, default=1.0, help="grow only this share of the trees")
+    training.add_argument("--exclude", nargs="*", metavar="FEATURE", help="features to leave out")
+    training.add_argument("--test-share", type=float, help="share of the units to hold out")
+    training.add_argument("--seed", type=int, help="seed for drawing the held-out units")
 
     parser = argparse.ArgumentParser(prog="wearline", description="Predictive maintenance for CNC fleets.")
     commands = parser.add_subparsers(dest="command", required=True)

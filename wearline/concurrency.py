@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Iterable
+import threading
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from fractions import Fraction
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,3 +27,24 @@ def run_together(
     """
     with ThreadPoolExecutor(at_once) as pool:
         return list(pool.map(operator.call, map(inheritable_thread_target(spark), jobs)))
+
+
+class SharedRoom:
+    """Something that jobs from any thread take shares of, such as the memory for cached rows."""
+
+    def __init__(self) -> None:
+        self._free, self._changed = Fraction(1), threading.Condition()
+
+    @contextmanager
+    def taking(self, share: Fraction) -> Iterator[None]:
+        """Wait until ``share`` is free and hold it. A job that needs more than there is runs alone."""
+        share = min(share, 1)
+        with self._changed:
+            self._changed.wait_for(lambda: self._free >= share)
+            self._free -= share
+        try:
+            yield
+        finally:
+            with self._changed:
+                self._free += share
+                self._changed.notify_all()

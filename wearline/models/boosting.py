@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from fractions import Fraction
 from functools import partial
 from typing import Any, ClassVar
 
@@ -17,10 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline import schemas as S
-from wearline.concurrency import JOBS_AT_ONCE, run_together
+from wearline.concurrency import JOBS_AT_ONCE, SharedRoom, run_together
 from wearline.functions.grading import best_label
 from wearline.functions.numeric import finite
-from wearline.models.trees import MAX_LEAVES, Ensemble, Leaf, Split, Step
+from wearline.models.trees import Ensemble, Leaf, Split, Step
+from wearline.settings import MAX_CLASSES, MAX_LEAVES
 from wearline.sources.folders import child, claim, enable_checkpoints, read_document, write_document
 
 # MLlib refuses missing values. They become a number below all real ones, which a split can single out.
@@ -29,17 +31,17 @@ MISSING = -1e30
 # Candidate thresholds per feature. MLlib's default of 32 is too coarse for a state with 2% of the rows.
 MAX_BINS = 128
 
-# Every class gets an ensemble of its own, so free text in the label column must not be taken for classes.
-MAX_CLASSES = 32
-
 # Boosting runs one Spark job per tree level. Smaller tasks are all overhead, and larger ones strain the cache.
-MIN_ROWS_PER_TASK = 50_000
+MIN_ROWS_PER_TASK = 30_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 SEED = 42
 
 VECTOR = "_vector"
 
+# Every running fit caches a copy of its rows, whichever search, fold or class it belongs to.
+_ROOM_FOR_FITS = SharedRoom()
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -88,23 +90,21 @@ class BoostedModel(ABC):
 
     @classmethod
     @contextmanager
-    def training_set(
-        cls, rows: DataFrame, features: Sequence[str], keep: Sequence[str] = (), core_share: float = 1.0
-    ) -> Iterator[DataFrame]:
-        """The labelled rows as cached vectors, for any number of fits that each get ``core_share`` of the cores.
+    def training_set(cls, rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> Iterator[DataFrame]:
+        """The labelled rows as cached vectors, for any number of fits.
 
-        MLlib samples by position. Laying the rows out by their keys alone makes a fit repeatable, and
-        independent of every column and row that is not trained on.
+        MLlib samples by position. Laying the rows out by their number and keys alone makes a fit repeatable on any
+        cluster, and independent of every column and row that is not trained on.
         """
-        spark = rows.sparkSession
-        enable_checkpoints(spark)
+        enable_checkpoints(rows.sparkSession)
         labelled = rows.where(F.isnotnull(cls.label))
         count = labelled.count()
         if not count:
             raise ValueError(f"There are no training rows with a {cls.label}")
-        busy = min(core_share * spark.sparkContext.defaultParallelism, count / MIN_ROWS_PER_TASK)
+        # From the least size on, tasks grow in number and in size alike, until they are as large as they may be.
+        tasks = math.ceil(max(math.sqrt(count / MIN_ROWS_PER_TASK), count / MAX_ROWS_PER_TASK))
         examples = (
-            labelled.repartition(math.ceil(max(busy, count / MAX_ROWS_PER_TASK)), *S.READING_KEY)
+            labelled.repartition(tasks, *S.READING_KEY)
             .sortWithinPartitions(*S.READING_KEY)
             .select(cls.label, *keep, _vector(features))
             .persist()
@@ -172,7 +172,7 @@ class RulModel(BoostedModel):
     @classmethod
     def fit_examples(cls, examples: DataFrame, settings: Settings, features: Sequence[str]) -> RulModel:
         learner = GBTRegressor(labelCol=cls.label, lossType="squared", **settings.mllib_params())
-        return cls(features, settings, [learner.fit(examples)])
+        return cls(features, settings, [_boost(learner, examples)])
 
     @staticmethod
     def _add_margin(rows: DataFrame, booster: GBTRegressionModel, name: str) -> DataFrame:
@@ -192,7 +192,7 @@ class StateModel(BoostedModel):
     def fit_examples(cls, examples: DataFrame, settings: Settings, features: Sequence[str]) -> StateModel:
         def fit_against_rest(state: str) -> GBTClassificationModel:
             learner = GBTClassifier(labelCol="is_state", **settings.mllib_params())
-            return learner.fit(examples.withColumn("is_state", (F.col(cls.label) == state).cast("double")))
+            return _boost(learner, examples.withColumn("is_state", (F.col(cls.label) == state).cast("double")))
 
         classes = list_states(examples)
         boosters = run_together(examples.sparkSession, [partial(fit_against_rest, state) for state in classes])
@@ -207,17 +207,12 @@ class StateModel(BoostedModel):
         return best_label({state: margins[code] for code, state in enumerate(self.classes)})
 
 
-def fits_at_once(spark: SparkSession, n_rows: int) -> int:
-    """How many fits may run side by side. Each caches a copy of its rows, so large ones take turns."""
-    room = spark.sparkContext.defaultParallelism * MAX_ROWS_PER_TASK
-    return max(1, min(JOBS_AT_ONCE, room // max(1, n_rows)))
-
-
 def list_states(rows: DataFrame) -> list[str]:
     """The wear states that occur, in the alphabetical order that gives them their codes."""
-    states = rows.select(S.STATE).where(F.isnotnull(S.STATE)).distinct().take(MAX_CLASSES + 1)
-    if len(states) > MAX_CLASSES:
-        raise ValueError(f"{S.STATE} has more than {MAX_CLASSES} different values")
+    limit = MAX_CLASSES.of(rows.sparkSession)
+    states = rows.select(S.STATE).where(F.isnotnull(S.STATE)).distinct().take(limit + 1)
+    if len(states) > limit:
+        raise ValueError(f"{S.STATE} has more than {limit} different values; raise {MAX_CLASSES.key} if they are real")
     return sorted(state for (state,) in states)
 
 
@@ -228,10 +223,18 @@ def saved_ensembles(spark: SparkSession, path: str) -> list[Ensemble]:
     return run_together(spark, [partial(_read_trees, spark, folder, description["features"]) for folder in folders])
 
 
+def _boost(learner: GBTRegressor | GBTClassifier, examples: DataFrame) -> Any:
+    """Fit as soon as there is room. Small fits run side by side, and large ones take turns."""
+    room = examples.sparkSession.sparkContext.defaultParallelism * MAX_ROWS_PER_TASK
+    with _ROOM_FOR_FITS.taking(max(Fraction(examples.count(), room), Fraction(1, 2 * JOBS_AT_ONCE))):
+        return learner.fit(examples)
+
+
 def _read_trees(spark: SparkSession, folder: str, features: Sequence[str]) -> Ensemble:
-    stored = spark.read.parquet(child(folder, "data")).take(2 * MAX_LEAVES)
-    if len(stored) == 2 * MAX_LEAVES:
-        raise ValueError(f"The model in {folder} has more than {MAX_LEAVES} leaves")
+    limit = MAX_LEAVES.of(spark)
+    stored = spark.read.parquet(child(folder, "data")).take(2 * limit)
+    if len(stored) == 2 * limit:
+        raise ValueError(f"The model in {folder} has more than {limit} leaves; raise {MAX_LEAVES.key} to load it")
     nodes = {(tree, node.id): node for tree, node in stored}
     weights = {tree: weight for tree, _, weight in spark.read.parquet(child(folder, "treesMetadata")).collect()}
 

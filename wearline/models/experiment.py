@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from wearline import schemas as S
 from wearline.concurrency import run_together
-from wearline.models.boosting import BoostedModel, RulModel, Settings, fits_at_once, list_states, saved_ensembles
+from wearline.models.boosting import BoostedModel, RulModel, Settings, list_states, saved_ensembles
 from wearline.models.search import Budget, Search, SearchResult, cross_validate
 from wearline.models.shapley import shapley_values
 from wearline.operators import metrics
 from wearline.operators.cleaning import nullify_non_finite
-from wearline.operators.splits import N_FOLDS, TEST, TRAIN, assign_folds, holdout_sides, sample_readings, with_sides
+from wearline.operators.splits import TEST, TRAIN, assign_folds, holdout_sides, sample_readings, with_sides
 from wearline.sources.folders import materialize
 
 # For models that are fitted without a search.
@@ -34,20 +34,41 @@ ABLATION_SETS = {
 }
 
 
+@dataclass(frozen=True)
+class Design:
+    """The user's choices for training: the features to leave out, and how the test units are drawn."""
+
+    excluded_features: Sequence[str] = ()
+    test_share: float = 0.25
+    seed: int = 42
+
+    def __post_init__(self) -> None:
+        if unknown := sorted(set(self.excluded_features) - set(S.MODEL_FEATURES)):
+            raise ValueError(f"There are no such features to exclude: {unknown}")
+        if not self.features or not 0 < self.test_share < 1:
+            raise ValueError("Training needs a feature, and a test share between 0 and 1")
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        """The features that remain, in their usual order."""
+        return tuple(name for name in S.MODEL_FEATURES if name not in self.excluded_features)
+
+
 @dataclass(frozen=True)
 class Experiment:
     """A feature table whose rows know their ``side`` and ``fold``. Test rows never reach a fit."""
 
     rows: DataFrame
+    design: Design
 
     @classmethod
-    def of(cls, features: DataFrame, readings: DataFrame | None = None) -> Experiment:
+    def of(cls, features: DataFrame, readings: DataFrame | None = None, design: Design = Design()) -> Experiment:
         """Split a feature table by whole units and store the result for the many passes that follow.
 
         ``readings`` is a table with the same keys that is cheaper to read than ``features``, if there is one.
         """
-        sides = assign_folds(holdout_sides(features if readings is None else readings))
-        return cls(materialize(with_sides(features, sides)))
+        sides = holdout_sides(features if readings is None else readings, design.test_share, design.seed)
+        return cls(materialize(with_sides(features, assign_folds(sides))), design)
 
     @property
     def train(self) -> DataFrame:
@@ -59,10 +80,10 @@ class Experiment:
         """The rows of the held-out units."""
         return self.rows.where(F.col("side") == TEST)
 
-    def tune(self, search: Search, budget: Budget, features: Sequence[str] = S.MODEL_FEATURES) -> SearchResult:
+    def tune(self, search: Search, budget: Budget) -> SearchResult:
         """Cross-validate the candidates of a search on the training units."""
-        with search.model.training_set(self.train, features, keep=["fold"], core_share=1 / N_FOLDS) as examples:
-            return cross_validate(examples, search, budget, features)
+        with search.model.training_set(self.train, self.design.features, keep=["fold"]) as examples:
+            return cross_validate(examples, search, budget, self.design.features)
 
     def predictions(self, model: BoostedModel) -> DataFrame:
         """``actual`` and ``predicted`` for every labelled test reading."""
@@ -116,7 +137,7 @@ class Experiment:
         spark = self.rows.sparkSession
         train_rows, mean_rul = self.train.agg(F.count(S.RUL), F.avg(S.RUL)).first()
         fits = [partial(RulModel.fit, self.train, settings, features) for features in feature_sets.values()]
-        models = dict(zip(feature_sets, run_together(spark, fits, fits_at_once(spark, train_rows))))
+        models = dict(zip(feature_sets, run_together(spark, fits)))
         scored = self.test.where(F.isnotnull(S.RUL)).withColumn("none", F.lit(mean_rul))
         for name, model in models.items():
             scored = model.predict(scored, name)

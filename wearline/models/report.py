@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from functools import partial
 from typing import Any, NamedTuple
 
@@ -30,6 +31,14 @@ MODEL_REPORT = S.record(
     top_drivers=T.ArrayType(S.record(feature=S.STRING, importance=S.DOUBLE)),
 )
 
+# What the written report adds: the trees of the saved model, what the search spent, and the user's choices.
+WRITTEN_REPORT = S.record(
+    **S.fields_of(MODEL_REPORT),
+    trees_used=S.LONG,
+    budget=S.record(candidates=S.LONG, tree_factor=S.DOUBLE, folds=S.LONG),
+    parameters=S.record(excluded_features=T.ArrayType(S.STRING), test_share=S.DOUBLE, seed=S.LONG),
+)
+
 
 class PublishedModel(NamedTuple):
     """A tuned model, where it is saved, its stored test predictions and what was written about them."""
@@ -44,7 +53,7 @@ def publish_model(experiment: Experiment, search: Search, budget: Budget, folder
     """Tune and refit a model, and write ``<name>_model``, ``<name>_test`` and ``<name>_metrics.json``."""
     spark = experiment.rows.sparkSession
     result = experiment.tune(search, budget)
-    model = search.model.fit(experiment.train, result.best.settings)
+    model = search.model.fit(experiment.train, result.best.settings, experiment.design.features)
     path = child(folder, f"{search.name}_model")
     _, predictions = run_together(
         spark,
@@ -53,21 +62,32 @@ def publish_model(experiment: Experiment, search: Search, budget: Budget, folder
             partial(write_table, experiment.predictions(model), child(folder, f"{search.name}_test")),
         ],
     )
-    metrics = {**evaluation(predictions), "best_params": result.best.drawn, "budget": result.budget_used()}
+    metrics = {
+        **evaluation(predictions),
+        "best_params": result.best.drawn,
+        "trees_used": model.settings.trees,
+        "budget": result.budget_used(),
+        "parameters": asdict(experiment.design),
+    }
     write_document(spark, child(folder, f"{search.name}_metrics.json"), metrics)
     return PublishedModel(model, path, predictions, metrics)
 
 
-def publish_report(features: DataFrame, budget: Budget, folder: str, report_path: str) -> DataFrame:
-    """Publish both models in ``folder``, on one split of a stored feature table, and write the report on them."""
-    spark = features.sparkSession
-    describe = partial(_describe, Experiment.of(features), budget, folder)
-    rows = run_together(spark, [partial(describe, RUL_SEARCH), partial(describe, STATE_SEARCH)])
-    return write_report(from_records(spark, rows, MODEL_REPORT).coalesce(1), report_path)
+def publish_report(
+    experiment: Experiment, budget: Budget, folder: str, report_path: str
+) -> tuple[DataFrame, list[BoostedModel]]:
+    """Publish the life and the state model in ``folder`` and write one report on them. Returns it and them."""
+    spark = experiment.rows.sparkSession
+    searches = [partial(publish_model, experiment, search, budget, folder) for search in (RUL_SEARCH, STATE_SEARCH)]
+    life, state = run_together(spark, searches)
+    describe = partial(_describe, experiment)
+    rows = run_together(spark, [partial(describe, RUL_SEARCH, life), partial(describe, STATE_SEARCH, state)])
+    report = write_report(from_records(spark, rows, WRITTEN_REPORT).coalesce(1), report_path)
+    return report.select(*MODEL_REPORT.names), [life.model, state.model]
 
 
-def _describe(experiment: Experiment, budget: Budget, folder: str, search: Search) -> dict[str, Any]:
-    model, path, _, metrics = publish_model(experiment, search, budget, folder)
+def _describe(experiment: Experiment, search: Search, published: PublishedModel) -> dict[str, Any]:
+    model, path, _, metrics = published
     attributions = experiment.explain(model, path).withColumn("model_name", F.lit(search.name))
     drivers = top_drivers(attributions).orderBy("driver_rank").select("feature", "importance")
     return {

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from wearline import schemas as S
 from wearline.concurrency import run_together
-from wearline.models.boosting import BoostedModel, RulModel, Settings, StateModel, fits_at_once
+from wearline.models.boosting import BoostedModel, RulModel, Settings, StateModel
 from wearline.operators.metrics import class_scores, error_figures
 from wearline.operators.splits import N_FOLDS
 from wearline.sources.readers import from_records
@@ -43,9 +43,6 @@ class Budget:
 
 FULL_BUDGET = Budget()
 
-# The full searches grow some 90,000 trees, each a series of Spark jobs. Routine runs use this budget instead.
-QUICK_BUDGET = Budget(candidates=2, tree_factor=0.02)
-
 
 @dataclass(frozen=True)
 class Search:
@@ -180,7 +177,7 @@ def cross_validate(examples: DataFrame, search: Search, budget: Budget, features
     candidates = search.candidates(budget)
     fitted = [_settings(drawn, budget) for drawn in candidates]
     fits = [partial(score, settings, fold) for settings in fitted for fold in range(N_FOLDS)]
-    scores = run_together(spark, fits, fits_at_once(spark, sum(fold_sizes.values())))
+    scores = run_together(spark, fits)
     trials = [
         Trial(at + 1, drawn, settings, scores[at * N_FOLDS : (at + 1) * N_FOLDS])
         for at, (drawn, settings) in enumerate(zip(candidates, fitted))

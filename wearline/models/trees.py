@@ -11,8 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A model travels with every task that uses it. This admits 600 full trees of depth 8.
-MAX_LEAVES = 200_000
+from wearline.settings import MAX_LEAVES
 
 # Whole-stage code generation would put a whole ensemble into one method, which the JVM then declines to
 # compile. Spark leaves it off for a projection with a lambda, and splits the code into small methods.
@@ -59,6 +58,11 @@ class Ensemble:
         shares = (leaf.value * prod(step.row_share for step in leaf.path) for tree in self.trees for leaf in tree)
         return float(sum(shares))
 
+    def reach(self, feature: str) -> float:
+        """How far ``feature`` can move any score at most, and so a bound on the size of its Shapley values."""
+        asking = [tree for tree in self.trees if feature in Ensemble([tree]).features]
+        return sum(max(values) - min(values) for values in ([0.0, *(leaf.value for leaf in tree)] for tree in asking))
+
     def score(self) -> Column:
         """The score as one JVM expression, for rows in which missing values are null."""
         return F.expr(_sum_sql([_ZERO_WITH_LAMBDA, *map(_tree_sql, self.trees)]))
@@ -66,9 +70,10 @@ class Ensemble:
 
 def read_ensembles(leaves: DataFrame, model_name: str) -> dict[int, Ensemble]:
     """Load one model from a ``model_leaves`` table, as an ensemble per class."""
-    rows = leaves.where(F.col("model_name") == model_name).take(MAX_LEAVES + 1)
-    if len(rows) > MAX_LEAVES:
-        raise ValueError(f"Model {model_name!r} has more than {MAX_LEAVES} leaves")
+    limit = MAX_LEAVES.of(leaves.sparkSession)
+    rows = leaves.where(F.col("model_name") == model_name).take(limit + 1)
+    if len(rows) > limit:
+        raise ValueError(f"Model {model_name!r} has more than {limit} leaves; raise {MAX_LEAVES.key} to load it")
     classes: dict[int, dict[int, list[Leaf]]] = defaultdict(lambda: defaultdict(list))
     for row in sorted(rows, key=lambda row: row.leaf_id):
         path = tuple(

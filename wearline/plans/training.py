@@ -1,11 +1,13 @@
 """Training, tuning, explaining and applying the library's own models.
 
-Jobs that search for settings take a ``budget``. Their default is the quick one, since the full search runs for
-hours; pass ``FULL_BUDGET`` for a model that goes into service.
+Jobs that search for settings take a ``budget``. By default they try all candidates with all their trees, which
+takes hours; :mod:`wearline.plans.trials` has the same jobs on a small budget. What they write records the budget.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,19 +15,27 @@ from pyspark.sql import DataFrame, SparkSession
 from wearline import schemas as S
 from wearline.concurrency import run_together
 from wearline.models.boosting import BoostedModel, RulModel, Settings, StateModel
-from wearline.models.experiment import DEFAULT_SETTINGS, Experiment
+from wearline.models.experiment import DEFAULT_SETTINGS, Design, Experiment
+from wearline.models.replay import replay_retraining
 from wearline.models.report import publish_model, publish_report
-from wearline.models.search import QUICK_BUDGET, RUL_SEARCH, STATE_SEARCH, Budget, Search
+from wearline.models.search import FULL_BUDGET, RUL_SEARCH, STATE_SEARCH, Budget, Search
 from wearline.operators.assembly import assemble_telemetry
+from wearline.operators.cleaning import clean_readings
 from wearline.operators.features import engineer_features
+from wearline.plans.features import feature_engineering_job
 from wearline.plans.ingest import LIVE_TABLES
 from wearline.sources.folders import child, materialize, output_folder, scratch_folder, write_document
-from wearline.sources.readers import read_table, read_tables
+from wearline.sources.readers import has_table, read_table, read_tables
 from wearline.sources.writers import write_table
 
+# For machines without a wear probe, with a fifth of the units held out.
+WITHOUT_WEAR = Design((S.WEAR, S.WEAR_RATE, S.WEAR_ACCELERATION), test_share=0.2, seed=7)
+
+HALF_MONTHLY_CUTOFFS = (date(2025, 3, 16), date(2025, 4, 1), date(2025, 4, 16))
+
 
 def rul_parameter_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK_BUDGET
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = FULL_BUDGET
 ) -> DataFrame:
     """Score random settings of the life model by their mean absolute error on folds of whole units.
 
@@ -35,7 +45,7 @@ def rul_parameter_search(
 
 
 def state_parameter_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK_BUDGET
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = FULL_BUDGET
 ) -> DataFrame:
     """Score random settings of the wear-state model by their macro F1 on folds of whole units.
 
@@ -45,18 +55,26 @@ def state_parameter_search(
 
 
 def rul_training_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK_BUDGET
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    budget: Budget = FULL_BUDGET,
+    design: Design = Design(),
 ) -> DataFrame:
     """Tune and fit the life model on three quarters of the units, and predict for those it has never seen.
 
     Writes ``rul_model``, the predictions as ``rul_test``, and errors and settings as ``rul_metrics.json``.
     """
     folder = output_folder(spark, output_dir)
-    return publish_model(_experiment(spark, data_dir), RUL_SEARCH, budget, folder).predictions
+    return publish_model(_experiment(spark, data_dir, design), RUL_SEARCH, budget, folder).predictions
 
 
 def state_training_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK_BUDGET
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    budget: Budget = FULL_BUDGET,
+    design: Design = Design(),
 ) -> DataFrame:
     """Tune and fit the wear-state model on three quarters of the units, and classify those it has never seen.
 
@@ -64,20 +82,62 @@ def state_training_job(
     ``state_metrics.json``. The states are limits on wear, which is a feature, so expect near-perfect scores.
     """
     folder = output_folder(spark, output_dir)
-    return publish_model(_experiment(spark, data_dir), STATE_SEARCH, budget, folder).predictions
+    return publish_model(_experiment(spark, data_dir, design), STATE_SEARCH, budget, folder).predictions
 
 
 def model_report_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK_BUDGET
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    budget: Budget = FULL_BUDGET,
+    design: Design = Design(),
 ) -> DataFrame:
     """Train, evaluate and explain both models on one split, and report metrics, settings and top drivers.
 
-    Writes the ``features`` table, all that the two training jobs write, and the JSON ``model_report``.
+    Writes the ``features`` table, all that the two training jobs write, and the JSON ``model_report``. Each
+    row's drivers are those of its own saved model.
     """
     folder = output_folder(spark, output_dir)
     path = child(folder, "features")
     write_table(engineer_features(read_table(spark, data_dir, "telemetry")), path)
-    return publish_report(spark.read.schema(S.FEATURES).parquet(path), budget, folder, child(folder, "model_report"))
+    experiment = Experiment.of(spark.read.schema(S.FEATURES).parquet(path), design=design)
+    return publish_report(experiment, budget, folder, child(folder, "model_report"))[0]
+
+
+def feature_table_training_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    budget: Budget = FULL_BUDGET,
+    design: Design = WITHOUT_WEAR,
+) -> DataFrame:
+    """Tune and publish both models from a written feature table, with a choice of features, test share and seed.
+
+    Reads the table ``features`` of the input folder; if there is none, it is first written to the output folder.
+    Writes what ``model_report_job`` writes, and returns both predictions for every test reading, labelled or not.
+    """
+    folder = output_folder(spark, output_dir)
+    is_supplied = has_table(spark, data_dir, "features")
+    table = read_table(spark, data_dir, "features") if is_supplied else feature_engineering_job(spark, data_dir, folder)
+    experiment = Experiment.of(materialize(clean_readings(table)), design=design)
+    _, (rul_model, state_model) = publish_report(experiment, budget, folder, child(folder, "model_report"))
+    predicted = state_model.predict(rul_model.predict(experiment.test, "predicted_rul"), "predicted_state")
+    return predicted.select(*S.READING_KEY, S.RUL, S.STATE, "predicted_rul", "predicted_state")
+
+
+def forward_validation_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoffs: Sequence[date] = HALF_MONTHLY_CUTOFFS,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Replay retraining: fit a life model on what was known at each cutoff, and predict the tools started after it.
+
+    Writes each model to ``forward_models/<cutoff>``, and the errors per cutoff as the JSON ``forward_metrics``.
+    """
+    tables = read_tables(spark, data_dir, *LIVE_TABLES)
+    return replay_retraining(*tables, cutoffs, settings, output_folder(spark, output_dir))
 
 
 def rul_model_attributions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -130,9 +190,9 @@ def live_fleet_forecast(
     return write_table(forecast.drop(*S.MODEL_FEATURES), child(folder, "forecast"))
 
 
-def _experiment(spark: SparkSession, data_dir: str) -> Experiment:
+def _experiment(spark: SparkSession, data_dir: str, design: Design = Design()) -> Experiment:
     telemetry = read_table(spark, data_dir, "telemetry")
-    return Experiment.of(engineer_features(telemetry), telemetry)
+    return Experiment.of(engineer_features(telemetry), telemetry, design)
 
 
 def _search(spark: SparkSession, data_dir: str, output_dir: str | None, search: Search, budget: Budget) -> DataFrame:
