@@ -4,26 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline import schemas as S
 from wearline.functions.numeric import is_finite, settled
 from wearline.operators.oee import DEFAULT_ASSUMPTIONS
+from wearline.operators.wear import unit_lives
 
 # Hours that a line stands for a failure under each strategy, and for a planned tool change.
 TBM_FAILURE_HOURS = DEFAULT_ASSUMPTIONS[S.STOPPAGE_TBM]
 CBM_FAILURE_HOURS = DEFAULT_ASSUMPTIONS[S.STOPPAGE_CBM]
 SWAP_HOURS = DEFAULT_ASSUMPTIONS[S.SWAP_HOURS]
 
+# The tool-change intervals and the alert thresholds that are tried, in cycles.
+INTERVALS = range(20, 401, 20)
+LIFE_THRESHOLDS = (2, 5, 10, 20, 40)
 
-def interval_backtest(telemetry: DataFrame, intervals: Sequence[int] = range(20, 401, 20)) -> DataFrame:
+
+def interval_backtest(telemetry: DataFrame, intervals: Sequence[int] = INTERVALS) -> DataFrame:
     """For each fixed tool-change interval, the failures, swaps, wasted life and downtime per 1,000 cycles."""
     life, interval = F.col("life"), F.col("interval_cycles")
     outcomes = (
-        telemetry.groupBy(S.UNIT)
-        .agg(F.max(F.try_add(S.CYCLE, S.RUL)).alias("life"))
-        .where(life > 0)
+        unit_lives(telemetry)
+        .where("failed")
         .withColumn("interval_cycles", F.explode(F.lit(list(intervals))))
         .groupBy(interval)
         .agg(
@@ -34,15 +38,50 @@ def interval_backtest(telemetry: DataFrame, intervals: Sequence[int] = range(20,
         )
     )
     hours = TBM_FAILURE_HOURS * F.col("failures") + SWAP_HOURS * F.col("planned_swaps")
-    cheapest_first = Window.orderBy(settled("hours_per_1000_cycles"), interval)
     return (
         outcomes.withColumn("downtime_hours", hours)
         .withColumn("hours_per_1000_cycles", 1000 * F.col("downtime_hours") / F.col("cycles_used"))
-        .withColumn("is_best", F.row_number().over(cheapest_first) == 1)
+        .transform(_mark_best_interval)
+    )
+
+
+def censored_interval_backtest(telemetry: DataFrame, intervals: Sequence[int] = INTERVALS) -> DataFrame:
+    """For each interval, the chance of a failure and the downtime per 1,000 cycles by the Kaplan-Meier estimate.
+
+    A tool that has not failed counts as having survived to its last cycle. Ages beyond the longest interval need not
+    be told apart, which keeps the life table as short as that interval.
+    """
+    age, interval = F.col("age"), F.col("interval_cycles")
+    younger = Window.orderBy(age).rowsBetween(Window.unboundedPreceding, -1)
+    life_table = (
+        unit_lives(telemetry)
+        .groupBy(F.least("life", F.lit(max(intervals) + 1)).alias("age"))
+        .agg(F.count("*").alias("ended"), F.count_if("failed").alias("failed"))
+        .withColumn("hazard", F.col("failed") / F.sum("ended").over(Window.orderBy(age.desc())))
+        .withColumn("chance", F.col("hazard") * F.coalesce(F.product(1 - F.col("hazard")).over(younger), F.lit(1.0)))
     )
 
+    def up_to_interval(amount: Column) -> Column:
+        return F.sum(F.when(age <= interval, amount).otherwise(0))
 
-def alert_backtest(log: DataFrame, thresholds: Sequence[int] = (2, 5, 10, 20, 40)) -> DataFrame:
+    chance = F.col("failure_probability")
+    hours = TBM_FAILURE_HOURS * chance + SWAP_HOURS * (1 - chance)
+    return (
+        life_table.withColumn("interval_cycles", F.explode(F.lit(sorted(set(intervals)))))
+        .groupBy(interval)
+        .agg(
+            up_to_interval(F.col("failed")).alias("n_failed"),
+            up_to_interval(F.col("ended") - F.col("failed")).alias("n_censored"),
+            (F.sum("ended") - up_to_interval(F.col("ended"))).alias("n_beyond"),
+            F.least(up_to_interval(F.col("chance")), F.lit(1.0)).alias("failure_probability"),
+            (interval - up_to_interval(F.col("chance") * (interval - age))).alias("expected_cycles"),
+        )
+        .withColumn("hours_per_1000_cycles", 1000 * hours / F.col("expected_cycles"))
+        .transform(_mark_best_interval)
+    )
+
+
+def alert_backtest(log: DataFrame, thresholds: Sequence[int] = LIFE_THRESHOLDS) -> DataFrame:
     """For each model version and alert threshold, the failures caught and missed and what that is worth.
 
     A tool is changed at the first logged prediction at or below the threshold. Its failure is caught if it
@@ -72,3 +111,8 @@ def alert_backtest(log: DataFrame, thresholds: Sequence[int] = (2, 5, 10, 20, 40
 def miss_rates(log: DataFrame, threshold: int = 5) -> DataFrame:
     """The share of failures that each model version misses at an alert threshold."""
     return alert_backtest(log, [threshold]).select(S.VERSION, (F.col("missed") / F.col("n_units")).alias("miss_rate"))
+
+
+def _mark_best_interval(outcomes: DataFrame) -> DataFrame:
+    cheapest_first = Window.orderBy(settled("hours_per_1000_cycles"), "interval_cycles")
+    return outcomes.withColumn("is_best", F.row_number().over(cheapest_first) == 1)

@@ -9,13 +9,11 @@ from wearline import schemas as S
 from wearline.functions.grading import is_failure
 from wearline.functions.numeric import finite
 from wearline.operators.cleaning import latest_per_key
-from wearline.operators.oee import evaluate, oee_impact, with_defaults
+from wearline.operators.oee import availability, downtime, evaluate, oee_impact, with_defaults
+from wearline.sources.folders import materialize
 
 LINE_MONTH = ("line_id", "plan_month")
 
-# Every plant is priced for every model version, so the versions must be few.
-MAX_MODEL_VERSIONS = 10_000
-
 
 def current_baselines(scenarios: DataFrame) -> DataFrame:
     """The baseline in force for each line and month: the one with the greatest id."""
@@ -141,9 +139,7 @@ def model_driven_savings(miss_rates: DataFrame, scenarios: DataFrame, lines: Dat
         plans = evaluate(plans.withColumn(S.RESIDUAL_FAILURES, residual)).withColumn(case, F.col("monthly_savings"))
     plants = plans.groupBy("plant").agg(F.count("*").alias("n_plans"), *[F.sum(case).alias(case) for case in residuals])
 
-    listed = F.collect_list(F.struct(S.VERSION, "miss_rate"))
-    too_many = F.raise_error(f"Cannot price more than {MAX_MODEL_VERSIONS} model versions")
-    versions = miss_rates.agg(F.when(F.count("*") <= MAX_MODEL_VERSIONS, listed).otherwise(too_many))
+    versions = miss_rates.agg(F.collect_list(F.struct(S.VERSION, "miss_rate")))
     rate = F.col("miss_rate")
     at_miss_rate = (1 - rate) * F.col("if_none_missed") + rate * F.col("if_all_missed")
     return (
@@ -153,6 +149,32 @@ def model_driven_savings(miss_rates: DataFrame, scenarios: DataFrame, lines: Dat
     )
 
 
+def observed_availability(machine_days: DataFrame, jobs: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Each machine's ``cutting_hours`` of a day as a share of those planned, beside what its line's baseline assumes.
+
+    A machine belongs to the least line among its jobs. Without a baseline for the month the defaults apply.
+    """
+    planned = F.col(S.SHIFT_HOURS) * F.col(S.SHIFTS)
+    observed, assumed = F.try_divide(100 * F.col("cutting_hours"), planned), 100 * F.col("availability_tbm")
+    days = (
+        machine_days.join(jobs.groupBy("machine_id").agg(F.min("line_id").alias("line_id")), "machine_id", "left")
+        .withColumn("plan_month", F.trunc("work_date", "month"))
+        .join(materialize(current_baselines(scenarios)), list(LINE_MONTH), "left")
+    )
+    return availability(downtime(with_defaults(days))).select(
+        "machine_id",
+        "work_date",
+        "line_id",
+        "scenario_id",
+        "n_sessions",
+        "cutting_hours",
+        planned.alias("planned_hours"),
+        observed.alias("observed_pct"),
+        assumed.alias("assumed_pct"),
+        (observed - assumed).alias("gap_points"),
+    )
+
+
 def _assigned(scenarios: DataFrame) -> DataFrame:
     """The scenarios that say which line and month they are about."""
     return scenarios.where(F.isnotnull("line_id") & F.isnotnull("plan_month"))

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wearline.operators import backtests, business_cases, oee
-from wearline.sources.folders import child, output_folder
+from wearline import schemas as S
+from wearline.models.stored import score_rul, stored_rul_model
+from wearline.operators import backtests, business_cases, oee, policies, sessions
+from wearline.operators.splits import TEST, TRAIN, holdout_sides
+from wearline.sources.folders import child, materialize, output_folder
 from wearline.sources.readers import read_table, read_tables
-from wearline.sources.writers import write_report
+from wearline.sources.writers import write_report, write_table
 
 
 def business_impact_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -50,6 +56,39 @@ def tbm_interval_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.interval_backtest(read_table(spark, data_dir, "telemetry"))
 
 
+def censored_interval_backtest(
+    spark: SparkSession, data_dir: str, intervals: Sequence[int] = backtests.INTERVALS
+) -> DataFrame:
+    """Try fixed tool-change intervals with running and withdrawn tools included; failed ones alone understate life."""
+    return backtests.censored_interval_backtest(read_table(spark, data_dir, "telemetry"), intervals)
+
+
+def maintenance_policy_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Tune four tool-change rules on the training units, and compare them on the same held-out units.
+
+    Writes every setting's training rate to ``policy_candidates``, each held-out unit's stop and outcome under the
+    chosen settings to ``policy_outcomes``, and the comparison as the JSON ``policy_report``.
+    """
+    folder = output_folder(spark, output_dir)
+    telemetry, leaves = read_tables(spark, data_dir, "telemetry", "model_leaves")
+    outcomes = policies.replay_policies(score_rul(telemetry, stored_rul_model(leaves)))
+    outcomes = materialize(outcomes.join(holdout_sides(telemetry).select(S.UNIT, "side"), S.UNIT))
+    train, test = (outcomes.where(F.col("side") == side).drop("side") for side in (TRAIN, TEST))
+
+    rates = policies.policy_totals(train).select(*policies.RULE, F.col("hours_per_1000_cycles").alias("train_rate"))
+    chosen = F.broadcast(policies.best_settings(write_table(rates, child(folder, "policy_candidates"))))
+    replayed = write_table(test.join(chosen, list(policies.RULE), "left_semi"), child(folder, "policy_outcomes"))
+    comparison = chosen.join(policies.policy_totals(replayed), list(policies.RULE))
+    return write_report(comparison.coalesce(1), child(folder, "policy_report"))
+
+
+def machine_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours each machine really cut on each day, against the availability that the planners assume."""
+    feed, jobs, scenarios = read_tables(spark, data_dir, "sensor_feed", "cutting_jobs", "scenarios")
+    days = sessions.machine_days(sessions.cutting_sessions(feed, jobs))
+    return business_cases.observed_availability(days, jobs, scenarios)
+
+
 def cbm_alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try alert thresholds on logged life predictions: failures caught and missed, life given up, hours saved."""
     return backtests.alert_backtest(read_table(spark, data_dir, "rul_predictions"))

@@ -1,7 +1,11 @@
 """DuckDB statements of the results of :mod:`wearline.plans.economics`."""
 
 from wearline import schemas as S
-from wearline.plans.common_sql import IS_FAILURE, RUL_PREDICTIONS, each, finite
+from wearline.plans.common_sql import IS_FAILURE, READINGS, RUL_PREDICTIONS, each, finite
+from wearline.plans.health_sql import CAUSAL_HEALTH_SCORES
+from wearline.plans.scoring_sql import with_predicted_rul
+from wearline.plans.splits_sql import UNIT_SIDES
+from wearline.streaming.results_sql import CUTTING_SESSIONS
 
 # A short name and the default of each assumption, in column order.
 _ASSUMPTIONS = {
@@ -155,6 +159,76 @@ FROM (
 )
 """
 
+CENSORED_INTERVAL_BACKTEST = """
+WITH units AS (
+    SELECT count(rul) > 0 AS failed, coalesce(max(cycle + rul), max(cycle)) AS age
+    FROM telemetry GROUP BY unit_id HAVING age >= 1
+), steps AS (
+    SELECT t, 1 - count(*) FILTER (failed AND age = t) / greatest(count(*) FILTER (age >= t), 1) AS factor,
+        count(*) FILTER (failed AND age <= t) AS n_failed, count(*) FILTER (NOT failed AND age <= t) AS n_censored,
+        count(*) FILTER (age > t) AS n_beyond
+    FROM range(401) AS ages(t), units GROUP BY t
+), curve AS (
+    SELECT *, sum(survival) OVER (ORDER BY t) - survival AS expected_cycles
+    FROM (SELECT *, product(factor) OVER (ORDER BY t) AS survival FROM steps)
+)
+SELECT t::INT AS interval_cycles, n_failed, n_censored, n_beyond, 1 - survival AS failure_probability, expected_cycles,
+    1000 * (4.5e0 * failure_probability + 0.4e0 * survival) / expected_cycles AS hours_per_1000_cycles,
+    row_number() OVER (ORDER BY round(hours_per_1000_cycles, 9), t) = 1 AS is_best
+FROM curve WHERE t > 0 AND t % 20 = 0
+"""
+
+POLICY_COMPARISON = f"""
+WITH rules AS (
+    SELECT 'interval' AS policy, unnest(range(20, 401, 20))::DOUBLE AS setting
+    UNION ALL SELECT 'wear', unnest([0.15e0, 0.30e0])
+    UNION ALL SELECT 'health', unnest([40, 70])
+    UNION ALL SELECT 'model', unnest([2, 5, 10, 20, 40])
+), stops AS (
+    SELECT policy, setting, side, max(cycle + rul) AS life,
+        min(CASE WHEN policy = 'interval' THEN setting::BIGINT
+                 WHEN policy = 'wear' AND flank_wear_vb_mm >= setting THEN cycle
+                 WHEN policy = 'health' AND round(health_index, 9) < setting THEN cycle
+                 WHEN policy = 'model' AND round(predicted_rul, 9) <= setting THEN cycle END) AS stop
+    FROM ({with_predicted_rul(READINGS)}) JOIN ({CAUSAL_HEALTH_SCORES}) USING (unit_id, cycle)
+    JOIN ({UNIT_SIDES}) USING (unit_id), rules
+    GROUP BY policy, setting, side, unit_id HAVING life > 0
+), totals AS (
+    SELECT policy, setting, side, count(*) FILTER (stop < life) AS planned_swaps, count(*) - planned_swaps AS failures,
+        sum(if(stop < life, stop, life))::BIGINT AS cycles_used,
+        0.4e0 * planned_swaps + if(policy = 'interval', 4.5e0, 0.75e0) * failures AS downtime_hours,
+        1000 * downtime_hours / nullif(cycles_used, 0) AS rate
+    FROM stops GROUP BY policy, setting, side
+), chosen AS (
+    SELECT policy, setting, rate AS train_rate FROM totals WHERE side = 'train'
+    QUALIFY row_number() OVER (PARTITION BY policy ORDER BY round(rate, 9) NULLS LAST, setting) = 1
+)
+SELECT policy, setting, train_rate, failures, planned_swaps, cycles_used, downtime_hours, rate AS hours_per_1000_cycles
+FROM chosen JOIN totals USING (policy, setting) WHERE side = 'test'
+"""
+
+MACHINE_AVAILABILITY = f"""
+WITH sessions AS ({CUTTING_SESSIONS}), calendar AS (
+    SELECT machine_id, unnest(generate_series(min(session_start)::DATE, max(session_end)::DATE, INTERVAL 1 DAY)) AS dawn
+    FROM sessions GROUP BY machine_id
+), days AS (
+    SELECT calendar.machine_id, dawn::DATE AS work_date, date_trunc('month', dawn)::DATE AS plan_month,
+        count(session_start) AS n_sessions,
+        coalesce(sum(epoch_us(least(session_end, dawn + INTERVAL 1 DAY)) - epoch_us(greatest(session_start, dawn)))
+            FILTER (session_start IS NOT NULL), 0) / 3600e6 AS cutting_hours
+    FROM calendar LEFT JOIN sessions
+        ON sessions.machine_id = calendar.machine_id AND dawn::DATE BETWEEN session_start::DATE AND session_end::DATE
+    GROUP BY calendar.machine_id, dawn
+)
+SELECT machine_id, work_date, line_id, scenario_id, n_sessions, cutting_hours,
+    coalesce(h * s, 24) AS planned_hours, 100 * cutting_hours / nullif(planned_hours, 0) AS observed_pct,
+    100 * (1 - coalesce(f * stop_tbm, 27) / nullif(coalesce(h * s * d, 624), 0)) AS assumed_pct,
+    observed_pct - assumed_pct AS gap_points
+FROM days
+JOIN (SELECT machine_id, min(line_id) AS line_id FROM cutting_jobs GROUP BY machine_id) USING (machine_id)
+LEFT JOIN ({_BASELINES}) USING (line_id, plan_month)
+"""
+
 ALERT_BACKTEST = f"""
 SELECT model_version, threshold_cycles, count(*) AS n_units, count(*) FILTER (life_left > 0) AS caught,
     n_units - caught AS missed, coalesce(sum(life_left) FILTER (life_left > 0), 0) AS cycles_wasted,
