@@ -40,8 +40,10 @@ class PlainModel:
         return sum(math.log10(self.probability(*step)) for step in steps)
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_scores_follow_the_formula_across_blocks(spark, order):
+# With a fan-out of 3, counts are relayed through three levels, as those of a huge corpus are.
+@pytest.mark.parametrize("order, fan_out", [(1, 1024), (3, 1024), (4, 1024), (2, 3)])
+def test_scores_follow_the_formula_across_blocks(spark, monkeypatch, order, fan_out):
+    monkeypatch.setattr("wearline.llm.count_exchange.MAX_FAN_OUT", fan_out)
     rng, smoothing = random.Random(4), Smoothing(order)
     texts = [*ODD_TEXTS, *ODD_TEXTS, *(prose(rng, rng.randint(1, 400), "aBé") for _ in range(40)), prose(rng, 30_000)]
     rows = [*enumerate(texts), (20, texts[20]), (None, "a b start end")]

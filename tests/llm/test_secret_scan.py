@@ -81,6 +81,11 @@ def test_redaction_merges_overlaps_and_keeps_everything_else(spark):
     assert bag(redact_secrets(docs, secrets_by_source(docs), "#")) == bag(expected)
 
 
+def test_a_long_text_full_of_secrets(spark):
+    docs = documents(spark, [(1, f"é {HEX}\n" * 100_000, "a")], "source")
+    assert redact_secrets(docs, secrets_by_source(docs), "#").first().text == "é #\n" * 100_000
+
+
 def test_an_empty_table(spark):
     docs = documents(spark, [], "source")
     assert secrets_by_document(docs, secrets_by_source(docs)).collect() == []

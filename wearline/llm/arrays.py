@@ -96,17 +96,18 @@ def flat(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compress integers byte plane by byte plane, which makes their unused high bytes nearly free."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=values.nbytes)
+    """Compress integers that are not negative: in the narrowest type that holds them, byte plane by byte plane."""
+    narrow = values.astype(np.min_scalar_type(values.max(initial=0)))
+    planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T
+    stream = zstandard.ZstdCompressor(level=1).compressobj(size=narrow.nbytes)
     blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join([*blocks, stream.flush()])
+    return b"".join([bytes([narrow.itemsize]), *blocks, stream.flush()])
 
 
 def unpack(packed: bytes, dtype: type) -> np.ndarray:
-    """The integers of type ``dtype`` that :func:`pack` compressed."""
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
-    return np.stack(list(planes), axis=1).view(dtype).ravel()
+    """The integers that :func:`pack` compressed, as ``dtype``."""
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    return np.stack(list(planes), axis=1).view(f"u{packed[0]}").ravel().astype(dtype, copy=False)
 
 
 def sized_batches(batches: Iterable[pa.RecordBatch], size: int, column: str = "text") -> Iterator[pa.RecordBatch]:

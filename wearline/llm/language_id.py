@@ -54,6 +54,7 @@ class LanguageModel:
         *,
         families: Mapping[str, str] | None = None,
         texts_per_language: int = 1000,
+        max_languages: int = 500,
         cost: float = 4.0,
         epochs: int = 6,
     ) -> LanguageModel:
@@ -62,9 +63,10 @@ class LanguageModel:
         A sample of at most ``texts_per_language`` different texts is drawn for each language by hash, and each side
         of a duel gets about that many, so the size of a training task does not depend on the corpus. ``families``
         names the family of each language; one that it leaves out stands alone. Without it, families are found by
-        clustering the languages' n-gram profiles.
+        clustering the languages' n-gram profiles. The model travels with every task, so more than ``max_languages``
+        labels are refused.
         """
-        sample = _sample(labelled, texts_per_language)
+        sample = _sample(labelled, texts_per_language, max_languages)
         profiles = map_groups(sample, "lang", _profile, "lang string, profile array<double>").toArrow().sort_by("lang")
         languages = profiles["lang"].to_pylist()
         profiles = flat(profiles["profile"]).reshape(len(languages), 1 << FEATURE_BITS)
@@ -104,7 +106,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", _verdict(docs, model).alias("verdict")).select("doc_id", "verdict.*")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
     """The rows of ``docs`` whose language is identified with at least ``min_score``, with all their columns."""
     score = _verdict(docs, model)["score"]
     return docs.where(score >= min_score if min_score > 0 else score > 0)
@@ -151,14 +153,16 @@ def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
 
-def _sample(labelled: DataFrame, size: int) -> DataFrame:
+def _sample(labelled: DataFrame, size: int, max_languages: int) -> DataFrame:
     """Up to ``size`` texts per language, ranked. A threshold on their hashes thins them out before any is shuffled."""
     text = F.make_valid_utf8(F.col("text").cast("string"))
     rows = labelled.select(F.col("lang").cast("string"), text.alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
     rows = rows.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     quotas = stage(rows.groupBy("lang").agg((1.5 * (size + 20) / F.approx_count_distinct("draw")).alias("quota")))
-    drawn = rows.join(quotas, "lang").where(F.col("draw") <= F.col("quota")).select("lang", "draw", "text").distinct()
+    if quotas.count() > max_languages:
+        raise ValueError(f"lang has more than {max_languages} different values; raise max_languages if they are real")
+    drawn = rows.join(F.broadcast(quotas), "lang").where(F.col("draw") <= F.col("quota")).drop("quota").distinct()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
     return stage(drawn.select("lang", rank.alias("rank"), "text").where(F.col("rank") <= size))
 

@@ -1,9 +1,9 @@
 """N-gram language model scores, computed by walking a weighted backoff automaton.
 
 Every n-gram of the training texts is counted, so the model is as large as the corpus and is never held in one place.
-Texts are stored in blocks of about a million tokens. For each order, a block sends its distinct n-grams with their
-counts to hash shards and gets the totals of the whole corpus back; the most frequent n-gram thus costs one entry per
-block. From these totals a block builds the part of the automaton that its own texts can reach, and walks it.
+Texts are stored in blocks of under a million tokens. For each order, a block hands in its distinct n-grams with their
+counts and gets the totals of the whole corpus back (:mod:`wearline.llm.count_exchange`). From these totals it builds
+the part of the automaton that its own texts can reach, and walks it.
 
 Smoothing interpolates each context ``h`` with the next shorter one, down to add-one unigrams with one more slot for
 unknown words::
@@ -39,10 +39,10 @@ from wearline.llm.arrays import (
     unpack,
     window_hashes,
 )
-from wearline.llm.runtime import Batches, id_and_text, map_batches, map_groups, shard_count, stage
+from wearline.llm.count_exchange import QUESTIONS, CountExchange, totals_in
+from wearline.llm.runtime import Batches, id_and_text, map_batches, map_cogroups, stage
 from wearline.llm.words import split_words
 
-NGRAMS_PER_SHARD = 1_500_000
 LANE_TOKENS = 128
 
 # A block numbers its own words from 2 on. The start and the end of a text are 0 and 1, with these hashes.
@@ -90,15 +90,14 @@ def score_documents(
     blocks = stage(blocks.withColumn("block", F.monotonically_increasing_id()))
     tokens, train_tokens = (total or 0 for total in blocks.agg(F.sum("tokens"), F.sum("train_tokens")).first())
 
-    shards = shard_count(tokens, NGRAMS_PER_SHARD)
-    totals = [_corpus_totals(blocks, order, shards) for order in range(1, smoothing.order + 1)]
+    exchange = CountExchange.for_keys(tokens)
+    totals = [_corpus_totals(blocks, order, exchange) for order in range(1, smoothing.order + 1)]
     # The start mark is counted as a context, but it is no token.
     vocabulary = max(0, (totals[0].agg(F.sum("first_seen")).first()[0] or 0) - 1)
 
-    answers = functools.reduce(DataFrame.unionByName, totals).withColumnRenamed("block", "asker")
+    answers = functools.reduce(DataFrame.unionByName, totals)
     score = partial(_score_block, smoothing=smoothing, train_tokens=train_tokens, vocabulary=vocabulary)
-    paired = blocks.groupBy("block").cogroup(answers.groupBy("asker"))
-    scores = paired.applyInArrow(lambda block, counts: score(block, counts), _SCORES)
+    scores = map_cogroups(blocks.groupBy("block"), answers.groupBy("asker"), score, _SCORES)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
@@ -239,64 +238,25 @@ def _cut_blocks(batches: Batches, size: int) -> Batches:
         )
 
 
-def _corpus_totals(blocks: DataFrame, order: int, shards: int) -> DataFrame:
-    """For each block and shard, the corpus-wide counts of the block's n-grams that fall into the shard."""
-    ask = partial(_count_blocks, order=order, shards=shards)
-    questions = map_batches(blocks.drop("doc_ids"), ask, "shard long, block long, gaps binary, counts binary")
-    answers = map_groups(questions, "shard", _sum_shard, "shard long, block long, counts binary, first_seen long")
-    return stage(answers.withColumn("order", F.lit(order)))
+def _corpus_totals(blocks: DataFrame, order: int, exchange: CountExchange) -> DataFrame:
+    """The answers that tell each block the corpus-wide counts of its n-grams."""
+    questions = map_batches(blocks.drop("doc_ids"), partial(_count_blocks, order=order, exchange=exchange), QUESTIONS)
+    return exchange.answer(questions).withColumn("order", F.lit(order))
 
 
-def _count_blocks(batches: Batches, order: int, shards: int) -> Batches:
-    """Shards are ranges of hashes, so a block's sorted hashes are sent as slices, and as gaps to save room."""
+def _count_blocks(batches: Batches, order: int, exchange: CountExchange) -> Batches:
     for batch in batches:
         for row in (batch.slice(number, 1) for number in range(len(batch))):
             block = Block.of_row(row)
             keys, ends, offsets = block.ngrams(order)
-            if not len(keys):
-                continue
-            trains = np.repeat(flat(row["trains"]), np.diff(block.offsets))
-            counts = np.diff(offsets_of(trains[ends])[offsets]).astype(np.uint32)
-            homes = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
-            cuts = run_offsets(homes)[:-1]
-            yield pa.record_batch(
-                {
-                    "shard": homes[cuts],
-                    "block": np.full(len(cuts), row["block"][0].as_py()),
-                    "gaps": [pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(keys, cuts[1:])],
-                    "counts": [pack(part) for part in np.split(counts, cuts[1:])],
-                }
-            )
-
-
-def _sum_shard(questions: pa.Table) -> pa.Table:
-    """``first_seen`` counts every n-gram of the training texts once, in the first answer that holds it."""
-    keys = [np.cumsum(unpack(gaps.as_py(), np.uint64)) for gaps in questions["gaps"]]
-    offsets = offsets_of([len(part) for part in keys])
-    keys = np.concatenate(keys)
-    counts = np.concatenate([unpack(part.as_py(), np.uint32) for part in questions["counts"]])
-    by_key = np.argsort(keys)
-    runs = run_offsets(keys[by_key])
-    sums = np.diff(offsets_of(counts[by_key])[runs])
-    totals = np.empty(len(keys), np.int64)
-    totals[by_key] = np.repeat(sums, np.diff(runs))
-    is_first = np.zeros(len(keys), bool)
-    is_first[by_key[runs[:-1]]] = sums > 0
-    return pa.table(
-        {
-            "shard": questions["shard"],
-            "block": questions["block"],
-            "counts": [pack(part) for part in np.split(totals, offsets[1:-1])],
-            "first_seen": np.add.reduceat(is_first, offsets[:-1], dtype=np.int64),
-        }
-    )
+            if len(keys):
+                trains = np.repeat(flat(row["trains"]), np.diff(block.offsets))
+                yield exchange.ask(row["block"][0].as_py(), keys, np.diff(offsets_of(trains[ends])[offsets]))
 
 
 def _score_block(row: pa.Table, answers: pa.Table, smoothing: Smoothing, train_tokens: int, vocabulary: int):
-    block, counts = Block.of_row(row), [[np.zeros(0, np.int64)] for _ in range(smoothing.order)]
-    for answer in answers.sort_by("shard").to_pylist():
-        counts[answer["order"] - 1].append(unpack(answer["counts"], np.int64))
-    counts, slots = list(map(np.concatenate, counts)), train_tokens + vocabulary + 1
+    block, slots = Block.of_row(row), train_tokens + vocabulary + 1
+    counts = [totals_in(answers.filter(pc.equal(answers["order"], order))) for order in range(1, smoothing.order + 1)]
     automaton = BackoffAutomaton.build(block, counts, smoothing, slots)
 
     word_counts = np.empty_like(counts[0])

@@ -94,14 +94,12 @@ def license_matches(
     is_wanted = _membership(wanted)
     texts = _with_shingles(id_and_text(docs), settings, ["doc_id"], lambda shingles: F.exists(shingles, is_wanted))
     starts = F.filter(_window_starts(stride), lambda x: F.exists(F.slice("shingles", x + 1, 2 * stride), is_wanted))
-    windows = texts.select("doc_id", "shingles", F.explode(starts).alias("first"))
+    longest = F.lit(max(len(entry["shingles"]) for entry in catalogue))
+    windows = texts.select("doc_id", F.inline(F.transform(starts, lambda first: _passage(first, longest, settings))))
     windows = windows.withColumn("window", F.slice("shingles", F.col("first") + 1, 2 * stride))
     probes = windows.select("doc_id", "shingles", "first", _bands(F.lit(sorted(set(rows_by_size))), settings))
 
-    # The passage reaches far enough both ways to hold the whole notice, even with some words put in.
-    reach = F.ceil(F.col("span") / settings.min_containment).cast("int")
-    begin = F.greatest(F.col("first") - reach, F.lit(0))
-    passage = F.slice("shingles", begin + 1, F.col("first") + 2 * stride + reach - begin)
+    passage = _passage(F.col("first"), F.col("span"), settings)["shingles"]
     nominated = probes.join(joinable(index), "band").select("doc_id", "template", passage.alias("passage")).distinct()
 
     containment = F.size(F.array_intersect("shingles", "passage")) / F.size(F.array_distinct("shingles"))
@@ -139,6 +137,17 @@ def _with_shingles(
     return texts.select(*columns, F.explode(F.filter(F.transform(F.array(words), shingles), keep)).alias("shingles"))
 
 
+def _passage(first: Column, span: Column, settings: ScanSettings) -> Column:
+    """The ``shingles`` around the window at ``first``, and where that window is in them.
+
+    They reach far enough both ways to hold a whole notice of ``span`` shingles, even with some words put in.
+    """
+    reach = F.ceil(span / settings.min_containment).cast("int")
+    begin = F.greatest(first - reach, F.lit(0))
+    shingles = F.slice("shingles", begin + 1, first + 2 * settings.stride + reach - begin)
+    return F.struct(shingles.alias("shingles"), (first - begin).alias("first"))
+
+
 def _membership(shingles: Sequence[int]) -> Callable[[Column], Column]:
     literals = [F.lit(shingle) for shingle in shingles]
     return lambda shingle: shingle.isin(literals)

@@ -7,8 +7,8 @@ corpus, so the corpus is cut into collections such that equal windows are always
    window's bytes alone. Neighbouring windows with the same anchor form a *piece*, a short string.
 2. An anchor that occurs in very many different pieces, such as one in a boilerplate line, would crowd its
    collection. Its windows become pieces of their own, each being its own anchor.
-3. A piece whose anchor occurs once in the corpus cannot hold a repeated window, and stays behind. Of equal pieces
-   only the earliest goes on, so the largest group of copies weighs as much as one text.
+3. Of equal pieces only the earliest goes on, so the largest group of copies weighs as much as one text. A piece
+   that has its anchor to itself, before or after that, can share no window with another and stays behind.
 4. The pieces are dealt into collections by anchor. Each collection's transform and common prefixes are built
    column by column (:mod:`wearline.llm.bwt`), and say which windows are the first of their kind.
 
@@ -23,6 +23,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,14 +96,11 @@ def remove_repeated_spans(
 
     shards = shard_count(total_bytes(rows), TEXT_PER_SHARD)
     sightings = map_batches(rows, partial(_report_anchors, width=min_bytes, crowded=crowded, shards=shards), _SIGHTINGS)
-    suspects = stage(map_groups(sightings, "shard", _runs_with_shared_anchors, _RUNS))
+    suspects = stage(_by_document(map_groups(sightings, "shard", _runs_with_shared_anchors, _RUNS), "suspects"))
 
-    # Both joins read the same shuffle of the texts.
     texts = rows.repartition("doc_id").groupBy("doc_id").agg(F.max("text").alias("text"))
-    excerpt = F.substring("text", F.col("start") + 1, F.col("stop") - F.col("start") + (min_bytes - 1))
-    excerpts = texts.join(suspects.hint("shuffle_merge"), "doc_id").select("doc_id", "start", excerpt.alias("text"))
-    cut = partial(_cut_excerpts, width=min_bytes, crowded=crowded)
-    pieces = map_batches(excerpts, cut, "anchor long, text binary, doc_id long, start int")
+    cut = partial(_cut_suspects, width=min_bytes, crowded=crowded)
+    pieces = map_batches(texts.join(suspects, "doc_id"), cut, "anchor long, text binary, doc_id long, start int")
     # One decimal orders by document and position, and unlike a struct it can be aggregated without sorting.
     place = F.min(F.col("doc_id").cast("decimal(20)") * (1 << 32) + F.col("start")).alias("place")
     start = F.pmod("place", F.lit(1 << 32))
@@ -116,11 +114,10 @@ def remove_repeated_spans(
 
     folder = qualified(spark, work_dir or scratch_folder(spark, "rounds"))
     find = partial(_first_occurrences, width=min_bytes, size=collection_bytes, folder=folder)
-    originals = map_batches(earliest.repartition("anchor").sortWithinPartitions("anchor"), find, _RUNS)
+    collections = stage(earliest).repartition(shards, "anchor").sortWithinPartitions("anchor")
+    originals = stage(_by_document(map_batches(collections, find, _RUNS), "originals"))
 
-    marks = suspects.withColumn("original", F.lit(False)).unionByName(originals.withColumn("original", F.lit(True)))
-    by_document = marks.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "original")).alias("runs"))
-    marked = texts.join(by_document.hint("shuffle_merge"), "doc_id", "left")
+    marked = texts.join(suspects, "doc_id", "left").join(originals, "doc_id", "left")
     return map_batches(marked, partial(_remove, width=min_bytes), _CLEANED)
 
 
@@ -242,13 +239,29 @@ def _runs_with_shared_anchors(sightings: pa.Table) -> pa.Table:
     return pa.table({"doc_id": doc_ids, "start": starts, "stop": starts + np.abs(sizes[suspect])})
 
 
-def _cut_excerpts(batches: Batches, width: int, crowded: Broadcast[np.ndarray]) -> Batches:
+def _by_document(runs: DataFrame, name: str) -> DataFrame:
+    return runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias(name))
+
+
+def _runs_of(docs: pa.RecordBatch, name: str, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A column of runs as united ranges in a batch whose documents each have one unused position after them."""
+    runs = docs[name].flatten()
+    rows = np.repeat(np.arange(len(docs)), docs[name].value_lengths().fill_null(0).to_numpy())
+    windows = np.maximum(np.diff(offsets) - width + 1, 0)[rows]
+    return _united(*(offsets[rows] + rows + np.minimum(end.to_numpy(), windows) for end in runs.flatten()))
+
+
+def _cut_suspects(batches: Batches, width: int, crowded: Broadcast[np.ndarray]) -> Batches:
     """Pieces overlap, so they are copied out in portions, and of equal ones in a portion only the earliest is sent."""
-    for excerpts in sized_batches(batches, TEXT_PER_BATCH):
-        data, offsets = text_bytes(excerpts["text"])
+    for docs in sized_batches(batches, TEXT_PER_BATCH):
+        whole, doc_offsets = text_bytes(docs["text"])
+        apart = doc_offsets + np.arange(len(doc_offsets))
+        begins, ends = _runs_of(docs, "suspects", doc_offsets, width)
+        rows, lengths = np.searchsorted(apart, begins, "right") - 1, ends - begins + (width - 1)
+        data, offsets = whole[ranges(begins - rows, lengths)], offsets_of(lengths)
         pieces = Pieces.cut(data, offsets, width, crowded.value)
-        doc_ids = excerpts["doc_id"].to_numpy()[pieces.rows]
-        starts = (pieces.starts + (excerpts["start"].to_numpy() - offsets[:-1])[pieces.rows]).astype(np.int32)
+        doc_ids = docs["doc_id"].to_numpy()[rows[pieces.rows]]
+        starts = (pieces.starts + (begins - apart[rows] - offsets[:-1])[pieces.rows]).astype(np.int32)
         in_order, content = np.lexsort((starts, doc_ids, pieces.anchors)), data.tobytes()
         for first in range(0, len(in_order), step := TEXT_PER_BATCH // width + 1):
             portion = in_order[first : first + step]
@@ -263,36 +276,40 @@ def _first_occurrences(batches: Batches, width: int, size: int, folder: str) ->
     """The runs of windows that no equal window precedes."""
     system, path = open_folder(folder)
     system.create_dir(path)
-    for collection in whole_groups(sized_batches(batches, size), "anchor"):
-        collection = collection.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-        data, offsets = text_bytes(collection["text"])
-        classes = CollectionBwt.build(data, offsets, RoundFiles(system, path)).window_classes(width)
-        earliest = np.full(classes.max() + 1, len(classes))
-        np.minimum.at(earliest, classes, np.arange(len(classes)))
-        windows = np.flatnonzero(earliest[classes] == np.arange(len(classes)))
-
-        window_offsets = offsets_of(np.diff(offsets) - (width - 1))
-        owners = owners_of(window_offsets)[windows]
-        runs = run_offsets(owners, windows - np.arange(len(windows)))
-        rows = owners[runs[:-1]]
-        starts = (collection["start"].to_numpy()[rows] + windows[runs[:-1]] - window_offsets[rows]).astype(np.int32)
-        stops = starts + np.diff(runs).astype(np.int32)
-        yield pa.record_batch({"doc_id": collection["doc_id"].take(rows), "start": starts, "stop": stops})
+    for pieces in whole_groups(sized_batches(batches, TEXT_PER_BATCH), "anchor"):
+        sharers = np.diff(run_offsets(pieces["anchor"].to_numpy()))
+        is_alone = np.repeat(sharers == 1, sharers)
+        alone = pieces.filter(is_alone)
+        stops = alone["start"].to_numpy() + pc.binary_length(alone["text"]).to_numpy() - (width - 1)
+        yield pa.record_batch({"doc_id": alone["doc_id"], "start": alone["start"], "stop": stops.astype(np.int32)})
+        for collection in whole_groups(sized_batches([pieces.filter(~is_alone)], size), "anchor"):
+            yield _first_in_collection(collection, width, RoundFiles(system, path))
+
+
+def _first_in_collection(collection: pa.RecordBatch, width: int, files: RoundFiles) -> pa.RecordBatch:
+    collection = collection.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    data, offsets = text_bytes(collection["text"])
+    classes = CollectionBwt.build(data, offsets, files).window_classes(width)
+    earliest = np.full(classes.max() + 1, len(classes))
+    np.minimum.at(earliest, classes, np.arange(len(classes)))
+    windows = np.flatnonzero(earliest[classes] == np.arange(len(classes)))
+
+    window_offsets = offsets_of(np.diff(offsets) - (width - 1))
+    owners = owners_of(window_offsets)[windows]
+    runs = run_offsets(owners, windows - np.arange(len(windows)))
+    rows = owners[runs[:-1]]
+    starts = (collection["start"].to_numpy()[rows] + windows[runs[:-1]] - window_offsets[rows]).astype(np.int32)
+    stops = starts + np.diff(runs).astype(np.int32)
+    return pa.record_batch({"doc_id": collection["doc_id"].take(rows), "start": starts, "stop": stops})
 
 
 def _remove(batches: Batches, width: int) -> Batches:
     """A suspect window that is no original repeats an earlier one."""
     for docs in sized_batches(batches, TEXT_PER_BATCH):
         data, offsets = text_bytes(docs["text"])
-        runs = docs["runs"].flatten()
-        rows = np.repeat(np.arange(len(docs)), docs["runs"].value_lengths().fill_null(0).to_numpy())
-        windows = np.maximum(np.diff(offsets) - width + 1, 0)[rows]
-        # With one unused position after each document, the ranges of neighbours do not touch.
         apart = offsets + np.arange(len(offsets))
-        starts, stops = (apart[rows] + np.minimum(runs.field(end).to_numpy(), windows) for end in ("start", "stop"))
-        is_original = runs.field("original").to_numpy(zero_copy_only=False)
-        suspect = _covered(apart[-1], starts[~is_original], stops[~is_original])
-        starts, stops = true_runs(suspect & ~_covered(apart[-1], starts[is_original], stops[is_original]))
+        suspect = _covered(apart[-1], *_runs_of(docs, "suspects", offsets, width))
+        starts, stops = true_runs(suspect & ~_covered(apart[-1], *_runs_of(docs, "originals", offsets, width)))
 
         starts, stops = _united(starts, stops + (width - 1))
         rows = np.searchsorted(apart, starts, "right") - 1

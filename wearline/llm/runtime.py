@@ -11,7 +11,7 @@ from importlib import resources
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.sources.folders import child, scratch_folder, write_bytes
@@ -63,6 +63,14 @@ def map_groups(df: DataFrame, key: str, function: Callable[[pa.Table], pa.Table]
     return df.groupBy(key).applyInArrow(lambda group: function(group), schema)
 
 
+def map_cogroups(
+    left: GroupedData, right: GroupedData, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """``applyInArrow`` on the groups of two tables that have the same key."""
+    ship_code(left.session)
+    return left.cogroup(right).applyInArrow(lambda one, other: function(one, other), schema)
+
+
 def ship_code(spark: SparkSession) -> None:
     """Make the library importable on the executors, once per application."""
     if any(path.endswith(CODE_ARCHIVE) for path in spark.sparkContext.listFiles):

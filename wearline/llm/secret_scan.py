@@ -95,36 +95,37 @@ def find_secrets(
 
 def secrets_by_document(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """For every row of ``docs``: ``doc_id`` and its reported ``spans``, by start and then in the detectors' order."""
-    keys = id_and_text(docs).select("doc_id", F.xxhash64("text").alias("text_hash"))
-    return _with_spans(keys, findings).select("doc_id", "spans")
+    keys = id_and_text(docs).select(_document_key())
+    span = F.struct("start", "detector", "end", "kind", "base", "verdict")
+    spans = _reported(findings).groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    return keys.join(spans, "key", "left").select("key.doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, findings: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
     """``docs`` with every reported span replaced by ``mask``, overlapping ones by a single one. Nulls stay null."""
-    keyed = id_and_text(docs, F.struct("*").alias("row"))
-    marked = _with_spans(keyed.select("doc_id", F.xxhash64("text").alias("text_hash"), "row"), findings)
-    text = F.col("row.text")
-
-    def replace(done: Column, span: Column) -> Column:
-        before = F.concat(F.substring(text, done["end"] + 1, span["start"] - done["end"]), F.lit(mask))
-        addition = F.when(span["start"] >= done["end"], before).otherwise("")
-        end = F.greatest(done["end"], span["end"])
-        return F.struct(F.concat(done["text"], addition).alias("text"), end.alias("end"))
-
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, done["end"] + 1))
-
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    redacted = F.when(F.size("spans") > 0, F.aggregate("spans", nothing, replace, finish)).otherwise(text)
+    earlier = Window.partitionBy("key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    spans = _reported(findings).withColumn("clear_from", F.zeroifnull(F.max("end").over(earlier)))
+    clear = F.when(F.col("clear_from") <= F.col("start"), F.array("clear_from", "start"))
+    stretches = spans.groupBy("key").agg(F.sort_array(F.collect_list(clear)).alias("clear"), F.max("end").alias("last"))
+    rows = id_and_text(docs, F.struct("*").alias("row")).select(_document_key(), "row")
+    marked, text = rows.join(stretches, "key", "left"), F.col("row.text")
+
+    def masked(characters: Column) -> Column:
+        kept = F.array_append("clear", F.array("last", F.size(characters)))
+        parts = F.transform(kept, lambda ends: F.array_join(F.slice(characters, ends[0] + 1, ends[1] - ends[0]), ""))
+        return F.array_join(parts, mask)
+
+    # The text is split into characters once, because each substring would count them from the start again.
+    redacted = F.when(F.isnotnull("clear"), F.transform(F.array(F.split(text, "")), masked)[0]).otherwise(text)
     return marked.select(F.col("row").withField("text", redacted).alias("row")).select("row.*")
 
 
 def _candidates(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     """A match ends where all matches up to it and the gaps before them add up to."""
     matches = F.concat(*(_matches(number, detector) for number, detector in enumerate(detectors)))
-    keyed = docs.withColumns({"text_hash": F.xxhash64("text"), "row": F.monotonically_increasing_id()})
-    found = keyed.select("row", "doc_id", "text_hash", "owner", "repository", F.inline(matches))
-    so_far = Window.partitionBy("row", "doc_id", "text_hash", "detector").orderBy("ordinal")
+    row = ["doc_id", "text_hash", "owner", "repository"]
+    found = docs.withColumn("text_hash", F.xxhash64("text")).select(*row, F.inline(matches)).distinct()
+    so_far = Window.partitionBy(*row, "detector").orderBy("ordinal")
     end = F.sum("advance").over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tail")
     placed = found.withColumn("end", end.cast("int")).where("long_enough")
     return placed.select(
@@ -177,8 +178,10 @@ def _looks_live(value: Column) -> Column:
     return (F.size(F.array_distinct(F.split(value, ""))) >= 8) & (classes >= 2) & ~value.rlike(_PLACEHOLDER)
 
 
-def _with_spans(keyed: DataFrame, findings: DataFrame) -> DataFrame:
-    span = F.struct("start", "detector", "end", "kind", "base", "verdict")
-    key = F.struct("doc_id", "text_hash").alias("key")
-    spans = findings.where("reported").groupBy(key).agg(F.sort_array(F.collect_list(span)).alias("spans"))
-    return keyed.select("*", key).join(spans, "key", "left").withColumn("spans", F.coalesce("spans", F.array()))
+def _document_key() -> Column:
+    """Tells documents apart even if their ids are equal or null."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+
+
+def _reported(findings: DataFrame) -> DataFrame:
+    return findings.where("reported").withColumn("key", F.struct("doc_id", "text_hash"))

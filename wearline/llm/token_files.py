@@ -55,10 +55,10 @@ def write_token_files(
 ) -> None:
     """Tokenize all texts and write their ids, each document closed by ``end_id``, into the new ``folder``.
 
-    The code is built from the counts of the whole corpus; one count per id of the vocabulary reaches the session.
+    The code is built from the counts of the whole corpus; the session gets one count per id and per part.
     A null or empty text is just the end id. A long text is never split between files. Every row is written: those
     with a null id come first, and those with equal ids are ordered by text. A file appears under its name only when
-    it is whole, and a repeated task writes the same files again.
+    it is whole, so a repeated task only adds the files that are missing.
     """
     spark, docs = docs.sparkSession, id_and_text(docs)
     if exists(spark, child(folder, "tokens")) or is_complete(spark, folder):
@@ -196,10 +196,11 @@ def _write_files(
             doc_ids, lengths = segment["doc_ids"].flatten(), flat(segment["lengths"])
             content = TokenFile(first_token, block_tokens, doc_ids, lengths, checkpoints, words).to_bytes()
             path = child(root, "tokens", f"{part:08d}", f"{first_token:020d}.tok")
-            system.create_dir(posixpath.dirname(path))
-            with system.open_output_stream(unfinished := f"{path}.{uuid.uuid4().hex}") as stream:
-                stream.write(content)
-            system.move(unfinished, path)
+            if not system.get_file_info(path).is_file:
+                system.create_dir(posixpath.dirname(path))
+                with system.open_output_stream(unfinished := f"{path}.{uuid.uuid4().hex}") as stream:
+                    stream.write(content)
+                system.move(unfinished, path)
             yield pa.record_batch({"bytes": [len(content)]})
 
 
