@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -31,6 +31,8 @@ def test_word_by_word_equals_the_library(name):
 
     @settings(max_examples=400, deadline=None, database=None)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(), min_size=1))
+    @example(["\n\n", "."])
+    @example(["", "a\n\n", "", "b  ", "c"])
     def compare(texts):
         ids, lengths = encoder.encode(pa.array(texts), 7)
         assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == library_ids(tokenizer, texts, 7)

@@ -42,9 +42,9 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class WordMemo:
     """Turns texts into numbers word by word, and remembers the numbers of the words that it has met.
 
-    A word starts with the last character of a run of white space, unless a byte of ``unsafe`` follows, or with a
-    full stop or comma after an ASCII letter. ``convert`` takes words and returns their numbers, flat, with how many
-    each word has. The memory is emptied when it exceeds ``MEMO_BYTES``.
+    A word starts with the last character of a run of white space, unless the text ends there or a byte of ``unsafe``
+    follows, or with a full stop or comma after an ASCII letter. ``convert`` takes words and returns their numbers,
+    flat, with how many each word has. The memory is emptied when it exceeds ``MEMO_BYTES``.
     """
 
     def __init__(self, convert: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], dtype: type, unsafe: bytes = b""):
@@ -59,6 +59,8 @@ class WordMemo:
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(is_space(data[:-1]))
         is_cut[spaces] = self._may_start[data[spaces + 1]]
+        # What follows the last byte of a text belongs to the next one.
+        is_cut[offsets[offsets > 0] - 1] = False
         stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
         is_cut[stops] = (data[stops - 1] | 0x20) - np.uint8(ord("a")) < 26
         is_cut[offsets] = True
