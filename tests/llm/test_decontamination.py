@@ -47,6 +47,23 @@ def test_copies_and_consistent_variants_match(spark):
     assert bag(matches.select("doc_id", "item_id", "verbatim")) == expected
 
 
+def test_windows_of_mostly_values_veto_only_if_their_slots_disagree(spark):
+    # The questions are made up for the test.
+    wages = "{0} earns ${1} per hour and works {2} hours a day, {3} days a week. How much does {0} earn in {4} weeks?"
+    series = "{} writes a row of numbers on the board and asks {} to find their mean: {}"
+    items = [(1, wages.format("John", 12, 8, 5, 4)), (2, series.format("John", "Anna", "1 2 3 4 5 6 7 1"))]
+    rows = [
+        (1, wages.format("Mary", 15, 6, 4, 3)),
+        (2, series.format("Mary", "Omar", "9 8 7 6 5 4 3 9")),
+        (3, series.format("Mary", "Omar", "9 8 7 6 5 4 3 2")),
+        (4, "The shop is open 9 hours a day, 6 days a week."),
+    ]
+
+    matches = benchmark_matches(documents(spark, rows), benchmark(spark, items))
+    # The last three numbers of the row lie only in windows with too few words, which cover nothing.
+    assert bag(matches) == {(1, 1, 1.0, False): 1, (2, 2, 21 / 24, False): 1}
+
+
 def test_odd_rows_and_a_hot_item(spark):
     long, words = prose(random.Random(13), 150_000), ASKED.split()
     clean = [*enumerate(ODD_TEXTS), (20, long), (21, " ".join(words[:10])), (22, " ".join(words[10:20]))] * 2

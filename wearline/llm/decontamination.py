@@ -81,7 +81,8 @@ class MatchRule:
     Either windows of ``window`` tokens with the same wording cover ``verbatim_tokens`` tokens of the item, or
     consistently filled windows cover ``min_coverage`` of it and no window contradicts them. A shorter item is one
     window. A template says too little to count unless ``min_words`` of its tokens are no placeholders; such a window
-    matches by its wording only, and an item with fewer tokens than that matches nothing.
+    covers tokens by its wording only, and contradicts only if its slots disagree. An item with fewer tokens than that
+    matches nothing.
     """
 
     window: int = 8
@@ -110,14 +111,17 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = M
     found = stage(found.select(F.col("id").alias("doc_id"), "template", *own))
 
     same = F.col("wording") == F.col("doc_wording")
-    pairs = salted_join(found, asked, "template", "doc_id")
+    says_enough = F.size(F.filter("types", lambda kind: kind == WORD)) >= rule.min_words
+    pairs = salted_join(found, asked, "template", "doc_id").withColumn("agrees", same | _slots_agree())
     places = pairs.groupBy("doc_id", "id", "tokens", "position").agg(
-        F.max(same).alias("verbatim"), F.max(same | _slots_agree(rule.min_words)).alias("consistent")
+        F.max(same).alias("verbatim"),
+        F.max(same | (F.col("agrees") & says_enough)).alias("covers"),
+        F.max("agrees").alias("consistent"),
     )
     width = F.least(F.lit(rule.window), F.col("tokens"))
     overlaps = places.groupBy("doc_id", "id", "tokens").agg(
         _covered_tokens(F.col("verbatim"), width).alias("copied"),
-        _covered_tokens(F.col("consistent"), width).alias("covered"),
+        _covered_tokens(F.col("covers"), width).alias("covered"),
         F.min("consistent").alias("consistent"),
     )
     needed = rule.min_coverage * F.col("tokens")
@@ -251,8 +255,8 @@ def _document_windows(batches: Batches, widths: Sequence[int], sieve: Broadcast[
             yield from tokens.windows(types, templates, np.flatnonzero(passed.view(bool)), width)
 
 
-def _slots_agree(min_words: int) -> Column:
-    """Whether a window says enough, and a text fills its slots in the same pattern as the item."""
+def _slots_agree() -> Column:
+    """Whether a text fills the slots of a window in the same pattern as the item."""
 
     def agrees(kind: Column, at: Column) -> Column:
         asked, given = F.col("echoes")[at], F.col("doc_echoes")[at]
@@ -262,8 +266,7 @@ def _slots_agree(min_words: int) -> Column:
         as_value = (asked == 0) | given.between(1, asked)
         return (kind == WORD) | F.when(kind == NAME, as_name).otherwise(as_value)
 
-    says_enough = F.size(F.filter("types", lambda kind: kind == WORD)) >= min_words
-    return says_enough & ~F.array_contains(F.transform("types", agrees), False)
+    return ~F.array_contains(F.transform("types", agrees), False)
 
 
 def _covered_tokens(counts: Column, width: Column) -> Column:
