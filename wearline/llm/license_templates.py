@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+# A template is a notice that names a licence, the opening words that its variants share, or its whole text.
+NOTICE, OPENING, TEXT = "notice", "opening", "text"
+
 
 @dataclass(frozen=True)
 class Template:
@@ -12,6 +15,7 @@ class Template:
     license: str
     family: str
     text: str
+    kind: str = NOTICE
 
 
 # Licence, by its SPDX identifier; family; the name by which short notices call it.
@@ -54,32 +58,77 @@ _GNU_HEADER = (
     "Software Foundation, either version {} of the License, or (at your option) any later version."
 )
 
-# The opening words of licence texts and standard headers.
-_OPENINGS = (
+_MIT_OPENING = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    'documentation files (the "Software"), to deal in the Software without restriction,'
+)
+_MIT_REST = (
+    "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or "
+    "sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+    "following conditions: The above copyright notice and this permission notice shall be included in all copies or "
+    'substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR '
+    "IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND "
+    "NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER "
+    "LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE "
+    "SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+)
+
+_ISC_OPENING = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    "granted, provided that the above copyright notice and this permission notice appear in all copies."
+)
+_ISC_REST = (
+    'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING '
+    "ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, "
+    "DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR "
+    "PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION "
+    "WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
+)
+
+_BSD_OPENING = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met:"
+)
+_BSD_TWO_CLAUSES = (
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution."
+)
+_BSD_THIRD_CLAUSE = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
+_BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED '
+    "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
+    "PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY "
+    "DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, "
+    "PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER "
+    "CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR "
+    "OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH "
+    "DAMAGE."
+)
+
+# An opening alone does not say which terms follow, so it is not reported under an SPDX identifier.
+_TERMS = (
+    Template("MIT", "MIT", f"{_MIT_OPENING} {_MIT_REST}", TEXT),
+    Template("ISC", "ISC", f"{_ISC_OPENING} {_ISC_REST}", TEXT),
+    Template("BSD-2-Clause", "BSD", f"{_BSD_OPENING} {_BSD_TWO_CLAUSES} {_BSD_DISCLAIMER}", TEXT),
+    Template("BSD-3-Clause", "BSD", f"{_BSD_OPENING} {_BSD_TWO_CLAUSES} {_BSD_THIRD_CLAUSE} {_BSD_DISCLAIMER}", TEXT),
+    Template("MIT-style", "MIT", _MIT_OPENING, OPENING),
+    Template("ISC-style", "ISC", _ISC_OPENING, OPENING),
+    Template("BSD", "BSD", _BSD_OPENING, OPENING),
+)
+
+# The sentences by which standard headers state their licence.
+_HEADERS = (
     Template(
         "Apache-2.0",
         "Apache",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at",
     ),
-    Template(
-        "MIT",
-        "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction',
-    ),
-    Template(
-        "ISC",
-        "ISC",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
-    ),
-    Template(
-        "BSD",
-        "BSD",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met",
-    ),
     Template(
         "MPL-2.0", "Mozilla", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
     ),
@@ -93,5 +142,6 @@ TEMPLATES = (
     *(Template(f"CC-{short}-4.0", "CC", f"CC {short} 4.0") for short, _ in _COMMONS),
     *(Template(f"CC-{short}-4.0", "CC", f"Creative Commons {long} 4.0") for short, long in _COMMONS),
     *(Template(license, "GNU", _GNU_HEADER.format(title, version)) for license, title, version in _GNU),
-    *_OPENINGS,
+    *_HEADERS,
+    *_TERMS,
 )

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearline.llm.license_templates import TEMPLATES, Template
+from wearline.llm.license_templates import OPENING, TEMPLATES, TEXT, Template
 from wearline.llm.runtime import id_and_text
 
 # A larger index is joined by shuffling instead.
@@ -61,23 +61,38 @@ def scan_licenses(
     Of the licences of one family, such as two versions whose notices differ in a digit, only those with the greatest
     containment are listed; ties all are. Words are runs of letters and digits, in lower case. A null or empty text
     has no licences, and a long one is searched whole. Rows with equal ids, null included, are one document.
+
+    The whole text of a licence also holds its opening and most of a variant with a clause more or less. Those two
+    give way to the text with the most shingles found, less those missing, unless the variant is there in full too.
     """
-    match = F.struct("license", "family", "containment").alias("match")
-    matches = license_matches(docs, templates, settings).select("doc_id", match)
+    match = F.struct("license", "family", "containment", "kind", "evidence").alias("match")
+    matches = _verified(docs, templates, settings).select("doc_id", match)
     rows = id_and_text(docs).select("doc_id").unionByName(matches, allowMissingColumns=True)
     found = rows.groupBy("doc_id").agg(F.sort_array(F.collect_list("match")).alias("matches"))
 
+    def stands_alone(own: Column) -> Column:
+        is_part = (own["kind"] == OPENING) | ((own["kind"] == TEXT) & (own["containment"] < 1))
+        texts = F.filter("matches", lambda x: (x["family"] == own["family"]) & (x["kind"] == TEXT))
+        return ~(is_part & F.exists(texts, lambda x: x["evidence"] > own["evidence"]))
+
     def is_best(own: Column) -> Column:
         return ~F.exists("matches", lambda x: (x["family"] == own["family"]) & (x["containment"] > own["containment"]))
 
-    best = F.transform(F.filter("matches", is_best), lambda own: own.dropFields("family"))
-    return found.select("doc_id", best.alias("licenses"))
+    found = found.withColumn("matches", F.filter("matches", stands_alone))
+    best = F.transform(F.filter("matches", is_best), lambda own: own.dropFields("family", "kind", "evidence"))
+    return found.select("doc_id", F.array_distinct(best).alias("licenses"))
 
 
 def license_matches(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, settings: ScanSettings = ScanSettings()
 ) -> DataFrame:
     """One row per document and verified ``license``, with its ``family`` and greatest ``containment``."""
+    matches = _verified(docs, templates, settings)
+    return matches.groupBy("doc_id", "license", "family").agg(F.max("containment").alias("containment"))
+
+
+def _verified(docs: DataFrame, templates: Sequence[Template], settings: ScanSettings) -> DataFrame:
+    """The matches per ``kind`` of template. Their ``evidence`` is the number of shingles found less those missing."""
     catalogue = _catalogue(docs, templates, settings)
     wanted = sorted({shingle for entry in catalogue for shingle in entry["shingles"]})
     spark, stride = docs.sparkSession, settings.stride
@@ -102,10 +117,11 @@ def license_matches(
     passage = _passage(F.col("first"), F.col("span"), settings)["shingles"]
     nominated = probes.join(joinable(index), "band").select("doc_id", "template", passage.alias("passage")).distinct()
 
-    containment = F.size(F.array_intersect("shingles", "passage")) / F.size(F.array_distinct("shingles"))
-    scored = nominated.join(joinable(entries), "template").withColumn("containment", containment)
+    common, size = F.size(F.array_intersect("shingles", "passage")), F.size(F.array_distinct("shingles"))
+    scores = {"containment": common / size, "evidence": 2 * common - size}
+    scored = nominated.join(joinable(entries), "template").withColumns(scores)
     verified = scored.where(F.col("containment") >= settings.min_containment - _TOLERANCE)
-    return verified.groupBy("doc_id", "license", "family").agg(F.max("containment").alias("containment"))
+    return verified.groupBy("doc_id", "license", "family", "kind").agg(*(F.max(name).alias(name) for name in scores))
 
 
 def _catalogue(docs: DataFrame, templates: Sequence[Template], settings: ScanSettings) -> list[dict]:
@@ -113,7 +129,7 @@ def _catalogue(docs: DataFrame, templates: Sequence[Template], settings: ScanSet
     if not templates:
         raise ValueError("A scan needs at least one template")
     given = pa.Table.from_pylist([{"template": number, **asdict(entry)} for number, entry in enumerate(templates)])
-    given, columns = docs.sparkSession.createDataFrame(given), ["template", "license", "family"]
+    given, columns = docs.sparkSession.createDataFrame(given), ["template", "license", "family", "kind"]
     catalogue = _with_shingles(given, settings, columns, lambda shingles: F.size(shingles) > 0).toArrow().to_pylist()
     if len(catalogue) < len(templates):
         raise ValueError(f"Every template needs at least {settings.shingle_words} words")
