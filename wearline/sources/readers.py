@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import itertools
+import math
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import Any
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem, FileType, SubTreeFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +20,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from wearline import schemas as S
 from wearline.concurrency import run_together
 from wearline.functions.clock import utc_clock
-from wearline.sources.folders import child, exists, extent, files_below, modified_at, read_bytes, scratch_folder
+from wearline.sources.folders import (
+    StoredFile,
+    child,
+    exists,
+    extent,
+    files_below,
+    modified_at,
+    qualified,
+    read_bytes,
+    scratch_folder,
+)
 from wearline.validation import SchemaMismatch, conform
 
 CSV_DIALECT = {"header": True, "escape": '"'}
@@ -35,7 +48,9 @@ CSV_READ_OPTIONS = {
 # The paths that Spark's file sources take for hidden or unfinished, and skip.
 _SKIPPED_PATH = re.compile(r"(^|/)(\.|_(?!metadata|common_metadata)[^=/]*(/|$))|\._COPYING_(/|$)")
 _FILE_CONTENTS = S.record(path=S.STRING, modified_at=S.LONG, content=T.BinaryType())
-_FILES_PER_PORTION = 256
+_FILE_LISTING = S.record(name=S.STRING, bytes=S.LONG, modified_at=S.LONG, path=S.STRING)
+_FILES_PER_PORTION = 50_000
+_BYTES_PER_PORTION = 32 << 20
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -124,11 +139,52 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _skipped_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that Spark's reader passes over, copied into a table a few at a time."""
+    """The files that Spark's reader passes over. Only their names are listed here; tasks read their contents."""
     skipped = (file for file in files_below(spark, folder) if not file.bytes or _SKIPPED_PATH.search(file.name))
+    store = _arrow_store(spark, folder)
+    if store is None:
+        return _from_portions(spark, _copied_files(spark, folder, skipped), _FILE_CONTENTS)
+
+    # A local function is sent whole, so the executors need not have this library.
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
+            with store.open_input_stream(file["name"], compression=None) as stream:
+                content = stream.read()
+            yield pa.record_batch({"path": [file["path"]], "modified_at": [file["modified_at"]], "content": [content]})
+
+    records = ({**file._asdict(), "path": child(folder, file.name)} for file in skipped)
+    listing = _from_portions(spark, itertools.batched(records, _FILES_PER_PORTION), _FILE_LISTING)
+    portions = math.ceil((listing.agg(F.sum("bytes")).first()[0] or 0) / _BYTES_PER_PORTION)
+    return listing.repartition(max(portions, spark.sparkContext.defaultParallelism)).mapInArrow(read, _FILE_CONTENTS)
+
+
+def _arrow_store(spark: SparkSession, folder: str) -> FileSystem | None:
+    """``folder`` as a file system that tasks can open, or None if only Hadoop reaches it."""
+    try:
+        system, root = FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", qualified(spark, folder)), safe="%/:@"))
+        return SubTreeFileSystem(root, system) if system.get_file_info(root).type == FileType.Directory else None
+    except (OSError, pa.ArrowException):
+        return None
+
+
+def _copied_files(spark: SparkSession, folder: str, files: Iterable[StoredFile]) -> Iterator[list[dict[str, Any]]]:
+    """The files with their contents, read through the session's own Hadoop client in portions of bounded size."""
+    portion, size = [], 0
+    for file in files:
+        if portion and (size + file.bytes > _BYTES_PER_PORTION or len(portion) == _FILES_PER_PORTION):
+            yield portion
+            portion, size = [], 0
+        path = child(folder, file.name)
+        portion.append({"path": path, "modified_at": file.modified_at, "content": read_bytes(spark, path)})
+        size += file.bytes
+    yield portion
+
+
+def _from_portions(
+    spark: SparkSession, portions: Iterable[Sequence[Mapping[str, Any]]], schema: T.StructType
+) -> DataFrame:
+    """Records as a table, written a portion at a time so that they are never all in memory."""
     table = scratch_folder(spark, "skipped-files")
-    for portion in itertools.batched(skipped, _FILES_PER_PORTION):
-        paths = {child(folder, file.name): file.modified_at for file in portion}
-        records = [{"path": path, "modified_at": at, "content": read_bytes(spark, path)} for path, at in paths.items()]
-        from_records(spark, records, _FILE_CONTENTS).coalesce(1).write.parquet(table, mode="append")
-    return spark.read.parquet(table) if exists(spark, table) else from_records(spark, [], _FILE_CONTENTS)
+    for records in portions:
+        from_records(spark, records, schema).coalesce(1).write.parquet(table, mode="append")
+    return spark.read.parquet(table) if exists(spark, table) else from_records(spark, [], schema)
