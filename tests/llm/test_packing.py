@@ -70,5 +70,19 @@ def test_pieces_rebuild_documents_and_fill_sequences(spark):
     assert bag(pack_documents(docs.repartition(7), path, end_id=2, text_per_pool=400_000)) == bag(packed)
 
 
+def test_equal_rows_are_spread_over_the_pools(spark):
+    path, text, pools = tokenizer_path("word_bpe_49k.json"), "one and the same row " * 4, 10
+    docs = documents(spark, [(None, text)] * 603 + [(1, text)] * 396 + [(2, text)])
+    pieces = pack_documents(docs, path, end_id=2, text_per_pool=10_000).collect()
+
+    ids = [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 2]
+    found, loads = Counter(), Counter()
+    for piece in pieces:
+        found.update((piece.doc_id, *x) for x in enumerate(np.frombuffer(piece.ids, "<u4").tolist(), piece.start))
+        loads[piece.sequence_id % pools] += piece.start == 0
+    assert found == {(doc_id, *x): n for doc_id, n in [(None, 603), (1, 396), (2, 1)] for x in enumerate(ids)}
+    assert max(loads.values()) <= 102
+
+
 def test_an_empty_table(spark):
     assert pack_documents(documents(spark, []), tokenizer_path("word_bpe_49k.json"), end_id=2).collect() == []

@@ -24,11 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.llm.arrays import binaries, offsets_of, sized_batches
-from wearline.llm.runtime import id_and_text, map_groups, total_bytes
+from wearline.llm.runtime import id_and_text, map_groups, stage, total_bytes
 from wearline.llm.tokenizing import TEXT_PER_CALL, encoder_for, share_tokenizer
 
 TIERS = (512, 1024, 2048, 4096)
 
+# Equal rows that together exceed this share of a pool are spread over the pools.
+MAX_SHARE_OF_COPIES = 1 / 8
+
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, tier long, "
     "step_group long, rank long, ids binary"
@@ -66,7 +69,7 @@ def pack_documents(
     pools = max(1, math.ceil(total_bytes(docs) / text_per_pool))
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
     pack = partial(_pack_pool, tokenizer=tokenizer, end_id=end_id, tiers=sorted(tiers), ranks=ranks, pools=pools)
-    return map_groups(docs.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), pools)), "pool", pack, _PIECES)
+    return map_groups(_deal(docs, pools, text_per_pool), "pool", pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -116,6 +119,25 @@ def balance_steps(sequences: list[list[Piece]], per_rank: int, ranks: int) -> It
         yield list(zip(itertools.cycle(turns), group))
 
 
+def _deal(docs: DataFrame, pools: int, text_per_pool: int) -> DataFrame:
+    """The documents with their ``pool``, and how many ``copies`` of each it packs.
+
+    Rows equal in id and text share a hash. Large groups of them are counted and dealt to the pools in turn. There
+    are only a few such groups per pool, so their hashes are broadcast and no other text is shuffled for the count.
+    """
+    docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))
+    size = F.sum(F.octet_length("text").cast("long") + 16)
+    is_large = (F.count("*") > 1) & (size > MAX_SHARE_OF_COPIES * text_per_pool)
+    large = F.broadcast(stage(docs.groupBy("key").agg(is_large.alias("large")).where("large").select("key")))
+
+    home = F.pmod("key", F.lit(pools))
+    single = docs.join(large, "key", "left_anti").select("doc_id", "text", home.alias("pool"), F.lit(1).alias("copies"))
+    counted = docs.join(large, "key", "left_semi").groupBy("doc_id", "text", "key").count()
+    turns = counted.withColumn("turn", F.explode(F.sequence(F.lit(0), F.least("count", F.lit(pools)) - 1)))
+    pool, copies = (home + F.col("turn")) % pools, F.ceil((F.col("count") - F.col("turn")) / pools)
+    return single.unionByName(turns.select("doc_id", "text", pool.alias("pool"), copies.alias("copies")))
+
+
 def _tokens(window: list[Piece]) -> int:
     return sum(piece.length for piece in window)
 
@@ -152,16 +174,18 @@ def _pack_pool(
     docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     encoded = (encoder.encode(batch["text"], end_id) for batch in sized_batches(docs.to_batches(), TEXT_PER_CALL))
     ids, doc_tokens = map(np.concatenate, zip(*encoded))
+    originals = np.repeat(np.arange(len(docs)), docs["copies"].to_numpy())
 
     # Pools take turns in the numbering, which makes the numbers unique without any exchange between them.
     placed, sequence_ids, step_ids = [], itertools.count(pool, pools), itertools.count(pool, pools)
-    for tier, sequences in plan_sequences(doc_tokens.tolist(), tiers).items():
+    for tier, sequences in plan_sequences(doc_tokens[originals].tolist(), tiers).items():
         for step, step_id in zip(balance_steps(sequences, tiers[-1] // tier, ranks), step_ids):
             for (rank, pieces), sequence_id in zip(step, sequence_ids):
                 offsets = itertools.accumulate((piece.length for piece in pieces), initial=0)
                 placed += [(*piece, sequence_id, offset, tier, step_id, rank) for piece, offset in zip(pieces, offsets)]
 
     lengths, rows, starts, *places = np.array(placed).T
+    rows = originals[rows]
     firsts = offsets_of(doc_tokens)[rows] + starts
     content = np.concatenate([ids[first : first + length] for first, length in zip(firsts, lengths)])
     return pa.table(
