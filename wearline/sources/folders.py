@@ -35,6 +35,25 @@ class StoredFile(NamedTuple):
     modified_at: int
 
 
+class OwnFolder:
+    """A folder under a new, random name. Nobody else knows of it, so its maker may remove it."""
+
+    def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None):
+        """Name a folder in ``parent``, or else among the session's scratch folders."""
+        self._spark = spark
+        self._path = child(parent, f"{purpose}-{uuid.uuid4().hex}") if parent else scratch_folder(spark, purpose)
+
+    @property
+    def path(self) -> str:
+        """Where the folder lies, once something is written to it."""
+        return self._path
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        system, location = _locate(self._spark, self._path)
+        system.delete(location, True)
+
+
 def child(folder: str, *names: str) -> str:
     """The path of ``names`` inside ``folder``."""
     return posixpath.join(str(folder), *names)
@@ -106,6 +125,34 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file at ``path``, or a folder that is not empty."""
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.listStatusIterator(location).hasNext()
+
+
+def parent_and_name(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The folder that ``path`` lies in, and its name there."""
+    system, location = _locate(spark, path)
+    location = system.makeQualified(location)
+    return location.getParent().toString(), location.getName()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what lies directly in a small folder; none if there is no such folder."""
+    system, location = _locate(spark, folder)
+    listing = system.listStatus(location) if system.exists(location) else []
+    return sorted(status.getPath().getName() for status in listing)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another path, at which nothing may lie yet."""
+    (system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(origin, destination):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as a full URI, which means the same to code that does not know the session's default file system."""
     system, location = _locate(spark, path)
@@ -147,10 +194,10 @@ def claim(spark: SparkSession, path: str) -> str:
     A hidden marker beside the path records the claim. Data that lies there without one is someone else's,
     for example an input of the same name, and is never replaced.
     """
-    system, location = _locate(spark, path)
-    _, marker = _locate(spark, child(location.getParent().toString(), f".{location.getName()}.wearline"))
+    parent, name = parent_and_name(spark, path)
+    system, marker = _locate(spark, child(parent, f".{name}.wearline"))
     if not system.exists(marker):
-        if system.exists(location) and len(system.listStatus(location)):
+        if holds_data(spark, path):
             raise FileExistsError(f"{path} holds data that this library did not write")
         system.create(marker).close()
     return path
