@@ -14,5 +14,8 @@ result.
 ``secret_scan``           credentials, judged by how many owners hold them
 ``packing``               training sequences in several context sizes
 ``decontamination``       benchmark questions, also with other numbers, names and units
+``filter_audit``          what each filter removes in every order, by difference arrays over permutation ranks
+``quality``               quality scores, by compression with dictionaries of good and bad text
+``vector_codes``          product quantisation, with norm-of-sum bounds that spare distance computations
 ``queries``               each operator applied to a folder of tables
 """

@@ -1,26 +1,32 @@
 """Each corpus operator applied, with production settings, to a folder of Parquet tables.
 
 The tables are ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), ``embeddings`` (``vec_id``, ``embedding``,
-``label``) and ``benchmark`` (``item_id``, ``text``). Where an operator yields texts, ids or spans, its query reports
-counts and checksums of them.
+``label``), ``benchmark`` (``item_id``, ``text``) and ``labels`` (``doc_id``, ``quality``, ``toxic``). Where an operator
+yields texts, ids or spans, its query reports counts and checksums of them.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.llm.decontamination import benchmark_matches, contamination_by_document
 from wearline.llm.embedding_duplicates import embedding_duplicate_classes
+from wearline.llm.filter_audit import audit_filter_orders
 from wearline.llm.language_id import LanguageModel, identify_languages
 from wearline.llm.language_model import score_documents
 from wearline.llm.licenses import scan_licenses
 from wearline.llm.near_duplicates import near_duplicate_classes
 from wearline.llm.packing import pack_documents
+from wearline.llm.quality import QualityModel, score_quality
 from wearline.llm.repeated_spans import remove_repeated_spans
+from wearline.llm.runtime import salted_join
 from wearline.llm.secret_scan import EXAMPLE, LIVE, find_secrets, secrets_by_document
 from wearline.llm.token_files import read_token_files, write_token_files
 from wearline.llm.tokenizing import tokenizer_path
+from wearline.llm.vector_codes import quantize_vectors
 from wearline.sources.folders import child, output_folder
 
 
@@ -127,6 +133,30 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.withColumn("item_ids", F.array_join(F.col("item_ids").cast("array<string>"), ","))
 
 
+def filter_order_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what each of five filters removes at its step, in every order in which they can be applied."""
+    return audit_filter_orders(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good text, by a model that has not seen the held-out fifth of the corpus."""
+    docs, held_out = read_corpus_table(spark, data_dir), _in_fold(0, of=5)
+    scores = score_quality(docs, QualityModel.fit(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted", "difference")
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's code of eight bytes and its error, the total error of its label, and a digest of the codebooks."""
+    result = quantize_vectors(read_corpus_table(spark, data_dir, "embeddings"), keep=["label"])
+    digest = hashlib.sha256(",".join(map(str, result.codebooks.ravel().tolist())).encode()).hexdigest()
+    # Inside a struct, a null label equals a null label.
+    codes = result.codes.withColumn("label", F.struct("label"))
+    totals = codes.groupBy("label").agg(F.sum("error").alias("label_error"), F.count("*").alias("size"))
+    return salted_join(codes, totals.drop("size"), "label", "vec_id", totals).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
 def _in_fold(fold: int, *, of: int) -> Column:
     """Whether the CRC-32 of a document's id, written as text, leaves the remainder ``fold``."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -14,7 +14,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.sources.folders import child, scratch_folder, write_bytes
+from wearline.sources.folders import OwnFolder, child, scratch_folder, write_bytes
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -94,13 +94,14 @@ def open_folder(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
-def stage(df: DataFrame) -> DataFrame:
+def stage(df: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
     """Compute ``df`` into a table in the shared folder, and let Spark release the shuffles that led to it.
 
-    The table cuts the lineage and outlives executors. Only one step's shuffles are on disk at a time.
+    The table cuts the lineage and outlives executors. Only one step's shuffles are on disk at a time. A caller that
+    wants to remove the table before the application ends gives the ``folder``.
     """
     spark = df.sparkSession
-    path, previous = scratch_folder(spark, "stage"), spark.conf.get(SHUFFLE_CLEANUP)
+    path, previous = (folder or OwnFolder(spark, "stage")).path, spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, True)
     try:
         df.write.options(**TABLE_OPTIONS).parquet(path)
