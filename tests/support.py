@@ -50,6 +50,16 @@ def unit_rows(unit_id: int = 1, **series: Sequence) -> list[dict]:
     return [{"unit_id": unit_id, "cycle": cycle, **dict(zip(series, values))} for cycle, values in steps]
 
 
+def wearing_fleet(units: int, life: int = 30) -> list[dict]:
+    """Telemetry records of units that wear evenly until they fail, each a cycle later than the one before."""
+    rows = []
+    for unit_id in range(1, units + 1):
+        wear = np.linspace(0, 0.36, life + unit_id)
+        states = np.select([wear < 0.15, wear < 0.3], ["Healthy", "Degraded"], "Critical").tolist()
+        rows += unit_rows(unit_id, flank_wear_vb_mm=wear.tolist(), rul=range(len(wear))[::-1], tool_state=states)
+    return rows
+
+
 def logged(version: str, unit_id: int, **series: Sequence) -> list[dict]:
     """What one model version logged for the readings of a unit."""
     return [{**row, S.VERSION: version} for row in unit_rows(unit_id, **series)]
@@ -70,6 +80,17 @@ def column(df: DataFrame, name: str, order: Sequence[str] = S.READING_KEY) -> li
     return [row[name] for row in sorted(df.collect(), key=lambda row: [row[key] for key in order])]
 
 
+def frame(df: DataFrame):
+    """A result as a pandas table."""
+    return df.toArrow().to_pandas()
+
+
+def published_files(folder: Path) -> dict[str, bytes]:
+    """The contents of all files below a folder that are not hidden."""
+    paths = [path.relative_to(folder) for path in folder.rglob("*") if path.is_file()]
+    return {str(path): (folder / path).read_bytes() for path in paths if "/." not in f"/{path}"}
+
+
 def physical_plan(df: DataFrame) -> str:
     """What ``explain`` prints."""
     with contextlib.redirect_stdout(io.StringIO()) as printed:

@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one of them, or run all stages from raw readings to reports."""
+"""The command line: list the jobs, run one, run all stages from raw readings to reports, or restore a result."""
 
 from __future__ import annotations
 
@@ -18,6 +18,7 @@ from wearline.models.search import Budget
 from wearline.plans.full_run import STAGES, FullRun
 from wearline.session import build_session
 from wearline.sources.folders import child
+from wearline.sources.release import restore
 from wearline.sources.writers import write_csv, write_report, write_table
 
 WRITERS = {"parquet": write_table, "csv": write_csv, "json": write_report}
@@ -45,6 +46,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wearline").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(options.master)
+    if options.command == "restore":
+        restore(spark, options.path)
+        return
     result = _run_stages(spark, options) if options.command == "run" else _run_job(spark, jobs[options.name], options)
     result.show(options.show, truncate=False)
 
@@ -55,7 +59,12 @@ def _run_stages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _run_job(spark: SparkSession, job: Callable[..., DataFrame], options: argparse.Namespace) -> DataFrame:
-    offered = {"output_dir": options.output, "budget": _budget(options), "unit_id": options.unit}
+    offered = {
+        "output_dir": options.output,
+        "budget": _budget(options),
+        "unit_id": options.unit,
+        "model_dir": options.models,
+    }
     accepted = inspect.signature(job).parameters
     if "design" in accepted:
         offered["design"] = _design(options, accepted["design"].default)
@@ -95,9 +104,14 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     job.add_argument("name", choices=jobs, metavar="NAME", help="one of the jobs that 'list' prints")
     job.add_argument("--save", choices=WRITERS, help="also write the whole result under OUTPUT/results")
     job.add_argument("--unit", type=int, help="the unit to look up, for a trajectory")
+    job.add_argument("--models", metavar="FOLDER", help="folder with exported model_leaves, for a stored-model job")
 
     run = commands.add_parser("run", parents=[common], help="run or resume all stages")
     extent = run.add_mutually_exclusive_group()
     extent.add_argument("--stop-after", choices=STAGES, help="go no further than this stage")
     extent.add_argument("--only", choices=STAGES, help="run just this stage, even if it is finished")
+
+    undo = commands.add_parser("restore", help="put back the result that a job replaced last")
+    undo.add_argument("path", help="the table, model or report")
+    undo.add_argument("--master", help="Spark master, unless spark-submit names one")
     return parser

@@ -1,6 +1,7 @@
 """Writers for results. Each replaces its own earlier output, nothing else, and returns the rows as stored.
 
-Handing back the stored rows spares the caller a second run of the plan.
+A write that fails leaves the earlier output as it was. Handing back the stored rows spares the caller a second run of
+the plan.
 """
 
 from __future__ import annotations
@@ -10,14 +11,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wearline.sources.folders import claim
 from wearline.sources.readers import CSV_DIALECT, CSV_READ_OPTIONS
+from wearline.sources.release import replacing
+
+# Without these, Spark trims texts and cuts times to milliseconds.
+_LOSSLESS_CSV = {
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table, optionally with one folder per value of the ``partition_by`` columns."""
-    writer = df.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-    writer.parquet(claim(df.sparkSession, path), mode="overwrite")
+    with replacing(df.sparkSession, path) as empty:
+        df.write.partitionBy(*partition_by).parquet(empty, mode="append")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -28,12 +37,13 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
     """
     texts, seen = F.concat_ws("", *[name for name, kind in df.dtypes if kind == "string"]), Observation()
     watched = df.observe(seen, F.count_if(texts.rlike("[\r\n]")).alias("line_breaks"))
-    writer = watched.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **CSV_DIALECT)
-    writer.csv(claim(df.sparkSession, path), mode="overwrite")
+    with replacing(df.sparkSession, path) as empty:
+        watched.write.options(**_LOSSLESS_CSV, **CSV_DIALECT).csv(empty, mode="append")
     return df.sparkSession.read.csv(path, df.schema, multiLine=seen.get["line_breaks"] > 0, **CSV_READ_OPTIONS)
 
 
 def write_report(df: DataFrame, path: str) -> DataFrame:
     """Write one JSON record per row. Nested columns stay nested, numbers stay numbers, nulls are spelt out."""
-    df.write.json(claim(df.sparkSession, path), mode="overwrite", ignoreNullFields=False)
+    with replacing(df.sparkSession, path) as empty:
+        df.write.json(empty, mode="append", ignoreNullFields=False)
     return df.sparkSession.read.json(path, schema=df.schema, mode="FAILFAST")
