@@ -6,13 +6,16 @@ accepts numbers such as ``1d`` that a controller would only produce by accident.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wearline import schemas as S
 from wearline.functions.numeric import finite
 from wearline.operators.cleaning import latest_per_key
+from wearline.operators.joins import broadcast_if_small
+from wearline.sources.folders import materialize
+from wearline.sources.readers import Uploads
 
 READ = "read"
 ACCEPTED = "accepted"
@@ -43,6 +46,14 @@ def distinct_files(uploads: DataFrame) -> DataFrame:
     return uploads.groupBy("file_id").agg(*details, F.count("*").alias("deliveries"))
 
 
+def judge_uploads(uploads: Uploads) -> DataFrame:
+    """:func:`judge_lines` of all uploads, whether whole or in splits, each file counting once."""
+    judged = judge_lines(distinct_files(uploads.files))
+    if uploads.lines is None:
+        return judged
+    return judged.unionByName(judge_split_lines(uploads.lines).withColumn("deliveries", F.lit(1).cast("long")))
+
+
 def judge_lines(files: DataFrame) -> DataFrame:
     """One row per line of distinct files, with the file's ``status``, ``line_no``, ``line`` and ``verdict``.
 
@@ -59,11 +70,42 @@ def judge_lines(files: DataFrame) -> DataFrame:
         files.withColumn("status", status)
         .select("*", F.posexplode(lines).alias("line_no", "line"))
         .withColumn("line_no", F.col("line_no") + 1)
-        .withColumn("verdict", F.when((F.col("line_no") > 1) & (F.col("line") != ""), _verdict(F.col("line"))))
+        .transform(_with_verdict)
         .drop("csv_text")
     )
 
 
+def judge_split_lines(lines: DataFrame) -> DataFrame:
+    """:func:`judge_lines` for files that were read in splits. The only row of a refused file holds its first line.
+
+    A line's number is its place in its split plus the lines of all earlier splits. Those totals come from one row per
+    split, so the lines themselves are never sorted or gathered.
+    """
+    is_header = (F.col("split") == 0) & F.concat("line", F.lit("\n")).rlike(_HEADER)
+    splits = lines.groupBy("file_id", "file_bytes", "split").agg(
+        F.count("*").alias("n_lines"),
+        F.sum(F.octet_length("line") + 1).alias("n_bytes"),
+        F.min("position").alias("first"),
+        F.min(F.when(is_header, F.col("position"))).alias("head"),
+    )
+    file = Window.partitionBy("file_id")
+    # Every line was counted with a line feed, and the reader leaves out a byte-order mark.
+    ends_in_line_feed = (F.col("file_bytes") - F.sum("n_bytes").over(file)).isin(0, len(BYTE_ORDER_MARK.encode()))
+    facts = splits.select(
+        "file_id",
+        "split",
+        (F.sum("n_lines").over(file.orderBy("split")) - F.col("n_lines") - F.col("first") + 1).alias("shift"),
+        F.when(F.bool_or(F.col("head") == F.col("first")).over(file), READ).otherwise("bad_header").alias("status"),
+        F.when(~ends_in_line_feed, F.sum("n_lines").over(file)).alias("unended_line"),
+    )
+    line_no, line = F.col("position") + F.col("shift"), F.make_valid_utf8("line")
+    bare = F.when(line_no == F.col("unended_line"), line).otherwise(F.regexp_replace(line, r"\r\z", ""))
+    numbered = lines.join(broadcast_if_small(materialize(facts)), ["file_id", "split"]).select(
+        "file_id", "file_name", "received_at", "status", line_no.cast("int").alias("line_no"), bare.alias("line")
+    )
+    return _with_verdict(numbered.where((F.col("status") == READ) | (F.col("line_no") == 1)))
+
+
 def accepted_lines(judged: DataFrame) -> DataFrame:
     """The accepted rows of :func:`judge_lines` as typed telemetry, with the file and line they came from."""
     split = judged.where(F.col("verdict") == ACCEPTED).withColumn("fields", F.split("line", ","))
@@ -83,22 +125,26 @@ def refusals(judged: DataFrame) -> DataFrame:
     )
 
 
-def uploaded_readings(uploads: DataFrame) -> DataFrame:
+def uploaded_readings(uploads: Uploads) -> DataFrame:
     """Every accepted line of the uploads, each file counting once."""
-    return accepted_lines(judge_lines(distinct_files(uploads)))
+    return accepted_lines(judge_uploads(uploads))
 
 
-def audit_files(uploads: DataFrame) -> DataFrame:
+def audit_files(uploads: Uploads) -> DataFrame:
     """Per file, its deliveries, its status and how many of its lines got each verdict."""
     counts = [F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in LINE_VERDICTS]
-    return judge_lines(distinct_files(uploads)).groupBy("file_id", "file_name", "deliveries", "status").agg(*counts)
+    return judge_uploads(uploads).groupBy("file_id", "file_name", "deliveries", "status").agg(*counts)
 
 
-def winning_lines(uploads: DataFrame) -> DataFrame:
+def winning_lines(uploads: Uploads) -> DataFrame:
     """The valid line of every reading that occurs in the uploads."""
     return latest_per_key(uploaded_readings(uploads), S.READING_KEY, LINE_RECENCY)
 
 
+def _with_verdict(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("verdict", F.when((F.col("line_no") > 1) & (F.col("line") != ""), _verdict(F.col("line"))))
+
+
 def _verdict(line: Column) -> Column:
     """The first rule that a line breaks, or that it is accepted."""
     well_formed = line.rlike(_WELL_FORMED_LINE)

@@ -7,12 +7,12 @@ import math
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType, SubTreeFileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,12 +20,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from wearline import schemas as S
 from wearline.concurrency import run_together
 from wearline.functions.clock import utc_clock
+from wearline.settings import MAX_WHOLE_FILE_BYTES
 from wearline.sources.folders import (
     StoredFile,
     child,
     exists,
     extent,
     files_below,
+    materialize,
     modified_at,
     qualified,
     read_bytes,
@@ -52,6 +54,16 @@ _FILE_LISTING = S.record(name=S.STRING, bytes=S.LONG, modified_at=S.LONG, path=S
 _FILES_PER_PORTION = 50_000
 _BYTES_PER_PORTION = 32 << 20
 
+# The names that Spark's text reader would take for compressed files.
+_PACKED_NAME = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+
+
+class Uploads(NamedTuple):
+    """The controllers' CSV exports: ``files`` with one whole file per row, and the ``lines`` of any large ones."""
+
+    files: DataFrame
+    lines: DataFrame | None = None
+
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where a table lies: at ``<name>.parquet``, or else at ``<name>.csv``. Either may be a file or a folder."""
@@ -70,15 +82,22 @@ def table_version(spark: SparkSession, data_dir: str, name: str) -> dict[str, in
     return {**extent(spark, path)._asdict(), "modified_at": modified_at(spark, path)} if exists(spark, path) else None
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, exact: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, *, exact: bool = False, keep_extra: bool = False
+) -> DataFrame:
     """Read an input table, or the written ``features``, and check it against its declared schema.
 
-    Undeclared Parquet columns are left out, or refused if ``exact`` is set.
+    Undeclared Parquet columns are left out, or refused if ``exact`` is set. With ``keep_extra`` they stay, and CSV
+    may have some too; their types are then inferred, which costs a pass over the data.
     """
     path, schema = table_path(spark, data_dir, name), S.FEATURES if name == "features" else S.TABLES[name]
-    if path.endswith(".csv"):
+    if not path.endswith(".csv"):
+        return conform(spark.read.parquet(path), schema, name, exact=exact, keep_extra=keep_extra)
+    if not keep_extra:
         return read_csv(spark, path, schema)
-    return conform(spark.read.parquet(path), schema, name, exact=exact)
+    found = {field.name.lower(): field.dataType for field in read_csv(spark, path).schema}
+    found |= {field.name: field.dataType for field in schema if field.name in found}
+    return conform(read_csv(spark, path, S.record(**found)), schema, name, keep_extra=True)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -86,6 +105,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return run_together(spark, [partial(read_table, spark, data_dir, name) for name in names])
 
 
+def read_with_models(spark: SparkSession, data_dir: str, model_dir: str | None, *names: str) -> list[DataFrame]:
+    """:func:`read_tables`, followed by the ``model_leaves`` of ``model_dir`` or else of ``data_dir``."""
+    places = [*((data_dir, name) for name in names), (model_dir or data_dir, "model_leaves")]
+    return run_together(spark, [partial(read_table, spark, *place) for place in places])
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: T.StructType | None = None, *, multi_line: bool = False
 ) -> DataFrame:
@@ -108,33 +133,66 @@ def from_records(spark: SparkSession, records: Sequence[Mapping[str, Any]], sche
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
 
 
-def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The controllers' CSV exports, one whole file per row.
+def read_uploads(spark: SparkSession, data_dir: str) -> Uploads:
+    """The exports in the ``telemetry_files`` table or, if there is none, in a folder of that name.
 
-    They come from the ``telemetry_files`` table or, if there is none, from a folder of that name.
+    A file in that folder may have any size. Beyond ``spark.wearline.maxWholeFileBytes`` it is read in splits by many
+    tasks, unless Spark takes it for hidden or compressed.
     """
     folder = child(data_dir, "telemetry_files")
-    if not has_table(spark, data_dir, "telemetry_files") and exists(spark, folder):
-        return read_upload_folder(spark, folder)
-    return read_table(spark, data_dir, "telemetry_files")
+    if has_table(spark, data_dir, "telemetry_files") or not exists(spark, folder):
+        return Uploads(read_table(spark, data_dir, "telemetry_files"))
+    is_large = F.col("_metadata.file_size") > MAX_WHOLE_FILE_BYTES.of(spark)
+    is_split = is_large & ~F.col("_metadata.file_name").rlike(_PACKED_NAME)
+    has_splits = not _visible_files(spark, folder).where(is_split).isEmpty()
+    lines = _split_lines(spark, folder, is_split) if has_splits else None
+    return Uploads(read_upload_folder(spark, folder, without=is_split), lines)
 
 
-def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_upload_folder(spark: SparkSession, folder: str, without: Column | None = None) -> DataFrame:
     """Present the files below ``folder`` as a ``telemetry_files`` table.
 
     A file was received when it was last modified. Its id is a hash of its path and that time, so a file
-    that is replaced counts as a new one. Every file gets a row, also one that is empty or looks hidden.
+    that is replaced counts as a new one. Every file gets a row, also one that is empty or looks hidden, but for the
+    visible ones whose ``_metadata`` meet the condition ``without``.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).where("length > 0")
+    visible = _visible_files(spark, folder)
+    files = visible if without is None else visible.where(~without)
     files = files.select("path", F.unix_millis("modificationTime").alias("modified_at"), "content")
-    if files.count() != extent(spark, folder).files:
+    if visible.count() != extent(spark, folder).files:
         files = files.unionByName(_skipped_files(spark, folder))
-    modified = F.timestamp_millis("modified_at")
-    return files.select(
-        F.xxhash64("path", modified).alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+    details = _upload_details(F.col("path"), F.timestamp_millis("modified_at"))
+    return files.select(*details, F.col("content").cast("string").alias("csv_text"))
+
+
+def _visible_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).where("length > 0")
+
+
+def _upload_details(path: Column, modified: Column) -> list[Column]:
+    return [
+        F.xxhash64(path, modified).alias("file_id"),
+        F.substring_index(path, "/", -1).alias("file_name"),
         utc_clock(modified).alias("received_at"),
-        F.col("content").cast("string").alias("csv_text"),
+    ]
+
+
+def _split_lines(spark: SparkSession, folder: str, chosen: Column) -> DataFrame:
+    """What lies between the line feeds of the chosen files, with each file's details and ``file_bytes``.
+
+    ``split`` is the offset of the part of the file that a task read, and ``position`` counts up by one within it. The
+    lines are stored, so that their positions stay the same however often they are read.
+    """
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(chosen)
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return materialize(
+        lines.select(
+            *_upload_details(path, F.col("_metadata.file_modification_time")),
+            F.col("_metadata.file_size").alias("file_bytes"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line"),
+        )
     )
 
 

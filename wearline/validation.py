@@ -39,9 +39,18 @@ def require_columns(df: DataFrame, schema: T.StructType, name: str, *, exact: bo
         raise SchemaMismatch(f"{name} does not match its declared schema: {'; '.join(problems)}")
 
 
-def conform(df: DataFrame, schema: T.StructType, name: str, *, exact: bool = False) -> DataFrame:
-    """Check ``df`` and return the declared columns, in the declared order, spelling and type."""
+def conform(
+    df: DataFrame, schema: T.StructType, name: str, *, exact: bool = False, keep_extra: bool = False
+) -> DataFrame:
+    """Check ``df`` and return the declared columns, in the declared order, spelling and type.
+
+    With ``keep_extra`` the undeclared columns follow as they are. Spark reads dots and backticks in a name as syntax,
+    so those are refused.
+    """
     require_columns(df, schema, name, exact=exact)
+    extra = [column for column in df.columns if keep_extra and column.lower() not in schema.names]
+    if unusable := [column for column in extra if "." in column or "`" in column]:
+        raise SchemaMismatch(f"{name} has columns with a dot or backtick in their names: {unusable}")
     if df.schema == schema:
         return df
     found = {column.lower(): (F.col(column), kind) for column, kind in df.dtypes if column.lower() in schema.names}
@@ -50,4 +59,4 @@ def conform(df: DataFrame, schema: T.StructType, name: str, *, exact: bool = Fal
         column, kind = found[field.name]
         return (utc_clock(column) if kind == "timestamp" else column.cast(field.dataType)).alias(field.name)
 
-    return df.select(*map(declared, schema))
+    return df.select(*map(declared, schema), *extra)
