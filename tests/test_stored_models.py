@@ -9,7 +9,8 @@ import pytest
 
 from tests.support import NAN, assert_same_rows, column, physical_plan, run_sql, unit_rows
 from wearline import schemas as S
-from wearline.models import stored
+from wearline.models import stored, trees
+from wearline.models.shapley import Explainer
 from wearline.models.trees import Ensemble, Leaf, Split, Step
 from wearline.plans import scoring
 from wearline.plans.common_sql import READINGS
@@ -64,11 +65,11 @@ def test_worked_example(table):
     assert column(explained, "phi_feed_rate_mm_rev") == pytest.approx([42, 12, 12])
 
 
-def test_deep_trees(table):
-    chance = random.Random(5)
+def random_tree(chance, depth, stop):
+    """The leaves of a life model of one tree, in no order. A branch ends early where ``stop(path)`` says so."""
 
     def grow(path):
-        if len(path) == 8 or (len(path) > 2 and chance.random() < 0.3):
+        if len(path) == depth or stop(path):
             return [{"class_id": 0, "tree_no": 1, "leaf_value": chance.uniform(-9, 9), "splits": path}]
         node = {"feature": chance.choice(S.SIGNALS), "threshold": chance.random()}
         share, missing_left = chance.random(), chance.random() < 0.5
@@ -76,14 +77,52 @@ def test_deep_trees(table):
         right = {**node, "is_left": False, "takes_missing": not missing_left, "row_share": 1 - share}
         return grow([*path, left]) + grow([*path, right])
 
-    leaves = [{"leaf_id": at, "model_name": "rul", **leaf} for at, leaf in enumerate(grow([]))]
-    values = {name: [chance.random() if chance.random() < 0.8 else None for _ in range(50)] for name in S.SIGNALS}
-    readings = table("telemetry", unit_rows(**values))
+    leaves = grow([])
+    return [{"leaf_id": at, "model_name": "rul", **leaf} for at, leaf in enumerate(chance.sample(leaves, len(leaves)))]
+
+
+def random_readings(chance, table, count):
+    values = {name: [chance.random() if chance.random() < 0.8 else None for _ in range(count)] for name in S.SIGNALS}
+    return table("telemetry", unit_rows(**values))
+
+
+@pytest.mark.parametrize(("depth", "lopsided"), [(8, False), (30, True)])
+def test_deep_trees(table, depth, lopsided):
+    chance = random.Random(5)
+
+    def stop(path):
+        return len(path) > 2 and (path[-1]["is_left"] if lopsided else chance.random() < 0.3)
+
+    leaves, readings = random_tree(chance, depth, stop), random_readings(chance, table, 50)
     explained = stored.attribute(readings, stored.stored_rul_model(table("model_leaves", leaves)))
     expected = brute_force_shapley(leaves, in_order(readings.toArrow()))
     np.testing.assert_allclose(in_order(explained.toArrow())[PHI], expected, atol=1e-10)
 
 
+@pytest.mark.parametrize("table_bytes", [0, 100_000, 10**9])
+def test_tables_of_leaves_give_exact_values_within_any_memory(table, table_bytes):
+    chance = random.Random(6)
+    leaves, readings = random_tree(chance, 8, lambda _: False), in_order(random_readings(chance, table, 300).toArrow())
+    explainer = Explainer(stored.stored_rul_model(table("model_leaves", leaves)), S.SIGNALS, table_bytes)
+    for batch in (readings, readings[:7]):
+        phi = explainer.explain([batch[name].to_numpy() for name in S.SIGNALS])
+        np.testing.assert_allclose(phi, brute_force_shapley(leaves, batch), atol=1e-10)
+    assert min(table_bytes, 10**5) * 0.9 <= explainer.kept_bytes <= table_bytes
+
+
+def test_a_large_ensemble_gives_the_scores_of_an_expression(table, monkeypatch):
+    chance = random.Random(7)
+    whole = random_tree(chance, 6, lambda path: len(path) > 2 and chance.random() < 0.3)
+    # The second tree has a leaf without splits, lacks some leaves and has others twice.
+    odd = [{**leaf, "tree_no": 2} for leaf in (*whole[::2], *whole[:4], {**whole[0], "splits": []})]
+    model, readings = stored.stored_rul_model(table("model_leaves", whole + odd)), random_readings(chance, table, 300)
+    as_expression = stored.score_rul(readings, model)
+    monkeypatch.setattr(trees, "MAX_EXPRESSION_LEAVES", 10)
+    routed = stored.score_rul(readings, model)
+    assert "ArrowEvalPython" in physical_plan(routed) and "Python" not in physical_plan(as_expression)
+    assert_same_rows(routed, as_expression)
+
+
 def test_attributions_are_exact_and_add_up_to_the_score(spark, awkward_dir):
     explained = in_order(scoring.stored_model_rul_attributions(spark, awkward_dir).toArrow())
     scores = in_order(scoring.stored_model_rul_scores(spark, awkward_dir).toArrow())

@@ -5,13 +5,13 @@ down both sides, weighted by their shares of the training rows. A leaf is then w
 per feature, and the Shapley value of such a game is an integral of a polynomial (Owen, 1972), which a few
 Gauss-Legendre points give exactly.
 
-What a tree contributes depends only on how a row answers its splits. Small trees are therefore solved once
-for all possible answers, and explaining a row takes one table look-up per tree.
+What a leaf contributes depends only on a row's *pattern*: which of the features on its path turn the row away. A leaf
+is therefore solved for its patterns, not for the rows, and a row looks its values up (as in Yang, 2021). A small tree
+goes further, and has one table for all ways of answering its splits.
 """
 
 from __future__ import annotations
 
-import functools
 import sys
 from collections.abc import Sequence
 from typing import TYPE_CHECKING
@@ -22,32 +22,110 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wearline.models.routing import goes_left, with_shared_steps
+
 if TYPE_CHECKING:
-    from wearline.models.trees import Ensemble, Leaf
+    from wearline.models.trees import Ensemble, Leaf, Split
 
 # The code below is sent along with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_TABULATED_SPLITS = 8
 
+# What a task keeps of one ensemble's tables. Any further table is made anew for each batch.
+TABLE_BYTES = 64 << 20
+
 
 def shapley_values(ensemble: Ensemble, features: Sequence[str]) -> Column:
     """An array with the Shapley value of each of ``features``, for rows in which missing values are null.
 
     The values and the ensemble's base value add up to its score.
     """
-    features = list(features)
-    trees = [_TreeGame(leaves, features) for leaves in ensemble.trees if any(leaf.path for leaf in leaves)]
+    explainer = Explainer(ensemble, features)
 
     @F.arrow_udf("array<double>")
     def explain(*columns: pa.Array) -> pa.Array:
-        values = [column.to_numpy(zero_copy_only=False) for column in columns]
-        phi = np.zeros((len(values[0]), len(values)))
-        for tree in trees:
-            phi += tree.explain(values)
-        return pa.ListArray.from_arrays(np.arange(0, phi.size + 1, len(values), dtype=np.int32), phi.ravel())
+        phi = explainer.explain([column.to_numpy(zero_copy_only=False) for column in columns])
+        return pa.ListArray.from_arrays(np.arange(0, phi.size + 1, len(columns), dtype=np.int32), phi.ravel())
+
+    return explain(*[F.col(name).cast("double") for name in features])
+
+
+class Explainer:
+    """Explains batches of rows with one ensemble. Its tables are made in the task that needs them."""
 
-    return explain(*features)
+    def __init__(self, ensemble: Ensemble, features: Sequence[str], table_bytes: int = TABLE_BYTES):
+        self._trees = [_TreeGame(tree, list(features)) for tree in ensemble.trees if any(leaf.path for leaf in tree)]
+        self._n_features, self._room, self._tables, self._quadratures = len(features), table_bytes, {}, {}
+
+    @property
+    def kept_bytes(self) -> int:
+        """The size of the tables that are kept between batches."""
+        return sum(table.nbytes for table in self._tables.values())
+
+    def explain(self, values: Sequence[np.ndarray]) -> np.ndarray:
+        """The Shapley values as rows by features, from one array per feature. Missing values are NaN."""
+        by_row = np.zeros((len(values[0]), self._n_features))
+        by_feature = np.zeros(by_row.shape[::-1])
+        for tree in self._trees:
+            answers = [goes_left(values[feature], *question) for feature, *question in tree.splits]
+            if len(answers) > MAX_TABULATED_SPLITS:
+                self._add_leaves(tree, answers, by_feature)
+            else:
+                codes = sum(answer.view(np.uint8) << bit for bit, answer in enumerate(answers))
+                by_row += self._tree_table(tree).take(codes, axis=0)
+        return by_row + by_feature.T
+
+    def _tree_table(self, tree: _TreeGame) -> np.ndarray:
+        """A small tree's values for every combination of answers to its splits."""
+        if tree in self._tables:
+            return self._tables[tree]
+        codes = np.arange(1 << len(tree.splits))
+        table = np.zeros((self._n_features, len(codes)))
+        self._add_leaves(tree, [codes >> bit & 1 == 1 for bit in range(len(tree.splits))], table)
+        return self._keep(tree, np.ascontiguousarray(table.T))
+
+    def _add_leaves(self, tree: _TreeGame, answers: Sequence[np.ndarray], phi: np.ndarray) -> None:
+        """Add each leaf's values to ``phi``. Neighbouring leaves share the patterns of their common steps."""
+        patterns_by_depth = [np.zeros(phi.shape[1], tree.pattern_type)]
+        for leaf in tree.leaves:
+            del patterns_by_depth[leaf.shared + 1 :]
+            for split, side, bit in leaf.steps:
+                patterns_by_depth.append(patterns_by_depth[-1] | (answers[split] != side) * tree.pattern_type(bit))
+            table, columns = self._leaf_table(leaf, patterns_by_depth[-1])
+            for feature, values in zip(leaf.features, table):
+                phi[feature] += values.take(columns)
+
+    def _leaf_table(self, leaf: _LeafGame, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A leaf's values by feature and pattern, and each row's column there. It never has more columns than rows."""
+        if leaf in self._tables:
+            return self._tables[leaf], patterns.astype(np.intp)
+        if 1 << len(leaf.features) <= len(patterns):
+            return self._keep(leaf, self._solve(leaf, np.arange(1 << len(leaf.features)))), patterns.astype(np.intp)
+        occurring, columns = np.unique(patterns, return_inverse=True)
+        return self._solve(leaf, occurring.astype(np.int64)), columns
+
+    def _solve(self, leaf: _LeafGame, patterns: np.ndarray) -> np.ndarray:
+        players = len(leaf.features)
+        if players not in self._quadratures:
+            nodes, weights = np.polynomial.legendre.leggauss((players + 1) // 2)
+            self._quadratures[players] = (nodes[:, None] + 1) / 2, weights / 2
+        nodes, weights = self._quadratures[players]
+        # A feature's factor is whether the row passes its splits if it is known, and their shares if not.
+        unknown = np.array(leaf.shares)[:, None]
+        gains = (patterns >> np.arange(players)[:, None] & 1 == 0) - unknown
+        blended = unknown[:, None] + nodes * gains[:, None]
+        before, after = np.ones_like(blended), np.ones_like(blended)
+        for at in range(1, players):
+            np.multiply(before[at - 1], blended[at - 1], out=before[at])
+            np.multiply(after[-at], blended[-at], out=after[-at - 1])
+        return leaf.value * gains * (weights @ (before * after))
+
+    def _keep(self, game: _TreeGame | _LeafGame, table: np.ndarray) -> np.ndarray:
+        if table.nbytes <= self._room:
+            self._tables[game] = table
+            self._room -= table.nbytes
+        return table
 
 
 class _TreeGame:
@@ -56,42 +134,20 @@ class _TreeGame:
     def __init__(self, leaves: Sequence[Leaf], features: list[str]):
         splits = dict.fromkeys(step.split for leaf in leaves for step in leaf.path)
         position = {split: at for at, split in enumerate(splits)}
-        self.n_features = len(features)
         self.splits = [(features.index(name), threshold, missing_left) for name, threshold, missing_left in splits]
-        self.leaves = [
-            (leaf.value, [(position[step.split], step.goes_left, step.row_share) for step in leaf.path])
-            for leaf in leaves
-            if leaf.path
-        ]
-        nodes, weights = np.polynomial.legendre.leggauss((max(len(leaf.path) for leaf in leaves) + 1) // 2)
-        self.nodes, self.weights = (nodes[:, None] + 1) / 2, weights / 2
-        self.table = None
-        if len(splits) <= MAX_TABULATED_SPLITS:
-            codes = np.arange(1 << len(splits))
-            self.table = self._solve([(codes >> bit) & 1 == 1 for bit in range(len(splits))])
-
-    def explain(self, values: Sequence[np.ndarray]) -> np.ndarray:
-        """This tree's share of the Shapley values, as rows by features. Missing values are NaN."""
-        goes_left = [
-            ~(values[feature] > threshold) if missing_left else values[feature] <= threshold
-            for feature, threshold, missing_left in self.splits
-        ]
-        if self.table is None:
-            return self._solve(goes_left)
-        return self.table.take(sum(answer.view(np.uint8) << bit for bit, answer in enumerate(goes_left)), axis=0)
-
-    def _solve(self, goes_left: Sequence[np.ndarray]) -> np.ndarray:
-        phi = np.zeros((self.n_features, len(goes_left[0])))
-        for value, path in self.leaves:
-            # A feature's factor is whether the row passes its splits if it is known, and their shares if not.
-            known, unknown = {}, {}
-            for split, side, share in path:
-                feature = self.splits[split][0]
-                known[feature] = known.get(feature, 1.0) * (goes_left[split] == side)
-                unknown[feature] = unknown.get(feature, 1.0) * share
-            blended = {f: self.nodes * known[f] + (1 - self.nodes) * unknown[f] for f in known}
-            for feature, own in blended.items():
-                others = [factor for other, factor in blended.items() if other != feature]
-                integral = self.weights @ functools.reduce(np.multiply, others, np.ones_like(own))
-                phi[feature] += value * (known[feature] - unknown[feature]) * integral
-        return np.ascontiguousarray(phi.T)
+        walk = with_shared_steps([leaf for leaf in leaves if leaf.path])
+        self.leaves = [_LeafGame(leaf, shared, features, position) for leaf, shared in walk]
+        self.pattern_type = np.min_scalar_type((1 << max(len(leaf.features) for leaf in self.leaves)) - 1).type
+
+
+class _LeafGame:
+    """One leaf. Its features get the bits of a pattern in the order in which its path meets them."""
+
+    def __init__(self, leaf: Leaf, shared: int, features: list[str], position: dict[Split, int]):
+        shares: dict[str, float] = {}
+        for step in leaf.path:
+            shares[step.split.feature] = shares.get(step.split.feature, 1.0) * step.row_share
+        bits = {name: 1 << at for at, name in enumerate(shares)}
+        self.value, self.shared = leaf.value, shared
+        self.features, self.shares = list(map(features.index, shares)), list(shares.values())
+        self.steps = [(position[split], side, bits[split.feature]) for split, side, _ in leaf.path[shared:]]

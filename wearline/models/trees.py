@@ -11,8 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wearline.models.routing import routed_score
 from wearline.settings import MAX_LEAVES
 
+# Spark takes longer to plan and compile an expression with more leaves than NumPy takes to route rows to them.
+MAX_EXPRESSION_LEAVES = 2_000
+
 # Whole-stage code generation would put a whole ensemble into one method, which the JVM then declines to
 # compile. Spark leaves it off for a projection with a lambda, and splits the code into small methods.
 _ZERO_WITH_LAMBDA = "aggregate(array(0D), 0D, (total, term) -> total)"
@@ -64,7 +68,9 @@ class Ensemble:
         return sum(max(values) - min(values) for values in ([0.0, *(leaf.value for leaf in tree)] for tree in asking))
 
     def score(self) -> Column:
-        """The score as one JVM expression, for rows in which missing values are null."""
+        """The score, for rows in which missing values are null. That of a modest ensemble is one JVM expression."""
+        if self.features and sum(map(len, self.trees)) > MAX_EXPRESSION_LEAVES:
+            return routed_score(self)
         return F.expr(_sum_sql([_ZERO_WITH_LAMBDA, *map(_tree_sql, self.trees)]))
 
 
