@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wearline import schemas as S
 from wearline.operators import sensors, wear
 from wearline.operators.assembly import assemble_readings
+from wearline.operators.life_forecast import forecast_lives
 from wearline.plans.ingest import LIVE_TABLES
 from wearline.sources.readers import read_table, read_tables
 
@@ -32,6 +33,14 @@ def wear_curve_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return wear.wear_curve_residuals(read_table(spark, data_dir, "telemetry"))
 
 
+def wear_curve_life_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each running tool's remaining life by stretching the wear curve over its own wear history.
+
+    It needs neither a trained model nor failures to learn from, so it works from a new fleet's first day.
+    """
+    return forecast_lives(*read_tables(spark, data_dir, "sensor_feed", "tool_changes"))
+
+
 def wear_state_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each life into spells of one wear state, which shows dwell times and flapping around the limits."""
     return wear.wear_state_episodes(read_table(spark, data_dir, "telemetry"))

@@ -123,3 +123,11 @@ FROM ({SENSOR_RESIDUALS}) JOIN cutting_jobs USING (unit_id)
 WHERE z IS NOT NULL AND machine_id IS NOT NULL
 GROUP BY machine_id, sensor
 """
+
+RUNNING_UNIT_HISTORIES = f"""
+SELECT unit_id, max(cycle) AS last_cycle, count(*) FILTER (usable) AS n_rows,
+    list(cycle ORDER BY cycle) FILTER (usable) AS cycles, list(flank_wear_vb_mm ORDER BY cycle) FILTER (usable) AS wear
+FROM (SELECT *, cycle >= 1 AND flank_wear_vb_mm IS NOT NULL AS usable FROM ({ASSEMBLED_TELEMETRY}))
+ANTI JOIN tool_changes USING (unit_id)
+GROUP BY unit_id
+"""
