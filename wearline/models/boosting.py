@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from fractions import Fraction
 from functools import partial
 from typing import Any, ClassVar
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,24 +18,22 @@ from pyspark.sql import functions as F
 from wearline import schemas as S
 from wearline.concurrency import JOBS_AT_ONCE, SharedRoom, run_together
 from wearline.functions.grading import best_label
-from wearline.functions.numeric import finite
+from wearline.models.training_set import MAX_ROWS_PER_TASK, MISSING, VECTOR, TrainingSet, check_classes, feature_vector
 from wearline.models.trees import Ensemble, Leaf, Split, Step
 from wearline.settings import MAX_CLASSES, MAX_LEAVES
-from wearline.sources.folders import child, claim, enable_checkpoints, read_document, write_document
-
-# MLlib refuses missing values. They become a number below all real ones, which a split can single out.
-MISSING = -1e30
+from wearline.sources.folders import child, read_document, scratch_folder, write_document
+from wearline.sources.release import replacing
 
 # Candidate thresholds per feature. MLlib's default of 32 is too coarse for a state with 2% of the rows.
 MAX_BINS = 128
 
-# Boosting runs one Spark job per tree level. Smaller tasks are all overhead, and larger ones strain the cache.
-MIN_ROWS_PER_TASK = 30_000
-MAX_ROWS_PER_TASK = 1_000_000
-
 SEED = 42
 
-VECTOR = "_vector"
+# The margin of a state that no training row has: far below any that trees reach, so it is never predicted.
+UNSEEN_STATE_MARGIN = -1e6
+
+# A small fit mostly waits for the scheduler, so it takes more of them than there are cores to keep those busy.
+FITS_AT_ONCE = 2 * JOBS_AT_ONCE
 
 # Every running fit caches a copy of its rows, whichever search, fold or class it belongs to.
 _ROOM_FOR_FITS = SharedRoom()
@@ -79,50 +75,28 @@ class BoostedModel(ABC):
     boosters: Sequence[Any]
     classes: Sequence[str] = ()
 
+    name: ClassVar[str]
     label: ClassVar[str]
     booster_type: ClassVar[type]
 
     @classmethod
     def fit(cls, rows: DataFrame, settings: Settings, features: Sequence[str] = S.MODEL_FEATURES) -> BoostedModel:
         """Fit on those rows of a feature table that have this model's label."""
-        with cls.training_set(rows, features) as examples:
-            return cls.fit_examples(examples, settings, features)
-
-    @classmethod
-    @contextmanager
-    def training_set(cls, rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> Iterator[DataFrame]:
-        """The labelled rows as cached vectors, for any number of fits.
-
-        MLlib samples by position. Laying the rows out by their number and keys alone makes a fit repeatable on any
-        cluster, and independent of every column and row that is not trained on.
-        """
-        enable_checkpoints(rows.sparkSession)
-        labelled = rows.where(F.isnotnull(cls.label))
-        count = labelled.count()
-        if not count:
-            raise ValueError(f"There are no training rows with a {cls.label}")
-        # From the least size on, tasks grow in number and in size alike, until they are as large as they may be.
-        tasks = math.ceil(max(math.sqrt(count / MIN_ROWS_PER_TASK), count / MAX_ROWS_PER_TASK))
-        examples = (
-            labelled.repartition(tasks, *S.READING_KEY)
-            .sortWithinPartitions(*S.READING_KEY)
-            .select(cls.label, *keep, _vector(features))
-            .persist()
-        )
-        try:
-            examples.count()
-            yield examples
-        finally:
-            examples.unpersist()
+        return cls.fit_on(TrainingSet.of(rows, cls.label, features), settings)
 
     @classmethod
     @abstractmethod
-    def fit_examples(cls, examples: DataFrame, settings: Settings, features: Sequence[str]) -> BoostedModel:
-        """Fit on a :meth:`training_set`, or on a part of one."""
+    def fit_on(cls, training: TrainingSet, settings: Settings) -> BoostedModel:
+        """Fit on a training set, which may serve many fits."""
+
+    @property
+    def description(self) -> dict[str, Any]:
+        """All about the model but its trees, as plain values."""
+        return {"features": self.features, "classes": self.classes, "settings": asdict(self.settings)}
 
     def with_margins(self, rows: DataFrame) -> DataFrame:
         """Add ``margins``, an array with the raw score of each ensemble. Features may be null."""
-        scored = rows if VECTOR in rows.columns else rows.select("*", _vector(self.features))
+        scored = rows if VECTOR in rows.columns else rows.select("*", feature_vector(self.features))
         names = [f"_margin{at}" for at in range(len(self.boosters))]
         for name, booster in zip(names, self.boosters):
             scored = self._add_margin(scored, booster, name)
@@ -139,11 +113,17 @@ class BoostedModel(ABC):
         return predicted.select(*keep, actual.alias("actual"), "predicted")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the ensembles with the feature order and the classes, replacing an earlier model."""
-        description = {"features": self.features, "classes": self.classes, "settings": asdict(self.settings)}
-        targets = zip(self.boosters, _booster_paths(claim(spark, path), description))
-        run_together(spark, [partial(booster.write().overwrite().save, folder) for booster, folder in targets])
-        write_document(spark, child(path, "model.json"), description)
+        """Store the ensembles with the feature order and the classes. An earlier model stays until all is written."""
+        with replacing(spark, path) as empty:
+            targets = zip(self.boosters, _booster_paths(empty, self.description))
+            run_together(spark, [partial(booster.save, folder) for booster, folder in targets])
+            write_document(spark, child(empty, "model.json"), self.description)
+
+    def ensembles(self, spark: SparkSession) -> list[Ensemble]:
+        """The trees of a model that was not saved; see :func:`saved_ensembles`."""
+        path = scratch_folder(spark, "model")
+        self.save(spark, path)
+        return saved_ensembles(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedModel:
@@ -166,13 +146,15 @@ class BoostedModel(ABC):
 class RulModel(BoostedModel):
     """Remaining life in cycles, fitted with squared error. Predictions are not clipped."""
 
+    name = "rul"
     label = S.RUL
     booster_type = GBTRegressionModel
 
     @classmethod
-    def fit_examples(cls, examples: DataFrame, settings: Settings, features: Sequence[str]) -> RulModel:
+    def fit_on(cls, training: TrainingSet, settings: Settings) -> RulModel:
+        _require_rows(training)
         learner = GBTRegressor(labelCol=cls.label, lossType="squared", **settings.mllib_params())
-        return cls(features, settings, [_boost(learner, examples)])
+        return cls(training.features, settings, [_boost(learner, training.examples, training.n_rows)])
 
     @staticmethod
     def _add_margin(rows: DataFrame, booster: GBTRegressionModel, name: str) -> DataFrame:
@@ -185,18 +167,22 @@ class RulModel(BoostedModel):
 class StateModel(BoostedModel):
     """Wear state. MLlib boosts two classes at a time, so each state is fitted against the rest."""
 
+    name = "state"
     label = S.STATE
     booster_type = GBTClassificationModel
 
     @classmethod
-    def fit_examples(cls, examples: DataFrame, settings: Settings, features: Sequence[str]) -> StateModel:
+    def fit_on(cls, training: TrainingSet, settings: Settings, classes: Sequence[str] = ()) -> StateModel:
+        """Fit an ensemble for each of ``classes``, by default the states that occur."""
+
         def fit_against_rest(state: str) -> GBTClassificationModel:
-            learner = GBTClassifier(labelCol="is_state", **settings.mllib_params())
-            return _boost(learner, examples.withColumn("is_state", (F.col(cls.label) == state).cast("double")))
+            examples = training.examples.withColumn("is_state", (F.col(cls.label) == state).cast("double"))
+            return _boost(GBTClassifier(labelCol="is_state", **settings.mllib_params()), examples, training.n_rows)
 
-        classes = list_states(examples)
-        boosters = run_together(examples.sparkSession, [partial(fit_against_rest, state) for state in classes])
-        return cls(features, settings, boosters, classes)
+        _require_rows(training)
+        classes = classes or training.classes
+        boosters = run_together(training.spark, [partial(fit_against_rest, state) for state in classes])
+        return cls(training.features, settings, boosters, classes)
 
     @staticmethod
     def _add_margin(rows: DataFrame, booster: GBTClassificationModel, name: str) -> DataFrame:
@@ -209,10 +195,8 @@ class StateModel(BoostedModel):
 
 def list_states(rows: DataFrame) -> list[str]:
     """The wear states that occur, in the alphabetical order that gives them their codes."""
-    limit = MAX_CLASSES.of(rows.sparkSession)
-    states = rows.select(S.STATE).where(F.isnotnull(S.STATE)).distinct().take(limit + 1)
-    if len(states) > limit:
-        raise ValueError(f"{S.STATE} has more than {limit} different values; raise {MAX_CLASSES.key} if they are real")
+    states = rows.select(S.STATE).where(F.isnotnull(S.STATE)).distinct().take(MAX_CLASSES.of(rows.sparkSession) + 1)
+    check_classes(rows.sparkSession, states)
     return sorted(state for (state,) in states)
 
 
@@ -223,10 +207,15 @@ def saved_ensembles(spark: SparkSession, path: str) -> list[Ensemble]:
     return run_together(spark, [partial(_read_trees, spark, folder, description["features"]) for folder in folders])
 
 
-def _boost(learner: GBTRegressor | GBTClassifier, examples: DataFrame) -> Any:
+def _require_rows(training: TrainingSet) -> None:
+    if not training.n_rows:
+        raise ValueError(f"There are no training rows with a {training.label}")
+
+
+def _boost(learner: GBTRegressor | GBTClassifier, examples: DataFrame, n_rows: int) -> Any:
     """Fit as soon as there is room. Small fits run side by side, and large ones take turns."""
     room = examples.sparkSession.sparkContext.defaultParallelism * MAX_ROWS_PER_TASK
-    with _ROOM_FOR_FITS.taking(max(Fraction(examples.count(), room), Fraction(1, 2 * JOBS_AT_ONCE))):
+    with _ROOM_FOR_FITS.taking(max(Fraction(n_rows, room), Fraction(1, FITS_AT_ONCE))):
         return learner.fit(examples)
 
 
@@ -252,10 +241,5 @@ def _read_trees(spark: SparkSession, folder: str, features: Sequence[str]) -> En
     return Ensemble([list(leaves(tree, 0, ())) for tree in sorted(weights)])
 
 
-def _vector(features: Sequence[str]) -> Column:
-    values = F.array(*[F.coalesce(finite(name), F.lit(MISSING)) for name in features])
-    return array_to_vector(values).alias(VECTOR, metadata={"ml_attr": {"num_attrs": len(features)}})
-
-
 def _booster_paths(path: str, description: dict[str, Any]) -> list[str]:
     return [child(path, f"ensemble-{at}") for at in range(len(description["classes"]) or 1)]

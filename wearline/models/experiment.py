@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
 
@@ -12,20 +12,19 @@ from pyspark.sql import functions as F
 
 from wearline import schemas as S
 from wearline.concurrency import run_together
-from wearline.models.boosting import BoostedModel, RulModel, Settings, list_states, saved_ensembles
-from wearline.models.search import Budget, Search, SearchResult, cross_validate
+from wearline.models.boosting import UNSEEN_STATE_MARGIN, BoostedModel, RulModel, Settings, list_states, saved_ensembles
+from wearline.models.search import Budget, Search, StoredSearch
 from wearline.models.shapley import shapley_values
+from wearline.models.training_set import TrainingSet
 from wearline.operators import metrics
 from wearline.operators.cleaning import nullify_non_finite
-from wearline.operators.splits import TEST, TRAIN, assign_folds, holdout_sides, sample_readings, with_sides
+from wearline.operators.matrix import KEYS_AND_LABELS, FeatureChoice, choose_features, without_leaks
+from wearline.operators.splits import N_FOLDS, TEST, TRAIN, assign_folds, holdout_sides, sample_readings, with_sides
 from wearline.sources.folders import materialize
 
 # For models that are fitted without a search.
 DEFAULT_SETTINGS = Settings(trees=10, max_depth=5, learning_rate=0.3, min_leaf_rows=5)
 
-# The margin of a state that no training row has: far below any that trees reach, so it is never predicted.
-UNSEEN_STATE_MARGIN = -1e6
-
 ABLATION_SETS = {
     "conditions": S.CONDITIONS,
     "raw": S.SIGNALS,
@@ -43,15 +42,10 @@ class Design:
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if unknown := sorted(set(self.excluded_features) - set(S.MODEL_FEATURES)):
-            raise ValueError(f"There are no such features to exclude: {unknown}")
-        if not self.features or not 0 < self.test_share < 1:
-            raise ValueError("Training needs a feature, and a test share between 0 and 1")
-
-    @property
-    def features(self) -> tuple[str, ...]:
-        """The features that remain, in their usual order."""
-        return tuple(name for name in S.MODEL_FEATURES if name not in self.excluded_features)
+        if fixed := sorted(set(self.excluded_features) & set(KEYS_AND_LABELS)):
+            raise ValueError(f"There are no such features to exclude: {fixed}")
+        if not 0 < self.test_share < 1:
+            raise ValueError("Training needs a test share between 0 and 1")
 
 
 @dataclass(frozen=True)
@@ -60,15 +54,26 @@ class Experiment:
 
     rows: DataFrame
     design: Design
+    choice: FeatureChoice
+    _training_sets: dict[str, TrainingSet] = field(default_factory=dict, repr=False)
 
     @classmethod
     def of(cls, features: DataFrame, readings: DataFrame | None = None, design: Design = Design()) -> Experiment:
         """Split a feature table by whole units and store the result for the many passes that follow.
 
-        ``readings`` is a table with the same keys that is cheaper to read than ``features``, if there is one.
+        The features are taken from its columns. ``readings`` is a table with the same keys that is cheaper to read,
+        if there is one.
         """
+        choice = choose_features(features.schema, design.excluded_features)
+        inputs = features.select(*KEYS_AND_LABELS, *[F.col(name).cast("double") for name in choice.used])
         sides = holdout_sides(features if readings is None else readings, design.test_share, design.seed)
-        return cls(materialize(with_sides(features, assign_folds(sides))), design)
+        rows = nullify_non_finite(materialize(with_sides(inputs, assign_folds(sides))))
+        return cls(rows, design, without_leaks(choice, rows.where(F.col("side") == TRAIN)))
+
+    @property
+    def features(self) -> Sequence[str]:
+        """The columns that the models learn from, in table order."""
+        return self.choice.used
 
     @property
     def train(self) -> DataFrame:
@@ -80,10 +85,15 @@ class Experiment:
         """The rows of the held-out units."""
         return self.rows.where(F.col("side") == TEST)
 
-    def tune(self, search: Search, budget: Budget) -> SearchResult:
-        """Cross-validate the candidates of a search on the training units."""
-        with search.model.training_set(self.train, self.design.features, keep=["fold"]) as examples:
-            return cross_validate(examples, search, budget, self.design.features)
+    def training_set(self, kind: type[BoostedModel]) -> TrainingSet:
+        """The training rows that have a model's label. Its search and its final fit share them."""
+        if kind.label not in self._training_sets:
+            self._training_sets[kind.label] = TrainingSet.of(self.train, kind.label, self.features, folds=N_FOLDS)
+        return self._training_sets[kind.label]
+
+    def search(self, search: Search, budget: Budget, folder: str) -> StoredSearch:
+        """A search on the training units, with whatever trials of it are already stored below ``folder``."""
+        return StoredSearch(search, budget, self.training_set(search.model), folder, asdict(self.design))
 
     def predictions(self, model: BoostedModel) -> DataFrame:
         """``actual`` and ``predicted`` for every labelled test reading."""
@@ -112,7 +122,7 @@ class Experiment:
             )
             fitted = dict(zip(model.classes, outputs))
             outputs = [fitted.get(state, unseen) for state in list_states(self.rows)]
-        sample = nullify_non_finite(sample_readings(self.test.select(*S.READING_KEY, *model.features)))
+        sample = sample_readings(self.test.select(*S.READING_KEY, *model.features))
         return (
             model.with_margins(sample)
             .select(*S.READING_KEY, F.array(*model.features).alias("values"), F.array(*outputs).alias("outputs"))

@@ -1,4 +1,8 @@
-"""Publishing tuned models: the model itself, its test predictions, its metrics, and one report on both."""
+"""Publishing tuned models: the model itself, its test predictions, its metrics, and one report on both.
+
+Settings come from the searches that are stored in the output folder, so only what these lack is tried. All that one
+call writes replaces its predecessors together: a failure never leaves a new model beside an old report.
+"""
 
 from __future__ import annotations
 
@@ -19,6 +23,7 @@ from wearline.operators.attributions import top_drivers
 from wearline.operators.metrics import CLASS_SCORES
 from wearline.sources.folders import child, write_document
 from wearline.sources.readers import from_records
+from wearline.sources.release import Release
 from wearline.sources.writers import write_report, write_table
 
 MODEL_REPORT = S.record(
@@ -40,37 +45,20 @@ WRITTEN_REPORT = S.record(
 )
 
 
-class PublishedModel(NamedTuple):
-    """A tuned model, where it is saved, its stored test predictions and what was written about them."""
+class _Draft(NamedTuple):
+    """A tuned model, where it is saved for now, and what was written about its test predictions."""
 
     model: BoostedModel
     path: str
-    predictions: DataFrame
     metrics: dict[str, Any]
 
 
-def publish_model(experiment: Experiment, search: Search, budget: Budget, folder: str) -> PublishedModel:
-    """Tune and refit a model, and write ``<name>_model``, ``<name>_test`` and ``<name>_metrics.json``."""
+def publish_model(experiment: Experiment, search: Search, budget: Budget, folder: str) -> DataFrame:
+    """Tune and refit a model, write ``<name>_model``, ``<name>_metrics.json`` and ``<name>_test``, and return that."""
     spark = experiment.rows.sparkSession
-    result = experiment.tune(search, budget)
-    model = search.model.fit(experiment.train, result.best.settings, experiment.design.features)
-    path = child(folder, f"{search.name}_model")
-    _, predictions = run_together(
-        spark,
-        [
-            partial(model.save, spark, path),
-            partial(write_table, experiment.predictions(model), child(folder, f"{search.name}_test")),
-        ],
-    )
-    metrics = {
-        **evaluation(predictions),
-        "best_params": result.best.drawn,
-        "trees_used": model.settings.trees,
-        "budget": result.budget_used(),
-        "parameters": asdict(experiment.design),
-    }
-    write_document(spark, child(folder, f"{search.name}_metrics.json"), metrics)
-    return PublishedModel(model, path, predictions, metrics)
+    with Release(spark) as release:
+        _draft_model(experiment, search, budget, folder, release)
+    return spark.read.parquet(child(folder, f"{search.model.name}_test"))
 
 
 def publish_report(
@@ -78,22 +66,47 @@ def publish_report(
 ) -> tuple[DataFrame, list[BoostedModel]]:
     """Publish the life and the state model in ``folder`` and write one report on them. Returns it and them."""
     spark = experiment.rows.sparkSession
-    searches = [partial(publish_model, experiment, search, budget, folder) for search in (RUL_SEARCH, STATE_SEARCH)]
-    life, state = run_together(spark, searches)
-    describe = partial(_describe, experiment)
-    rows = run_together(spark, [partial(describe, RUL_SEARCH, life), partial(describe, STATE_SEARCH, state)])
-    report = write_report(from_records(spark, rows, WRITTEN_REPORT).coalesce(1), report_path)
-    return report.select(*MODEL_REPORT.names), [life.model, state.model]
+    with Release(spark) as release:
+
+        def described(search: Search) -> tuple[BoostedModel, dict[str, Any]]:
+            draft = _draft_model(experiment, search, budget, folder, release)
+            return draft.model, _describe(experiment, draft)
+
+        path = release.draft(report_path)
+        models, rows = zip(*run_together(spark, [partial(described, RUL_SEARCH), partial(described, STATE_SEARCH)]))
+        write_report(from_records(spark, rows, WRITTEN_REPORT).coalesce(1), path)
+    return spark.read.json(report_path, MODEL_REPORT, mode="FAILFAST"), list(models)
+
+
+def _draft_model(experiment: Experiment, search: Search, budget: Budget, folder: str, release: Release) -> _Draft:
+    spark, kind = experiment.rows.sparkSession, search.model
+    # Asked for first, so that a path which holds someone else's data is refused before the hours of a search.
+    model_path, test_path, metrics_path = (
+        release.draft(child(folder, f"{kind.name}_{part}")) for part in ("model", "test", "metrics.json")
+    )
+    best = experiment.search(search, budget, folder).finish().best
+    model = kind.fit_on(experiment.training_set(kind), best.settings)
+    writes = [partial(model.save, spark, model_path), partial(write_table, experiment.predictions(model), test_path)]
+    _, predictions = run_together(spark, writes)
+    metrics = {
+        **evaluation(predictions),
+        "best_params": best.drawn,
+        "trees_used": model.settings.trees,
+        "budget": search.spending(budget),
+        "parameters": asdict(experiment.design),
+    }
+    write_document(spark, metrics_path, metrics)
+    return _Draft(model, model_path, metrics)
 
 
-def _describe(experiment: Experiment, search: Search, published: PublishedModel) -> dict[str, Any]:
-    model, path, _, metrics = published
-    attributions = experiment.explain(model, path).withColumn("model_name", F.lit(search.name))
+def _describe(experiment: Experiment, draft: _Draft) -> dict[str, Any]:
+    model, path, metrics = draft
+    attributions = experiment.explain(model, path).withColumn("model_name", F.lit(model.name))
     drivers = top_drivers(attributions).orderBy("driver_rank").select("feature", "importance")
     return {
         **metrics,
-        "model_name": search.name,
-        "train_rows": experiment.train.where(F.isnotnull(model.label)).count(),
+        "model_name": model.name,
+        "train_rows": experiment.training_set(type(model)).n_rows,
         "test_rows": metrics["n_rows"],
         "top_drivers": [row.asDict() for row in drivers.collect()],
     }

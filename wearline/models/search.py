@@ -1,27 +1,50 @@
-"""Random search over model settings, scored by cross-validation on folds of whole units."""
+"""Random search over model settings, scored by cross-validation on folds of whole units.
+
+Every score is stored as soon as it is known. A search that was stopped goes on where it left off, one with more
+candidates adds to those already tried, and a finished one is only read.
+"""
 
 from __future__ import annotations
 
 import itertools
+import logging
 import math
 import random
 import statistics
+import time
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from fractions import Fraction
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wearline import schemas as S
 from wearline.concurrency import run_together
-from wearline.models.boosting import BoostedModel, RulModel, Settings, StateModel
+from wearline.models.boosting import FITS_AT_ONCE, MAX_BINS, SEED, BoostedModel, RulModel, Settings, StateModel
+from wearline.models.training_set import TrainingSet
+from wearline.models.trial_store import Trial, TrialStore
 from wearline.operators.metrics import class_scores, error_figures
 from wearline.operators.splits import N_FOLDS
 from wearline.sources.readers import from_records
 
+log = logging.getLogger(__name__)
+
+TRIAL_REPORT = S.record(
+    model_name=S.STRING,
+    **dict.fromkeys(["candidate_no", "fold", "run_no", "trees", "trees_used"], S.INT),
+    train_rows=S.LONG,
+    valid_rows=S.LONG,
+    score=S.DOUBLE,
+    is_best=S.BOOLEAN,
+)
+
+
+class UnfinishedSearch(RuntimeError):
+    """Some trials of a search are not stored yet."""
+
 
 @dataclass(frozen=True)
 class Budget:
@@ -40,6 +63,11 @@ class Budget:
         """A tree count under this budget, rounded up."""
         return math.ceil(nominal * Fraction(str(self.tree_factor)))
 
+    def settings(self, drawn: Mapping[str, float | None]) -> Settings:
+        """How a candidate is fitted under this budget."""
+        supported = {name: value for name, value in drawn.items() if value is not None}
+        return Settings(**{**supported, "trees": self.trees(drawn["trees"])})
+
 
 FULL_BUDGET = Budget()
 
@@ -48,12 +76,11 @@ FULL_BUDGET = Budget()
 class Search:
     """What is tuned, over which settings, and by which score."""
 
-    name: str
     model: type[BoostedModel]
     space: Mapping[str, Sequence[float | None]]
     draws: int
     metric: str
-    score: Callable[[DataFrame], float]
+    score: Callable[[DataFrame], float | None]
     higher_is_better: bool
 
     def candidates(self, budget: Budget, seed: int = 42) -> list[dict[str, float | None]]:
@@ -61,18 +88,22 @@ class Search:
         drawn = random.Random(seed).sample(list(itertools.product(*self.space.values())), self.draws)
         return [dict(zip(self.space, values)) for values in drawn[: budget.candidates]]
 
+    def spending(self, budget: Budget) -> dict[str, float]:
+        """What the search spends under a budget, for the record."""
+        return {"candidates": len(self.candidates(budget)), "tree_factor": budget.tree_factor, "folds": N_FOLDS}
+
 
-def _mean_absolute_error(predictions: DataFrame) -> float:
+def _mean_absolute_error(predictions: DataFrame) -> float | None:
     return predictions.agg(*error_figures()).first().mae
 
 
-def _macro_f1(predictions: DataFrame) -> float:
-    return statistics.fmean(row.f1 for row in class_scores(predictions).collect())
+def _macro_f1(predictions: DataFrame) -> float | None:
+    scores = [row.f1 for row in class_scores(predictions).collect()]
+    return statistics.fmean(scores) if scores else None
 
 
 # The settings that each search draws from.
 RUL_SEARCH = Search(
-    name="rul",
     model=RulModel,
     space={
         "trees": [200, 300, 400, 600],
@@ -90,7 +121,6 @@ RUL_SEARCH = Search(
     higher_is_better=False,
 )
 STATE_SEARCH = Search(
-    name="state",
     model=StateModel,
     space={
         "trees": [200, 300, 400],
@@ -107,84 +137,124 @@ STATE_SEARCH = Search(
 
 
 @dataclass(frozen=True)
-class Trial:
-    """One candidate: its settings as drawn and as fitted, and its score on each fold."""
+class Candidate:
+    """One draw of settings, as drawn and as fitted, and its trial on each fold."""
 
     number: int
     drawn: Mapping[str, float | None]
     settings: Settings
-    fold_scores: Sequence[float | None]
+    trials: Sequence[Trial]
 
     @property
     def mean_score(self) -> float | None:
         """The plain mean over the folds that could be scored."""
-        scores = [score for score in self.fold_scores if score is not None]
+        scores = [trial.score for trial in self.trials if trial.score is not None]
         return statistics.fmean(scores) if scores else None
 
 
 @dataclass(frozen=True)
 class SearchResult:
-    """All trials of a search."""
+    """All candidates of a finished search."""
 
     search: Search
     budget: Budget
-    trials: Sequence[Trial]
+    candidates: Sequence[Candidate]
 
     @property
-    def best(self) -> Trial:
-        """The trial with the best mean score. Ties, and a search without scores, go to the first."""
+    def best(self) -> Candidate:
+        """The candidate with the best mean score. Ties, and a search without scores, go to the first."""
         choose = max if self.search.higher_is_better else min
-        return choose(self.trials, key=lambda trial: trial.mean_score or 0.0)
-
-    def budget_used(self) -> dict[str, float]:
-        """What the search spent, for the record."""
-        return {"candidates": len(self.trials), "tree_factor": self.budget.tree_factor, "folds": N_FOLDS}
+        return choose(self.candidates, key=lambda candidate: candidate.mean_score or 0.0)
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """One row per trial, with its settings and scores, and whether it is the best."""
+        """One row per candidate, with its settings and scores, and whether it is the best."""
         kinds = {name: S.INT if isinstance(values[0], int) else S.DOUBLE for name, values in self.search.space.items()}
         folds, mean = f"fold_{self.search.metric}", f"mean_{self.search.metric}"
         fields = {"candidate_no": S.INT, "trees": S.INT, "trees_used": S.INT, **kinds}
         schema = S.record(**fields, **{folds: T.ArrayType(S.DOUBLE), mean: S.DOUBLE}, is_best=S.BOOLEAN)
         rows = [
-            {
-                **trial.drawn,
-                "candidate_no": trial.number,
-                "trees_used": trial.settings.trees,
-                folds: trial.fold_scores,
-                mean: trial.mean_score,
-                "is_best": trial is self.best,
-            }
-            for trial in self.trials
+            {**self._describe(candidate), folds: [x.score for x in candidate.trials], mean: candidate.mean_score}
+            for candidate in self.candidates
         ]
         return from_records(spark, rows, schema)
 
+    def trial_table(self, spark: SparkSession) -> DataFrame:
+        """One row per candidate and fold, as in ``TRIAL_REPORT``."""
+        rows = [self._describe(candidate) | asdict(x) for candidate in self.candidates for x in candidate.trials]
+        return from_records(spark, rows, TRIAL_REPORT)
+
+    def _describe(self, candidate: Candidate) -> dict[str, Any]:
+        return {
+            **candidate.drawn,
+            "model_name": self.search.model.name,
+            "candidate_no": candidate.number,
+            "trees_used": candidate.settings.trees,
+            "is_best": candidate is self.best,
+        }
 
-def cross_validate(examples: DataFrame, search: Search, budget: Budget, features: Sequence[str]) -> SearchResult:
-    """Score every candidate on each ``fold`` of a training set, after fitting it on the other folds.
 
-    A fold has no score if it, or the rest, has no labelled rows.
+@dataclass(frozen=True)
+class StoredSearch:
+    """A search on the folds of a training set, whose trials are kept below ``folder``.
+
+    Trials are known by the rows, features and settings that they were fitted with, not by the job that asked for
+    them. ``choices`` only go into the record of each run.
     """
-    spark = examples.sparkSession
-    fold_sizes = dict(examples.groupBy("fold").count().collect())
-
-    def score(settings: Settings, fold: int) -> float | None:
-        if fold not in fold_sizes or len(fold_sizes) < 2:
-            return None
-        model = search.model.fit_examples(examples.where(F.col("fold") != fold), settings, features)
-        return search.score(model.compare(examples.where(F.col("fold") == fold), keep=()))
-
-    candidates = search.candidates(budget)
-    fitted = [_settings(drawn, budget) for drawn in candidates]
-    fits = [partial(score, settings, fold) for settings in fitted for fold in range(N_FOLDS)]
-    scores = run_together(spark, fits)
-    trials = [
-        Trial(at + 1, drawn, settings, scores[at * N_FOLDS : (at + 1) * N_FOLDS])
-        for at, (drawn, settings) in enumerate(zip(candidates, fitted))
-    ]
-    return SearchResult(search, budget, trials)
-
-
-def _settings(drawn: Mapping[str, float | None], budget: Budget) -> Settings:
-    supported = {name: value for name, value in drawn.items() if value is not None}
-    return Settings(**{**supported, "trees": budget.trees(drawn["trees"])})
+
+    search: Search
+    budget: Budget
+    training: TrainingSet
+    folder: str
+    choices: Mapping[str, Any] = field(default_factory=dict)
+
+    @property
+    def store(self) -> TrialStore:
+        """The store for all that decides a score, apart from the settings."""
+        folds = map(self.training.fold, range(N_FOLDS))
+        subject = {
+            "model": self.search.model.name,
+            "metric": self.search.metric,
+            "learner": {"spark": self.training.spark.version, "max_bins": MAX_BINS, "seed": SEED},
+            "features": self.training.features,
+            "folds": [{"rows": fold.n_rows, "version": fold.version} for fold in folds],
+        }
+        return TrialStore(self.training.spark, self.folder, subject)
+
+    def run(self, max_trials: int | None = None) -> int:
+        """Do the trials that are not stored yet, or ``max_trials`` of them, and return how many are left."""
+        store = self.store
+        stored = store.read()
+        wanted = itertools.product(map(self.budget.settings, self.search.candidates(self.budget)), range(N_FOLDS))
+        pending = [trial for trial in dict.fromkeys(wanted) if trial not in stored]
+        # The longest fits go first, so that none of them is left to run alone at the end.
+        due = sorted(pending, key=lambda trial: -trial[0].trees * trial[0].max_depth)[:max_trials]
+        log.info("Search %s has %d trials to go, and does %d", store.path, len(pending), len(due))
+        if due:
+            run_no = 1 + max((trial.run_no for trial in stored.values()), default=0)
+            store.begin_run(run_no, {"budget": self.search.spending(self.budget), **self.choices})
+            run_together(self.training.spark, [partial(self._try, store, *x, run_no) for x in due], FITS_AT_ONCE)
+        return len(pending) - len(due)
+
+    def result(self) -> SearchResult:
+        """The finished search as read from the store. Nothing is fitted."""
+        stored, candidates = self.store.read(), []
+        for number, drawn in enumerate(self.search.candidates(self.budget), start=1):
+            settings = self.budget.settings(drawn)
+            trials = [stored.get((settings, fold)) for fold in range(N_FOLDS)]
+            if None in trials:
+                raise UnfinishedSearch(f"Candidate {number} of {self.store.path} has not been tried on every fold")
+            candidates.append(Candidate(number, drawn, settings, trials))
+        return SearchResult(self.search, self.budget, candidates)
+
+    def finish(self) -> SearchResult:
+        """Do whatever is left, and return the result."""
+        self.run()
+        return self.result()
+
+    def _try(self, store: TrialStore, settings: Settings, fold: int, run_no: int) -> None:
+        train, valid = self.training.without_fold(fold), self.training.fold(fold)
+        started, score = time.monotonic(), None
+        if train.n_rows and valid.n_rows:
+            score = self.search.score(self.search.model.fit_on(train, settings).compare(valid.examples, keep=()))
+        store.add(Trial(settings, fold, run_no, train.n_rows, valid.n_rows, score, time.monotonic() - started))
+        log.info("Fold %d has the %s %s with %s", fold, self.search.metric, score, settings)

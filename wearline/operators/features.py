@@ -13,7 +13,7 @@ from wearline.functions.numeric import finite
 from wearline.functions.series import difference, rolling_mean, rolling_std, snr_db
 from wearline.operators.cleaning import clean_readings, nullify_non_finite
 from wearline.operators.segments import unit_segments
-from wearline.validation import conform
+from wearline.validation import SchemaMismatch, conform
 
 # Lengths of the rolling frames, in rows.
 SHORT_FRAME = 5
@@ -24,9 +24,15 @@ TREND_DEPTH = LONG_FRAME - 1
 TREND_SIGNALS = (S.VIBRATION, S.KURTOSIS, S.TEMPERATURE, S.WEAR)
 
 
-def engineer_features(telemetry: DataFrame, *, ordered: bool = False) -> DataFrame:
-    """The feature table: :func:`add_features` for input that must have exactly the 16 telemetry columns."""
-    return add_features(conform(telemetry, S.TELEMETRY, "telemetry", exact=True), ordered=ordered)
+def engineer_features(telemetry: DataFrame, *, ordered: bool = False, keep_extra: bool = False) -> DataFrame:
+    """The feature table: :func:`add_features` for input that must have the 16 telemetry columns.
+
+    Further columns are refused, or with ``keep_extra`` carried along between those 16 and the features.
+    """
+    readings = conform(telemetry, S.TELEMETRY, "telemetry", exact=not keep_extra, keep_extra=keep_extra)
+    if taken := [name for name in readings.columns if name.lower() in S.ENGINEERED_FEATURES]:
+        raise SchemaMismatch(f"telemetry already has columns that are named like engineered features: {taken}")
+    return add_features(readings, ordered=ordered)
 
 
 def add_features(readings: DataFrame, *, ordered: bool = False) -> DataFrame:

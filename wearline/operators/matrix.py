@@ -1,16 +1,87 @@
-"""The layout that models train on: keys, both targets and the features in a fixed order."""
+"""What models train on: which columns may be features, and their layout beside the keys and both targets."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wearline import schemas as S
+from wearline.functions.numeric import finite
+from wearline.functions.physics import labelled_life_fraction
 from wearline.operators.joins import broadcast_if_small
 from wearline.operators.segments import number_rows
 
+KEYS_AND_LABELS = (*S.READING_KEY, S.RUL, S.STATE)
+
+# The names under which this library's operators add columns that no model may learn from, by the reason.
+BARRED_NAMES = {
+    "key": "unit_id|cycle|message_id|file_id|line_no",
+    "label": "rul|tool_state|state_code|actual",
+    "hindsight": (
+        "life_fraction|life_cycles|first_cycle|last_cycle|n_rows|expected_wear_mm|residual_mm|health_index"
+        "|(wear|vibration|temperature|acoustic)_norm"
+    ),
+    "split": "side|fold|draw_no",
+    "model output": "predicted(_.*)?|margins|margin_(critical|degraded|healthy)|base_value|phi_.*",
+    "hidden": "_.*",
+}
+
+# A column is taken for a label in disguise if it follows one this closely. With few units that can be chance.
+LEAKING_CORRELATION = 0.9999
+MIN_UNITS_FOR_LEAK = 10
+
+
+@dataclass(frozen=True)
+class FeatureChoice:
+    """The columns that are features, in table order, and the reason why each other one is not."""
+
+    used: Sequence[str]
+    left_out: Mapping[str, str]
+
+    def __post_init__(self) -> None:
+        if not self.used:
+            raise ValueError(f"Training needs a feature, but all columns are left out: {self.left_out}")
+
+
+def choose_features(schema: T.StructType, excluded: Collection[str] = ()) -> FeatureChoice:
+    """Take every numeric column as a feature, unless its name is barred or ``excluded``. Case is ignored."""
+    excluded = {name.lower() for name in excluded}
+    if unknown := sorted(excluded - {name.lower() for name in schema.names}):
+        raise ValueError(f"There are no such features to exclude: {unknown}")
+
+    def objection(field: T.StructField) -> str | None:
+        for reason, names in BARRED_NAMES.items():
+            if re.fullmatch(names, field.name, re.IGNORECASE):
+                return reason
+        if field.name.lower() in excluded:
+            return "excluded"
+        return None if isinstance(field.dataType, T.NumericType) else "not numeric"
+
+    left_out = {field.name: reason for field in schema if (reason := objection(field))}
+    return FeatureChoice([name for name in schema.names if name not in left_out], left_out)
+
+
+def without_leaks(choice: FeatureChoice, rows: DataFrame) -> FeatureChoice:
+    """Also leave out those of the user's own columns that restate a label under another name.
+
+    On the training ``rows``, such a column is a linear function of the remaining life, the whole life or the share of
+    it that is used up, or has just one value for each wear state. Without columns of the user's own no job is run.
+    """
+    values = {name: finite(F.col(name).cast("double")) for name in choice.used if name not in S.MODEL_FEATURES}
+    if not values:
+        return choice
+    leaks = {}
+    if S.RUL in rows.columns:
+        leaks |= dict.fromkeys(_restating_life(rows.where(F.isnotnull(S.RUL)), values), "restates the life")
+    if S.STATE in rows.columns:
+        leaks |= dict.fromkeys(_restating_state(rows.where(F.isnotnull(S.STATE)), values), "restates the wear state")
+    return FeatureChoice([name for name in choice.used if name not in leaks], {**choice.left_out, **leaks})
+
 
 def with_state_codes(states: DataFrame) -> DataFrame:
     """Number a table of distinct states alphabetically from 0, as ``state_code``. Null gets no code."""
@@ -29,3 +100,35 @@ def model_matrix(features: DataFrame, codes: DataFrame, columns: Sequence[str] =
     return features.join(broadcast_if_small(codes), S.STATE, "left").select(
         *S.READING_KEY, S.RUL, "state_code", F.array(*columns).alias("features")
     )
+
+
+def _restating_life(rows: DataFrame, values: Mapping[str, Column]) -> list[str]:
+    remaining = F.col(S.RUL).cast("double")
+
+    def follows(value: Column, target: Column) -> Column:
+        spread = F.sqrt(F.regr_sxx(target, value) * F.regr_syy(target, value))
+        return finite(F.abs(F.try_divide(F.regr_sxy(target, value), spread))) >= LEAKING_CORRELATION
+
+    def leaks(value: Column) -> Column:
+        targets = (remaining, remaining + F.col(S.CYCLE), labelled_life_fraction())
+        return F.greatest(*[follows(value, target) for target in targets]) & (_units_with(value) >= MIN_UNITS_FOR_LEAK)
+
+    return [name for name, verdict in zip(values, rows.agg(*map(leaks, values.values())).first()) if verdict]
+
+
+def _restating_state(rows: DataFrame, values: Mapping[str, Column]) -> list[str]:
+    spans = [
+        F.struct(F.min(value).alias("low"), F.max(value).alias("high"), _units_with(value).alias("units")).alias(name)
+        for name, value in values.items()
+    ]
+
+    def leaks(span: Column) -> Column:
+        is_code = F.bool_and(span["low"] == span["high"]) & (F.min(span["low"]) < F.max(span["high"]))
+        return is_code & (F.max(span["units"]) >= MIN_UNITS_FOR_LEAK)
+
+    verdicts = rows.groupBy(S.STATE).agg(*spans).agg(*[leaks(F.col(name)) for name in values]).first()
+    return [name for name, verdict in zip(values, verdicts) if verdict]
+
+
+def _units_with(value: Column) -> Column:
+    return F.approx_count_distinct(F.when(value.isNotNull(), F.col(S.UNIT)))

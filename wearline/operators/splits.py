@@ -65,15 +65,15 @@ def sample_readings(readings: DataFrame, size: int = 600, seed: int = 1, n_readi
 
     These are the readings with the lowest lots. ``n_readings`` saves counting them where the number is known.
     """
-    candidates = readings.withColumn("lot", _lot(seed, *S.READING_KEY))
+    candidates = readings.withColumn("_lot", _lot(seed, *S.READING_KEY))
     # Without this filter every input partition would send its own lowest lots to one task. Lots are uniform,
     # so the chance that it leaves too few is below 1e-50.
     share = Fraction(4 * size + 200, max(1, readings.count() if n_readings is None else n_readings))
     if share < 1:
-        candidates = candidates.where(F.col("lot") <= f"{int(share * 16**32):032x}")
-    order = ["lot", *S.READING_KEY]
+        candidates = candidates.where(F.col("_lot") <= f"{int(share * 16**32):032x}")
+    order = ["_lot", *S.READING_KEY]
     drawn = candidates.orderBy(*order).limit(size)
-    return drawn.withColumn("draw_no", F.row_number().over(Window.orderBy(*order))).drop("lot")
+    return drawn.withColumn("draw_no", F.row_number().over(Window.orderBy(*order))).drop("_lot")
 
 
 def _lot(seed: int, *key: str) -> Column:

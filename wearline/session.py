@@ -13,6 +13,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression dominates the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every stage is broadcast in a block of this size, however little it holds, and a search runs 370,000 stages.
+    "spark.broadcast.blockSize": "128k",
+    # The checkpoint of a training set is of no use once its fits are over.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
