@@ -44,3 +44,9 @@ def settled(value: Column | str) -> Column:
 def bin_start(value: Column | str, width: int) -> Column:
     """The inclusive lower end of the bin of the given width that holds a value."""
     return F.try_multiply(F.floor(finite(value) / width), F.lit(width))
+
+
+def softmax(margins: Column, size: int) -> Column:
+    """Turn an array of ``size`` margins into chances that add up to 1. No margin is too large for it."""
+    powers = [F.exp(margins[at] - F.array_max(margins)) for at in range(size)]
+    return F.array(*[power / sum(powers) for power in powers])

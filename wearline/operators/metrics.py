@@ -170,5 +170,21 @@ def classification_metrics(predictions: DataFrame, by: Sequence[str] = ()) -> Da
     )
 
 
+def probability_metrics(by_state: DataFrame, least_chance: float = 1e-15) -> DataFrame:
+    """The ``log_loss`` and ``brier_score`` of one ``probability`` per labelled reading and ``state``.
+
+    Each reading has one row that ``is_predicted``, which counts the readings without grouping by them. An ``actual``
+    state that has no row, or no chance, is given ``least_chance`` so that the loss stays finite.
+    """
+    is_actual, chance, n_readings = F.col("state") == F.col("actual"), F.col("probability"), F.count_if("is_predicted")
+    n_unforeseen = n_readings - F.count_if(is_actual)
+    surprise = F.sum(F.when(is_actual, -F.log(F.greatest(chance, F.lit(least_chance)))).otherwise(0.0))
+    squares = F.sum(F.pow(chance - is_actual.cast("double"), 2))
+    return by_state.agg(
+        F.try_divide(surprise - n_unforeseen * F.log(F.lit(least_chance)), n_readings).alias("log_loss"),
+        F.try_divide(squares + n_unforeseen, n_readings).alias("brier_score"),
+    )
+
+
 def _filled_cells(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     return predictions.groupBy(*by, "actual", "predicted").agg(F.count("*").alias("n_rows"))

@@ -1,4 +1,8 @@
-"""Putting the supplier's stored tree models to work: scores, weak spots, explanations and the worklist."""
+"""Putting stored tree models to work: scores, weak spots, explanations and the worklist.
+
+The models are the table ``model_leaves`` in ``model_dir``, such as the output folder of ``model_export_job``. By
+default they are the supplier's, among the input tables.
+"""
 
 from __future__ import annotations
 
@@ -12,60 +16,68 @@ from wearline.operators.cleaning import drop_copies
 from wearline.operators.metrics import error_slices
 from wearline.plans.ingest import LIVE_TABLES
 from wearline.sources.folders import child, output_folder
-from wearline.sources.readers import read_tables
+from wearline.sources.readers import read_with_models
 from wearline.sources.writers import write_table
 
 
-def stored_model_rul_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stored_model_rul_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Predict the remaining life of every archived reading with the stored model. Writes ``rul_scores``."""
-    telemetry, leaves = read_tables(spark, data_dir, "telemetry", "model_leaves")
+    telemetry, leaves = read_with_models(spark, data_dir, model_dir, "telemetry")
     scores = stored.score_rul(_signals(telemetry), stored.stored_rul_model(leaves)).drop(*S.SIGNALS)
     return write_table(scores, child(output_folder(spark, output_dir), "rul_scores"))
 
 
-def stored_model_state_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stored_model_state_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Classify the wear state of every archived reading with the stored model. Writes ``state_scores``."""
-    telemetry, leaves = read_tables(spark, data_dir, "telemetry", "model_leaves")
+    telemetry, leaves = read_with_models(spark, data_dir, model_dir, "telemetry")
     scores = stored.score_state(_signals(telemetry), stored.stored_state_model(leaves)).drop(*S.SIGNALS)
     return write_table(scores, child(output_folder(spark, output_dir), "state_scores"))
 
 
-def stored_model_error_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_model_error_slices(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The cutting speeds and wear states at which the stored life model is wrong, or dangerously optimistic."""
-    telemetry, leaves = read_tables(spark, data_dir, "telemetry", "model_leaves")
+    telemetry, leaves = read_with_models(spark, data_dir, model_dir, "telemetry")
     scored = stored.score_rul(drop_copies(telemetry.where(F.isnotnull(S.RUL))), stored.stored_rul_model(leaves))
     predictions = scored.withColumnsRenamed({S.RUL: "actual", "predicted_rul": "predicted"})
     return error_slices(predictions, [bin_start(S.SPEED, 20).alias("speed_band"), S.STATE])
 
 
-def stored_model_rul_attributions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stored_model_rul_attributions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Explain the stored life model on every archived reading with exact Shapley values.
 
     Writes ``rul_attributions``.
     """
-    telemetry, leaves = read_tables(spark, data_dir, "telemetry", "model_leaves")
+    telemetry, leaves = read_with_models(spark, data_dir, model_dir, "telemetry")
     attributions = stored.attribute(_signals(telemetry), stored.stored_rul_model(leaves))
     return write_table(attributions, child(output_folder(spark, output_dir), "rul_attributions"))
 
 
-def stored_model_state_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_model_state_drivers(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Rank what drives the stored wear-state model over the whole archive, per state and across states."""
-    telemetry, leaves = read_tables(spark, data_dir, "telemetry", "model_leaves")
+    telemetry, leaves = read_with_models(spark, data_dir, model_dir, "telemetry")
     return stored.state_drivers(_signals(telemetry), stored.stored_state_model(leaves))
 
 
-def approx_rul_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rul_drivers(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Estimate what drives the stored life model in each wear state, without explaining every reading."""
-    telemetry, leaves = read_tables(spark, data_dir, "telemetry", "model_leaves")
+    telemetry, leaves = read_with_models(spark, data_dir, model_dir, "telemetry")
     return stored.approx_drivers_by_state(telemetry, stored.stored_rul_model(leaves))
 
 
-def tool_change_worklist(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tool_change_worklist(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Give each plant its running tools, the one with the least predicted life first.
 
     Writes ``worklist`` with one folder per plant.
     """
-    *fleet, leaves = read_tables(spark, data_dir, *LIVE_TABLES, "shop_lines", "model_leaves")
+    *fleet, leaves = read_with_models(spark, data_dir, model_dir, *LIVE_TABLES, "shop_lines")
     worklist = stored.change_worklist(*fleet, stored.stored_rul_model(leaves))
     # Not every file system takes every letter, so folders get an encoded name and the rows keep the real one.
     foldered = worklist.withColumn("for_plant", F.url_encode("plant")).sortWithinPartitions("for_plant", "urgency_rank")

@@ -1,36 +1,54 @@
 """Training, tuning, explaining and applying the library's own models.
 
 Jobs that search for settings take a ``budget``. By default they try all candidates with all their trees, which
-takes hours; :mod:`wearline.plans.trials` has the same jobs on a small budget. What they write records the budget.
+takes hours; :mod:`wearline.plans.quick` has the same jobs on a small budget. What they write records the budget.
+
+Every score is kept in ``searches`` in the output folder. Give these jobs the same folder, and each does only the trials
+that no earlier one has done on the same rows: a stopped search goes on, and training after a search fits just the
+winner.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import date
 from functools import partial
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wearline import schemas as S
 from wearline.concurrency import run_together
+from wearline.models.all_columns import train_on_all_columns
 from wearline.models.boosting import BoostedModel, RulModel, Settings, StateModel
 from wearline.models.experiment import DEFAULT_SETTINGS, Design, Experiment
+from wearline.models.export import export_models
+from wearline.models.probabilities import publish_probabilities
 from wearline.models.replay import replay_retraining
 from wearline.models.report import publish_model, publish_report
-from wearline.models.search import FULL_BUDGET, RUL_SEARCH, STATE_SEARCH, Budget, Search
+from wearline.models.search import FULL_BUDGET, RUL_SEARCH, STATE_SEARCH, Budget, Search, StoredSearch
+from wearline.models.stages import FeatureEngineer, RulRegressor, StateClassifier
+from wearline.models.stored import STORED_CLASSES
 from wearline.operators.assembly import assemble_telemetry
 from wearline.operators.cleaning import clean_readings
 from wearline.operators.features import engineer_features
+from wearline.operators.splits import N_FOLDS
 from wearline.plans.features import feature_engineering_job
 from wearline.plans.ingest import LIVE_TABLES
 from wearline.sources.folders import child, materialize, output_folder, scratch_folder, write_document
 from wearline.sources.readers import has_table, read_table, read_tables
+from wearline.sources.release import Release
 from wearline.sources.writers import write_table
 
 # For machines without a wear probe, with a fifth of the units held out.
 WITHOUT_WEAR = Design((S.WEAR, S.WEAR_RATE, S.WEAR_ACCELERATION), test_share=0.2, seed=7)
 
+# The smallest models that the two searches can draw, at their highest learning rate.
+EXPORTED_RUL = Settings(200, max_depth=3, learning_rate=0.1, row_fraction=0.8, feature_fraction=0.8, min_leaf_rows=5)
+EXPORTED_STATE = Settings(200, max_depth=3, learning_rate=0.1, row_fraction=0.8, feature_fraction=1.0)
+
 HALF_MONTHLY_CUTOFFS = (date(2025, 3, 16), date(2025, 4, 1), date(2025, 4, 16))
 
 
@@ -54,6 +72,27 @@ def state_parameter_search(
     return _search(spark, data_dir, output_dir, STATE_SEARCH, budget)
 
 
+def resumable_tuning_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = FULL_BUDGET
+) -> DataFrame:
+    """A recovery drill for tuning: stop both searches halfway, resume them, and publish the winners from the store.
+
+    The three runs learn of each other's trials only through the output folder. The last fits nothing but the two
+    winners, and writes the models and the report of ``model_report_job``. Returns every stored trial, with the
+    ``run_no`` that stored it.
+    """
+    folder, experiment = output_folder(spark, output_dir), _experiment(spark, data_dir)
+    searches = run_together(spark, [partial(experiment.search, x, budget, folder) for x in (RUL_SEARCH, STATE_SEARCH)])
+
+    def stop_and_resume(stored: StoredSearch) -> DataFrame:
+        stored.run(max_trials=len(stored.search.candidates(budget)) * N_FOLDS // 2)
+        return stored.finish().trial_table(spark)
+
+    life, state = run_together(spark, [partial(stop_and_resume, stored) for stored in searches])
+    publish_report(experiment, budget, folder, child(folder, "model_report"))
+    return life.unionByName(state)
+
+
 def rul_training_job(
     spark: SparkSession,
     data_dir: str,
@@ -66,7 +105,7 @@ def rul_training_job(
     Writes ``rul_model``, the predictions as ``rul_test``, and errors and settings as ``rul_metrics.json``.
     """
     folder = output_folder(spark, output_dir)
-    return publish_model(_experiment(spark, data_dir, design), RUL_SEARCH, budget, folder).predictions
+    return publish_model(_experiment(spark, data_dir, design), RUL_SEARCH, budget, folder)
 
 
 def state_training_job(
@@ -82,7 +121,7 @@ def state_training_job(
     ``state_metrics.json``. The states are limits on wear, which is a feature, so expect near-perfect scores.
     """
     folder = output_folder(spark, output_dir)
-    return publish_model(_experiment(spark, data_dir, design), STATE_SEARCH, budget, folder).predictions
+    return publish_model(_experiment(spark, data_dir, design), STATE_SEARCH, budget, folder)
 
 
 def model_report_job(
@@ -125,6 +164,80 @@ def feature_table_training_job(
     return predicted.select(*S.READING_KEY, S.RUL, S.STATE, "predicted_rul", "predicted_state")
 
 
+def all_columns_training_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    design: Design = Design(),
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Train both models on telemetry with columns of your own, and explain the life predictions for unseen units.
+
+    Every numeric column is a feature unless it would leak a label. Writes the feature table, the choice of features,
+    both models and the predictions to ``all_columns``.
+    """
+    telemetry = read_table(spark, data_dir, "telemetry", keep_extra=True)
+    return train_on_all_columns(telemetry, child(output_folder(spark, output_dir), "all_columns"), design, settings)
+
+
+def model_export_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rul_settings: Settings = EXPORTED_RUL,
+    state_settings: Settings = EXPORTED_STATE,
+) -> DataFrame:
+    """Train both models at full size on the 12 raw signals, and export them in place of a supplier's.
+
+    Raw signals need no history, so the models can score each live message as it arrives. Writes and returns
+    ``model_leaves.parquet`` once it has scored all test readings like the fitted models, and their settings to
+    ``model_leaves.json``. Pass the output folder to a stored-model job as its ``model_dir``. Labels other than the
+    three wear states count as missing, and a model without labelled rows has no leaves.
+    """
+    telemetry = read_table(spark, data_dir, "telemetry")
+    known_state = F.when(F.col(S.STATE).isin(*STORED_CLASSES), F.col(S.STATE))
+    experiment = Experiment.of(clean_readings(telemetry).withColumn(S.STATE, known_state), telemetry)
+
+    def fit(kind: type[BoostedModel], settings: Settings) -> BoostedModel | None:
+        training = experiment.training_set(kind)
+        return kind.fit_on(training, settings) if training.n_rows else None
+
+    models = run_together(spark, [partial(fit, RulModel, rul_settings), partial(fit, StateModel, state_settings)])
+    return export_models(list(filter(None, models)), experiment.test, output_folder(spark, output_dir))
+
+
+def state_probability_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    design: Design = Design(),
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Give every reading of the held-out units a probability for each wear state, so tools can be ranked by risk.
+
+    Writes ``state_probability_model``, the result as ``state_probabilities``, and log loss, Brier score, accuracy and
+    macro F1 as ``state_probability_metrics.json``.
+    """
+    return publish_probabilities(_experiment(spark, data_dir, design), settings, output_folder(spark, output_dir))
+
+
+def ml_pipeline_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Fit one Spark ML pipeline from raw telemetry to both predictions, and apply it, reloaded, to the live fleet.
+
+    ``PipelineModel.load`` reads the written ``fleet_pipeline``, so a serving job cannot come to compute its features
+    otherwise than training did.
+    """
+    telemetry, *live_tables = read_tables(spark, data_dir, "telemetry", *LIVE_TABLES)
+    stages = [FeatureEngineer(), RulRegressor(**asdict(settings)), StateClassifier(**asdict(settings))]
+    path = child(output_folder(spark, output_dir), "fleet_pipeline")
+    with Release(spark) as release:
+        Pipeline(stages=stages).fit(telemetry).save(release.draft(path))
+    forecast = PipelineModel.load(path).transform(materialize(assemble_telemetry(*live_tables)))
+    return forecast.drop(*S.MODEL_FEATURES)
+
+
 def forward_validation_job(
     spark: SparkSession,
     data_dir: str,
@@ -196,9 +309,9 @@ def _experiment(spark: SparkSession, data_dir: str, design: Design = Design()) -
 
 
 def _search(spark: SparkSession, data_dir: str, output_dir: str | None, search: Search, budget: Budget) -> DataFrame:
-    result = _experiment(spark, data_dir).tune(search, budget)
-    path = child(output_folder(spark, output_dir), f"{search.name}_search_budget.json")
-    write_document(spark, path, result.budget_used())
+    folder = output_folder(spark, output_dir)
+    result = _experiment(spark, data_dir).search(search, budget, folder).finish()
+    write_document(spark, child(folder, f"{search.model.name}_search_budget.json"), search.spending(budget))
     return result.table(spark)
 
 

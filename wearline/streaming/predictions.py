@@ -12,7 +12,7 @@ from wearline.operators.assembly import attach_conditions, has_reading_key
 from wearline.operators.cleaning import drop_copies, floor_sensors
 from wearline.operators.metrics import error_figures, usable_predictions
 from wearline.sources.folders import child, output_folder
-from wearline.sources.readers import read_tables
+from wearline.sources.readers import read_with_models
 from wearline.sources.stored import AppendTable, KeyedTable
 from wearline.sources.streams import table_stream
 from wearline.streaming.runtime import Sink, StreamJob, held
@@ -45,10 +45,12 @@ def monitor_errors(log: DataFrame, folder: str, days: int = 7) -> StreamJob:
     return StreamJob(folder, windows, [Sink("windows", errors, windows.upsert, "update")])
 
 
-def stream_rul_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_rul_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Attach the job setup to every arriving message and predict its remaining life with the stored model."""
     folder = child(output_folder(spark, output_dir), "live_scores")
-    jobs, leaves = read_tables(spark, data_dir, "cutting_jobs", "model_leaves")
+    jobs, leaves = read_with_models(spark, data_dir, model_dir, "cutting_jobs")
     feed = table_stream(spark, data_dir, "sensor_feed", folder)
     return score_messages(feed, jobs, stored_rul_model(leaves), folder).catch_up()
 
