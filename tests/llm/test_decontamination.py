@@ -1,6 +1,8 @@
 """Benchmark questions are found as they are and with other values, and nothing else is."""
 
+import itertools
 import random
+import re
 
 from tests.llm.corpus import ODD_TEXTS, bag, documents, prose
 from tests.support import assert_matches_sql
@@ -34,8 +36,9 @@ def test_copies_and_consistent_variants_match(spark):
         QUESTION.format("Chen", "7 kg", "Chen", "2 kg", "Chen"): None,
         QUESTION.format("Chen", "7 grams", "Dara", "2 miles", "Chen"): None,
         " ".join(ASKED.split()[16:26]): None,
-        "Which river flows through Cairo?": (2, False),
-        "Yes": None,
+        "which river flows through paris": (2, True),
+        "Which river flows through Cairo?": None,
+        "Yes": (3, True),
         "4 8 15 16 23 42 108 4 8 15 16": (6, True),
         "1 2 3 4 5 6 7 1 2 3 4": None,
         "An item that has no number of its own.": (None, True),
@@ -60,8 +63,88 @@ def test_windows_of_mostly_values_veto_only_if_their_slots_disagree(spark):
     ]
 
     matches = benchmark_matches(documents(spark, rows), benchmark(spark, items))
-    # The last three numbers of the row lie only in windows with too few words, which cover nothing.
-    assert bag(matches) == {(1, 1, 1.0, False): 1, (2, 2, 21 / 24, False): 1}
+    assert bag(matches) == {(1, 1, 1.0, False): 1, (2, 2, 1.0, False): 1}
+
+
+def test_short_items_count_while_they_are_rare(spark):
+    convert, root = "Convert {} kilometers to meters.", "What is the square root of {}?"
+    items = [(1, convert.format(5)), (2, root.format(16)), (3, "Thank you"), (4, "Quokka")]
+    rare = [*[convert.format(9)] * 20, *[convert.format(5)] * 20, root.format(16), "a quokka"]
+    common = [*map(root.format, range(5)), *(f"thank you {number}" for number in range(5))]
+
+    matches = benchmark_matches(documents(spark, enumerate(rare + common)), benchmark(spark, items))
+    assert [row.item_id for row in sorted(matches.collect())] == [1] * 40 + [2, 4]
+
+
+PEOPLE = {"John": "he his him", "Omar": "he his him", "Mary": "she her her", "Ines": "she her her"}
+UNITS = ["grams", "pounds", "liters", "cups"]
+SLOTS = {
+    **dict.fromkeys(PEOPLE, "name"),
+    **dict.fromkeys(UNITS, "unit"),
+    **dict.fromkeys(" ".join(PEOPLE.values()).split(), "pronoun"),
+    **dict.fromkeys(map(str, range(100)), "number"),
+}
+
+
+def plain_match(item, text):
+    """The best coverage and whether it is verbatim, from comparing all windows of item and text."""
+    asked, given = (re.findall(r"\w+", words) for words in (item, text))
+    templates = [[SLOTS.get(word, word) for word in words] for words in (asked, given)]
+
+    def echo(words, at):
+        return next((back for back in range(1, at + 1) if words[at - back] == words[at]), 0)
+
+    def slot_agrees(here, there, names_are_words):
+        mine, theirs, kind = echo(asked, here), echo(given, there), SLOTS.get(asked[here])
+        if kind == "name" and names_are_words:
+            return asked[here] == given[there]
+        if kind == "name":
+            return theirs == mine if mine else not 0 < theirs <= here
+        return kind in (None, "pronoun") or not mine or 0 < theirs <= mine
+
+    def agrees(here, there):
+        return any(all(slot_agrees(here + x, there + x, as_words) for x in range(8)) for as_words in (False, True))
+
+    windows = [
+        (there - here, here, asked[here : here + 8] == given[there : there + 8], agrees(here, there))
+        for here, there in itertools.product(range(len(asked) - 7), range(len(given) - 7))
+        if templates[0][here : here + 8] == templates[1][there : there + 8]
+    ]
+    found = []
+    for first in {window[0] for window in windows}:
+        aligned = [(here, same, same or agreed) for shift, here, same, agreed in windows if 0 <= shift - first <= 8]
+        copied, covered = ({window[0] + x for window in aligned if window[at] for x in range(8)} for at in (1, 2))
+        consistent = {window[0] for window in aligned} == {window[0] for window in aligned if window[2]}
+        if len(copied) >= min(13, 0.6 * len(asked)) or (consistent and len(covered) >= 0.6 * len(asked)):
+            found.append((len(covered) / len(asked), copied == covered))
+    return max(found, default=None)
+
+
+def test_generated_variants_are_found_as_by_comparing_all_windows(spark):
+    rng = random.Random(15)
+
+    def filled(question):
+        (first, second), (unit,) = rng.sample(sorted(PEOPLE), 2), rng.sample(UNITS, 1)
+        return question.format(first, second, *PEOPLE[first].split(), unit, *rng.sample(range(100), 3))
+
+    def interrupted(text, words):
+        tokens = text.split()
+        return " ".join([*tokens[: len(tokens) // 2], prose(rng, words), *tokens[len(tokens) // 2 :]])
+
+    slots = [0, 0, 1, 2, 3, 4, 5, 5, 6, 7, 8]
+    questions = [" ".join(f"{prose(rng, rng.randint(1, 3))} {{{x}}}" for x in rng.sample(slots, 11)) for _ in range(12)]
+    items = list(enumerate(map(filled, questions)))
+    variants = [filled(question) for question in questions * 3]
+    scattered = [interrupted(filled(question), 300) for question in questions]
+    others = [interrupted(text, rng.randint(1, 12)) for text in (*variants[:12], *dict(items).values())]
+    others += [filled(question.replace("{0}", "{1}", 1)) for question in questions]
+    rows = [(at, f"{prose(rng, 9)} {text} {prose(rng, 9)}") for at, text in enumerate(variants + scattered + others)]
+
+    matches = benchmark_matches(documents(spark, rows), benchmark(spark, items)).collect()
+    found = {(row.doc_id, row.item_id): (row.coverage, row.verbatim) for row in matches}
+    compared = {(doc[0], item[0]): plain_match(item[1], doc[1]) for doc, item in itertools.product(rows, items)}
+    assert found == {pair: match for pair, match in compared.items() if match}
+    assert [pair for pair in sorted(found) if pair[0] < 48] == [(at, at % 12) for at in range(36)]
 
 
 def test_odd_rows_and_a_hot_item(spark):

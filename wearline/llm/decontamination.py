@@ -1,8 +1,9 @@
 """Benchmark questions in training texts, also where their numbers, names or units were exchanged.
 
-Texts are read as lower-case words and numbers, without punctuation. In the *template* of a text, numbers, names and
-units are replaced by a placeholder of their type, and windows of templates are joined by hash. A name is a capitalised
-word, so every window also has a second template that leaves names alone; it finds copies whose case was changed.
+Texts are read as lower-case words and numbers, without punctuation. In the *template* of a text, numbers, names,
+pronouns and units are replaced by a placeholder of their type, and windows of templates are joined by hash. A name is a
+capitalised word, so every window also has a second template that leaves names alone; it finds copies whose case was
+changed. Windows count together only if they lie in the text as they do in the question.
 
 A common template is not yet a common question. The slots must also be filled consistently: where the question repeats
 a value the text must repeat one too, and names that differ must still differ. To check that, each token records how
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 import functools
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,7 +26,7 @@ import pyarrow as pa
 import regex
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline.llm.arrays import lists, mix, offsets_of, ranges, sized_batches, window_hashes
@@ -37,9 +38,13 @@ WINDOWS_PER_BATCH = 1 << 16
 SIEVE_BITS_PER_WINDOW = 1024
 MAX_SIEVE_BITS = 1 << 28
 
-# The type of a token is in the two lowest bits of its hash.
-WORD, NAME, NUMBER, UNIT = range(4)
-_PLACEHOLDERS = mix(np.arange(1, 5, dtype=np.uint64))
+# The type of a token is in the lowest bits of its hash.
+WORD, NAME, NUMBER, UNIT, PRONOUN = range(5)
+_TYPE_BITS = 3
+_PLACEHOLDERS = mix(np.arange(1, 6, dtype=np.uint64))
+
+# The ways to read a text as a template: which of its tokens are slots.
+ALL_SLOTS, NAMES_AS_WORDS, NO_SLOTS = range(3)
 
 _TOKEN = regex.compile(r"\p{N}+(?:[.,]\p{N}+)*|[\p{L}\p{M}]+|[\p{Sc}%°]")
 
@@ -58,43 +63,56 @@ _OTHER_UNITS = """
     inch inches foot feet yen percent celsius fahrenheit kelvin
     mm cm m km ft yd mi mg g kg oz lb lbs ml l sec min h hr hrs mph kph kw kwh usd eur gbp inr % ° $ € £ ¥ ₹
 """
+# The pronouns that change with the person whom a question is about.
+_PRONOUNS = "he him his himself she her hers herself they them their theirs themselves"
 # Words that often open an English sentence, and are no names although they then have a capital.
 _OPENERS = """
-    a an the this that these those each every all some there i he she it we you they his her its their my our your
+    a an the this that these those each every all some there i it we you its my our your
     how what when where which who why if then and but or so after before in on at for from to of by with as
     is are was were do does did can find compute calculate determine suppose let given
 """
 _TYPES = {
     **dict.fromkeys(_OPENERS.split(), WORD),
+    **dict.fromkeys(_PRONOUNS.split(), PRONOUN),
     **dict.fromkeys(_NUMBERS.split(), NUMBER),
     **dict.fromkeys([noun + ending for noun in _UNIT_NOUNS.split() for ending in ("", "s")], UNIT),
     **dict.fromkeys(_OTHER_UNITS.split(), UNIT),
 }
 
-_WINDOWS = "id long, tokens long, position long, template long, wording long, types array<byte>, echoes array<int>"
+_WINDOWS = (
+    "id long, tokens long, position long, reading long, template long, wording long, types array<byte>, "
+    "echoes array<int>"
+)
 
 
 @dataclass(frozen=True)
 class MatchRule:
     """When a text holds a benchmark item.
 
-    Either windows of ``window`` tokens with the same wording cover ``verbatim_tokens`` tokens of the item, or
-    consistently filled windows cover ``min_coverage`` of it and no window contradicts them. A shorter item is one
-    window. A template says too little to count unless ``min_words`` of its tokens are no placeholders; such a window
-    covers tokens by its wording only, and contradicts only if its slots disagree. An item with fewer tokens than that
-    matches nothing.
+    An *alignment* is a set of matching windows of ``window`` tokens whose shifts from item to text differ by at most
+    ``drift`` tokens; a shorter item is one window. It is a *copy* if windows with the same wording cover
+    ``verbatim_tokens`` tokens, or ``min_coverage`` of the item. It is a *variant* if consistently filled windows cover
+    that share, hold a word that is no slot, and no window of the alignment contradicts them. An item of fewer than
+    ``verbatim_tokens`` tokens without a number has no variants: with another name it asks for another fact.
+
+    A copy of up to ``idiom_tokens`` tokens, or a variant that shares up to ``formula_words`` words with its item, may
+    be everyday language. It counts only while it is rare: fewer than ``commonplace`` documents hold such a copy, or
+    the corpus fills the template in fewer than so many ways.
     """
 
     window: int = 8
     verbatim_tokens: int = 13
     min_coverage: float = 0.6
-    min_words: int = 3
+    drift: int = 8
+    idiom_tokens: int = 3
+    formula_words: int = 7
+    commonplace: int = 5
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
     """One row per document and benchmark item (``item_id``, ``text``) that it holds.
 
-    ``coverage`` is the share of the item that was found, and ``verbatim`` whether all of that had the same wording.
+    ``coverage`` is the share of the item in the best alignment, and ``verbatim`` whether all of that had its wording.
     Items with the same text are reported under their smallest id, which is null only if all their ids are. Null and
     empty texts match nothing on either side; long ones are searched whole. Documents with equal ids, null included,
     count as one.
@@ -103,36 +121,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = M
     items = items.agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
     items = stage(items.withColumn("id", F.monotonically_increasing_id()))
     asked = stage(map_batches(items, partial(_item_windows, rule=rule), _WINDOWS))
-    widths = asked.groupBy(F.size("types")).count().collect()
-    sieve = docs.sparkSession.sparkContext.broadcast(_sieve(asked, sum(count for _, count in widths)))
-    search = partial(_document_windows, widths=[width for width, _ in widths], sieve=sieve)
-    found = map_batches(id_and_text(docs).withColumnRenamed("doc_id", "id"), search, _WINDOWS)
-    own = [F.col("wording").alias("doc_wording"), F.col("echoes").alias("doc_echoes")]
-    found = stage(found.select(F.col("id").alias("doc_id"), "template", *own))
-
-    same = F.col("wording") == F.col("doc_wording")
-    says_enough = F.size(F.filter("types", lambda kind: kind == WORD)) >= rule.min_words
-    pairs = salted_join(found, asked, "template", "doc_id").withColumn("agrees", same | _slots_agree())
-    places = pairs.groupBy("doc_id", "id", "tokens", "position").agg(
-        F.max(same).alias("verbatim"),
-        F.max(same | (F.col("agrees") & says_enough)).alias("covers"),
-        F.max("agrees").alias("consistent"),
-    )
-    width = F.least(F.lit(rule.window), F.col("tokens"))
-    overlaps = places.groupBy("doc_id", "id", "tokens").agg(
-        _covered_tokens(F.col("verbatim"), width).alias("copied"),
-        _covered_tokens(F.col("covers"), width).alias("covered"),
-        F.min("consistent").alias("consistent"),
-    )
-    needed = rule.min_coverage * F.col("tokens")
-    is_copy = F.col("copied") >= F.least(F.lit(rule.verbatim_tokens), needed)
-    matches = overlaps.where(is_copy | (F.col("consistent") & (F.col("covered") >= needed)))
-    return salted_join(stage(matches), items.select("id", "item_id"), "id", "doc_id").select(
-        "doc_id",
-        "item_id",
-        (F.col("covered") / F.col("tokens")).alias("coverage"),
-        (F.col("copied") == F.col("covered")).alias("verbatim"),
-    )
+    matches = stage(_best_alignments(salted_join(_search(docs, asked), asked, "template", "doc_id"), rule))
+
+    uses = matches.where(~F.col("telling")).select("id", "verbatim", "use").distinct()
+    common = uses.groupBy("id", "verbatim").count().where(F.col("count") >= rule.commonplace)
+    common = common.groupBy("id").agg(F.collect_set("verbatim").alias("common"))
+    facts = items.select("id", "item_id").join(common, "id", "left")
+    is_everyday = ~F.col("telling") & F.array_contains("common", F.col("verbatim")).eqNullSafe(True)
+    judged = salted_join(matches, facts, "id", "doc_id")
+    return judged.where(~is_everyday).select("doc_id", "item_id", "coverage", "verbatim")
 
 
 def contamination_by_document(docs: DataFrame, matches: DataFrame) -> DataFrame:
@@ -165,21 +162,31 @@ class _Tokens:
     @classmethod
     def of(cls, texts: pa.RecordBatch) -> _Tokens:
         tokens, offsets = _token_memo()(texts["text"])
-        return cls(texts["id"], tokens >> np.uint64(2), tokens.astype(np.int8) & 3, offsets)
-
-    def readings(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The slot types and the template: with names as slots, and with names as words."""
-        for types in (self.types, self.types * (self.types != NAME)):
-            template, slots = self.words.copy(), np.flatnonzero(types != WORD)
-            template[slots] = _PLACEHOLDERS[types[slots]]
-            yield types, template
-
-    def windows(self, types: np.ndarray, templates: np.ndarray, starts: np.ndarray, width: int) -> Batches:
+        return cls(texts["id"], tokens >> _TYPE_BITS, tokens.astype(np.int8) & (1 << _TYPE_BITS) - 1, offsets)
+
+    def count(self, kind: int) -> np.ndarray:
+        """How many tokens of a type each text has."""
+        return np.diff(offsets_of(self.types == kind)[self.offsets])
+
+    def slot_types(self, reading: int) -> np.ndarray:
+        """The type of each token, with ``WORD`` for all that are no slots in this reading."""
+        if reading == NAMES_AS_WORDS:
+            return self.types * (self.types != NAME)
+        return self.types if reading == ALL_SLOTS else np.zeros_like(self.types)
+
+    def template(self, reading: int) -> np.ndarray:
+        """The words, with placeholders in the slots."""
+        types = self.slot_types(reading)
+        template, slots = self.words.copy(), np.flatnonzero(types != WORD)
+        template[slots] = _PLACEHOLDERS[types[slots]]
+        return template
+
+    def windows(self, reading: int, templates: np.ndarray, starts: np.ndarray, width: int) -> Batches:
         """Describe the windows at ``starts``, except for those that run past the end of their text."""
         rows = np.searchsorted(self.offsets, starts, "right") - 1
         whole = starts + width <= self.offsets[rows + 1]
         starts, rows = starts[whole], rows[whole]
-        echoes = self._echoes(np.unique(rows))
+        types, echoes = self.slot_types(reading), self._echoes(np.unique(rows))
         for first in range(0, len(starts), WINDOWS_PER_BATCH):
             start, row = starts[first : first + WINDOWS_PER_BATCH], rows[first : first + WINDOWS_PER_BATCH]
             tokens, offsets = (start[:, None] + np.arange(width)).ravel(), width * np.arange(len(start) + 1)
@@ -188,6 +195,7 @@ class _Tokens:
                     "id": self.ids.take(row),
                     "tokens": self.offsets[row + 1] - self.offsets[row],
                     "position": start - self.offsets[row],
+                    "reading": np.full(len(start), reading),
                     "template": templates[start].view(np.int64),
                     "wording": window_hashes(self.words[tokens], width).view(np.int64)[::width],
                     "types": lists(types[tokens], offsets),
@@ -219,7 +227,7 @@ def _typed_tokens(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         _TYPES.get(lower, NUMBER if token[0].isdigit() else NAME if token[0].isupper() else WORD)
         for token, lower in zip(tokens, folded)
     ]
-    return hashes << np.uint64(2) | np.array(types, np.uint64), np.fromiter(map(len, found), np.int64)
+    return hashes << _TYPE_BITS | np.array(types, np.uint64), np.fromiter(map(len, found), np.int64)
 
 
 def _item_windows(batches: Batches, rule: MatchRule) -> Batches:
@@ -227,10 +235,25 @@ def _item_windows(batches: Batches, rule: MatchRule) -> Batches:
         tokens = _Tokens.of(items)
         lengths = np.diff(tokens.offsets)
         widths = np.minimum(lengths, rule.window)
-        for width in np.unique(widths[widths >= max(1, rule.min_words)]).tolist():
-            starts = ranges(tokens.offsets[:-1][widths == width], lengths[widths == width] - width + 1)
-            for types, template in tokens.readings():
-                yield from tokens.windows(types, window_hashes(template, width), starts, width)
+        has_variants = (tokens.count(WORD) > 0) & ((tokens.count(NUMBER) > 0) | (lengths >= rule.verbatim_tokens))
+        for reading in (ALL_SLOTS, NAMES_AS_WORDS, NO_SLOTS):
+            template, is_read = tokens.template(reading), (has_variants != (reading == NO_SLOTS)) & (lengths > 0)
+            for width in np.unique(widths[is_read]).tolist():
+                chosen = is_read & (widths == width)
+                starts = ranges(tokens.offsets[:-1][chosen], lengths[chosen] - width + 1)
+                yield from tokens.windows(reading, window_hashes(template, width), starts, width)
+
+
+def _search(docs: DataFrame, asked: DataFrame) -> DataFrame:
+    """The windows of the texts that may be among those ``asked``, in the readings and widths that these have."""
+    shapes, widths = asked.groupBy("reading", F.size("types")).count().collect(), {}
+    for reading, width, _ in shapes:
+        widths.setdefault(reading, []).append(width)
+    sieve = docs.sparkSession.sparkContext.broadcast(_sieve(asked, sum(count for *_, count in shapes)))
+    texts = id_and_text(docs).withColumnRenamed("doc_id", "id")
+    found = map_batches(texts, partial(_document_windows, widths=widths, sieve=sieve), _WINDOWS)
+    own = [F.col(name).alias(f"doc_{name}") for name in ("id", "position", "wording", "echoes")]
+    return stage(found.select("template", *own))
 
 
 def _sieve(windows: DataFrame, count: int) -> np.ndarray:
@@ -244,15 +267,54 @@ def _sieve(windows: DataFrame, count: int) -> np.ndarray:
     return table.view(np.uint8)
 
 
-def _document_windows(batches: Batches, widths: Sequence[int], sieve: Broadcast[np.ndarray]) -> Batches:
+def _document_windows(batches: Batches, widths: Mapping[int, Sequence[int]], sieve: Broadcast[np.ndarray]) -> Batches:
     table = sieve.value
     for docs in sized_batches(batches, TEXT_PER_BATCH):
         tokens = _Tokens.of(docs)
-        for (types, template), width in itertools.product(tokens.readings(), widths):
-            templates = window_hashes(template, width)
-            bits = templates.view(np.int64) & (8 * len(table) - 1)
-            passed = table.take(bits >> 3) >> (bits.astype(np.uint8) & 7) & 1
-            yield from tokens.windows(types, templates, np.flatnonzero(passed.view(bool)), width)
+        for reading, own_widths in widths.items():
+            template = tokens.template(reading)
+            for width in own_widths:
+                templates = window_hashes(template, width)
+                bits = templates.view(np.int64) & (8 * len(table) - 1)
+                passed = table.take(bits >> 3) >> (bits.astype(np.uint8) & 7) & 1
+                yield from tokens.windows(reading, templates, np.flatnonzero(passed.view(bool)), width)
+
+
+def _best_alignments(pairs: DataFrame, rule: MatchRule) -> DataFrame:
+    """Per document and item, the best alignment of their matching windows that is a copy or a variant.
+
+    It is ``telling`` if it counts however common it is. If not, its ``use`` tells it from others of its item.
+    """
+    same, shift = F.col("wording") == F.col("doc_wording"), F.col("doc_position") - F.col("position")
+    window = F.struct("position", "types", same.alias("same"), (same | _slots_agree()).alias("agrees"))
+    shifts = pairs.groupBy("doc_id", "id", "tokens", shift.alias("shift")).agg(
+        F.collect_set(window).alias("windows"), F.min(F.when(~same, F.col("doc_wording"))).alias("filling")
+    )
+    nearby = Window.partitionBy("doc_id", "id").orderBy("shift").rangeBetween(0, rule.drift)
+    aligned = shifts.withColumns(
+        {"windows": F.flatten(F.collect_list("windows").over(nearby)), "filling": F.min("filling").over(nearby)}
+    )
+    agreeing = F.filter("windows", lambda window: window["agrees"])
+    measured = aligned.withColumns(
+        {
+            "copied": _covered_tokens(F.filter("windows", lambda window: window["same"])),
+            "covered": _covered_tokens(agreeing),
+            "shared_words": _covered_tokens(agreeing, only=WORD),
+            "consistent": F.size(F.array_except("windows.position", agreeing["position"])) == 0,
+        }
+    )
+    copied, covered, shared_words = F.col("copied"), F.col("covered"), F.col("shared_words")
+    needed = rule.min_coverage * F.col("tokens")
+    is_copy = copied >= F.least(F.lit(rule.verbatim_tokens), needed)
+    is_variant = F.col("consistent") & (covered >= needed) & (shared_words > 0)
+    match = F.struct(
+        ((is_copy & (copied > rule.idiom_tokens)) | (shared_words > rule.formula_words)).alias("telling"),
+        (covered / F.col("tokens")).alias("coverage"),
+        (copied == covered).alias("verbatim"),
+        F.when(copied == covered, F.col("doc_id")).otherwise(F.col("filling")).alias("use"),
+    )
+    best = measured.groupBy("doc_id", "id").agg(F.max(F.when(is_copy | is_variant, match)).alias("best"))
+    return best.where(F.isnotnull("best")).select("doc_id", "id", "best.*")
 
 
 def _slots_agree() -> Column:
@@ -264,17 +326,17 @@ def _slots_agree() -> Column:
         as_name = F.when(asked > 0, given == asked).otherwise(is_new)
         # Different numbers or units may happen to become equal.
         as_value = (asked == 0) | given.between(1, asked)
-        return (kind == WORD) | F.when(kind == NAME, as_name).otherwise(as_value)
+        # Pronouns follow no fixed pattern: 'her' stands for both 'him' and 'his'.
+        return kind.isin(WORD, PRONOUN) | F.when(kind == NAME, as_name).otherwise(as_value)
 
     return ~F.array_contains(F.transform("types", agrees), False)
 
 
-def _covered_tokens(counts: Column, width: Column) -> Column:
-    """How many of an item's tokens lie in the windows for which ``counts`` holds."""
+def _covered_tokens(windows: Column, only: int | None = None) -> Column:
+    """How many of an item's tokens, or of those of one type, lie in an array of its windows."""
 
-    def extend(done: Column, start: Column) -> Column:
-        gained = start + width - F.greatest(start, done["end"])
-        return F.struct((done["tokens"] + gained).alias("tokens"), (start + width).alias("end"))
+    def positions(window: Column) -> Column:
+        every = F.sequence(window["position"], window["position"] + F.size(window["types"]) - 1)
+        return every if only is None else F.filter(every, lambda _, at: window["types"][at] == only)
 
-    starts, zero = F.sort_array(F.collect_list(F.when(counts, F.col("position")))), F.lit(0).cast("long")
-    return F.aggregate(starts, F.struct(zero.alias("tokens"), zero.alias("end")), extend)["tokens"]
+    return F.size(F.array_distinct(F.flatten(F.transform(windows, positions))))
