@@ -2,20 +2,31 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
-# A template is a notice that names a licence, the opening words that its variants share, or its whole text.
-NOTICE, OPENING, TEXT = "notice", "opening", "text"
+# A template is a notice that names a licence, its title, the opening words that its variants share, or its whole text.
+NOTICE, TITLE, OPENING, TEXT = "notice", "title", "opening", "text"
 
 
 @dataclass(frozen=True)
 class Template:
-    """One wording of a licence's notice. Within a ``family``, only the best matching licences are reported."""
+    """One wording of a licence.
+
+    The licences of a ``family`` differ in a few words, which a match may well lack. ``marks`` are those words, as
+    phrases no longer than a shingle. A match without all of them is reported as the family alone.
+    """
 
     license: str
     family: str
     text: str
     kind: str = NOTICE
+    marks: tuple[str, ...] = ()
+
+
+def _versioned(license: str, family: str, text: str, kind: str = NOTICE) -> Template:
+    """A template that is marked by its version number and, for a GNU licence, by the word that says which."""
+    return Template(license, family, text, kind, tuple(re.findall(r"GNU \w+|\b\d+(?:\.\d+)?", text)))
 
 
 # Licence, by its SPDX identifier; family; the name by which short notices call it.
@@ -95,6 +106,7 @@ _BSD_TWO_CLAUSES = (
     "conditions and the following disclaimer in the documentation and/or other materials provided with the "
     "distribution."
 )
+_BSD_START = f"{_BSD_OPENING} {_BSD_TWO_CLAUSES}"
 _BSD_THIRD_CLAUSE = (
     "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
     "products derived from this software without specific prior written permission."
@@ -114,8 +126,8 @@ _BSD_DISCLAIMER = (
 _TERMS = (
     Template("MIT", "MIT", f"{_MIT_OPENING} {_MIT_REST}", TEXT),
     Template("ISC", "ISC", f"{_ISC_OPENING} {_ISC_REST}", TEXT),
-    Template("BSD-2-Clause", "BSD", f"{_BSD_OPENING} {_BSD_TWO_CLAUSES} {_BSD_DISCLAIMER}", TEXT),
-    Template("BSD-3-Clause", "BSD", f"{_BSD_OPENING} {_BSD_TWO_CLAUSES} {_BSD_THIRD_CLAUSE} {_BSD_DISCLAIMER}", TEXT),
+    Template("BSD-2-Clause", "BSD", f"{_BSD_START} {_BSD_DISCLAIMER}", TEXT, ("distribution. THIS",)),
+    Template("BSD-3-Clause", "BSD", f"{_BSD_START} {_BSD_THIRD_CLAUSE} {_BSD_DISCLAIMER}", TEXT, ("endorse",)),
     Template("MIT-style", "MIT", _MIT_OPENING, OPENING),
     Template("ISC-style", "ISC", _ISC_OPENING, OPENING),
     Template("BSD", "BSD", _BSD_OPENING, OPENING),
@@ -123,13 +135,13 @@ _TERMS = (
 
 # The sentences by which standard headers state their licence.
 _HEADERS = (
-    Template(
+    _versioned(
         "Apache-2.0",
         "Apache",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at",
     ),
-    Template(
+    _versioned(
         "MPL-2.0", "Mozilla", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
     ),
     Template("Unlicense", "Unlicense", "This is free and unencumbered software released into the public domain."),
@@ -137,11 +149,12 @@ _HEADERS = (
 )
 
 TEMPLATES = (
-    *(Template(license, family, f"under {name}") for license, family, name in _NAMES),
-    *(Template(license, family, f"SPDX-License-Identifier: {license}") for license, family, _ in _NAMES),
-    *(Template(f"CC-{short}-4.0", "CC", f"CC {short} 4.0") for short, _ in _COMMONS),
-    *(Template(f"CC-{short}-4.0", "CC", f"Creative Commons {long} 4.0") for short, long in _COMMONS),
-    *(Template(license, "GNU", _GNU_HEADER.format(title, version)) for license, title, version in _GNU),
+    *(_versioned(license, family, f"under {name}") for license, family, name in _NAMES),
+    *(_versioned(license, family, name.removeprefix("the "), TITLE) for license, family, name in _NAMES),
+    *(_versioned(license, family, f"SPDX-License-Identifier: {license}") for license, family, _ in _NAMES),
+    *(_versioned(f"CC-{short}-4.0", "CC", f"CC {short} 4.0") for short, _ in _COMMONS),
+    *(_versioned(f"CC-{short}-4.0", "CC", f"Creative Commons {long} 4.0") for short, long in _COMMONS),
+    *(_versioned(license, "GNU", _GNU_HEADER.format(title, version)) for license, title, version in _GNU),
     *_HEADERS,
     *_TERMS,
 )

@@ -5,7 +5,7 @@ into parts of half a window, so each part of a notice lies whole in some window.
 its template's shingles in place, so does one of its parts, and that bounds the part's Jaccard similarity with its
 window from below. Each part is indexed with the longest bands that still collide at that similarity, except for a
 stated miss probability. A collision only nominates a template. It matches if the passage around the window really
-contains enough of its shingles.
+contains enough of its shingles, and names its licence only if the words that mark it stand in their places.
 
 A band is made of a window's least shingles, so a window without any template shingle cannot collide and is not signed.
 """
@@ -14,19 +14,32 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
-import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from wearline.llm.license_templates import OPENING, TEMPLATES, TEXT, Template
+from wearline.llm.license_templates import OPENING, TEMPLATES, TITLE, Template
 from wearline.llm.runtime import id_and_text
+from wearline.schemas import INT, LONG, STRING, record
+from wearline.sources.readers import from_records
 
 # A larger index is joined by shuffling instead.
 MAX_BROADCAST_BANDS = 2_000_000
 
 _TOLERANCE = 1e-9
+_WORD = r"[\p{L}\p{N}]+"
+_WITHIN_LINE = r"[^\p{L}\p{N}\v]"
+
+# A mark is given by the places of the shingles that hold it.
+_CATALOGUE = record(
+    template=INT,
+    **dict.fromkeys(["license", "family", "kind"], STRING),
+    shingles=T.ArrayType(LONG),
+    marks=T.ArrayType(T.ArrayType(INT)),
+)
 
 
 @dataclass(frozen=True)
@@ -58,45 +71,37 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per document with its ``licenses``, sorted, each with the share of its best template that was found.
 
-    Of the licences of one family, such as two versions whose notices differ in a digit, only those with the greatest
-    containment are listed; ties all are. Words are runs of letters and digits, in lower case. A null or empty text
-    has no licences, and a long one is searched whole. Rows with equal ids, null included, are one document.
+    Every licence whose marks are found is listed, however many of one family. A notice of an unknown version is
+    listed as its family, and the mere opening of a text under a name of its own, unless the document also names a
+    licence of that family. A title shorter than a shingle must have its line to itself.
 
-    The whole text of a licence also holds its opening and most of a variant with a clause more or less. Those two
-    give way to the text with the most shingles found, less those missing, unless the variant is there in full too.
+    Words are runs of letters and digits, in lower case. A null or empty text has no licences, and a long one is
+    searched whole. Rows with equal ids, null included, are one document.
     """
-    match = F.struct("license", "family", "containment", "kind", "evidence").alias("match")
-    matches = _verified(docs, templates, settings).select("doc_id", match)
+    match = F.struct("license", "family", "containment", "named").alias("match")
+    matches = license_matches(docs, templates, settings).select("doc_id", match)
     rows = id_and_text(docs).select("doc_id").unionByName(matches, allowMissingColumns=True)
     found = rows.groupBy("doc_id").agg(F.sort_array(F.collect_list("match")).alias("matches"))
 
-    def stands_alone(own: Column) -> Column:
-        is_part = (own["kind"] == OPENING) | ((own["kind"] == TEXT) & (own["containment"] < 1))
-        texts = F.filter("matches", lambda x: (x["family"] == own["family"]) & (x["kind"] == TEXT))
-        return ~(is_part & F.exists(texts, lambda x: x["evidence"] > own["evidence"]))
-
-    def is_best(own: Column) -> Column:
-        return ~F.exists("matches", lambda x: (x["family"] == own["family"]) & (x["containment"] > own["containment"]))
+    def says_most(own: Column) -> Column:
+        return own["named"] | ~F.exists("matches", lambda other: (other["family"] == own["family"]) & other["named"])
 
-    found = found.withColumn("matches", F.filter("matches", stands_alone))
-    best = F.transform(F.filter("matches", is_best), lambda own: own.dropFields("family", "kind", "evidence"))
-    return found.select("doc_id", F.array_distinct(best).alias("licenses"))
+    listed = F.transform(F.filter("matches", says_most), lambda own: own.dropFields("family", "named"))
+    return found.select("doc_id", listed.alias("licenses"))
 
 
 def license_matches(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, settings: ScanSettings = ScanSettings()
 ) -> DataFrame:
-    """One row per document and verified ``license``, with its ``family`` and greatest ``containment``."""
-    matches = _verified(docs, templates, settings)
-    return matches.groupBy("doc_id", "license", "family").agg(F.max("containment").alias("containment"))
+    """One row per document and verified ``license``, with its ``family`` and greatest ``containment``.
 
-
-def _verified(docs: DataFrame, templates: Sequence[Template], settings: ScanSettings) -> DataFrame:
-    """The matches per ``kind`` of template. Their ``evidence`` is the number of shingles found less those missing."""
-    catalogue = _catalogue(docs, templates, settings)
+    ``named`` is false where the match leaves open which licence of the family it is.
+    """
+    titles = _short_titles(templates, settings)
+    catalogue = _catalogue(docs, templates, settings, titles)
     wanted = sorted({shingle for entry in catalogue for shingle in entry["shingles"]})
     spark, stride = docs.sparkSession, settings.stride
-    entries = spark.createDataFrame(pa.Table.from_pylist(catalogue))
+    entries = from_records(spark, catalogue, _CATALOGUE)
     bands = settings.hashes * sum(math.ceil(len(entry["shingles"]) / stride) for entry in catalogue)
     joinable = F.broadcast if bands <= MAX_BROADCAST_BANDS else lambda table: table
     rows_by_size = [settings.band_rows(size) for size in range(1, stride + 1)]
@@ -107,7 +112,7 @@ def _verified(docs: DataFrame, templates: Sequence[Template], settings: ScanSett
     index = parts.select("template", F.size("shingles").alias("span"), _bands(F.array(own_rows), settings)).distinct()
 
     is_wanted = _membership(wanted)
-    texts = _with_shingles(id_and_text(docs), settings, ["doc_id"], lambda shingles: F.exists(shingles, is_wanted))
+    texts = _with_shingles(id_and_text(docs), settings, titles, lambda shingles: F.exists(shingles, is_wanted))
     starts = F.filter(_window_starts(stride), lambda x: F.exists(F.slice("shingles", x + 1, 2 * stride), is_wanted))
     longest = F.lit(max(len(entry["shingles"]) for entry in catalogue))
     windows = texts.select("doc_id", F.inline(F.transform(starts, lambda first: _passage(first, longest, settings))))
@@ -117,30 +122,68 @@ def _verified(docs: DataFrame, templates: Sequence[Template], settings: ScanSett
     passage = _passage(F.col("first"), F.col("span"), settings)["shingles"]
     nominated = probes.join(joinable(index), "band").select("doc_id", "template", passage.alias("passage")).distinct()
 
-    common, size = F.size(F.array_intersect("shingles", "passage")), F.size(F.array_distinct("shingles"))
-    scores = {"containment": common / size, "evidence": 2 * common - size}
-    scored = nominated.join(joinable(entries), "template").withColumns(scores)
+    containment = F.size(F.array_intersect("shingles", "passage")) / F.size(F.array_distinct("shingles"))
+    scored = nominated.join(joinable(entries), "template").withColumn("containment", containment)
     verified = scored.where(F.col("containment") >= settings.min_containment - _TOLERANCE)
-    return verified.groupBy("doc_id", "license", "family", "kind").agg(*(F.max(name).alias(name) for name in scores))
+    license = F.when(F.col("marked"), F.col("license")).otherwise(F.col("family")).alias("license")
+    named = F.bool_or(F.col("marked") & (F.col("kind") != OPENING)).alias("named")
+    matches = verified.withColumn("marked", _has_marks()).groupBy("doc_id", license, "family")
+    return matches.agg(F.max("containment").alias("containment"), named)
+
+
+def _has_marks() -> Column:
+    """Whether the ``passage`` has all marks of a template, and about as far apart, so that they are of one notice."""
+
+    def shifts(mark: Column) -> Column:
+        def of_shingle(at: Column) -> Column:
+            return F.transform("passage", lambda shingle, there: F.when(shingle == F.col("shingles")[at], there - at))
+
+        return F.array_compact(F.flatten(F.transform(mark, of_shingle)))
 
+    def has_all_near(shift: Column) -> Column:
+        reach = F.size("shingles") / 2
+        return F.forall("marks", lambda mark: F.exists(shifts(mark), lambda own: F.abs(own - shift) < reach))
 
-def _catalogue(docs: DataFrame, templates: Sequence[Template], settings: ScanSettings) -> list[dict]:
+    return (F.size("marks") == 0) | F.exists(shifts(F.get("marks", 0)), has_all_near)
+
+
+def _words(text: str) -> list[str]:
+    return regex.findall(_WORD, text.lower())
+
+
+def _short_titles(templates: Sequence[Template], settings: ScanSettings) -> list[list[str]]:
+    titles = [_words(template.text) for template in templates if template.kind == TITLE]
+    return [words for words in titles if 0 < len(words) < settings.shingle_words]
+
+
+def _catalogue(
+    docs: DataFrame, templates: Sequence[Template], settings: ScanSettings, titles: Sequence[list[str]]
+) -> list[dict]:
     """The templates with their shingles, hashed by the same expressions as those of the texts."""
     if not templates:
         raise ValueError("A scan needs at least one template")
-    given = pa.Table.from_pylist([{"template": number, **asdict(entry)} for number, entry in enumerate(templates)])
-    given, columns = docs.sparkSession.createDataFrame(given), ["template", "license", "family", "kind"]
-    catalogue = _with_shingles(given, settings, columns, lambda shingles: F.size(shingles) > 0).toArrow().to_pylist()
-    if len(catalogue) < len(templates):
-        raise ValueError(f"Every template needs at least {settings.shingle_words} words")
-    return catalogue
+    width, texts = settings.shingle_words, [{"doc_id": at, "text": entry.text} for at, entry in enumerate(templates)]
+    given = from_records(docs.sparkSession, texts, record(doc_id=INT, text=STRING))
+    shingles = dict(_with_shingles(given, settings, titles, lambda own: F.size(own) > 0).collect())
+    if len(shingles) < len(templates):
+        raise ValueError(f"Every template but a title needs at least {width} words")
+
+    def places(mark: str, words: list[str]) -> list[int]:
+        spans = [" ".join(["", *words[at : at + width], ""]) for at in range(max(1, len(words) - width + 1))]
+        if not (found := [at for at, span in enumerate(spans) if " ".join(["", *_words(mark), ""]) in span]):
+            raise ValueError(f"The mark {mark!r} is in no shingle of its template")
+        return found
+
+    marks = [[places(mark, _words(entry.text)) for mark in entry.marks] for entry in templates]
+    return [{**vars(x), "template": at, "shingles": shingles[at], "marks": marks[at]} for at, x in enumerate(templates)]
 
 
 def _with_shingles(
-    texts: DataFrame, settings: ScanSettings, columns: Sequence[str], keep: Callable[[Column], Column]
+    texts: DataFrame, settings: ScanSettings, titles: Sequence[list[str]], keep: Callable[[Column], Column]
 ) -> DataFrame:
-    """``columns`` and the ``shingles`` of ``text`` in order, for the rows whose shingles satisfy ``keep``.
+    """``doc_id`` and the ``shingles`` of ``text`` in order, for the rows whose shingles satisfy ``keep``.
 
+    A line that holds nothing but one of the short ``titles`` is repeated until it has shingles of its own.
     Passing words and shingles on as the only element of an array keeps the optimizer from computing them twice.
     """
     width = settings.shingle_words
@@ -149,8 +192,12 @@ def _with_shingles(
         firsts = F.slice(words, 1, F.greatest(F.size(words) - (width - 1), F.lit(0)))
         return F.transform(firsts, lambda word, at: F.xxhash64(word, *(words[at + step] for step in range(1, width))))
 
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return texts.select(*columns, F.explode(F.filter(F.transform(F.array(words), shingles), keep)).alias("shingles"))
+    text = F.lower("text")
+    if titles:
+        names = "|".join(f"{_WITHIN_LINE}++".join(words) for words in titles)
+        text = F.regexp_replace(text, f"(?m)^{_WITHIN_LINE}*+({names}){_WITHIN_LINE}*+$", " $1" * width)
+    words = F.regexp_extract_all(text, F.lit(_WORD), 0)
+    return texts.select("doc_id", F.explode(F.filter(F.transform(F.array(words), shingles), keep)).alias("shingles"))
 
 
 def _passage(first: Column, span: Column, settings: ScanSettings) -> Column:
