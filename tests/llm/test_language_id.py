@@ -1,12 +1,16 @@
 """Accuracy on texts that the model has not seen, and defined answers where there is nothing to judge."""
 
 import random
+import re
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, documents, prose
-from wearline.llm.language_id import LanguageModel, identify_languages, keep_identified
+from wearline.llm.language_id import LanguageModel, fit_linear_svm, identify_languages, keep_identified, text_vectors
 from wearline.llm.queries import document_languages, read_corpus_table
 
 # Made-up languages. Those of a family share all syllables but one.
@@ -72,3 +76,47 @@ def test_no_language_or_a_single_one(spark, label, expected):
 def test_held_out_accuracy_on_the_supplied_documents(spark, fleet_dir):
     judged = document_languages(spark, fleet_dir).where("held_out").join(read_corpus_table(spark, fleet_dir), "doc_id")
     assert judged.agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.95
+
+
+def plain_vector(text):
+    """Square roots of the shares of the hashed 2-, 3- and 4-grams that do not start with two blanks."""
+    data = re.sub(rb"[^a-z\x80-\xff]", b" ", f" {text.lower()}   ".encode())
+    grams = [data[at : at + size] for at in range(len(data) - 3) if data[at : at + 2] != b"  " for size in (2, 3, 4)]
+    hashes = [(int.from_bytes(gram, "little") + (len(gram) << 29)) * 0x9E3779B1 % 2**32 >> 18 for gram in grams]
+    return np.sqrt(np.bincount(np.array(hashes, int), minlength=1 << 14) / max(1, len(grams)))
+
+
+def test_vectors_and_duels_equal_plain_counts_and_gradient_descent():
+    texts = [*(text for _, text, _ in labelled_rows(1, 3)), "", "A", "x, 12 y!"]
+    vectors, plain = list(text_vectors(pa.array(texts))), np.array(list(map(plain_vector, texts)))
+    np.testing.assert_allclose([np.bincount(*vector, 1 << 14) for vector in vectors], plain, atol=1e-6)
+
+    signs, weights = np.array([1, 1, 1, -1, -1] * 3), np.zeros(1 << 14)
+    costs = 4 / (2 * np.where(signs > 0, 0.6, 0.4))
+    for _ in range(1500):
+        shortfalls = np.maximum(0, 1 - signs * (plain[:15] @ weights))
+        weights -= (weights - (2 * costs * shortfalls * signs) @ plain[:15]) / 100
+    np.testing.assert_allclose(fit_linear_svm(vectors[:15], signs, cost=4, epochs=300), weights, atol=1e-5)
+
+
+def test_predictions_equal_a_plain_vote_and_a_tie_goes_to_the_first(spark, model):
+    def winner(sides, duels, vector):
+        pairs = [(one, other) for at, one in enumerate(sides) for other in sides[at + 1 :]]
+        wins = Counter(one if weights @ vector >= 0 else other for (one, other), weights in zip(pairs, duels))
+        return max(sides, key=wins.__getitem__)
+
+    def plain_prediction(vector):
+        family = winner(model.families, model.between_families, vector)
+        return winner(family, model.within_families[model.families.index(family)], vector)
+
+    rows = [row[:2] for row in labelled_rows(9, 10)]
+    predictions = sorted(identify_languages(documents(spark, rows), model).collect())
+    assert [row.lang_pred for row in predictions] == [plain_prediction(plain_vector(text)) for _, text in rows]
+    level = np.zeros((1, 1 << 14))
+    undecided = LanguageModel([("aa", "bb")], level[:0], [level], dict.fromkeys(["aa", "bb"], level[0] == 0))
+    assert undecided.classify(next(text_vectors(pa.array(["any text"])))) == ("aa", 0.5)
+
+
+def test_a_model_that_is_too_large_to_travel_is_refused(spark):
+    with pytest.raises(ValueError, match="max_model_bytes"):
+        LanguageModel.fit(documents(spark, labelled_rows(1, 2), "lang"), families={}, max_model_bytes=9 << 16)

@@ -25,6 +25,27 @@ def test_a_plan_covers_every_token_and_leaves_one_sequence_short_at_most(lengths
     assert min(gaps, default=0) >= 0 and np.count_nonzero(gaps) <= 1
 
 
+def plain_best_fit(lengths, size):
+    """The documents of each window, if the longest one left always goes to the fullest window that has room."""
+    windows = []
+    for row in sorted(range(len(lengths)), key=lambda row: (lengths[row], row), reverse=True):
+        loads = {at: sum(lengths[other] for other in window) for at, window in enumerate(windows)}
+        if roomy := [at for at, load in loads.items() if load + lengths[row] <= size]:
+            windows[max(roomy, key=loads.get)].append(row)
+        else:
+            windows.append([row])
+    return windows
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.integers(2, 16), max_size=25))
+def test_a_tier_is_packed_as_by_plain_best_fit_before_its_gaps_are_filled(lengths):
+    plan = plan_sequences([*lengths, *[1] * 400], (1, 16))
+    packed = [[piece.row for piece in pieces if piece.row < len(lengths)] for pieces in plan[16]]
+    assert sorted(packed) == sorted(plain_best_fit(lengths, 16))
+    assert 16 * len(plan[16]) + len(plan[1]) == sum(lengths) + 400
+
+
 def test_gaps_of_long_windows_take_whole_documents_of_shorter_tiers():
     plan = plan_sequences([21, 13, 3, 3, 4], (4, 8, 16))
     assert plan[16] == [[Piece(16, 0, 0)], [Piece(13, 1, 0), Piece(3, 3, 0)]]

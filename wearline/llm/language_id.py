@@ -55,6 +55,7 @@ class LanguageModel:
         families: Mapping[str, str] | None = None,
         texts_per_language: int = 1000,
         max_languages: int = 500,
+        max_model_bytes: int = 128 << 20,
         cost: float = 4.0,
         epochs: int = 6,
     ) -> LanguageModel:
@@ -64,7 +65,7 @@ class LanguageModel:
         of a duel gets about that many, so the size of a training task does not depend on the corpus. ``families``
         names the family of each language; one that it leaves out stands alone. Without it, families are found by
         clustering the languages' n-gram profiles. The model travels with every task, so more than ``max_languages``
-        labels are refused.
+        labels are refused, and so are duels whose weights would exceed ``max_model_bytes``.
         """
         sample = _sample(labelled, texts_per_language, max_languages)
         profiles = map_groups(sample, "lang", _profile, "lang string, profile array<double>").toArrow().sort_by("lang")
@@ -78,6 +79,8 @@ class LanguageModel:
 
         contests = [groups, *([(language,) for language in family] for family in groups)]
         duels = [list(itertools.combinations(sides, 2)) for sides in contests]
+        if (size := sum(map(len, duels)) * 4 << FEATURE_BITS) > max_model_bytes:
+            raise ValueError(f"The duels would take {size} bytes; name families of even size, or raise max_model_bytes")
         weights = _fit_duels(sample, list(itertools.chain(*duels)), texts_per_language, cost, epochs)
         between, *within = np.split(weights, np.cumsum([len(contest) for contest in duels])[:-1])
         return cls(groups, between, within, dict(zip(languages, map(_usual_features, profiles))))
@@ -149,7 +152,8 @@ def fit_linear_svm(vectors: Sequence[Vector], signs: np.ndarray, cost: float, ep
     return weights
 
 
-def _has_letter(text: Column) -> Column:
+def has_letter(text: Column) -> Column:
+    """Whether a text has anything by which to tell its language."""
     return text.rlike(r"\p{L}")
 
 
@@ -157,7 +161,7 @@ def _sample(labelled: DataFrame, size: int, max_languages: int) -> DataFrame:
     """Up to ``size`` texts per language, ranked. A threshold on their hashes thins them out before any is shuffled."""
     text = F.make_valid_utf8(F.col("text").cast("string"))
     rows = labelled.select(F.col("lang").cast("string"), text.alias("text"))
-    rows = rows.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
+    rows = rows.where(F.col("lang").isNotNull() & has_letter(F.col("text")))
     rows = rows.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     quotas = stage(rows.groupBy("lang").agg((1.5 * (size + 20) / F.approx_count_distinct("draw")).alias("quota")))
     if quotas.count() > max_languages:
@@ -246,4 +250,4 @@ def _verdict(docs: DataFrame, model: LanguageModel) -> Column:
         return pa.array(verdicts, pa.struct({"lang_pred": pa.string(), "score": pa.float64()}))
 
     text = F.make_valid_utf8(F.col("text").cast("string"))
-    return classify(F.when(_has_letter(text), text).otherwise(""))
+    return classify(F.when(has_letter(text), text).otherwise(""))

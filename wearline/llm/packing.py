@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from wearline.llm.arrays import binaries, offsets_of, sized_batches
 from wearline.llm.runtime import id_and_text, map_groups, stage, total_bytes
 from wearline.llm.tokenizing import TEXT_PER_CALL, encoder_for, share_tokenizer
+from wearline.operators.joins import broadcast_if_small
 
 TIERS = (512, 1024, 2048, 4096)
 
@@ -123,12 +124,12 @@ def _deal(docs: DataFrame, pools: int, text_per_pool: int) -> DataFrame:
     """The documents with their ``pool``, and how many ``copies`` of each it packs.
 
     Rows equal in id and text share a hash. Large groups of them are counted and dealt to the pools in turn. There
-    are only a few such groups per pool, so their hashes are broadcast and no other text is shuffled for the count.
+    are only a few such groups per pool. While their hashes are few enough to broadcast, finding them moves no text.
     """
     docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))
     size = F.sum(F.octet_length("text").cast("long") + 16)
     is_large = (F.count("*") > 1) & (size > MAX_SHARE_OF_COPIES * text_per_pool)
-    large = F.broadcast(stage(docs.groupBy("key").agg(is_large.alias("large")).where("large").select("key")))
+    large = broadcast_if_small(stage(docs.groupBy("key").agg(is_large.alias("large")).where("large").select("key")))
 
     home = F.pmod("key", F.lit(pools))
     single = docs.join(large, "key", "left_anti").select("doc_id", "text", home.alias("pool"), F.lit(1).alias("copies"))
