@@ -2,13 +2,17 @@
 
 import random
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpus import documents, edited, prose
-from wearline.llm.queries import read_corpus_table
+from wearline.llm.queries import PACKING_TOKENIZER, read_corpus_table
 from wearline.llm.runtime import stage
+from wearline.llm.tokenizing import tokenizer_path
 
 
 def write_corpus(spark, folder, rows, items):
@@ -52,3 +56,53 @@ def test_every_stage_takes_effect(spark, tmp_path):
 @pytest.mark.parametrize("rows, packed", [([], 0), ([(1, "just one text", "aa", None)], 1)])
 def test_a_run_on_next_to_nothing(spark, tmp_path, rows, packed):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, [])).count() == packed
+
+
+def test_a_corpus_without_labels_or_lengths_keeps_its_texts(spark, caplog):
+    docs = documents(spark, [(1, "some words", None, None), (2, "12 !", None, None), (3, None)], "lang", "source")
+    kept = corpus_pipeline.mask_secrets(spark, corpus_pipeline.keep_known_languages(spark, docs, ""), "")
+    assert (kept.columns, [row.text for row in kept.collect()]) == (docs.columns, ["some words"])
+    assert "no language" in caplog.text.lower()
+
+
+def test_the_published_sequences_hold_the_masked_texts(spark, tmp_path):
+    # The password is made up for the test.
+    rows = [(1, "first of all, password=Vq7Lm2Xs9 and so on", "aa", "web"), (2, "the second text", "aa", "web")]
+    corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, []), tmp_path / "out")
+
+    texts = {1: "first of all, password=[REDACTED] and so on", 2: "the second text"}
+    assert dict(spark.read.parquet(str(tmp_path / "out" / "secret_scan")).select("doc_id", "text").collect()) == texts
+    (sequence,) = pq.read_table(tmp_path / "out" / "sequences").to_pylist()
+    pieces = np.split(np.frombuffer(sequence["ids"], "<u4"), sequence["offsets"][1:])
+    tokenizer = Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER))
+    expected = {at: [*tokenizer.encode(text, add_special_tokens=False).ids, 2] for at, text in texts.items()}
+    assert dict(zip(sequence["doc_ids"], map(list, pieces))) == expected
+
+
+def test_a_restart_redoes_only_what_is_unfinished_or_out_of_date(spark, tmp_path, monkeypatch):
+    folder, ran, failing = write_corpus(spark, tmp_path, [(1, "a text", "aa", None)], []), [], {"decontamination"}
+    names = [name for name, _ in corpus_pipeline.STAGES]
+
+    def stand_in(name):
+        def function(spark, docs, sf_dir):
+            ran.append(name)
+            if name in failing:
+                return docs.withColumn("text", F.raise_error("lost").cast("string"))
+            return corpus_pipeline.pack_sequences(spark, docs, sf_dir) if name == "packing" else docs
+
+        return name, function
+
+    def stages_run():
+        ran.clear()
+        assert corpus_pipeline.run(spark, folder, tmp_path / "out").count() == 1
+        return ran
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stand_in, names)))
+    with pytest.raises(Exception, match="lost"):
+        stages_run()
+    failing.clear()
+    assert stages_run() == names[2:]
+    assert stages_run() == []
+    items = documents(spark, [(1, "a new item")]).withColumnRenamed("doc_id", "item_id")
+    items.write.parquet(f"{folder}/benchmark.parquet", mode="append")
+    assert stages_run() == names[2:]

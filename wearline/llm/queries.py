@@ -29,6 +29,8 @@ from wearline.llm.tokenizing import tokenizer_path
 from wearline.llm.vector_codes import quantize_vectors
 from wearline.sources.folders import child, output_folder
 
+PACKING_TOKENIZER = "word_bpe_49k.json"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One of the tables in ``data_dir``."""
@@ -116,14 +118,14 @@ def secrets_by_source(docs: DataFrame) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in training sequences of up to 4,096 tokens."""
-    return packing_plan(read_corpus_table(spark, data_dir), tokenizer_dir)
+    return packed_pieces(read_corpus_table(spark, data_dir), tokenizer_dir).drop("ids")
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of ``docs`` in their sequences, with a checksum in place of their ids."""
-    pieces = pack_documents(docs, tokenizer_path("word_bpe_49k.json", tokenizer_dir), end_id=2)
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of ``docs`` in their sequences, with their ``ids`` and a checksum of those."""
+    pieces = pack_documents(docs, tokenizer_path(PACKING_TOKENIZER, tokenizer_dir), end_id=2)
     places = ["doc_tokens", "sequence_id", "offset", "tier", "step_group", "rank"]
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *places)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *places, "ids")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,7 +98,7 @@ codebooks_{1} AS MATERIALIZED (
 EMBEDDING_CODES = f"""
 WITH
 kept AS MATERIALIZED (
-    SELECT *, row_number() OVER (ORDER BY vec_id, embedding) - 1 AS place FROM embeddings
+    SELECT vec_id, embedding, label, row_number() OVER (ORDER BY vec_id, embedding) - 1 AS place FROM embeddings
     WHERE len(embedding) = len([x FOR x IN embedding IF isfinite(x)])
 ),
 components AS MATERIALIZED (

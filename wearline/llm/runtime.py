@@ -100,14 +100,20 @@ def stage(df: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
     The table cuts the lineage and outlives executors. Only one step's shuffles are on disk at a time. A caller that
     wants to remove the table before the application ends gives the ``folder``.
     """
+    path = (folder or OwnFolder(df.sparkSession, "stage")).path
+    store(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def store(df: DataFrame, empty_folder: str) -> None:
+    """Write a table whose rows may be large, and let Spark release the shuffles that led to it."""
     spark = df.sparkSession
-    path, previous = (folder or OwnFolder(spark, "stage")).path, spark.conf.get(SHUFFLE_CLEANUP)
+    previous = spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, True)
     try:
-        df.write.options(**TABLE_OPTIONS).parquet(path)
+        df.write.options(**TABLE_OPTIONS).parquet(empty_folder, mode="append")
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, previous)
-    return spark.read.schema(df.schema).parquet(path)
 
 
 def salted_join(rows: DataFrame, facts: DataFrame, key: str, spread_by: str, sizes: DataFrame | None = None):
