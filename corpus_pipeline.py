@@ -1,50 +1,86 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes a session, the documents that its predecessor kept, and the folder of tables. All but the last return
-documents with their original columns. Each result is stored as Parquet in the shared folder before the next stage
-reads it, so the loss of an executor never repeats an earlier stage.
+documents with their original columns, whatever those are named. Every stage works on whole texts of any length, and
+turns an empty table into an empty one. Each result is stored as Parquet before the next stage reads it, so neither the
+loss of an executor nor that of the whole application repeats a finished stage.
 """
 
 from __future__ import annotations
 
+import logging
+import uuid
+from collections.abc import Callable
+from functools import partial
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.llm.decontamination import drop_contaminated
-from wearline.llm.language_id import LanguageModel, keep_identified
+from wearline.llm.language_id import LanguageModel, has_letter, keep_identified
 from wearline.llm.near_duplicates import drop_near_duplicates
-from wearline.llm.queries import packing_plan, read_corpus_table, secrets_by_source
-from wearline.llm.runtime import stage
+from wearline.llm.packing import assemble_sequences
+from wearline.llm.queries import PACKING_TOKENIZER, packed_pieces, read_corpus_table, secrets_by_source
+from wearline.llm.runtime import store
 from wearline.llm.secret_scan import redact_secrets
+from wearline.llm.tokenizing import tokenizer_path
+from wearline.sources.folders import child, is_complete, mark_complete, output_folder, read_document, write_document
+from wearline.sources.readers import table_version
+from wearline.sources.release import replacing
+
+log = logging.getLogger(__name__)
+
+# Lies in a stage's result and says what it was built from.
+RECEIPT = "_stage.json"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the corpus's languages from its labels, and drop texts that are null, without letters or in doubt.
 
-    A document needs no label of its own to stay. If no document has one, no language is known and none stays.
+    A document needs no label of its own to stay, and repeated rows are judged alike. A tie between two languages is
+    doubt. If no document has a label nothing can be judged, so all texts with a letter stay and a warning is logged.
     """
-    return keep_identified(docs, LanguageModel.fit(docs))
+    model = LanguageModel.fit(docs)
+    if not model.families:
+        log.warning("No language can be learnt from the documents of %s, so none is dropped for its language", sf_dir)
+        return docs.where(has_letter(F.col("text")))
+    return keep_identified(docs, model)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each class of exact and near copies. Rows without id go."""
+    """Keep one row, that with the smallest id, of each class of exact and near copies.
+
+    Rows without an id go, and of rows that share one, any one stays. Null and empty texts are no copies of anything.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table. Null and empty texts hold none."""
+    """Drop the documents that hold an item of the ``benchmark`` table, as it is or with other values.
+
+    Null and empty texts hold none. Rows that share an id stay or go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, mask the secrets in its text, and bring ``n_chars`` up to date. Null texts stay null."""
+    """Keep every row, repeated or not, and mask the secrets in its text, overlapping ones as one.
+
+    Null and empty texts stay as they are. ``n_chars``, if there is such a column, is brought up to date.
+    """
     redacted = redact_secrets(docs, secrets_by_source(docs))
+    if "n_chars" not in docs.columns:
+        return redacted
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into training sequences; one result row per piece. A null or empty text is its end id."""
-    return packing_plan(docs)
+    """Pack every row, repeated or not, into training sequences; one result row per piece, with its token ``ids``.
+
+    A null or empty text is its end id, and a long one spans several sequences.
+    """
+    return packed_pieces(docs)
 
 
 STAGES = [
@@ -56,9 +92,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table, and return the result of the last."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table, and return the result of the last.
+
+    The output folder gets a table named for each stage, of which ``secret_scan`` is the cleaned corpus, and
+    ``sequences`` with the token ids of one training sequence per row. Another run on that folder skips the stages that
+    are finished, unless something that they were built from has changed.
+    """
+    folder, docs, version = output_folder(spark, output_dir), read_corpus_table(spark, sf_dir), None
+    own_inputs = {
+        "language_id": table_version(spark, sf_dir, "documents"),
+        "decontamination": table_version(spark, sf_dir, "benchmark"),
+        "packing": tokenizer_path(PACKING_TOKENIZER),
+    }
+    for name, function in STAGES:
+        sources = {"predecessor": version, "input": own_inputs.get(name)}
+        docs, version = _finished_table(spark, child(folder, name), sources, partial(function, spark, docs, sf_dir))
+    _finished_table(spark, child(folder, "sequences"), {"predecessor": version}, partial(assemble_sequences, docs))
     return docs
+
+
+def _finished_table(
+    spark: SparkSession, path: str, sources: dict[str, Any], build: Callable[[], DataFrame]
+) -> tuple[DataFrame, str]:
+    """The table at ``path`` and its version. It is built, unless it was written to its end from the same sources."""
+    if not is_complete(spark, path) or read_document(spark, child(path, RECEIPT))["built_on"] != sources:
+        with replacing(spark, path) as empty:
+            store(build(), empty)
+            write_document(spark, child(empty, RECEIPT), {"version": uuid.uuid4().hex, "built_on": sources})
+            mark_complete(spark, empty)
+    return spark.read.parquet(path), read_document(spark, child(path, RECEIPT))["version"]
