@@ -144,7 +144,9 @@ def test_generated_variants_are_found_as_by_comparing_all_windows(spark):
     found = {(row.doc_id, row.item_id): (row.coverage, row.verbatim) for row in matches}
     compared = {(doc[0], item[0]): plain_match(item[1], doc[1]) for doc, item in itertools.product(rows, items)}
     assert found == {pair: match for pair, match in compared.items() if match}
-    assert [pair for pair in sorted(found) if pair[0] < 48] == [(at, at % 12) for at in range(36)]
+    assert [pair for pair in sorted(found) if pair[0] < 36] == [(at, at % 12) for at in range(36)]
+    # One half of a scattered question may be a copy on its own, but the halves never add up.
+    assert all(coverage < 0.55 for (doc_id, _), (coverage, _) in found.items() if 36 <= doc_id < 48)
 
 
 def test_odd_rows_and_a_hot_item(spark):
