@@ -6,39 +6,58 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow.fs import LocalFileSystem
 
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
-from wearline.llm.arrays import offsets_of
+from wearline.llm.arrays import text_bytes
 from wearline.llm.bwt import END_MARKER, CollectionBwt, RoundFiles
 from wearline.llm.queries import read_corpus_table
-from wearline.llm.repeated_spans import remove_repeated_spans
+from wearline.llm.repeated_spans import Pieces, _crowded_anchors, remove_repeated_spans
 
 
-def test_the_transform_equals_that_of_sorted_suffixes(tmp_path):
+def plain_transform(strings):
+    longest_first = list(enumerate(sorted(strings, key=len, reverse=True)))
+    suffixes = sorted(
+        (text[at:], number, text[at - 1] if at else END_MARKER)
+        for number, text in longest_first
+        for at in range(len(text) + 1)
+    )
+    prefixes = [len(os.path.commonprefix([one[0], other[0]])) for one, other in itertools.pairwise(suffixes)]
+    return [before for _, _, before in suffixes], [0, *prefixes]
+
+
+def test_transforms_equal_those_of_sorted_suffixes_and_share_one_file_per_round(tmp_path):
+    collection = st.lists(st.lists(st.sampled_from([0, 1, 255]), max_size=9).map(bytes), min_size=1, max_size=7)
+
     @settings(max_examples=200, deadline=None, database=None)
-    @given(st.lists(st.lists(st.sampled_from([0, 1, 255]), max_size=9).map(bytes), min_size=1, max_size=7))
-    def compare(strings):
-        longest_first = list(enumerate(sorted(strings, key=len, reverse=True)))
-        suffixes = sorted(
-            (text[at:], number, text[at - 1] if at else END_MARKER)
-            for number, text in longest_first
-            for at in range(len(text) + 1)
-        )
-        prefixes = [len(os.path.commonprefix([one[0], other[0]])) for one, other in itertools.pairwise(suffixes)]
-        data, offsets = np.frombuffer(b"".join(strings), np.uint8), offsets_of([len(text) for text in strings])
-
-        bwt = CollectionBwt.build(data, offsets, RoundFiles(LocalFileSystem(), str(tmp_path)))
-        assert bwt.symbols.tolist() == [before for _, _, before in suffixes]
-        assert bwt.prefixes.tolist() == [0, *prefixes]
+    @given(st.lists(collection, min_size=1, max_size=4))
+    def compare(collections):
+        files = RoundFiles(LocalFileSystem(), str(tmp_path))
+        built = CollectionBwt.build([text_bytes(pa.array(strings)) for strings in collections], files)
+        assert [(x.symbols.tolist(), x.prefixes.tolist()) for x in built] == list(map(plain_transform, collections))
+        assert files.written == 1 + max(map(len, itertools.chain(*collections)))
 
     compare()
     assert not list(tmp_path.iterdir())
 
 
+def test_a_line_that_comes_once_per_batch_crowds_no_collection(spark, configure):
+    def largest_anchor(crowded):
+        pieces = Pieces.cut(*text_bytes(pa.array(texts)), 100, crowded)
+        return max(Counter(anchor for anchor, _ in set(zip(pieces.anchors, pieces.digests(100)))).values())
+
+    rng = random.Random(17)
+    line = prose(rng, 15)
+    texts = [f"{prose(rng, 20)} {line} {prose(rng, 20)}" for _ in range(1500)]
+    docs = documents(spark, enumerate(texts))
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    assert largest_anchor(_crowded_anchors(docs, 100, crowd=64)) < 250 < 1000 < largest_anchor(np.zeros(0, np.int64))
+
+
 def plain_removal(texts, width):
     seen, results = set(), Counter()
     for doc_id, text in sorted(texts.items()):

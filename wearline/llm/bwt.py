@@ -6,12 +6,15 @@ file that is written and read front to back. See Bauer, Cox, Rosone and Sciortin
 next-generation sequencing datasets" (2012).
 
 Strings join late enough to end in the same round, so no end marker stands in the transform before the last round,
-and all 256 byte values can be symbols.
+and all 256 byte values can be symbols. A round is fastest on a collection that fits the processor's cache, while shared
+storage wants few and large files. Many small collections therefore go through their rounds in step, and follow each
+other in the same files.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,27 +24,33 @@ from wearline.llm.arrays import offsets_of
 
 END_MARKER = 256
 
+# The symbols and the common prefixes of one collection.
+Arrays = tuple[np.ndarray, np.ndarray]
+
 
 class RoundFiles:
     """Hands arrays from one round to the next through files of its own in an existing folder."""
 
     def __init__(self, system: FileSystem, folder: str):
-        self._system, self._prefix, self._round = system, f"{folder}/{uuid.uuid4().hex}", 0
-
-    def write(self, symbols: np.ndarray, prefixes: np.ndarray) -> None:
-        """Store the outcome of a round."""
-        self._round += 1
-        with self._system.open_output_stream(f"{self._prefix}-{self._round}") as stream:
-            stream.write(prefixes)
-            stream.write(symbols)
-
-    def take(self, prefix_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-        """Read the outcome of the last round, and remove its file."""
-        with self._system.open_input_stream(path := f"{self._prefix}-{self._round}") as stream:
-            content = stream.read()
+        self._system, self._prefix, self.written = system, f"{folder}/{uuid.uuid4().hex}", 0
+
+    def pass_on(self, outcomes: Iterable[Arrays]) -> Iterator[Arrays]:
+        """Write a round's outcomes to one file. The result reads them back one at a time, and then removes it."""
+        self.written += 1
+        path, shapes = f"{self._prefix}-{self.written}", []
+        with self._system.open_output_stream(path) as stream:
+            for symbols, prefixes in outcomes:
+                stream.write(symbols)
+                stream.write(prefixes)
+                shapes.append((len(symbols), prefixes.dtype))
+        return self._read(path, shapes)
+
+    def _read(self, path: str, shapes: Sequence[tuple[int, np.dtype]]) -> Iterator[Arrays]:
+        with self._system.open_input_stream(path) as stream:
+            for size, prefix_type in shapes:
+                symbols = np.frombuffer(stream.read(size), np.uint8)
+                yield symbols, np.frombuffer(stream.read(size * prefix_type.itemsize), prefix_type)
         self._system.delete_file(path)
-        prefixes = np.frombuffer(content, prefix_type, len(content) // (prefix_type.itemsize + 1))
-        return np.frombuffer(content, np.uint8, offset=prefixes.nbytes), prefixes
 
 
 @dataclass(frozen=True)
@@ -57,35 +66,17 @@ class CollectionBwt:
     lengths: np.ndarray
 
     @classmethod
-    def build(cls, data: np.ndarray, offsets: np.ndarray, files: RoundFiles) -> CollectionBwt:
-        """Transform the strings ``data[offsets[i]:offsets[i + 1]]``, of which there is at least one."""
-        lengths = np.diff(offsets)
-        strings = np.argsort(-lengths, kind="stable")
-        prefix_type = np.min_scalar_type(lengths.max() + 1)
-        files.write(np.zeros(0, np.uint8), np.zeros(0, prefix_type))
-        # The place of the longest suffix so far of each string that has joined, ascending, and where it starts.
-        places, starts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for column in range(lengths.max(), -1, -1):
-            joining = offsets[np.flatnonzero(lengths == column)]
-            symbols, prefixes = files.take(prefix_type)
-            moved, ranks, before, after = _extend_left(symbols, prefixes, places)
-
-            joined = len(places) + len(joining)
-            places = np.concatenate([np.arange(len(places), joined), joined + ranks])
-            starts = np.concatenate([joining, starts[moved]])
-            is_old = np.ones(len(symbols) + joined, bool)
-            is_old[places] = False
-            new_symbols, new_prefixes = np.zeros(len(is_old), np.uint8), np.zeros(len(is_old) + 1, prefix_type)
-            new_symbols[is_old], new_prefixes[:-1][is_old] = symbols, prefixes
-            new_prefixes[joined + ranks + 1] = after
-            new_prefixes[joined + ranks] = before
-            if column:
-                new_symbols[places] = data[starts + (column - 1)]
-            files.write(new_symbols, new_prefixes[:-1])
-        symbols, prefixes = files.take(prefix_type)
-        symbols = symbols.astype(np.uint16)
-        symbols[places] = END_MARKER
-        return cls(symbols, prefixes, strings, lengths)
+    def build(cls, collections: Sequence[tuple[np.ndarray, np.ndarray]], files: RoundFiles) -> Iterator[CollectionBwt]:
+        """Transform collections, each given as ``data`` and the ``offsets`` of at least one string in it."""
+        fronts = [_Front(data, offsets) for data, offsets in collections]
+        longest = max(front.lengths.max() for front in fronts)
+        arrays = [(np.zeros(0, np.uint8), np.zeros(0, np.min_scalar_type(longest + 1)))] * len(fronts)
+        for column in range(longest, -1, -1):
+            arrays = files.pass_on(front.insert(column, *own) for own, front in zip(arrays, fronts))
+        for (symbols, prefixes), front in zip(arrays, fronts):
+            symbols = symbols.astype(np.uint16)
+            symbols[front.places] = END_MARKER
+            yield cls(symbols, prefixes, np.argsort(-front.lengths, kind="stable"), front.lengths)
 
     def window_classes(self, width: int) -> np.ndarray:
         """A number for each substring of ``width`` symbols, string by string, that is equal for equal substrings.
@@ -108,6 +99,33 @@ class CollectionBwt:
         return classes
 
 
+class _Front:
+    """What stays in memory of a collection between rounds: its strings, and how far they have come."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+        self._data, self._offsets, self.lengths = data, offsets, np.diff(offsets)
+        # The place of the longest suffix so far of each string that has joined, ascending, and where it starts.
+        self.places, self._starts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def insert(self, column: int, symbols: np.ndarray, prefixes: np.ndarray) -> Arrays:
+        """The arrays with the suffixes added that start at ``column``."""
+        joining = self._offsets[np.flatnonzero(self.lengths == column)]
+        moved, ranks, before, after = _extend_left(symbols, prefixes, self.places)
+
+        joined = len(self.places) + len(joining)
+        self.places = np.concatenate([np.arange(len(self.places), joined), joined + ranks])
+        self._starts = np.concatenate([joining, self._starts[moved]])
+        is_old = np.ones(len(symbols) + joined, bool)
+        is_old[self.places] = False
+        new_symbols, new_prefixes = np.zeros(len(is_old), np.uint8), np.zeros(len(is_old) + 1, prefixes.dtype)
+        new_symbols[is_old], new_prefixes[:-1][is_old] = symbols, prefixes
+        new_prefixes[joined + ranks + 1] = after
+        new_prefixes[joined + ranks] = before
+        if column:
+            new_symbols[self.places] = self._data[self._starts + (column - 1)]
+        return new_symbols, new_prefixes[:-1]
+
+
 def _extend_left(symbols: np.ndarray, prefixes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
     """Sort the suffixes that arise when those at ``places`` get the symbol before them.
 

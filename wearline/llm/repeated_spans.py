@@ -17,7 +17,7 @@ Hashes only decide where a piece goes. What is removed follows from the bytes th
 
 from __future__ import annotations
 
-import itertools
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -60,6 +60,10 @@ TEXT_PER_BATCH = 4 << 20
 TEXT_PER_SHARD = 32 << 20
 WINDOWS_PER_STEP = 1 << 15
 MAX_CROWDED_ANCHORS = 1_000_000
+COLLECTIONS_PER_FILE = 64
+
+# Crowds are estimated from a share of the different pieces, so chosen that the least crowd shows about this many.
+SEEN_OF_A_CROWD = 4
 
 _BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN)
 _RUNS = "doc_id long, start int, stop int"
@@ -81,9 +85,9 @@ def remove_repeated_spans(
     never cross documents, and are judged on the input. Returns per document its ``n_bytes`` in UTF-8, the removed
     ``spans`` as maximal byte ranges, and the remaining bytes as ``kept``; a cut may fall inside a character.
 
-    An anchor is crowded when it is in more than ``crowd`` different pieces. The round files of a collection of
-    ``collection_bytes`` go to ``work_dir``, by default in the shared folder; on an object store, choose larger
-    collections or a mounted volume. None of the three changes the result.
+    An anchor is crowded when it is in more than about ``crowd`` different pieces of the corpus. Collections of
+    ``collection_bytes`` share round files in ``work_dir``, by default in the shared folder. Every round rewrites them,
+    so on an object store choose a mounted volume. None of the three changes the result.
 
     A null or empty text has no bytes, and a long one is used whole. Rows with a null id have no place in the order
     and are left out. Rows with equal ids are one document, with the greatest of their texts.
@@ -129,11 +133,12 @@ class Pieces:
     starts: np.ndarray
     sizes: np.ndarray
     anchors: np.ndarray
+    gram_hashes: np.ndarray
 
     @classmethod
     def cut(cls, data: np.ndarray, offsets: np.ndarray, width: int, crowded: np.ndarray) -> Pieces:
         """Cut texts into pieces. Windows with one of the sorted ``crowded`` anchors each become a piece."""
-        gram = 1 << max(0, (width // 3).bit_length() - 1)
+        gram = _gram_bytes(width)
         hashes, chosen = _choose_anchors(data, width, gram)
         counts = np.maximum(np.diff(offsets) - width + 1, 0)
         begins, ends = offsets[:-1][counts > 0], (offsets[:-1] + counts)[counts > 0]
@@ -152,7 +157,15 @@ class Pieces:
         starts, single = ranges(starts, parts), np.repeat(is_crowded, parts)
         anchors, sizes = np.repeat(anchors, parts), np.repeat(sizes // parts, parts)
         anchors[single] = _hash_spans(hashes, gram, starts[single], width, width)
-        return cls(np.repeat(rows, parts), starts, sizes, anchors)
+        return cls(np.repeat(rows, parts), starts, sizes, anchors, hashes)
+
+    def digests(self, width: int) -> np.ndarray:
+        """A hash of all bytes of each piece."""
+        return _hash_spans(self.gram_hashes, _gram_bytes(width), self.starts, self.sizes + (width - 1), 2 * width)
+
+
+def _gram_bytes(width: int) -> int:
+    return 1 << max(0, (width // 3).bit_length() - 1)
 
 
 def _choose_anchors(data: np.ndarray, width: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
@@ -181,25 +194,23 @@ def _hash_spans(hashes: np.ndarray, gram: int, starts: np.ndarray, lengths, long
 
 
 def _crowded_anchors(rows: DataFrame, width: int, crowd: int) -> np.ndarray:
-    """The anchors in the most different pieces, ascending. Any choice of them gives the same result."""
-    varied = map_batches(rows, partial(_count_variants, width=width), "anchor long, variants long")
-    totals = varied.groupBy("anchor").agg(F.sum("variants").alias("variants")).where(F.col("variants") > crowd)
-    worst = totals.orderBy(F.desc("variants"), "anchor").limit(MAX_CROWDED_ANCHORS)
+    """The anchors in the most different pieces, ascending. Any choice of them gives the same result.
+
+    Whether a piece is counted depends on its bytes alone, so a crowd shows however thinly it is spread over batches.
+    """
+    one_in = max(1, crowd // SEEN_OF_A_CROWD)
+    seen = map_batches(rows, partial(_some_pieces, width=width, one_in=one_in), "anchor long, digest long")
+    totals = seen.distinct().groupBy("anchor").count().where(F.col("count") * one_in > crowd)
+    worst = totals.orderBy(F.desc("count"), "anchor").limit(MAX_CROWDED_ANCHORS)
     return np.sort(worst.toArrow()["anchor"].to_numpy())
 
 
-def _count_variants(batches: Batches, width: int) -> Batches:
-    """The anchors that have different surroundings within one batch. A piece's size and ends tell it from others."""
+def _some_pieces(batches: Batches, width: int, one_in: int) -> Batches:
     for docs in sized_batches(batches, TEXT_PER_BATCH):
-        data, offsets = text_bytes(docs["text"])
-        pieces = Pieces.cut(data, offsets, width, np.zeros(0, np.int64))
-        looks = pieces.sizes
-        for step in range(min(3, width)):
-            last = pieces.starts + pieces.sizes + (width - 2 - step)
-            looks = (looks * 256 + data[pieces.starts + step]) * 256 + data[last]
-        _, examples = np.unique(pieces.anchors + looks, return_index=True)
-        anchors, variants = np.unique(pieces.anchors[examples], return_counts=True)
-        yield pa.record_batch({"anchor": anchors[variants > 1], "variants": variants[variants > 1]})
+        pieces = Pieces.cut(*text_bytes(docs["text"]), width, np.zeros(0, np.int64))
+        digests = pieces.digests(width)
+        is_seen = digests % one_in == 0
+        yield pa.record_batch({"anchor": pieces.anchors[is_seen], "digest": digests[is_seen]})
 
 
 def _report_anchors(batches: Batches, width: int, crowded: Broadcast[np.ndarray], shards: int) -> Batches:
@@ -276,6 +287,7 @@ def _first_occurrences(batches: Batches, width: int, size: int, folder: str) ->
     """The runs of windows that no equal window precedes."""
     system, path = open_folder(folder)
     system.create_dir(path)
+    files, waiting = RoundFiles(system, path), []
     for pieces in whole_groups(sized_batches(batches, TEXT_PER_BATCH), "anchor"):
         sharers = np.diff(run_offsets(pieces["anchor"].to_numpy()))
         is_alone = np.repeat(sharers == 1, sharers)
@@ -283,18 +295,26 @@ def _first_occurrences(batches: Batches, width: int, size: int, folder: str) ->
         stops = alone["start"].to_numpy() + pc.binary_length(alone["text"]).to_numpy() - (width - 1)
         yield pa.record_batch({"doc_id": alone["doc_id"], "start": alone["start"], "stop": stops.astype(np.int32)})
         for collection in whole_groups(sized_batches([pieces.filter(~is_alone)], size), "anchor"):
-            yield _first_in_collection(collection, width, RoundFiles(system, path))
+            waiting.append(collection.sort_by([("doc_id", "ascending"), ("start", "ascending")]))
+            if len(waiting) == COLLECTIONS_PER_FILE:
+                yield from _first_in_collections(waiting, width, files)
+                waiting = []
+    if waiting:
+        yield from _first_in_collections(waiting, width, files)
+
+
+def _first_in_collections(collections: Sequence[pa.RecordBatch], width: int, files: RoundFiles) -> Batches:
+    transforms = CollectionBwt.build([text_bytes(collection["text"]) for collection in collections], files)
+    return (_first_in_collection(collection, bwt, width) for bwt, collection in zip(transforms, collections))
 
 
-def _first_in_collection(collection: pa.RecordBatch, width: int, files: RoundFiles) -> pa.RecordBatch:
-    collection = collection.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    data, offsets = text_bytes(collection["text"])
-    classes = CollectionBwt.build(data, offsets, files).window_classes(width)
+def _first_in_collection(collection: pa.RecordBatch, bwt: CollectionBwt, width: int) -> pa.RecordBatch:
+    classes = bwt.window_classes(width)
     earliest = np.full(classes.max() + 1, len(classes))
     np.minimum.at(earliest, classes, np.arange(len(classes)))
     windows = np.flatnonzero(earliest[classes] == np.arange(len(classes)))
 
-    window_offsets = offsets_of(np.diff(offsets) - (width - 1))
+    window_offsets = offsets_of(bwt.lengths - (width - 1))
     owners = owners_of(window_offsets)[windows]
     runs = run_offsets(owners, windows - np.arange(len(windows)))
     rows = owners[runs[:-1]]
