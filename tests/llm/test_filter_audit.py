@@ -78,7 +78,7 @@ def test_the_audit_equals_applying_every_order(spark):
 
 def test_filters_at_their_limits(spark):
     def words(count, distinct):
-        return "\x0b".join(f"w {number % distinct}" for number in range(count))
+        return "\x0b".join(f"w\xa0{number % distinct}" for number in range(count))
 
     masks = {
         words(200, 100): 0,

@@ -47,7 +47,7 @@ def rescans_to_follow(points, history):
     return rescans
 
 
-@pytest.mark.parametrize(("reach", "width", "entries"), [(2, 2, 16), (9, 1, 5), (2000, 8, 16), (10**8, 3, 7), (5, 2, 1)])
+@pytest.mark.parametrize("reach, width, entries", [(2, 2, 16), (9, 1, 5), (2000, 8, 16), (10**8, 3, 7), (5, 2, 1)])
 def test_bounds_never_change_an_assignment_even_among_ties(reach, width, entries):
     points = np.random.default_rng(reach).integers(-reach, reach + 1, (3000, width))
     rescans_to_follow(points, lloyd(points, entries, 12))
@@ -85,7 +85,7 @@ def test_codes_of_odd_vectors_equal_plain_rounds(spark):
     parts = np.split(np.array(padded), 4, axis=1)
     codebooks = [lloyd(points, 6, 3)[-1] for points in parts]
     distances = np.stack(list(map(squared_distances, parts, codebooks)), axis=1)
-    expected = [(at, label, *own.argmin(axis=1), own.min(axis=1).sum()) for (at, _, label), own in zip(usable, distances)]
+    expected = [(at, label, *x.argmin(axis=1), x.min(axis=1).sum()) for (at, _, label), x in zip(usable, distances)]
     codes = result.codes.withColumn("decoded", result.decode(F.col("code"))).collect()
     assert np.array_equal(result.codebooks, codebooks)
     assert Counter((row.vec_id, row.label, *row.code, row.error) for row in codes) == Counter(expected)
