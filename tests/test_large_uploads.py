@@ -17,7 +17,7 @@ LINES = [*(csv_line(cycle=str(cycle)) for cycle in range(1, 9)), "", " ", "1,2",
 def data_dir(tmp_path):
     texts = {
         "plain.csv": "\n".join([HEADER, *LINES * 40, ""]),
-        "later/späte m+7 100%.csv": "\r\n".join([f"﻿{HEADER.upper()}", *LINES * 9, csv_line(), ""]),
+        "later/späte m+7 100%.csv": "\r\n".join([f"\ufeff{HEADER.upper()}", *LINES * 9, csv_line(), ""]),
         "cut.csv": "\r\n".join([HEADER, "x" * 5000, *LINES * 9, csv_line() + "\r"]),
         "headless.csv": "\n".join(["", HEADER, *LINES * 9]),
         "not packed.gz": "\n".join([HEADER, *LINES * 9]),
