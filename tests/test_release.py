@@ -4,10 +4,13 @@ import pytest
 
 from tests.support import published_files
 from wearline.cli import main
+from wearline.plans.economics import maintenance_policy_job
+from wearline.plans.features import feature_engineering_job, model_matrix
+from wearline.plans.ingest import telemetry_assembly_job, telemetry_csv_ingest
 from wearline.sources import release as releasing
 from wearline.sources.folders import move, write_document
 from wearline.sources.release import Release, replaced_versions, restore
-from wearline.sources.writers import write_csv, write_report, write_table
+from wearline.sources.writers import Publication, write_csv, write_report, write_table
 
 
 def numbers(df):
@@ -86,3 +89,30 @@ def test_a_release_never_takes_the_place_of_foreign_data(tmp_path, publish):
     with pytest.raises(FileExistsError):
         publish(1)
     assert published_files(tmp_path) == {"about.json": b"mine"}
+
+
+@pytest.mark.parametrize(
+    "job, writer, result",
+    [
+        (telemetry_assembly_job, "document", "telemetry_summary.json"),
+        (telemetry_csv_ingest, "table", "quarantine/uploads"),
+        (feature_engineering_job, "document", "features_summary.json"),
+        (model_matrix, "document", "feature_names.json"),
+        (maintenance_policy_job, "report", "policy_report"),
+    ],
+)
+def test_a_job_that_cannot_write_one_result_replaces_none(spark, small_dir, tmp_path, monkeypatch, job, writer, result):
+    earlier = job(spark, small_dir, str(tmp_path))
+    files, write = published_files(tmp_path), getattr(Publication, writer)
+
+    def unreliable(publication, content, path):
+        read = write(publication, content, path)
+        if path.endswith(result):
+            raise OSError("disk full")
+        return read
+
+    monkeypatch.setattr(Publication, writer, unreliable)
+    with pytest.raises(OSError, match="disk full"):
+        job(spark, small_dir, str(tmp_path))
+    assert published_files(tmp_path) == files and earlier.count() > 0
+    assert not list(tmp_path.rglob(".draft*"))

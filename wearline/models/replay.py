@@ -16,7 +16,7 @@ from wearline.operators.assembly import assemble_readings, assemble_telemetry
 from wearline.operators.features import add_features
 from wearline.operators.metrics import regression_metrics
 from wearline.sources.folders import child, materialize, write_document
-from wearline.sources.writers import write_report
+from wearline.sources.writers import Publication
 
 
 def replay_retraining(
@@ -32,13 +32,14 @@ def replay_retraining(
     readings = assemble_readings(feed, jobs, tool_changes).select(*S.TELEMETRY.names, own_cutoff.alias("cutoff"))
     later = _labelled_features(readings.where(F.isnotnull("cutoff")))
 
-    def replay(day: date) -> DataFrame:
+    def replay(day: date, publication: Publication) -> DataFrame:
         tables = zip((feed, jobs, tool_changes), ("received_at", "started_at", "changed_at"))
         known = _labelled_features(assemble_telemetry(*(rows.where(F.col(at) < _midnight(day)) for rows, at in tables)))
         train_rows, baseline = known.agg(F.count("*"), F.avg(S.RUL)).first()
         due = later.where(F.col("cutoff") == day)
         if train_rows:
-            model, path = RulModel.fit(known, settings), child(folder, "forward_models", day.isoformat())
+            path = publication.draft(child(folder, "forward_models", day.isoformat()))
+            model = RulModel.fit(known, settings)
             model.save(spark, path)
             write_document(spark, child(path, "cutoff.json"), {"cutoff": day.isoformat(), "train_rows": train_rows})
             due = model.predict(due)
@@ -51,10 +52,11 @@ def replay_retraining(
             "predicted" if train_rows else F.lit(None).cast("double").alias("predicted"),
         )
 
-    replays = run_together(spark, [partial(replay, day) for day in cutoffs])
-    predictions = materialize(reduce(DataFrame.unionByName, replays))
-    errors = regression_metrics(predictions.where(F.isnotnull("predicted")), ["cutoff"])
-    write_report(errors.coalesce(1), child(folder, "forward_metrics"))
+    with Publication(spark) as publication:
+        replays = run_together(spark, [partial(replay, day, publication) for day in cutoffs])
+        predictions = materialize(reduce(DataFrame.unionByName, replays))
+        errors = regression_metrics(predictions.where(F.isnotnull("predicted")), ["cutoff"])
+        publication.report(errors.coalesce(1), child(folder, "forward_metrics"))
     return predictions
 
 

@@ -13,7 +13,7 @@ from wearline.operators import backtests, business_cases, oee, policies, session
 from wearline.operators.splits import TEST, TRAIN, holdout_sides
 from wearline.sources.folders import child, materialize, output_folder
 from wearline.sources.readers import read_table, read_tables
-from wearline.sources.writers import write_report, write_table
+from wearline.sources.writers import Publication, write_report
 
 
 def business_impact_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -76,10 +76,15 @@ def maintenance_policy_job(spark: SparkSession, data_dir: str, output_dir: str |
     train, test = (outcomes.where(F.col("side") == side).drop("side") for side in (TRAIN, TEST))
 
     rates = policies.policy_totals(train).select(*policies.RULE, F.col("hours_per_1000_cycles").alias("train_rate"))
-    chosen = F.broadcast(policies.best_settings(write_table(rates, child(folder, "policy_candidates"))))
-    replayed = write_table(test.join(chosen, list(policies.RULE), "left_semi"), child(folder, "policy_outcomes"))
+    rates = materialize(rates)
+    chosen = F.broadcast(policies.best_settings(rates))
+    replayed = test.join(chosen, list(policies.RULE), "left_semi")
     comparison = chosen.join(policies.policy_totals(replayed), list(policies.RULE))
-    return write_report(comparison.coalesce(1), child(folder, "policy_report"))
+    with Publication(spark) as publication:
+        publication.table(rates, child(folder, "policy_candidates"))
+        publication.table(replayed, child(folder, "policy_outcomes"))
+        read = publication.report(comparison.coalesce(1), child(folder, "policy_report"))
+    return read()
 
 
 def machine_availability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,9 @@ from wearline import schemas as S
 from wearline.concurrency import run_together
 from wearline.operators import matrix
 from wearline.operators.features import backfill, engineer_features
-from wearline.sources.folders import child, output_folder, write_document
+from wearline.sources.folders import child, materialize, output_folder
 from wearline.sources.readers import read_table
-from wearline.sources.writers import write_csv, write_table
+from wearline.sources.writers import Publication
 
 log = logging.getLogger(__name__)
 
@@ -27,11 +27,12 @@ def feature_engineering_job(spark: SparkSession, data_dir: str, output_dir: str
     folder = output_folder(spark, output_dir)
     features = engineer_features(read_table(spark, data_dir, "telemetry", exact=True), ordered=True)
     written = Observation()
-    stored = write_csv(features.observe(written, F.count("*").alias("rows")), child(folder, "features.csv"))
-    summary = {"rows": written.get["rows"], "added_columns": S.ENGINEERED_FEATURES}
-    write_document(spark, child(folder, "features_summary.json"), summary)
+    with Publication(spark) as publication:
+        read = publication.csv(features.observe(written, F.count("*").alias("rows")), child(folder, "features.csv"))
+        summary = {"rows": written.get["rows"], "added_columns": S.ENGINEERED_FEATURES}
+        publication.document(summary, child(folder, "features_summary.json"))
     log.info("Engineered features: %s", summary)
-    return stored
+    return read()
 
 
 def sensor_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,11 +48,10 @@ def model_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = No
     folder = output_folder(spark, output_dir)
     telemetry = read_table(spark, data_dir, "telemetry")
     features, codes = run_together(
-        spark,
-        [
-            lambda: engineer_features(telemetry),
-            lambda: write_table(matrix.state_codes(telemetry), child(folder, "state_codes")),
-        ],
+        spark, [lambda: engineer_features(telemetry), lambda: materialize(matrix.state_codes(telemetry))]
     )
-    write_document(spark, child(folder, "feature_names.json"), S.MODEL_FEATURES)
-    return write_table(matrix.model_matrix(features, codes), child(folder, "matrix"))
+    with Publication(spark) as publication:
+        read = publication.table(matrix.model_matrix(features, codes), child(folder, "matrix"))
+        publication.table(codes, child(folder, "state_codes"))
+        publication.document(S.MODEL_FEATURES, child(folder, "feature_names.json"))
+    return read()

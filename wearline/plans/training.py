@@ -37,10 +37,10 @@ from wearline.operators.features import engineer_features
 from wearline.operators.splits import N_FOLDS
 from wearline.plans.features import feature_engineering_job
 from wearline.plans.ingest import LIVE_TABLES
-from wearline.sources.folders import child, materialize, output_folder, scratch_folder, write_document
+from wearline.sources.folders import child, materialize, output_folder, scratch_folder
 from wearline.sources.readers import has_table, read_table, read_tables
 from wearline.sources.release import Release
-from wearline.sources.writers import write_table
+from wearline.sources.writers import Publication, write_table
 
 # For machines without a wear probe, with a fifth of the units held out.
 WITHOUT_WEAR = Design((S.WEAR, S.WEAR_RATE, S.WEAR_ACCELERATION), test_share=0.2, seed=7)
@@ -311,7 +311,8 @@ def _experiment(spark: SparkSession, data_dir: str, design: Design = Design()) -
 def _search(spark: SparkSession, data_dir: str, output_dir: str | None, search: Search, budget: Budget) -> DataFrame:
     folder = output_folder(spark, output_dir)
     result = _experiment(spark, data_dir).search(search, budget, folder).finish()
-    write_document(spark, child(folder, f"{search.model.name}_search_budget.json"), search.spending(budget))
+    with Publication(spark) as publication:
+        publication.document(search.spending(budget), child(folder, f"{search.model.name}_search_budget.json"))
     return result.table(spark)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -26,26 +27,33 @@ class Release:
     """
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
+        self.spark = spark
         self._drafts: dict[str, str] = {}
         self._folders: list[OwnFolder] = []
 
     def draft(self, path: str) -> str:
         """Where to write the file or folder that is to lie at ``path``."""
         if path not in self._drafts:
-            parent, name = parent_and_name(self._spark, claim(self._spark, path))
-            folder = OwnFolder(self._spark, ".draft", parent)
+            parent, name = parent_and_name(self.spark, claim(self.spark, path))
+            folder = OwnFolder(self.spark, ".draft", parent)
             self._folders.append(folder)
             self._drafts[path] = child(folder.path, name)
         return self._drafts[path]
 
-    def __enter__(self) -> Release:
+    def place(self, path: str) -> str:
+        """A :meth:`draft`, or ``path`` itself for a first result, which has no predecessor to protect.
+
+        That spares a large table the renaming.
+        """
+        return self.draft(path) if holds_data(self.spark, claim(self.spark, path)) else path
+
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, failure: type[BaseException] | None, *_: object) -> None:
         try:
             if failure is None:
-                _switch(self._spark, self._drafts)
+                _switch(self.spark, self._drafts)
         finally:
             for folder in self._folders:
                 folder.remove()
@@ -53,15 +61,9 @@ class Release:
 
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
-    """An empty place to write one result to, which lies at ``path`` once the block has ended well.
-
-    A first result has no predecessor to protect, so it is written in place and costs no renaming.
-    """
-    if holds_data(spark, claim(spark, path)):
-        with Release(spark) as release:
-            yield release.draft(path)
-    else:
-        yield path
+    """An empty place to write one result to, which lies at ``path`` once the block has ended well."""
+    with Release(spark) as release:
+        yield release.place(path)
 
 
 def replaced_versions(spark: SparkSession, path: str) -> list[str]:

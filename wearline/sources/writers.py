@@ -1,18 +1,21 @@
 """Writers for results. Each replaces its own earlier output, nothing else, and returns the rows as stored.
 
 A write that fails leaves the earlier output as it was. Handing back the stored rows spares the caller a second run of
-the plan.
+the plan. Results that only make sense together, such as a table and its summary, go through one :class:`Publication`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from wearline.sources.folders import write_document
 from wearline.sources.readers import CSV_DIALECT, CSV_READ_OPTIONS
-from wearline.sources.release import replacing
+from wearline.sources.release import Release
 
 # Without these, Spark trims texts and cuts times to milliseconds.
 _LOSSLESS_CSV = {
@@ -23,11 +26,39 @@ _LOSSLESS_CSV = {
 }
 
 
+class Publication(Release):
+    """Tables and documents of which none replaces its predecessor unless all were written.
+
+    The method that writes a table returns a function that reads it, to be called after the ``with`` block.
+    """
+
+    def table(self, df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Callable[[], DataFrame]:
+        """Add a result as :func:`write_table` writes it."""
+        df.write.partitionBy(*partition_by).parquet(self.place(path), mode="append")
+        return partial(self.spark.read.schema(df.schema).parquet, path)
+
+    def csv(self, df: DataFrame, path: str) -> Callable[[], DataFrame]:
+        """Add a result as :func:`write_csv` writes it."""
+        texts, seen = F.concat_ws("", *[name for name, kind in df.dtypes if kind == "string"]), Observation()
+        watched = df.observe(seen, F.count_if(texts.rlike("[\r\n]")).alias("line_breaks"))
+        watched.write.options(**_LOSSLESS_CSV, **CSV_DIALECT).csv(self.place(path), mode="append")
+        return partial(self.spark.read.csv, path, df.schema, multiLine=seen.get["line_breaks"] > 0, **CSV_READ_OPTIONS)
+
+    def report(self, df: DataFrame, path: str) -> Callable[[], DataFrame]:
+        """Add a result as :func:`write_report` writes it."""
+        df.write.json(self.place(path), mode="append", ignoreNullFields=False)
+        return partial(self.spark.read.json, path, schema=df.schema, mode="FAILFAST")
+
+    def document(self, content: Any, path: str) -> None:
+        """Add a small value, such as a run's settings or totals, as one JSON file."""
+        write_document(self.spark, self.draft(path), content)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table, optionally with one folder per value of the ``partition_by`` columns."""
-    with replacing(df.sparkSession, path) as empty:
-        df.write.partitionBy(*partition_by).parquet(empty, mode="append")
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    with Publication(df.sparkSession) as publication:
+        read = publication.table(df, path, partition_by)
+    return read()
 
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:
@@ -35,15 +66,13 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
 
     The files are read back in splits, unless a value was seen to hold a line break.
     """
-    texts, seen = F.concat_ws("", *[name for name, kind in df.dtypes if kind == "string"]), Observation()
-    watched = df.observe(seen, F.count_if(texts.rlike("[\r\n]")).alias("line_breaks"))
-    with replacing(df.sparkSession, path) as empty:
-        watched.write.options(**_LOSSLESS_CSV, **CSV_DIALECT).csv(empty, mode="append")
-    return df.sparkSession.read.csv(path, df.schema, multiLine=seen.get["line_breaks"] > 0, **CSV_READ_OPTIONS)
+    with Publication(df.sparkSession) as publication:
+        read = publication.csv(df, path)
+    return read()
 
 
 def write_report(df: DataFrame, path: str) -> DataFrame:
     """Write one JSON record per row. Nested columns stay nested, numbers stay numbers, nulls are spelt out."""
-    with replacing(df.sparkSession, path) as empty:
-        df.write.json(empty, mode="append", ignoreNullFields=False)
-    return df.sparkSession.read.json(path, schema=df.schema, mode="FAILFAST")
+    with Publication(df.sparkSession) as publication:
+        read = publication.report(df, path)
+    return read()
