@@ -1,5 +1,7 @@
 """A large upload is read by many tasks, and its lines get the numbers and verdicts that they get in one piece."""
 
+from datetime import datetime
+
 import pytest
 
 from tests.awkward import HEADER, csv_line
@@ -7,7 +9,7 @@ from tests.support import assert_same_rows
 from wearline.operators import uploads
 from wearline.plans.ingest import telemetry_csv_audit, telemetry_csv_ingest
 from wearline.settings import MAX_WHOLE_FILE_BYTES
-from wearline.sources.readers import read_uploads
+from wearline.sources.readers import Uploads, read_uploads
 
 # The faulty lines are made up for the test.
 LINES = [*(csv_line(cycle=str(cycle)) for cycle in range(1, 9)), "", " ", "1,2", csv_line(rpm="fast"), HEADER, "a\rb"]
@@ -48,3 +50,22 @@ def test_files_give_the_same_results_in_splits_as_whole(spark, data_dir, configu
     assert min(tasks.first()) > 5
     for in_splits, expected in zip(results(spark, data_dir), whole):
         assert_same_rows(in_splits, expected)
+
+
+def test_a_large_row_of_the_table_is_judged_by_several_tasks_with_the_same_results(table, configure, monkeypatch):
+    plain = "\n".join([HEADER, *LINES * 40, ""])
+    texts = [plain, "\r\n".join([HEADER, *LINES * 3][:40]), "\n".join(LINES * 9), f"{HEADER}\n{csv_line()}", "", None]
+    details = {"file_name": "m7.csv", "received_at": datetime(2025, 3, 1)}
+    files = [{"file_id": file_id, "csv_text": text, **details} for file_id, text in [*enumerate(texts), (0, plain)]]
+    delivered = Uploads(table("telemetry_files", files))
+    whole = uploads.judge_uploads(delivered).toArrow()
+
+    monkeypatch.setattr(uploads, "LINES_PER_STRETCH", 20)
+    configure(MAX_WHOLE_FILE_BYTES.key, "1000")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    judged = uploads.judge_uploads(delivered)
+    assert_same_rows(judged, whole)
+    large = judged.where("file_id = 0").selectExpr("spark_partition_id() AS task", "deliveries", "line_no", "line")
+    rows = sorted(large.collect(), key=lambda row: row.line_no)
+    assert [row[1:] for row in rows] == [(2, *line) for line in enumerate(plain.split("\n"), start=1)]
+    assert len({row.task for row in rows}) == 4

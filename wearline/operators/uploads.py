@@ -6,6 +6,8 @@ accepts numbers such as ``1d`` that a controller would only produce by accident.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +16,7 @@ from wearline import schemas as S
 from wearline.functions.numeric import finite
 from wearline.operators.cleaning import latest_per_key
 from wearline.operators.joins import broadcast_if_small
+from wearline.settings import MAX_WHOLE_FILE_BYTES
 from wearline.sources.folders import materialize
 from wearline.sources.readers import Uploads
 
@@ -27,6 +30,8 @@ LINE_RECENCY = ("received_at", "file_id", "line_no")
 ACCEPTED_LINES = S.record(file_id=S.LONG, line_no=S.INT, **S.fields_of(S.TELEMETRY), received_at=S.TIMESTAMP)
 REFUSALS = S.record(file_id=S.LONG, file_name=S.STRING, line_no=S.INT, reason=S.STRING, text=S.STRING)
 
+LINES_PER_STRETCH = 4096
+
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 _FIELD_PATTERNS = {
@@ -40,15 +45,17 @@ _BLANK_KEY = r"\A(?:[^,]*+,)? *+,"
 _HEADER = rf"(?i)\A{BYTE_ORDER_MARK}?" + ",".join(S.TELEMETRY.names) + r"(?:\r?\n|\z)"
 
 
-def distinct_files(uploads: DataFrame) -> DataFrame:
-    """Each file once, with the number of its ``deliveries``."""
-    details = [F.first(name).alias(name) for name in uploads.columns if name != "file_id"]
-    return uploads.groupBy("file_id").agg(*details, F.count("*").alias("deliveries"))
+def distinct_files(uploads: DataFrame, key: Sequence[str] = ("file_id",)) -> DataFrame:
+    """Each file, or each part of one that ``key`` names, once, with the number of its ``deliveries``."""
+    details = [F.first(name).alias(name) for name in uploads.columns if name not in key]
+    return uploads.groupBy(*key).agg(*details, F.count("*").alias("deliveries"))
 
 
 def judge_uploads(uploads: Uploads) -> DataFrame:
     """:func:`judge_lines` of all uploads, whether whole or in splits, each file counting once."""
-    judged = judge_lines(distinct_files(uploads.files))
+    files = uploads.files
+    is_large = F.zeroifnull(F.octet_length("csv_text")) > MAX_WHOLE_FILE_BYTES.of(files.sparkSession)
+    judged = judge_lines(distinct_files(files.where(~is_large))).unionByName(judge_large_files(files.where(is_large)))
     if uploads.lines is None:
         return judged
     return judged.unionByName(judge_split_lines(uploads.lines).withColumn("deliveries", F.lit(1).cast("long")))
@@ -59,20 +66,21 @@ def judge_lines(files: DataFrame) -> DataFrame:
 
     Headers and empty lines have no verdict. A refused file is not split: its only row holds its whole text.
     """
-    text = F.col("csv_text")
-    status = (
-        F.when(text.isNull() | text.isin("", BYTE_ORDER_MARK), "empty")
-        .when(text.rlike(_HEADER), READ)
-        .otherwise("bad_header")
-    )
-    lines = F.when(F.col("status") == READ, F.split(text, r"\r?\n")).otherwise(F.array(text))
-    return (
-        files.withColumn("status", status)
-        .select("*", F.posexplode(lines).alias("line_no", "line"))
-        .withColumn("line_no", F.col("line_no") + 1)
-        .transform(_with_verdict)
-        .drop("csv_text")
-    )
+    return _judged(_with_lines(files), lines_before=F.lit(0))
+
+
+def judge_large_files(uploads: DataFrame) -> DataFrame:
+    """:func:`judge_lines` and :func:`distinct_files` for files that are one row each, but too large for one task.
+
+    The task that reads a file only cuts it into stretches of lines. The shuffle that drops repeated deliveries also
+    spreads these over all tasks, which then judge and parse them.
+    """
+    skipped = F.sequence(F.lit(0), F.size("lines") - 1, F.lit(LINES_PER_STRETCH))
+    cut = F.posexplode(F.transform(skipped, lambda before: F.slice("lines", before + 1, LINES_PER_STRETCH)))
+    files = _with_lines(uploads)
+    stretches = files.select(*files.drop("lines").columns, cut.alias("stretch", "lines"))
+    distinct = distinct_files(stretches, key=("file_id", "stretch"))
+    return _judged(distinct, lines_before=F.col("stretch") * LINES_PER_STRETCH).drop("stretch")
 
 
 def judge_split_lines(lines: DataFrame) -> DataFrame:
@@ -141,6 +149,24 @@ def winning_lines(uploads: Uploads) -> DataFrame:
     return latest_per_key(uploaded_readings(uploads), S.READING_KEY, LINE_RECENCY)
 
 
+def _with_lines(files: DataFrame) -> DataFrame:
+    """Each file's ``status`` and array of ``lines``, in place of its text."""
+    text = F.col("csv_text")
+    status = (
+        F.when(text.isNull() | text.isin("", BYTE_ORDER_MARK), "empty")
+        .when(text.rlike(_HEADER), READ)
+        .otherwise("bad_header")
+    )
+    lines = F.when(F.col("status") == READ, F.split(text, r"\r?\n")).otherwise(F.array(text))
+    return files.withColumn("status", status).withColumn("lines", lines).drop("csv_text")
+
+
+def _judged(files: DataFrame, lines_before: Column) -> DataFrame:
+    # No array is empty. The outer form only keeps Spark from splitting each text again to find that out.
+    lines = files.select("*", F.posexplode_outer("lines").alias("line_no", "line")).drop("lines")
+    return _with_verdict(lines.withColumn("line_no", lines_before + F.col("line_no") + 1))
+
+
 def _with_verdict(lines: DataFrame) -> DataFrame:
     return lines.withColumn("verdict", F.when((F.col("line_no") > 1) & (F.col("line") != ""), _verdict(F.col("line"))))
 

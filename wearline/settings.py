@@ -27,5 +27,5 @@ MAX_LEAVES = Setting("spark.wearline.maxLeaves", 200_000)
 # A group is not worth cutting into segments of fewer rows.
 MIN_SEGMENT_ROWS = Setting("spark.wearline.minSegmentRows", 50_000)
 
-# An uploaded file up to this size is read as one row. A larger one is read in splits, line by line.
+# An uploaded file up to this size is parsed by one task. The lines of a larger one are spread over many.
 MAX_WHOLE_FILE_BYTES = Setting("spark.wearline.maxWholeFileBytes", 16 << 20)

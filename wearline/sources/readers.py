@@ -137,7 +137,7 @@ def read_uploads(spark: SparkSession, data_dir: str) -> Uploads:
     """The exports in the ``telemetry_files`` table or, if there is none, in a folder of that name.
 
     A file in that folder may have any size. Beyond ``spark.wearline.maxWholeFileBytes`` it is read in splits by many
-    tasks, unless Spark takes it for hidden or compressed.
+    tasks, unless Spark takes it for hidden or compressed; then it is one row, like a file of the table.
     """
     folder = child(data_dir, "telemetry_files")
     if has_table(spark, data_dir, "telemetry_files") or not exists(spark, folder):
