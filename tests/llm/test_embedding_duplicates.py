@@ -1,5 +1,6 @@
 """Links between vectors, against comparing all pairs."""
 
+import itertools
 import math
 from collections import Counter
 
@@ -8,7 +9,9 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import bag, smallest_reachable
-from wearline.llm.embedding_duplicates import CollisionSettings, embedding_duplicate_classes
+from wearline.llm import projections
+from wearline.llm.embedding_duplicates import SHARED_BLOCKS, embedding_duplicate_classes
+from wearline.llm.projections import CollisionSettings, Sweeps, window_pairs
 
 
 def embeddings(spark, rows):
@@ -27,10 +30,82 @@ def test_the_collision_count_is_calibrated():
     assert np.mean(unrelated >= settings.min_collisions) < 1e-3
 
 
-def test_a_vector_of_a_huge_label_is_in_few_tiles():
-    settings, vectors = CollisionSettings(), 10**9
-    depth = settings.depth(vectors)
-    assert settings.cuttings(depth) * math.ceil(vectors / 2**depth / settings.block_size) < 200
+def leaning(rng, count, mean_cosine, length=64):
+    """Vectors that share a direction, as the embeddings of one topic do."""
+    return math.sqrt(mean_cosine) + math.sqrt(1 - mean_cosine) * rng.standard_normal((count, length))
+
+
+def turned(rng, vectors, cosines):
+    """For each vector, one at the given cosine."""
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    aside = rng.standard_normal(units.shape)
+    aside -= units * (aside * units).sum(axis=1, keepdims=True)
+    return cosines * units + np.sqrt(1 - cosines**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+
+
+def all_entries(sketches, sweeps):
+    rows, numbers = np.indices((len(sketches), len(sweeps))).reshape(2, -1)
+    return rows, numbers, np.zeros(len(rows), int)
+
+
+def plain_classes(vectors, labels):
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
+    components = smallest_reachable(range(len(units)), np.argwhere(linked).tolist())
+    return Counter((node, linked[node].sum(), first, node == first) for node, first in components.items())
+
+
+@pytest.mark.parametrize("choices", [[0], [-1, 1], [1]])
+def test_windows_give_each_pair_within_reach_once(monkeypatch, choices):
+    monkeypatch.setattr(projections, "PAIRS_PER_STEP", 7)
+    rng = np.random.default_rng(1)
+    places, sides = rng.integers(0, 90, 120), rng.choice(choices, 120)
+    found = [sorted(pair) for portion in window_pairs(places, sides, 4) for pair in zip(*portion)]
+    wanted = [[a, b] for a, b in itertools.combinations(range(120), 2) if sides[a] == -sides[b]]
+    assert sorted(found) == [[a, b] for a, b in wanted if abs(places[a] - places[b]) <= 4]
+
+
+@pytest.mark.parametrize("depth", [2, 6, 10])
+def test_pairs_at_the_threshold_are_candidates_once_and_as_often_as_stated(depth):
+    rng, settings = np.random.default_rng(2), CollisionSettings(miss_probability=0.04)
+    vectors = leaning(rng, 1500, 0.0)
+    sketches = settings.sketch(np.vstack([vectors, turned(rng, vectors, 0.93)]))
+    sweeps = Sweeps.of_depth(depth, settings)
+    rows, *more = all_entries(sketches, sweeps)
+
+    found = [sorted(rows[list(pair)]) for portion in sweeps.candidates(sketches, rows, *more) for pair in zip(*portion)]
+    planted = [one for one, other in found if other == one + 1500]
+    assert len(planted) == len(set(planted)) >= 0.96 * 1500 and len(found) < 1.05 * 1500
+
+
+@pytest.mark.parametrize("mean_cosine, greatest_power", [(0.0, 1.4), (0.7, 1.6)])
+def test_placing_and_counting_grow_far_slower_than_all_pairs(mean_cosine, greatest_power):
+    rng, settings, work = np.random.default_rng(3), CollisionSettings(), []
+    for size in (1000, 16_000):
+        sketches = settings.sketch(leaning(rng, size, mean_cosine))
+        sweeps = Sweeps.of_depth(settings.cheapest_depth(size, sketches[:64]), settings)
+        rows, numbers, sides = all_entries(sketches, sweeps)
+        pairs = window_pairs(sweeps.places(sketches, rows, numbers), sides, settings.reach)
+        work.append(projections.PAIRS_PER_PLACEMENT * len(rows) + sum(len(left) for left, _ in pairs))
+    assert work[1] / work[0] < 16**greatest_power
+
+
+@pytest.mark.parametrize("block_size", [4096, 100])
+def test_a_label_with_a_common_direction_and_pairs_on_both_sides_of_the_threshold(spark, block_size):
+    rng = np.random.default_rng(4)
+    vectors = leaning(rng, 900, 0.7)
+    vectors = np.vstack([vectors, turned(rng, vectors[:300], 0.93 + np.tile([[1e-12], [-1e-12]], (150, 1)))])
+    expected = plain_classes(vectors, np.ones(1200))
+    assert sum(links for _, links, _, _ in expected) == 300
+
+    table = embeddings(spark, zip(range(1200), vectors.tolist(), itertools.repeat(1)))
+    assert bag(embedding_duplicate_classes(table, CollisionSettings(block_size=block_size))) == expected
+
+
+def test_different_vectors_with_one_id_count_each_link_once(spark):
+    rows = [(1, [1.0, 0.0], 1), (1, [0.0, 1.0], 1), (2, [1.0, 0.1], 1), (3, [0.1, 1.0], 1)]
+    expected = Counter([(1, 2, 1, True), (2, 1, 1, False), (3, 1, 1, False)])
+    assert bag(embedding_duplicate_classes(embeddings(spark, rows))) == expected
 
 
 @pytest.mark.parametrize("block_size, is_cut", [(1024, False), (60, False), (8, True)])
@@ -42,12 +117,9 @@ def test_links_equal_those_of_all_pairs(spark, block_size, is_cut):
     vectors[::7] *= 1e3
     labels = (np.arange(330) % 10 == 0).astype(int)
     settings = CollisionSettings(block_size=block_size)
-    assert (settings.depth(270) > 0) == is_cut
+    assert (270 > SHARED_BLOCKS * block_size) == is_cut
 
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(330, dtype=bool)
-    components = smallest_reachable(range(330), np.argwhere(linked).tolist())
-    expected = Counter((node, linked[node].sum(), first, node == first) for node, first in components.items())
+    expected = plain_classes(vectors, labels)
     table = embeddings(spark, zip(range(330), vectors.tolist(), labels.tolist()))
     assert bag(embedding_duplicate_classes(table, settings)) == expected
 

@@ -1,78 +1,40 @@
 """Classes of nearly equal vectors, by counting collisions on one-dimensional projections.
 
-Unit vectors are projected on many random lines, and each line is sorted. Two vectors collide on a line if one lies in
-the window centred on the other. Close vectors collide on most lines and distant ones on few, so only pairs that reach
-a count are verified by their cosine. The count is calibrated from the binomial distribution for a stated miss
-probability. See Huang et al., "Query-aware locality-sensitive hashing" (2015).
-
-Counting happens in tiles of bounded size, and a tile returns one row per vector, never its pairs. Equal vectors are
-one from the start. A large label is first cut into cells by random hyperplanes, repeatedly, as often as the miss
-probability requires; that keeps the work far below the square of its size. A cell that is still too large for a tile
-is dealt into blocks, and every two blocks meet.
+Equal vectors are one from the start. The others become sketches (:mod:`wearline.llm.projections`), which are routed to
+tiles by the ranges that they lie in. A tile sorts them, takes pairs from query-centred windows and counts their
+collisions. Only where a pair reaches the count are the vectors themselves fetched, and their cosine decides.
+
+A tile has a bounded size and returns one row per vector, never its pairs. Where too many vectors share their ranges,
+they are dealt into blocks, and every two blocks meet.
 """
 
 from __future__ import annotations
 
-import functools
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearline.llm.arrays import flat, lists, offsets_of, ranges
+from wearline.llm.arrays import binaries, flat, lists, offsets_of, owners_of, run_offsets, text_bytes
 from wearline.llm.components import connected_components, smallest_connected
-from wearline.llm.runtime import Batches, map_batches, map_groups, salted_join, stage
+from wearline.llm.projections import CollisionSettings, Pairs, Sweeps
+from wearline.llm.runtime import Batches, map_batches, map_groups, salted_join, ship_code, stage
 
-QUERIES_PER_STEP = 128
 VECTORS_PER_STEP = 1024
-MAX_DEPTH = 30
-
-
-@dataclass(frozen=True)
-class CollisionSettings:
-    """What counts as a link, and how links are searched.
-
-    A pair at the threshold is missed with at most ``miss_probability``, half of it by counting and half by cells.
-    ``window`` is the half width of a window, in units of the distance that the threshold stands for.
-    """
-
-    min_cosine: float = 0.93
-    projections: int = 64
-    window: float = 1.5
-    miss_probability: float = 1e-6
-    block_size: int = 1024
-    seed: int = 0
-
-    def __post_init__(self):
-        if not -1 < self.min_cosine < 1:
-            raise ValueError("min_cosine must lie strictly between -1 and 1")
-
-    @property
-    def half_width(self) -> float:
-        """How far from a query a projection may lie and still collide."""
-        return self.window * math.sqrt(2 - 2 * self.min_cosine)
+VALUES_PER_STEP = 1 << 18
 
-    @functools.cached_property
-    def min_collisions(self) -> int:
-        """The greatest count that a pair at the threshold reaches often enough."""
-        chance, lines = math.erf(self.window / math.sqrt(2)), self.projections
-        exactly = [math.comb(lines, hits) * chance**hits * (1 - chance) ** (lines - hits) for hits in range(lines + 1)]
-        return int(np.searchsorted(np.cumsum(exactly), self.miss_probability / 2, "right"))
+# How densely a label's vectors lie is judged from so many of them. That decides the work, never the result.
+SAMPLE_SIZE = 64
 
-    def cuttings(self, depth: int) -> int:
-        """How often a label must be cut by ``depth`` hyperplanes for close vectors to share a cell at least once."""
-        together = (1 - math.acos(self.min_cosine) / math.pi) ** depth
-        return math.ceil(math.log(self.miss_probability / 2) / math.log1p(-together)) if depth else 1
+# A label of up to so many blocks is shipped less often if all its sweeps share the same tiles.
+SHARED_BLOCKS = 8
 
-    def depth(self, vectors: int) -> int:
-        """The number of hyperplanes with which a vector of a label of this size is in the fewest tiles."""
-        blocks = vectors / self.block_size
-        return min(range(MAX_DEPTH + 1), key=lambda depth: self.cuttings(depth) * math.ceil(blocks / 2**depth))
+_TILES = "tile binary, side int, digest binary, sketch binary, depth int, sweeps array<int>"
 
 
 def embedding_duplicate_classes(vectors: DataFrame, settings: CollisionSettings = CollisionSettings()) -> DataFrame:
@@ -89,17 +51,19 @@ def embedding_duplicate_classes(vectors: DataFrame, settings: CollisionSettings
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < math.inf, F.lit(False)))
     usable = rows.where(F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
     space = F.struct("label", F.size("embedding").alias("length"))
-    digest = F.struct(*(F.xxhash64(F.lit(seed), "label", "embedding").alias(f"half{seed}") for seed in range(2)))
-    keyed = usable.select("vec_id", space.alias("space"), digest.alias("digest"), "embedding")
+    keyed = usable.select("vec_id", space.alias("space"), _digest("label", "embedding").alias("digest"), "embedding")
 
     members = stage(keyed.select("vec_id", "digest").distinct())
     equal = keyed.groupBy("space", "digest", "embedding")
     originals = stage(equal.agg(F.min("vec_id").alias("node"), F.count_distinct("vec_id").alias("size")))
 
-    schema = "node long, other long, links long"
-    found = stage(map_groups(_tiles(originals, settings), "tile", partial(_link_tile, settings=settings), schema))
-    degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    classes = originals.join(degrees, "node", "left").join(connected_components(found), "node", "left")
+    tiles = _tiles(originals, settings)
+    hopeful = stage(map_groups(tiles, "tile", partial(_screen_tile, settings=settings), _TILES))
+    filled = hopeful.join(originals.select("digest", "node", F.col("size").alias("copies"), "embedding"), "digest")
+    schema = "digest binary, node long, other long, links long"
+    found = stage(map_groups(filled, "tile", partial(_link_tile, settings=settings), schema))
+    degrees = found.groupBy("digest").agg(F.sum("links").alias("links"))
+    classes = originals.join(degrees, "digest", "left").join(connected_components(found), "node", "left")
     classes = classes.select(
         "digest",
         (F.coalesce("links", F.lit(0)) + F.col("size") - 1).alias("n_links"),
@@ -112,119 +76,131 @@ def embedding_duplicate_classes(vectors: DataFrame, settings: CollisionSettings
     return merged.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
+def _digest(*columns: Column | str) -> Column:
+    """A hash of 128 bits."""
+    return F.unhex(F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(seed), *columns)), 16, "0") for seed in range(2))))
+
+
 def _tiles(originals: DataFrame, settings: CollisionSettings) -> DataFrame:
-    """Every vector in every tile that it takes part in."""
-    spaces = stage(originals.groupBy("space").agg(F.count("*").alias("size")))
-    vectors = originals.select("space", "node", F.col("size").alias("copies"), "embedding")
-    vectors = salted_join(vectors, spaces, "space", "node", spaces)
-    schema = vectors.withColumn("cells", F.lit(None).cast("array<long>")).schema
-    routed = map_batches(vectors, partial(_route, settings=settings), schema)
-    routed = stage(routed).select("*", F.posexplode("cells").alias("cutting", "code"))
-    cell = F.struct("space", "cutting", "code").alias("cell")
-    routed = routed.select(cell, "node", "copies", "embedding", "cutting", F.col("size").alias("label_size"))
-
-    cells = stage(routed.groupBy("cell").agg(F.count("*").alias("size")).where(F.col("size") > 1))
+    """Every sketch in every tile that it takes part in, with the ``sweeps`` that bring it there."""
+    vectors = originals.select("space", "digest", "embedding")
+    schema = vectors.select("space", "digest", F.lit(None).cast("binary").alias("sketch")).schema
+    sketches = stage(map_batches(vectors, partial(_sketch, settings=settings), schema))
+    spaces = _planned_spaces(sketches, settings)
+    planned = salted_join(sketches, spaces, "space", "digest", spaces)
+    schema = planned.withColumns({"bucket": F.lit(None).cast("long"), "sweeps": F.lit(None).cast("array<int>")}).schema
+    routed = map_batches(planned, partial(_route, settings=settings), schema)
+    routed = stage(routed.withColumn("bucket", _digest("space", "bucket")).drop("space", "size"))
+
+    buckets = stage(routed.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
     blocks = F.ceil(F.col("size") / settings.block_size)
-    placed = salted_join(routed, cells, "cell", "node", cells).withColumns(
-        {"block": F.pmod(F.xxhash64("node", "cutting"), blocks), "mate": F.explode(F.sequence(F.lit(0), blocks - 1))}
+    placed = salted_join(routed, buckets, "bucket", "digest", buckets).withColumns(
+        {"block": F.pmod(F.xxhash64("digest", "bucket"), blocks), "mate": F.explode(F.sequence(F.lit(0), blocks - 1))}
     )
-    tile = F.struct("cell", F.least("block", "mate").alias("low"), F.greatest("block", "mate").alias("high"))
-    side = F.signum(F.col("block") - F.col("mate")).alias("side")
-    return placed.select(tile.alias("tile"), side, "node", "copies", "embedding", "cutting", "label_size")
-
-
-def _route(batches: Batches, settings: CollisionSettings) -> Batches:
-    """Give each vector its cell in every cutting of its label."""
-    depth_of = functools.cache(settings.depth)
-    for batch in batches:
-        for rows in (batch.slice(first, VECTORS_PER_STEP) for first in range(0, len(batch), VECTORS_PER_STEP)):
-            depths = np.array([depth_of(size) for size in rows["size"].to_pylist()])
-            lengths = pc.list_value_length(rows["embedding"]).to_numpy()
-            counts = np.array([settings.cuttings(depth) for depth in depths])
-            offsets = offsets_of(counts)
-            cells = np.zeros(offsets[-1], np.int64)
-            for depth, length in set(zip(depths.tolist(), lengths.tolist())):
-                alike = np.flatnonzero((depths == depth) & (lengths == length))
-                vectors = _scaled_vectors(rows["embedding"].take(alike))
-                codes = _cell_codes(vectors, depth, settings.cuttings(depth), settings.seed)
-                cells[ranges(offsets[alike], counts[alike])] = codes.ravel()
-            yield rows.append_column("cells", lists(cells, offsets))
+    tile = _digest("bucket", F.least("block", "mate"), F.greatest("block", "mate"))
+    side = F.signum(F.col("block") - F.col("mate")).cast("int")
+    return placed.select(tile.alias("tile"), side.alias("side"), "digest", "sketch", "depth", "sweeps")
 
 
-def _scaled_vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Vectors of one length in double precision, scaled exactly, by powers of two, so that no square overflows."""
-    vectors = flat(column).astype(np.float64).reshape(len(column), -1)
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+def _planned_spaces(sketches: DataFrame, settings: CollisionSettings) -> DataFrame:
+    """The ``size`` of each space that has several vectors, and the ``depth`` of its sweeps."""
+    ship_code(sketches.sparkSession)
 
+    @F.arrow_udf("int")
+    def depth(sizes: pa.Array, samples: pa.Array) -> pa.Array:
+        matrices = (_matrix(sample.values) for sample in samples)
+        return pa.array(map(settings.cheapest_depth, sizes.to_pylist(), matrices), pa.int32())
 
-def _cell_codes(vectors: np.ndarray, depth: int, cuttings: int, seed: int) -> np.ndarray:
-    """On which sides of the hyperplanes of the first cuttings each vector lies, as one number per cutting."""
-    normals = np.random.default_rng([seed, 1]).standard_normal((cuttings * depth, vectors.shape[1]))
-    return (vectors @ normals.T > 0).reshape(len(vectors), cuttings, depth) @ (1 << np.arange(depth))
+    lots = sketches.groupBy("space", F.pmod(F.xxhash64("digest"), F.lit(SAMPLE_SIZE)))
+    lots = lots.agg(F.count("*").alias("size"), F.min_by("sketch", "digest").alias("sketch"))
+    spaces = lots.groupBy("space").agg(F.sum("size").alias("size"), F.collect_list("sketch").alias("sample"))
+    return stage(spaces.where(F.col("size") > 1).select("space", "size", depth("size", "sample").alias("depth")))
 
 
-def _link_tile(tile: pa.Table, settings: CollisionSettings) -> pa.Table:
-    """For each linked vector of a tile: how many vectors it links, and the smallest one that it reaches here.
+def _sketch(batches: Batches, settings: CollisionSettings) -> Batches:
+    for batch in batches:
+        lengths = pc.list_value_length(batch["embedding"]).to_numpy()
+        for length in np.unique(lengths):
+            for rows in _portions(batch.filter(lengths == length), VECTORS_PER_STEP):
+                positions = settings.sketch(_scaled_vectors(rows["embedding"]))
+                sketches = binaries(positions.ravel(), settings.projections * np.arange(len(rows) + 1))
+                yield rows.drop_columns("embedding").append_column("sketch", sketches.cast(pa.binary()))
 
-    A pair that shares cells in several cuttings is counted in the first of them.
-    """
-    tile = tile.sort_by([("side", "ascending"), ("node", "ascending")])
-    nodes, copies, sides = (tile[name].to_numpy() for name in ("node", "copies", "side"))
-    vectors = _scaled_vectors(tile["embedding"])
-    norms = np.linalg.norm(vectors, axis=1)
-    depth = settings.depth(tile["label_size"][0].as_py())
-    earlier_cells = _cell_codes(vectors, depth, tile["cutting"][0].as_py(), settings.seed)
-    windows = _Windows.around(vectors / norms[:, None], settings)
 
+def _route(batches: Batches, settings: CollisionSettings) -> Batches:
+    """Each sketch once for every bucket that holds one of its cells. A bucket is to get about half a block."""
+    for batch in batches:
+        depths = batch["depth"].to_numpy()
+        for depth in np.unique(depths).tolist():
+            sweeps = Sweeps.of_depth(depth, settings)
+            for rows in _portions(batch.filter(depths == depth), max(1, VALUES_PER_STEP // len(sweeps))):
+                blocks = rows["size"].to_numpy()[:, None] / settings.block_size
+                counts = np.where(blocks > SHARED_BLOCKS, 2 * blocks * len(sweeps), 1).astype(np.int64)
+                owners, numbers = np.indices((len(rows), len(sweeps)), sparse=True)
+                buckets = sweeps.cells(_matrix(rows["sketch"]), owners, numbers) % counts
+                order = np.argsort(buckets, axis=1, kind="stable")
+                buckets, owners = np.take_along_axis(buckets, order, axis=1).ravel(), np.repeat(owners, len(sweeps))
+                runs = run_offsets(owners, buckets)
+                routed = rows.take(owners[runs[:-1]]).append_column("bucket", pa.array(buckets[runs[:-1]]))
+                yield routed.append_column("sweeps", lists(order.astype(np.int32).ravel(), runs))
+
+
+class _Tile:
+    """The entries of a tile: for each its number among the ``rows``, and one of that row's ``sweeps``."""
+
+    def __init__(self, table: pa.Table, settings: CollisionSettings):
+        self._table, self._plan = table, Sweeps.of_depth(table["depth"][0].as_py(), settings)
+        self.rows = owners_of(offsets_of(pc.list_value_length(table["sweeps"]).to_numpy()))
+        self.sweeps = flat(table["sweeps"])
+
+    def candidates(self) -> Iterator[Pairs]:
+        """The pairs of entries that are to be verified here."""
+        sides = self._table["side"].to_numpy()[self.rows]
+        return self._plan.candidates(_matrix(self._table["sketch"]), self.rows, self.sweeps, sides)
+
+
+def _screen_tile(table: pa.Table, settings: CollisionSettings) -> pa.Table:
+    """Reduce a tile to the entries that are part of a candidate pair. It then still has the same candidates."""
+    tile = _Tile(table, settings)
+    is_hopeful = np.zeros(len(tile.rows), bool)
+    for left, right in tile.candidates():
+        is_hopeful[left] = is_hopeful[right] = True
+    rows, counts = np.unique(tile.rows[is_hopeful], return_counts=True)
+    sweeps = lists(tile.sweeps[is_hopeful], offsets_of(counts))
+    return table.drop_columns("sweeps").take(rows).append_column("sweeps", sweeps)
+
+
+def _link_tile(table: pa.Table, settings: CollisionSettings) -> pa.Table:
+    """For each linked vector of a tile: how many vectors it links, and the smallest one that it reaches here."""
+    table = table.sort_by("node")
+    tile, vectors = _Tile(table, settings), _scaled_vectors(table["embedding"])
+    nodes, copies, norms = table["node"].to_numpy(), table["copies"].to_numpy(), np.linalg.norm(vectors, axis=1)
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    query_stop, first_target = np.searchsorted(sides, 0, "right"), np.searchsorted(sides, 0, "left")
-    for first in range(0, query_stop, QUERIES_PER_STEP):
-        queries, targets = slice(first, min(first + QUERIES_PER_STEP, query_stop)), max(first, first_target)
-        left, right = np.nonzero(windows.collisions(queries, slice(targets, None)) >= settings.min_collisions)
-        left, right = left + first, right + targets
-        is_new = left < right
-        for cells in earlier_cells.T:
-            is_new &= cells[left] != cells[right]
-        left, right = left[is_new], right[is_new]
+    for entries in tile.candidates():
+        left, right = (tile.rows[side] for side in entries)
         close = _dot_products(vectors, left, right) / (norms[left] * norms[right]) >= settings.min_cosine
         left, right = left[close], right[close]
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])
         roots = smallest_connected(len(nodes), roots[left], roots[right])[roots]
-    linked = links > 0
-    return pa.table({"node": nodes[linked], "other": nodes[roots[linked]], "links": links[linked]})
+    return pa.table({"digest": table["digest"], "node": nodes, "other": nodes[roots], "links": links}).filter(links > 0)
 
 
 def _dot_products(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Candidates come in clusters, so one product of the vectors involved is cheaper than one for each pair."""
-    (rows, row_of), (columns, column_of) = (np.unique(side, return_inverse=True) for side in (left, right))
-    return (vectors[rows] @ vectors[columns].T)[row_of, column_of]
-
-
-@dataclass(frozen=True)
-class _Windows:
-    """By line and vector: its rank on the sorted line, the first rank in its window, and the window's size."""
-
-    ranks: np.ndarray
-    firsts: np.ndarray
-    sizes: np.ndarray
-
-    @classmethod
-    def around(cls, units: np.ndarray, settings: CollisionSettings) -> _Windows:
-        lines = np.random.default_rng([settings.seed, 0]).standard_normal((settings.projections, units.shape[1]))
-        ranks, firsts, sizes = np.empty((3, len(lines), len(units)), np.min_scalar_type(len(units)))
-        for line, positions in enumerate(lines @ units.T):
-            order = np.argsort(positions)
-            ascending = positions[order]
-            begins = np.searchsorted(ascending, ascending - settings.half_width, "left")
-            ends = np.searchsorted(ascending, ascending + settings.half_width, "right")
-            ranks[line, order], firsts[line, order], sizes[line, order] = np.arange(len(units)), begins, ends - begins
-        return cls(ranks, firsts, sizes)
-
-    def collisions(self, queries: slice, targets: slice) -> np.ndarray:
-        """On how many lines each target is in each query's window. Ranks below a window wrap around to large ones."""
-        ranks, firsts, sizes = self.ranks[:, None, targets], self.firsts[:, queries, None], self.sizes[:, queries, None]
-        counts = np.zeros((firsts.shape[1], ranks.shape[2]), np.min_scalar_type(len(ranks)))
-        for rank, first, size in zip(ranks, firsts, sizes):
-            counts += (rank - first < size).view(np.uint8)
-        return counts
+    steps = 1 + len(left) * vectors.shape[1] // VALUES_PER_STEP
+    pairs = zip(np.array_split(left, steps), np.array_split(right, steps))
+    return np.concatenate([np.einsum("ij,ij->i", vectors[one], vectors[other]) for one, other in pairs])
+
+
+def _scaled_vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length in double precision, scaled exactly, by powers of two, so that no square overflows."""
+    vectors = flat(column).astype(np.float64).reshape(len(column), -1)
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
+def _matrix(sketches: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return text_bytes(sketches)[0].reshape(len(sketches), -1)
+
+
+def _portions(batch: pa.RecordBatch, size: int) -> Batches:
+    return (batch.slice(first, size) for first in range(0, len(batch), size))
