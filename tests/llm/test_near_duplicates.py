@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, bag, documents, edited, prose, smallest_reachable
+from wearline.llm import near_duplicates
 from wearline.llm.near_duplicates import (
     NearCopySettings,
     Shingles,
@@ -72,6 +73,24 @@ def test_classes_equal_those_of_all_pairs(spark, settings):
     assert bag(result) == Counter((doc_id, first, doc_id == first) for doc_id, first in expected.items())
 
 
+@pytest.mark.parametrize("pages", [2000, 8000])
+def test_pages_of_one_template_are_not_shipped_more_often_as_they_become_more(spark, monkeypatch, pages):
+    rng, verified_links, shipped = random.Random(4), near_duplicates._verified_links, []
+
+    def counting(tiles, *arguments):
+        shipped.append(tiles.count())
+        return verified_links(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_verified_links", counting)
+    template = prose(rng, 80)
+    texts = [f"{template} page{number} {prose(rng, 23)}" for number in range(pages)]
+    copies = [(pages + number, f"{text} more") for number, text in enumerate(texts[:20])]
+    classes = near_duplicate_classes(documents(spark, [*enumerate(texts), *copies]), NearCopySettings(tile_texts=64))
+    assert bag(classes) == Counter((doc_id, doc_id % pages, doc_id < pages) for doc_id in range(pages + 20))
+    with_pivots, in_tiles = shipped
+    assert with_pivots < 20 * pages and in_tiles < pages
+
+
 def test_odd_rows_and_a_hot_group(spark):
     rng = random.Random(3)
     long, common = prose(rng, 150_000), prose(rng, 30)

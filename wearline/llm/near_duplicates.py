@@ -8,6 +8,9 @@ are candidates, and every link is then verified on the texts themselves.
 No bucket is expanded into pairs. Equal texts are one from the start. Members are first compared with one pivot per
 bucket, which settles a group of near copies in linear time. Where a bucket still holds several classes, those outside
 its largest class are compared with all others, in tiles of bounded size. So no link between candidates is lost.
+
+Pages of one template crowd a bucket without being near copies. Before such a bucket is tiled, one count of its
+shingles shows how much of each text occurs in other classes at all, and a text with too little of that is left out.
 """
 
 from __future__ import annotations
@@ -42,6 +45,9 @@ from wearline.llm.words import split_words
 
 TEXT_PER_BATCH = 2 << 20
 
+# Beyond so many blocks outside its largest class, counting a bucket's shingles moves less data than tiling it.
+CROWDED_BLOCKS = 2
+
 # Sums of floats must not lose a pair whose similarity is exactly the threshold.
 _TOLERANCE = 1e-9
 
@@ -81,7 +87,8 @@ def near_duplicate_classes(docs: DataFrame, settings: NearCopySettings = NearCop
     members = _members_of_shared_buckets(originals)
     candidates = stage(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").distinct())
     classes = connected_components(_verified_links(_pivot_tiles(members), candidates, settings))
-    late_links = _verified_links(_remaining_tiles(_with_class(members, classes), settings), candidates, settings)
+    remaining = _remaining_tiles(_with_class(members, classes), candidates, settings)
+    late_links = _verified_links(remaining, candidates, settings)
     if not late_links.isEmpty():
         classes = connected_components(late_links.union(classes))
 
@@ -91,7 +98,10 @@ def near_duplicate_classes(docs: DataFrame, settings: NearCopySettings = NearCop
 
 
 def drop_near_duplicates(docs: DataFrame, settings: NearCopySettings = NearCopySettings()) -> DataFrame:
-    """One row of ``docs`` for each class, that with the smallest id, with all its columns."""
+    """One row of ``docs`` for each class, that with the smallest id, with all its columns.
+
+    Of different rows that share that id, any one stays.
+    """
     kept = near_duplicate_classes(docs, settings).where("kept").select("doc_id")
     return docs.join(kept.hint("shuffle_merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).to(docs.schema)
 
@@ -210,12 +220,8 @@ def _pivot_tiles(members: DataFrame) -> DataFrame:
     return tiles.select("tile", F.col("member").alias("doc_id"), F.col("member").alias("class_id"), probes)
 
 
-def _remaining_tiles(members: DataFrame, settings: NearCopySettings) -> DataFrame:
-    """Tiles that bring together any two members of a bucket that are in different classes.
-
-    Those outside the bucket's largest class are dealt into the first blocks and those inside it into the others.
-    A tile is one block of outsiders, which probe, with itself or with one later block.
-    """
+def _mixed_buckets(members: DataFrame, settings: NearCopySettings) -> DataFrame:
+    """The buckets that hold several classes, each with its largest class and the blocks inside and outside of that."""
     load = F.greatest("shingles", F.lit(settings.tile_shingles // settings.tile_texts))
     classes = members.groupBy("bucket", "class_id").agg(F.sum(load).alias("load"), F.count("*").alias("size"))
     buckets = classes.groupBy("bucket").agg(
@@ -228,7 +234,51 @@ def _remaining_tiles(members: DataFrame, settings: NearCopySettings) -> DataFram
         F.ceil((F.col("load") - F.col("main.load")) / settings.tile_shingles).alias("outer_blocks"),
         F.ceil(F.col("main.load") / settings.tile_shingles).alias("inner_blocks"),
     )
-    mixed = stage(mixed)
+    return stage(mixed)
+
+
+def _hopeless_members(
+    members: DataFrame, buckets: DataFrame, texts: DataFrame, settings: NearCopySettings
+) -> DataFrame:
+    """The members of ``buckets`` that cannot link with a member of another class there.
+
+    This is the bound of :func:`_merge_classes`, for a text's share of weight on shingles that another class holds too,
+    and the greatest such share in its bucket.
+    """
+    members = stage(salted_join(members, buckets.select("bucket"), "bucket", "doc_id", buckets))
+    crowd = texts.join(members.select("doc_id", "class_id").distinct(), "doc_id")
+    schema = "doc_id long, class_id long, shingle long, weight double"
+    shingles = map_batches(crowd, partial(_list_shingles, settings=settings), schema)
+    is_common = (F.min("class_id") < F.max("class_id")).alias("common")
+    common = stage(shingles.groupBy("shingle").agg(is_common, F.count("*").alias("size")).where("common"))
+    held = salted_join(shingles, common.select("shingle"), "shingle", "doc_id", common)
+    rated = stage(members.join(held.groupBy("doc_id").agg(F.least(F.sum("weight"), F.lit(1.0)).alias("a")), "doc_id"))
+
+    best = rated.groupBy("bucket").agg(F.max("a").alias("b"))
+    bound = 1 / (1 / F.col("a") + 1 / F.col("b") - 1)
+    hopeless = salted_join(rated, best, "bucket", "doc_id", buckets).where(bound < settings.threshold - 2 * _TOLERANCE)
+    return stage(hopeless.select("bucket", "doc_id"))
+
+
+def _list_shingles(batches: Batches, settings: NearCopySettings) -> Batches:
+    for docs in sized_batches(batches, TEXT_PER_BATCH):
+        shingles = Shingles.of_texts(docs["text"], settings.shingle_words)
+        owners = docs.select(["doc_id", "class_id"]).take(owners_of(shingles.offsets))
+        hashed = owners.append_column("shingle", pa.array(shingles.hashes.view(np.int64)))
+        yield hashed.append_column("weight", pa.array(shingles.weights))
+
+
+def _remaining_tiles(members: DataFrame, texts: DataFrame, settings: NearCopySettings) -> DataFrame:
+    """Tiles that bring together any two members of a bucket that are in different classes and might link.
+
+    Those outside the bucket's largest class are dealt into the first blocks and those inside it into the others.
+    A tile is one block of outsiders, which probe, with itself or with one later block.
+    """
+    mixed = _mixed_buckets(members, settings)
+    crowded = mixed.where(F.col("outer_blocks") > CROWDED_BLOCKS)
+    if not crowded.isEmpty():
+        members = members.join(_hopeless_members(members, crowded, texts, settings), ["bucket", "doc_id"], "left_anti")
+        mixed = _mixed_buckets(members, settings)
 
     def draw(blocks: str) -> Column:
         return F.pmod(F.xxhash64("doc_id", "bucket"), F.col(blocks))
