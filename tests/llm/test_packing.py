@@ -91,6 +91,20 @@ def test_pieces_rebuild_documents_and_fill_sequences(spark):
     assert bag(pack_documents(docs.repartition(7), path, end_id=2, text_per_pool=400_000)) == bag(packed)
 
 
+def test_step_groups_are_filled_across_pools(spark, monkeypatch):
+    monkeypatch.setattr("wearline.llm.packing.POOLS_PER_SHELF", 4)
+    rng, path = random.Random(8), tokenizer_path("word_bpe_49k.json")
+    docs = documents(spark, enumerate(prose(rng, int(rng.expovariate(1 / 6))) for _ in range(1500)))
+    packed = pack_documents(docs, path, end_id=2, tiers=(16, 32, 64), ranks=4, text_per_pool=4000)
+
+    budgets = defaultdict(Counter)
+    for row in (sequences := assemble_sequences(packed).collect()):
+        budgets[row.step_group, row.tier][row.rank] += row.tier
+    short = [tier for (_, tier), budget in budgets.items() if budget != dict.fromkeys(range(4), 64)]
+    assert len({row.sequence_id for row in sequences}) == len(sequences)
+    assert len({group for group, _ in budgets}) == len(budgets) > 40 and len(short) == len(set(short))
+
+
 def test_equal_rows_are_spread_over_the_pools(spark):
     path, text, pools = tokenizer_path("word_bpe_49k.json"), "one and the same row " * 4, 10
     docs = documents(spark, [(None, text)] * 603 + [(1, text)] * 396 + [(2, text)])

@@ -5,7 +5,8 @@ pool, a document goes to the smallest tier that holds it; a longer one is cut in
 its rest is routed like a document. Tiers are packed from the longest down, best fit by decreasing length. Their gaps
 are filled with whole pieces from shorter tiers, and what no whole piece fits is closed by cutting the shortest one.
 Finally the sequences of a tier are sorted by attention cost and dealt into step groups of equal token budget, so
-that the ranks of a data-parallel step wait little for each other.
+that the ranks of a data-parallel step wait little for each other. The sequences that fill no group in their pool are
+grouped with those of other pools.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline.llm.arrays import binaries, offsets_of, sized_batches
@@ -33,9 +34,12 @@ TIERS = (512, 1024, 2048, 4096)
 # Equal rows that together exceed this share of a pool are spread over the pools.
 MAX_SHARE_OF_COPIES = 1 / 8
 
+# A pool leaves over less than one step group per tier. Those of so many pools are sorted by one task.
+POOLS_PER_SHELF = 256
+
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, tier long, "
-    "step_group long, rank long, ids binary"
+    "step_group long, rank long, cost long, ids binary"
 )
 
 
@@ -60,7 +64,8 @@ def pack_documents(
 
     ``start`` and ``length`` place a piece among its document's ``doc_tokens`` ids; ``ids`` holds them as little-endian
     unsigned 32-bit integers. ``sequence_id`` and ``offset`` place it in a sequence of size ``tier``, which is trained
-    on by ``rank`` in ``step_group``. All sequences are full, but for at most one per pool.
+    on by ``rank`` in ``step_group``. All sequences are full, but for at most one per pool, and so are all step groups,
+    but for at most one per tier.
 
     A null or empty text is just the end id, and a long one spans several sequences. Every row is packed, also
     repeated ones and those with a null id. Equal lengths are ordered by id and text, so the result does not depend on
@@ -70,7 +75,9 @@ def pack_documents(
     pools = max(1, math.ceil(total_bytes(docs) / text_per_pool))
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
     pack = partial(_pack_pool, tokenizer=tokenizer, end_id=end_id, tiers=sorted(tiers), ranks=ranks, pools=pools)
-    return map_groups(_deal(docs, pools, text_per_pool), "pool", pack, _PIECES)
+    pieces = stage(map_groups(_deal(docs, pools, text_per_pool), "pool", pack, _PIECES))
+    regrouped = _group_leftovers(pieces.where(F.isnull("step_group")), sorted(tiers), ranks, pools)
+    return pieces.where(F.isnotnull("step_group")).unionByName(regrouped).drop("cost")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -115,7 +122,7 @@ def plan_sequences(lengths: Sequence[int], tiers: Sequence[int]) -> dict[int, li
 def balance_steps(sequences: list[list[Piece]], per_rank: int, ranks: int) -> Iterator[list[tuple[int, list[Piece]]]]:
     """Groups of sequences of similar attention cost, each dealt to the ranks back and forth."""
     turns = [*range(ranks), *reversed(range(ranks))]
-    by_cost = sorted(sequences, key=lambda pieces: -sum(piece.length**2 for piece in pieces))
+    by_cost = sorted(sequences, key=_attention_cost, reverse=True)
     for group in itertools.batched(by_cost, per_rank * ranks):
         yield list(zip(itertools.cycle(turns), group))
 
@@ -139,6 +146,26 @@ def _deal(docs: DataFrame, pools: int, text_per_pool: int) -> DataFrame:
     return single.unionByName(turns.select("doc_id", "text", pool.alias("pool"), copies.alias("copies")))
 
 
+def _group_leftovers(pieces: DataFrame, tiers: list[int], ranks: int, pools: int) -> DataFrame:
+    """:func:`balance_steps` across pools. Sequences are ranked on their shelf, after those of all earlier shelves."""
+    shelved = pieces.withColumn("shelf", F.floor(F.col("sequence_id") % pools / POOLS_PER_SHELF))
+    counts = shelved.where(F.col("offset") == 0).groupBy("tier", "shelf").count()
+    earlier = F.sum("count").over(Window.partitionBy("tier").orderBy("shelf")) - F.col("count")
+    by_cost = Window.partitionBy("tier", "shelf").orderBy(F.desc("cost"), "sequence_id")
+    ranked = shelved.join(counts.withColumn("earlier", earlier), ["tier", "shelf"])
+    ranked = ranked.withColumn("place", F.col("earlier") + F.dense_rank().over(by_cost) - 1)
+
+    size = F.floor(tiers[-1] / F.col("tier")) * ranks
+    group = F.floor(F.col("place") / size) * len(tiers) + F.array_position(F.lit(tiers), F.col("tier")) - 1
+    turn = F.col("place") % size % (2 * ranks)
+    steps = {"step_group": group * (pools + 1) + pools, "rank": F.least(turn, 2 * ranks - 1 - turn)}
+    return ranked.withColumns(steps).select(*pieces.columns)
+
+
+def _attention_cost(window: list[Piece]) -> int:
+    return sum(piece.length**2 for piece in window)
+
+
 def _tokens(window: list[Piece]) -> int:
     return sum(piece.length for piece in window)
 
@@ -177,15 +204,20 @@ def _pack_pool(
     ids, doc_tokens = map(np.concatenate, zip(*encoded))
     originals = np.repeat(np.arange(len(docs)), docs["copies"].to_numpy())
 
-    # Pools take turns in the numbering, which makes the numbers unique without any exchange between them.
-    placed, sequence_ids, step_ids = [], itertools.count(pool, pools), itertools.count(pool, pools)
+    # Pools take turns in the numbering, which makes the numbers unique without any exchange between them. Step groups
+    # have one more turn, for those that are formed across pools.
+    placed, sequence_ids, step_ids = [], itertools.count(pool, pools), itertools.count(pool, pools + 1)
     for tier, sequences in plan_sequences(doc_tokens[originals].tolist(), tiers).items():
-        for step, step_id in zip(balance_steps(sequences, tiers[-1] // tier, ranks), step_ids):
+        per_rank = tiers[-1] // tier
+        for step in balance_steps(sequences, per_rank, ranks):
+            step_id = next(step_ids) if len(step) == per_rank * ranks else None
             for (rank, pieces), sequence_id in zip(step, sequence_ids):
                 offsets = itertools.accumulate((piece.length for piece in pieces), initial=0)
-                placed += [(*piece, sequence_id, offset, tier, step_id, rank) for piece, offset in zip(pieces, offsets)]
+                training = (tier, step_id, rank, _attention_cost(pieces))
+                placed += [(*piece, sequence_id, offset, *training) for piece, offset in zip(pieces, offsets)]
 
-    lengths, rows, starts, *places = np.array(placed).T
+    columns = [pa.array(column, pa.int64()) for column in zip(*placed)]
+    (lengths, rows, starts), places = (column.to_numpy() for column in columns[:3]), columns[3:]
     rows = originals[rows]
     firsts = offsets_of(doc_tokens)[rows] + starts
     content = np.concatenate([ids[first : first + length] for first, length in zip(firsts, lengths)])
@@ -195,7 +227,7 @@ def _pack_pool(
             "start": starts,
             "length": lengths,
             "doc_tokens": doc_tokens[rows],
-            **dict(zip(("sequence_id", "offset", "tier", "step_group", "rank"), places)),
+            **dict(zip(("sequence_id", "offset", "tier", "step_group", "rank", "cost"), places)),
             "ids": binaries(content.astype("<u4", copy=False), offsets_of(lengths)).cast(pa.binary()),
         }
     )
