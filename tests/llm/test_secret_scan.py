@@ -4,10 +4,12 @@ import hashlib
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, bag, documents
 from tests.support import physical_plan
+from wearline.llm import secret_scan
 from wearline.llm.queries import document_secrets, secrets_by_source
 from wearline.llm.secret_scan import redact_secrets, secrets_by_document
 
@@ -73,12 +75,22 @@ def test_ownership_tells_examples_from_live_values(spark):
     }
 
 
-def test_redaction_merges_overlaps_and_keeps_everything_else(spark):
+def test_no_step_of_the_scan_leaves_the_jvm(spark, monkeypatch):
+    monkeypatch.setattr(secret_scan, "stage", lambda df: df)
+    docs = documents(spark, [(1, HEX, "a")], "source")
+    plan = physical_plan(secrets_by_document(docs, secrets_by_source(docs)))
+    assert "regexp_extract_all" in plan and not re.search("Python|Pandas|Arrow", plan)
+
+
+@pytest.mark.parametrize("limit, join", [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
+def test_redaction_merges_overlaps_and_keeps_everything_else(spark, monkeypatch, limit, join):
+    monkeypatch.setattr(secret_scan, "MAX_BROADCAST_STRETCHES", limit)
     rows = [(1, f'😀 token="{HEX}x" é {ACCESS}', "a"), (None, HEX, None), (3, None, "a"), (4, "", "a")] * 2
     docs = documents(spark, rows, "source")
     masked = F.when(F.col("doc_id") == 1, '😀 token="#" é #').when(F.col("doc_id").isNull(), "#")
     expected = docs.withColumn("text", masked.otherwise(F.col("text")))
-    assert bag(redact_secrets(docs, secrets_by_source(docs), "#")) == bag(expected)
+    redacted = redact_secrets(docs, secrets_by_source(docs), "#")
+    assert join in physical_plan(redacted) and bag(redacted) == bag(expected)
 
 
 def test_a_long_text_full_of_secrets(spark):

@@ -20,6 +20,9 @@ from wearline.llm.runtime import id_and_text, salted_join, stage
 
 EXAMPLE, LIVE, WEAK = "example", "live", "weak"
 
+# So many masked stretches take some 20 MB at most.
+MAX_BROADCAST_STRETCHES = 150_000
+
 # Words that mark a value as a stand-in.
 _PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|changeme|redacted|your[_-]|xxxx|123456|abcdef"
 
@@ -102,11 +105,17 @@ def secrets_by_document(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, findings: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
-    """``docs`` with every reported span replaced by ``mask``, overlapping ones by a single one. Nulls stay null."""
+    """``docs`` with every reported span replaced by ``mask``, overlapping ones by a single one. Nulls stay null.
+
+    While the spans are few enough to broadcast, no text is shuffled.
+    """
     earlier = Window.partitionBy("key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     spans = _reported(findings).withColumn("clear_from", F.zeroifnull(F.max("end").over(earlier)))
     clear = F.when(F.col("clear_from") <= F.col("start"), F.array("clear_from", "start"))
     stretches = spans.groupBy("key").agg(F.sort_array(F.collect_list(clear)).alias("clear"), F.max("end").alias("last"))
+    stretches = stage(stretches)
+    is_small = stretches.agg(F.zeroifnull(F.sum(F.size("clear")))).first()[0] <= MAX_BROADCAST_STRETCHES
+    stretches = stretches.hint("broadcast" if is_small else "shuffle_merge")
     rows = id_and_text(docs, F.struct("*").alias("row")).select(_document_key(), "row")
     marked, text = rows.join(stretches, "key", "left"), F.col("row.text")
 
