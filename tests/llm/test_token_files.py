@@ -105,6 +105,18 @@ def test_files_give_back_every_id_in_order(spark, tmp_path):
         write_token_files(documents(spark, rows), folder, path)
 
 
+def test_an_unfinished_write_is_repeated_in_place_and_its_files_do_not_count(spark, tmp_path, monkeypatch):
+    path, folder = tokenizer_path("byte_bpe_50k.json"), str(tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("wearline.llm.token_files.mark_complete", lambda *_: 1 / 0)
+        write_token_files(documents(spark, enumerate(["an", "earlier", "corpus"])), folder, path)
+    assert list(tmp_path.rglob("*.tok"))
+
+    write_token_files(documents(spark, [(7, "another text")]), folder, path)
+    (row,) = read_token_files(spark, folder).collect()
+    assert [np.frombuffer(row.ids, "<u4").tolist()] == library_ids(Tokenizer.from_file(path), ["another text"], 0)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_a_corpus_without_text(spark, tmp_path, rows):
     with pytest.raises(FileNotFoundError):

@@ -1,8 +1,8 @@
 """A corpus as Huffman-coded token ids, in files that can be decoded from any block on.
 
 The folder holds ``code.json`` with the code length of every id, which is all that a canonical code needs, and
-``tokens/<part>/<first token>.tok``. In the order of their names the files hold the documents by ascending id.
-A file consists of little-endian numbers::
+``tokens/<attempt>/<part>/<first token>.tok``. Only the attempt that ``code.json`` names counts. In the order of their
+names its files hold the documents by ascending id. A file consists of little-endian numbers::
 
     header       "WLHUFF01", then as int64: position of the first token in the corpus, documents, tokens per block
     documents    int64 id of each, int64 number of tokens of each, one byte each that is 1 if the id is null
@@ -30,7 +30,15 @@ from wearline.llm.arrays import binaries, flat, lists, offsets_of, pack, sized_b
 from wearline.llm.huffman import CanonicalCode, limited_code_lengths
 from wearline.llm.runtime import Batches, id_and_text, map_batches, open_folder, shard_count, stage, total_bytes
 from wearline.llm.tokenizing import TEXT_PER_CALL, encoder_for, share_tokenizer
-from wearline.sources.folders import child, exists, is_complete, mark_complete, qualified, read_document, write_document
+from wearline.sources.folders import (
+    OwnFolder,
+    child,
+    is_complete,
+    mark_complete,
+    qualified,
+    read_document,
+    write_document,
+)
 
 TEXT_PER_PART = 32 << 20
 TOKENS_PER_BATCH = 1 << 20
@@ -58,10 +66,11 @@ def write_token_files(
     The code is built from the counts of the whole corpus; the session gets one count per id and per part.
     A null or empty text is just the end id. A long text is never split between files. Every row is written: those
     with a null id come first, and those with equal ids are ordered by text. A file appears under its name only when
-    it is whole, so a repeated task only adds the files that are missing.
+    it is whole, so a repeated task only adds the files that are missing. A write that failed or was killed can be
+    repeated on the same folder; a finished one is never replaced.
     """
     spark, docs = docs.sparkSession, id_and_text(docs)
-    if exists(spark, child(folder, "tokens")) or is_complete(spark, folder):
+    if is_complete(spark, folder):
         raise FileExistsError(f"{folder} already holds token files")
     parts = shard_count(total_bytes(docs), TEXT_PER_PART)
     order = [F.col("doc_id"), F.col("text")]
@@ -72,11 +81,15 @@ def write_token_files(
     counts = _totals(segments.select(F.inline(F.arrays_zip("symbols", "counts"))), "symbols", "counts")
     code = CanonicalCode(limited_code_lengths(counts, max_code_bits))
     part_starts = spark.sparkContext.broadcast(offsets_of(_totals(segments, "part", "size")))
-    write = partial(
-        _write_files, folder=qualified(spark, folder), code=code, block_tokens=block_tokens, part_starts=part_starts
-    )
-    written = map_batches(segments.drop("counts"), write, "bytes long").agg(F.sum("bytes")).first()[0]
-    summary = {"end_id": end_id, "tokens": int(counts.sum()), "bytes": written or 0}
+    attempt = OwnFolder(spark, "attempt", child(folder, "tokens"))
+    target, name = qualified(spark, attempt.path), posixpath.basename(attempt.path)
+    write = partial(_write_files, folder=target, code=code, block_tokens=block_tokens, part_starts=part_starts)
+    try:
+        written = map_batches(segments.drop("counts"), write, "bytes long").agg(F.sum("bytes")).first()[0]
+    except BaseException:
+        attempt.remove()
+        raise
+    summary = {"attempt": name, "end_id": end_id, "tokens": int(counts.sum()), "bytes": written or 0}
     write_document(spark, child(folder, "code.json"), {**summary, "code_lengths": code.lengths.tobytes().hex()})
     mark_complete(spark, folder)
 
@@ -92,7 +105,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     if not code.lengths.any():
         return spark.createDataFrame([], schema)
     files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.tok")
-    return map_batches(files.load(child(folder, "tokens")).select("content"), partial(_decode, code=code), schema)
+    attempt = child(folder, "tokens", read_document(spark, child(folder, "code.json")).get("attempt", ""))
+    return map_batches(files.load(attempt).select("content"), partial(_decode, code=code), schema)
 
 
 def read_code(spark: SparkSession, folder: str) -> CanonicalCode:
@@ -195,7 +209,7 @@ def _write_files(
             words, checkpoints = code.encode(ids, block_tokens)
             doc_ids, lengths = segment["doc_ids"].flatten(), flat(segment["lengths"])
             content = TokenFile(first_token, block_tokens, doc_ids, lengths, checkpoints, words).to_bytes()
-            path = child(root, "tokens", f"{part:08d}", f"{first_token:020d}.tok")
+            path = child(root, f"{part:08d}", f"{first_token:020d}.tok")
             if not system.get_file_info(path).is_file:
                 system.create_dir(posixpath.dirname(path))
                 with system.open_output_stream(unfinished := f"{path}.{uuid.uuid4().hex}") as stream:
