@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wearline.llm.arrays import mix, offsets_of, owners_of, pack, run_offsets, unpack
-from wearline.llm.runtime import map_cogroups, map_groups, shard_count, stage
+from wearline.llm.runtime import Batches, map_batches, map_cogroups, map_groups, shard_count, stage
 
 KEYS_PER_SHARD = 1_500_000
 MAX_FAN_OUT = 1024
@@ -28,6 +28,11 @@ QUESTIONS = "shard long, asker long, gaps binary, counts binary"
 # Over all answers, ``first_seen`` adds up to the number of distinct keys with a positive total.
 ANSWERS = "shard long, asker long, totals binary, first_seen long"
 
+SUMS = "shard long, n_keys long, gaps binary, counts binary"
+
+# Stored sums ask under numbers from here on, which no block has.
+FIRST_STORED_ASKER = 1 << 62
+
 
 @dataclass(frozen=True)
 class CountExchange:
@@ -67,6 +72,23 @@ class CountExchange:
         answers = upper.answer(map_groups(questions, "shard", upper._pass_on, QUESTIONS))
         return stage(map_cogroups(questions.groupBy("shard"), answers.groupBy("asker"), _pass_back, ANSWERS))
 
+    def sums(self, questions: DataFrame) -> DataFrame:
+        """Instead of answers: every distinct key with its total, in one row per shard."""
+        if self.levels == 1:
+            return map_groups(questions, "shard", _own_sums, SUMS)
+        upper = replace(self, levels=self.levels - 1)
+        return upper.sums(map_groups(questions, "shard", upper._pass_on, QUESTIONS))
+
+    def hand_in(self, sums: DataFrame) -> DataFrame:
+        """The questions that add the :meth:`sums` of an earlier exchange, of whatever size, to this one."""
+        return map_batches(sums, self._ask_stored, QUESTIONS)
+
+    def _ask_stored(self, batches: Batches) -> Batches:
+        for batch in batches:
+            for shard, gaps, counts in zip(batch["shard"], batch["gaps"], batch["counts"]):
+                keys = np.cumsum(unpack(gaps.as_py(), np.uint64))
+                yield self.ask(FIRST_STORED_ASKER + shard.as_py(), keys, unpack(counts.as_py(), np.int64))
+
     def _pass_on(self, questions: pa.Table) -> pa.Table:
         merged = _MergedQuestions(questions)
         return pa.table(self.ask(questions["shard"][0].as_py(), merged.keys, merged.sums))
@@ -99,6 +121,12 @@ class _MergedQuestions:
         return answers.append_column("first_seen", pa.array([first_seen] + [0] * len(self._cuts)))
 
 
+def _own_sums(questions: pa.Table) -> pa.Table:
+    merged = _MergedQuestions(questions)
+    gaps, counts = pack(np.diff(merged.keys, prepend=np.uint64(0))), pack(merged.sums)
+    return pa.table({"shard": questions["shard"][:1], "n_keys": [len(merged.keys)], "gaps": [gaps], "counts": [counts]})
+
+
 def _answer_from_own_sums(questions: pa.Table) -> pa.Table:
     merged = _MergedQuestions(questions)
     return merged.answers(merged.sums, int(np.count_nonzero(merged.sums)))

@@ -16,10 +16,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline.llm.arrays import flat, lists, sized_batches, text_bytes
+from wearline.llm.model_files import ModelFiles
 from wearline.llm.runtime import id_and_text, map_groups, ship_code, stage
 
 UNDETERMINED = "und"
@@ -85,6 +86,18 @@ class LanguageModel:
         between, *within = np.split(weights, np.cumsum([len(contest) for contest in duels])[:-1])
         return cls(groups, between, within, dict(zip(languages, map(_usual_features, profiles))))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model, so that it can serve a corpus without labels."""
+        values = {"families": self.families, "languages": list(self.usual_features)}
+        arrays = [np.array(list(self.usual_features.values())), self.between_families, *self.within_families]
+        ModelFiles("languages", values, arrays).write(spark, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """Load what :meth:`save` stored."""
+        _, values, (usual, between, *within), _ = ModelFiles.read(spark, path, "languages")
+        return cls(list(map(tuple, values["families"])), between, within, dict(zip(values["languages"], usual)))
+
     def classify(self, vector: Vector) -> tuple[str, float]:
         """The language of one text, and the product of the confidences of both steps.
 

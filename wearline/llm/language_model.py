@@ -18,13 +18,13 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.llm.arrays import (
@@ -39,11 +39,13 @@ from wearline.llm.arrays import (
     unpack,
     window_hashes,
 )
-from wearline.llm.count_exchange import QUESTIONS, CountExchange, totals_in
+from wearline.llm.count_exchange import FIRST_STORED_ASKER, QUESTIONS, CountExchange, totals_in
+from wearline.llm.model_files import ModelFiles
 from wearline.llm.runtime import Batches, id_and_text, map_batches, map_cogroups, stage
 from wearline.llm.words import split_words
 
 LANE_TOKENS = 128
+TEXT_PER_BLOCK = 4 << 20
 
 # A block numbers its own words from 2 on. The start and the end of a text are 0 and 1, with these hashes.
 START, END = 0, 1
@@ -73,7 +75,7 @@ class Smoothing:
 
 
 def score_documents(
-    docs: DataFrame, trains: Column, smoothing: Smoothing = Smoothing(), *, text_per_block: int = 4 << 20
+    docs: DataFrame, trains: Column, smoothing: Smoothing = Smoothing(), *, text_per_block: int = TEXT_PER_BLOCK
 ) -> DataFrame:
     """Learn a model from the rows where ``trains`` is true, and score every row with it.
 
@@ -85,20 +87,47 @@ def score_documents(
     also repeated ones and those with a null id. A null in ``trains`` is false. With nothing to learn from, all tokens
     are the unknown word and scores are 0.
     """
-    docs = id_and_text(docs, F.coalesce(trains, F.lit(False)).alias("trains"))
-    blocks = map_batches(docs, partial(_cut_blocks, size=text_per_block), _BLOCKS)
-    blocks = stage(blocks.withColumn("block", F.monotonically_increasing_id()))
-    tokens, train_tokens = (total or 0 for total in blocks.agg(F.sum("tokens"), F.sum("train_tokens")).first())
+    return _scores(*_stored_blocks(docs, trains, text_per_block), smoothing)
 
-    exchange = CountExchange.for_keys(tokens)
-    totals = [_corpus_totals(blocks, order, exchange) for order in range(1, smoothing.order + 1)]
-    # The start mark is counted as a context, but it is no token.
-    vocabulary = max(0, (totals[0].agg(F.sum("first_seen")).first()[0] or 0) - 1)
 
-    answers = functools.reduce(DataFrame.unionByName, totals)
-    score = partial(_score_block, smoothing=smoothing, train_tokens=train_tokens, vocabulary=vocabulary)
-    scores = map_cogroups(blocks.groupBy("block"), answers.groupBy("asker"), score, _SCORES)
-    return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+@dataclass(frozen=True)
+class NgramModel:
+    """The n-gram ``counts`` of one corpus as a table, by which other corpora can be scored."""
+
+    counts: DataFrame
+    train_tokens: int
+    smoothing: Smoothing
+
+    @classmethod
+    def fit(
+        cls, docs: DataFrame, smoothing: Smoothing = Smoothing(), *, text_per_block: int = TEXT_PER_BLOCK
+    ) -> NgramModel:
+        """Count every n-gram of all rows, which are read as by :func:`score_documents`."""
+        blocks, tokens, _ = _stored_blocks(docs, F.lit(True), text_per_block)
+        exchange = CountExchange.for_keys(tokens)
+        counts = [
+            stage(exchange.sums(_questions(blocks, order, exchange)).withColumn("order", F.lit(order)))
+            for order in range(1, smoothing.order + 1)
+        ]
+        return cls(functools.reduce(DataFrame.unionByName, counts), tokens, smoothing)
+
+    def score(self, docs: DataFrame, *, text_per_block: int = TEXT_PER_BLOCK) -> DataFrame:
+        """What :func:`score_documents` gives rows that it does not learn from, without ``trained_on``."""
+        blocks, tokens, _ = _stored_blocks(docs, F.lit(False), text_per_block)
+        sizes = self.counts.groupBy("order").agg(F.sum("n_keys").alias("keys"))
+        keys = tokens + (sizes.agg(F.max("keys")).first()[0] or 0)
+        return _scores(blocks, keys, self.train_tokens, self.smoothing, self.counts).drop("trained_on")
+
+    def save(self, path: str) -> None:
+        """Store the model. Its counts are written by tasks."""
+        values = {"train_tokens": self.train_tokens, "smoothing": asdict(self.smoothing)}
+        ModelFiles("n-grams", values, table=self.counts).write(self.counts.sparkSession, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> NgramModel:
+        """Load what :meth:`save` stored."""
+        _, values, _, counts = ModelFiles.read(spark, path, "n-grams")
+        return cls(counts, values["train_tokens"], Smoothing(**values["smoothing"]))
 
 
 @dataclass(frozen=True)
@@ -238,10 +267,37 @@ def _cut_blocks(batches: Batches, size: int) -> Batches:
         )
 
 
-def _corpus_totals(blocks: DataFrame, order: int, exchange: CountExchange) -> DataFrame:
-    """The answers that tell each block the corpus-wide counts of its n-grams."""
-    questions = map_batches(blocks.drop("doc_ids"), partial(_count_blocks, order=order, exchange=exchange), QUESTIONS)
-    return exchange.answer(questions).withColumn("order", F.lit(order))
+def _stored_blocks(docs: DataFrame, trains: Column, size: int) -> tuple[DataFrame, int, int]:
+    """The texts in numbered blocks, the count of their tokens, and that of the tokens to learn from."""
+    docs = id_and_text(docs, F.coalesce(trains, F.lit(False)).alias("trains"))
+    blocks = map_batches(docs, partial(_cut_blocks, size=size), _BLOCKS)
+    blocks = stage(blocks.withColumn("block", F.monotonically_increasing_id()))
+    tokens, train_tokens = (total or 0 for total in blocks.agg(F.sum("tokens"), F.sum("train_tokens")).first())
+    return blocks, tokens, train_tokens
+
+
+def _scores(
+    blocks: DataFrame, keys: int, train_tokens: int, smoothing: Smoothing, known: DataFrame | None = None
+) -> DataFrame:
+    """Score blocks by their own training counts and the ``known`` ones. No order has more n-grams than ``keys``."""
+    exchange, totals = CountExchange.for_keys(keys), []
+    for order in range(1, smoothing.order + 1):
+        questions = _questions(blocks, order, exchange)
+        if known is not None:
+            questions = questions.unionByName(exchange.hand_in(known.where(F.col("order") == order)))
+        totals.append(exchange.answer(questions).withColumn("order", F.lit(order)))
+    # The start mark is counted as a context, but it is no token.
+    vocabulary = max(0, (totals[0].agg(F.sum("first_seen")).first()[0] or 0) - 1)
+
+    answers = functools.reduce(DataFrame.unionByName, totals).where(F.col("asker") < FIRST_STORED_ASKER)
+    score = partial(_score_block, smoothing=smoothing, train_tokens=train_tokens, vocabulary=vocabulary)
+    scores = map_cogroups(blocks.groupBy("block"), answers.groupBy("asker"), score, _SCORES)
+    return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+
+
+def _questions(blocks: DataFrame, order: int, exchange: CountExchange) -> DataFrame:
+    """The rows with which each block hands in its n-grams of one order."""
+    return map_batches(blocks.drop("doc_ids"), partial(_count_blocks, order=order, exchange=exchange), QUESTIONS)
 
 
 def _count_blocks(batches: Batches, order: int, exchange: CountExchange) -> Batches:

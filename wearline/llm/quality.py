@@ -13,16 +13,17 @@ from __future__ import annotations
 import functools
 import itertools
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.llm.arrays import sized_batches, text_bytes
+from wearline.llm.model_files import ModelFiles
 from wearline.llm.runtime import Batches, id_and_text, map_batches, map_groups, ship_code, stage
 
 BAD, GOOD = 0, 1
@@ -100,6 +101,19 @@ class QualityModel:
         judged = judged.sort_by([("label", "ascending"), ("lot", "ascending")])
         return cls(overall, *fit_curve(judged["difference"].to_numpy(), judged["label"].to_numpy(), totals))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model, so that later deliveries are scored alike and need no labels."""
+        values = {"slope": self.slope, "intercept": self.intercept, "settings": asdict(self.dictionaries.settings)}
+        contents = [np.frombuffer(content, np.uint8) for content in (self.dictionaries.bad, self.dictionaries.good)]
+        ModelFiles("quality", values, contents).write(spark, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """Load what :meth:`save` stored."""
+        _, values, (bad, good), _ = ModelFiles.read(spark, path, "quality")
+        dictionaries = Dictionaries(bad.tobytes(), good.tobytes(), QualitySettings(**values["settings"]))
+        return cls(dictionaries, values["slope"], values["intercept"])
+
     def score(self, difference: Column) -> Column:
         """The chance that a text with this difference has the label 1."""
         return 1 / (1 + F.exp(-self.slope * difference - self.intercept))

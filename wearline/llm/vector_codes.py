@@ -17,17 +17,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wearline.llm.arrays import binaries, flat, lists, pack, unpack
+from wearline.llm.model_files import ModelFiles
 from wearline.llm.runtime import Batches, map_batches, stage
 from wearline.schemas import LONG, fields_of, record
 from wearline.sources.folders import OwnFolder
@@ -67,6 +68,31 @@ class Quantization:
     codes: DataFrame
     rescans: Sequence[int]
 
+    def save(self, path: str) -> None:
+        """Store the codes together with the codebooks, without which they mean nothing."""
+        values = {"settings": asdict(self.settings), "rescans": self.rescans}
+        ModelFiles("vector codes", values, [self.codebooks], self.codes).write(self.codes.sparkSession, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Quantization:
+        """Load what :meth:`save` stored."""
+        _, values, (codebooks,), codes = ModelFiles.read(spark, path, "vector codes")
+        return cls(CodeSettings(**values["settings"]), codebooks, codes, values["rescans"])
+
+    def encode(self, vectors: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The codes of further vectors under these codebooks, without a shuffle.
+
+        Rows are treated as by :func:`quantize_vectors`. A vector is refused if it is longer than the codebooks cover,
+        or if these were learnt from an empty table.
+        """
+        usable, (parts, entries, width) = _usable(vectors, keep), self.codebooks.shape
+        longest, largest = _extremes(usable)
+        if longest is not None and (longest > parts * width or not entries):
+            raise ValueError(f"The codebooks do not cover a vector of {longest} components")
+        _check_magnitude(largest, width, self.settings)
+        blocks = map_batches(usable, partial(_blocks, width=width, settings=self.settings), _block_schema(usable))
+        return _codes(blocks, self.codebooks[None])
+
     def decode(self, code: Column) -> Column:
         """The vector that a code stands for, in the scale of the input."""
         parts, entries, width = self.codebooks.shape
@@ -92,12 +118,8 @@ def quantize_vectors(
     for the means, repeated or not. Short vectors are padded with zeros to the length of the longest, and that to a
     multiple of ``parts``. Components so large that an error could exceed 64 bits are refused.
     """
-    usable = vectors.select(
-        F.struct(F.col("vec_id").cast("long").alias("vec_id"), *keep).alias("row"),
-        F.col("embedding").cast("array<double>").alias("vector"),
-    ).where(F.forall("vector", lambda x: F.abs(x) < math.inf))
-    row_type, binary = usable.schema["row"].dataType, T.BinaryType()
-    stored = record(rows=T.ArrayType(row_type), least=LONG, points=binary, bounds=binary)
+    usable = _usable(vectors, keep)
+    stored = _block_schema(usable)
     history = _first_codebooks(usable, settings)[None]
     blocks = map_batches(usable, partial(_blocks, width=history.shape[-1], settings=settings), stored)
 
@@ -111,8 +133,7 @@ def quantize_vectors(
         codebooks, rescanned = _next_codebooks(blocks, history[-1])
         history = np.concatenate([history, codebooks[None]])
         rescans.append(rescanned)
-    encoded = record(**fields_of(row_type), code=binary, error=LONG)
-    codes = stage(map_batches(blocks, partial(_encode, history=history), encoded))
+    codes = stage(_codes(blocks, history))
     for folder in folders:
         folder.remove()
     return Quantization(settings, history[-1], codes, rescans)
@@ -150,12 +171,38 @@ def net_displacements(history: np.ndarray) -> np.ndarray:
     return np.linalg.norm(history - history[-1], axis=2)
 
 
-def _first_codebooks(usable: DataFrame, settings: CodeSettings) -> np.ndarray:
+def _usable(vectors: DataFrame, keep: Sequence[str]) -> DataFrame:
+    return vectors.select(
+        F.struct(F.col("vec_id").cast("long").alias("vec_id"), *keep).alias("row"),
+        F.col("embedding").cast("array<double>").alias("vector"),
+    ).where(F.forall("vector", lambda x: F.abs(x) < math.inf))
+
+
+def _block_schema(usable: DataFrame) -> T.StructType:
+    binary = T.BinaryType()
+    return record(rows=T.ArrayType(usable.schema["row"].dataType), least=LONG, points=binary, bounds=binary)
+
+
+def _codes(blocks: DataFrame, history: np.ndarray) -> DataFrame:
+    schema = record(**fields_of(blocks.schema["rows"].dataType.elementType), code=T.BinaryType(), error=LONG)
+    return map_batches(blocks, partial(_encode, history=history), schema)
+
+
+def _extremes(usable: DataFrame) -> tuple[int | None, float | None]:
+    """The length of the longest vector, and the magnitude of the largest component."""
     magnitude = F.greatest(F.array_max("vector"), -F.array_min("vector"))
-    longest, largest = usable.agg(F.max(F.size("vector")), F.max(magnitude)).first()
-    width = math.ceil((longest or 1) / settings.parts)
+    return usable.agg(F.max(F.size("vector")), F.max(magnitude)).first()
+
+
+def _check_magnitude(largest: float | None, width: int, settings: CodeSettings) -> None:
     if 2 * (settings.scale * (largest or 0) + 1) >= math.sqrt(2**63 / (settings.parts * width)):
         raise ValueError(f"A component of {largest:g} is too large for errors in 64 bits; lower the scale")
+
+
+def _first_codebooks(usable: DataFrame, settings: CodeSettings) -> np.ndarray:
+    longest, largest = _extremes(usable)
+    width = math.ceil((longest or 1) / settings.parts)
+    _check_magnitude(largest, width, settings)
     seeds = usable.orderBy(F.asc_nulls_last("row.vec_id"), "vector").limit(settings.entries).toArrow()
     return _integer_parts(seeds["vector"], width, settings).transpose(1, 0, 2)
 
