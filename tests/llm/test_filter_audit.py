@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS, bag, documents, prose
 from tests.support import assert_matches_sql
 from wearline.llm import queries_sql
-from wearline.llm.filter_audit import Filter, audit_filter_orders, failure_masks, removal_intervals
+from wearline.llm.filter_audit import Filter, audit_filter_orders, failure_masks, order_costs, removal_intervals
 from wearline.llm.queries import filter_order_effects
 
 
@@ -107,8 +107,22 @@ def test_other_filters_and_parts(spark):
             failure_masks(docs, unusable, part="source")
 
 
+def test_costs_equal_paying_for_each_document_until_it_is_removed(spark):
+    rng, costs = random.Random(3), {"A": 0.25, "B": 8, "E": 20}
+    texts = [*ODD_TEXTS, *[prose(rng, 250) + " #"] * 3, prose(rng, 250).upper(), "ba " * 300, prose(rng, 250)]
+    rows = [(at, text, "en") for at, text in enumerate(texts)]
+    paid = Counter()
+    for order, (doc_id, text, _) in itertools.product(map("".join, itertools.permutations("ABCDE")), rows):
+        failed = failed_filters(doc_id, text or "", rows)
+        paid[order] += sum(costs.get(name, 1) for at, name in enumerate(order) if not failed & set(order[:at]))
+    cheapest_first = enumerate(sorted(paid, key=lambda order: (paid[order], order)), start=1)
+    audit = audit_filter_orders(documents(spark, rows, "lang"), label_table(spark, []))
+    assert bag(order_costs(audit, costs)) == Counter(("en", order, paid[order], rank) for rank, order in cheapest_first)
+
+
 def test_an_empty_table(spark):
-    assert audit_filter_orders(documents(spark, [], "lang"), label_table(spark, [])).collect() == []
+    audit = audit_filter_orders(documents(spark, [], "lang"), label_table(spark, []))
+    assert audit.collect() == order_costs(audit, {}).collect() == []
 
 
 def test_the_query_equals_its_statement(spark, fleet_dir):

@@ -12,7 +12,7 @@ import zstandard
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, bag, documents, prose
-from tests.support import physical_plan
+from tests.support import assert_rows, physical_plan
 from wearline.llm import quality
 from wearline.llm.quality import QualityModel, QualitySettings, fit_curve, keep_good, pieces_of, score_quality
 from wearline.llm.queries import document_quality
@@ -127,3 +127,17 @@ def test_held_out_documents_are_ranked_classified_and_calibrated_well(spark, fle
     assert (good[:, None] > bad).mean() >= 0.95
     assert (unseen.predicted == unseen.quality).mean() >= 0.93
     assert ((unseen.score - unseen.quality) ** 2).mean() <= 0.4 * unseen.quality.var()
+
+
+def test_bands_show_calibration_and_what_each_limit_keeps(spark):
+    rows = [(1, 1.0), (2, 0.75), (2, 0.75), (3, 0.8), (None, 0.6), (4, 0.2), (5, 0.0)]
+    scores = spark.createDataFrame(rows, "doc_id long, score double").withColumn("good", F.lit("extra"))
+    labels = label_table(spark, [(1, 1), (1, 1), (2, 0), (2, 1), (3, 2), (None, 1), (4, 1), (5, 0), (9, 1)])
+    assert_rows(
+        quality.score_bands(scores, labels, bands=4),
+        (0.75, 4, 3, 2.5 / 3, 2 / 3, 4 / 7, 2 / 3, 2 / 3),
+        (0.5, 1, 0, None, None, 5 / 7, 2 / 3, 2 / 3),
+        (0.0, 2, 2, 0.1, 0.5, 1.0, 3 / 5, 1.0),
+    )
+    assert_rows(quality.score_bands(scores, label_table(spark, []), bands=1), (0.0, 7, 0, None, None, 1.0, None, None))
+    assert quality.score_bands(scores.limit(0), labels).collect() == []

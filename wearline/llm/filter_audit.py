@@ -14,7 +14,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -77,6 +77,24 @@ def audit_filter_orders(
     return _effects_of_orders(stage(tallies), [rule.name for rule in filters])
 
 
+def order_costs(audit: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """Per ``part`` and ``filter_order`` of an audit, the ``cost`` of running it, and its ``cost_rank`` from 1.
+
+    All orders keep the same documents, but a filter is paid only for those that reach it. ``costs`` gives each filter's
+    price for one document; a filter that it does not name costs 1. Ties go to the order that is first by its letters,
+    and an empty audit has no rows.
+    """
+    name, price = F.substring("filter_order", F.col("step"), 1), F.lit(1.0)
+    for priced, cost in costs.items():
+        price = F.when(name == priced, float(cost)).otherwise(price)
+    # Decimal sums do not depend on the order of adding, so equal costs tie.
+    paid = price.cast("decimal(18, 9)") * (F.col("kept") + F.col("removed")).cast("decimal(18, 0)")
+    orders = audit.groupBy("part", "filter_order").agg(F.sum(paid).alias("cost"))
+    cheapest_first = Window.partitionBy("part").orderBy("cost", "filter_order")
+    ranked = orders.withColumn("cost_rank", F.row_number().over(cheapest_first))
+    return ranked.withColumn("cost", F.col("cost").cast("double"))
+
+
 def failure_masks(docs: DataFrame, filters: Sequence[Filter] = STANDARD_FILTERS, part: str = "lang") -> DataFrame:
     """Per document, its ``part`` and the ``mask`` whose bit ``i`` says that it fails filter ``i``.
 

@@ -19,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline.llm.arrays import sized_batches, text_bytes
@@ -136,6 +136,42 @@ def keep_good(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE
     return docs.where(model.score(_difference(docs, model)) >= min_score)
 
 
+def score_bands(scores: DataFrame, labels: DataFrame, bands: int = 20) -> DataFrame:
+    """The result of :func:`score_quality` in equal bands of the score, to check its calibration and choose a limit.
+
+    A band starts at ``min_score`` and has ``n_docs`` rows, ``n_labelled`` of them with a label. Among those, a
+    calibrated ``mean_score`` is near the ``good_share``. Keeping this band and all above it keeps ``kept_share`` of all
+    rows, with that ``precision`` and ``recall`` of good ones. Give ``labels`` that the model has not seen.
+
+    Repeated rows all count, and an id with both labels counts as half good. Other labels and null ids label nothing.
+    A share of no rows is null, and a band without rows is left out, so an empty table has no bands.
+    """
+    known = labels.where(F.col("quality").isin(BAD, GOOD)).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+    known = known.agg(((F.min("quality") + F.max("quality")) / 2).alias("good"))
+    band = F.least(F.floor(F.col("score") * bands), F.lit(bands - 1)).alias("band")
+    by_id = scores.groupBy("doc_id", band).agg(F.count("*").alias("n"), F.sum("score").alias("score"))
+    by_band = by_id.join(known, "doc_id", "left").groupBy("band")
+    totals = by_band.agg(
+        F.sum("n").alias("n_docs"),
+        F.sum(F.when(F.isnotnull("good"), F.col("n")).otherwise(0)).alias("n_labelled"),
+        F.sum(F.when(F.isnotnull("good"), F.col("score"))).alias("score"),
+        F.sum(F.zeroifnull("good") * F.col("n")).alias("good"),
+    )
+    # These windows hold one row per band.
+    upwards = Window.orderBy(F.desc("band"))
+    overall = upwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return totals.select(
+        (F.col("band") / bands).alias("min_score"),
+        "n_docs",
+        "n_labelled",
+        F.try_divide("score", "n_labelled").alias("mean_score"),
+        F.try_divide("good", "n_labelled").alias("good_share"),
+        (F.sum("n_docs").over(upwards) / F.sum("n_docs").over(overall)).alias("kept_share"),
+        F.try_divide(F.sum("good").over(upwards), F.sum("n_labelled").over(upwards)).alias("precision"),
+        F.try_divide(F.sum("good").over(upwards), F.sum("good").over(overall)).alias("recall"),
+    )
+
+
 def pieces_of(text: memoryview, size: int, at_most: int | None = None) -> Iterator[memoryview]:
     """Cut a text into the fewest equal pieces of up to ``size`` bytes: all of them, or ``at_most`` evenly spaced."""
     count = -(-len(text) // size)
