@@ -95,6 +95,51 @@ def test_trials_of_other_settings_are_not_reused(search):
     assert (stored.run(max_trials=0), search(budget=Budget(2, 0.01)).run(max_trials=0)) == (6, 8)
 
 
+def test_a_stopped_race_resumes_and_shares_its_trials_with_the_whole_search(search, fits):
+    whole, race = Budget(4, 0.001), Budget(4, 0.001, survivor_share=0.5)
+    assert search(budget=race).run(max_trials=5) == 1
+    with pytest.raises(UnfinishedSearch):
+        search(budget=race).result()
+    raced = search(budget=race).finish()
+    assert len(fits) == 4 + 2 + 2 + 2 and len(raced.best.trials) == 4
+
+    complete = search(budget=whole).finish()
+    assert len(fits) == 16 and set(trials_of(raced)) < set(trials_of(complete))
+    leaders = sorted(complete.candidates, key=lambda candidate: candidate.trials[0].score)[:2]
+    assert raced.best == min(leaders, key=lambda candidate: (candidate.mean_score, candidate.number))
+    assert search(budget=race).finish() == raced and len(fits) == 16
+
+
+@pytest.mark.parametrize(
+    "scores, higher_is_better, folds_reached, winner",
+    [
+        # The first candidate has the least mean, but only because it never met the harder folds.
+        ([[3, 0, 0, 0], [1, 9, 9, 9], [2, 8, 8, 8], [4, 0, 0, 0]], False, [1, 4, 4, 1], 3),
+        ([[3, 0, 0, 0], [1, 9, 9, 9], [2, 8, 8, 8], [4, 0, 0, 0]], True, [4, 1, 1, 4], 4),
+        # A fold without scores drops nobody.
+        ([[None, 4, 1, 1], [None, 3, 1, 1], [None, 2, 1, 1], [None, 1, 1, 1]], False, [2, 2, 4, 4], 4),
+        ([[None] * 4] * 3, False, [4, 4, 4], 1),
+        ([[1] * 4] * 5, True, [4, 4, 2, 1, 1], 1),
+    ],
+)
+def test_who_stays_in_a_race(spark, search, scores, higher_is_better, folds_reached, winner):
+    race = search(budget=Budget(len(scores), survivor_share=0.5))
+    race = replace(race, search=replace(STUMP_SEARCH, higher_is_better=higher_is_better))
+    for drawn, by_fold in zip(race.search.candidates(race.budget), scores):
+        for fold, score in enumerate(by_fold):
+            race.store.add(Trial(race.budget.settings(drawn), fold, 1, 9, 9, score, 1.0))
+    rows = sorted(race.result().table(spark).collect())
+    assert [len(row.fold_mae) for row in rows] == folds_reached
+    assert [row.candidate_no for row in rows if row.is_best] == [winner]
+
+
+def test_the_share_of_survivors_is_rounded_up_and_checked():
+    assert [Budget(survivor_share=1 / 3).survivors(starters) for starters in (25, 15, 9, 3)] == [9, 5, 3, 2]
+    for share in (0, 1.5):
+        with pytest.raises(ValueError, match="survivor_share"):
+            Budget(survivor_share=share)
+
+
 def test_half_written_trials_do_not_count(spark, tmp_path):
     store = TrialStore(spark, str(tmp_path), {"model": "rul"})
     scores = [0.1, 0.1 + 0.2, None]

@@ -75,7 +75,7 @@ def _run_job(spark: SparkSession, job: Callable[..., DataFrame], options: argpar
 
 
 def _budget(options: argparse.Namespace) -> Budget:
-    return Budget(options.candidates, options.tree_factor)
+    return Budget(options.candidates, options.tree_factor, options.survivor_share)
 
 
 def _design(options: argparse.Namespace, default: Design) -> Design:
@@ -92,6 +92,7 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     training = common.add_argument_group("training")
     training.add_argument("--candidates", type=int, help="try only so many settings; all by default")
     training.add_argument("--tree-factor", type=float, default=1.0, help="grow only this share of the trees")
+    training.add_argument("--survivor-share", type=float, default=1.0, help="share of settings kept after each fold")
     training.add_argument("--exclude", nargs="*", metavar="FEATURE", help="features to leave out")
     training.add_argument("--test-share", type=float, help="share of the units to hold out")
     training.add_argument("--seed", type=int, help="seed for drawing the held-out units")

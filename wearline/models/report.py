@@ -40,7 +40,7 @@ MODEL_REPORT = S.record(
 WRITTEN_REPORT = S.record(
     **S.fields_of(MODEL_REPORT),
     trees_used=S.LONG,
-    budget=S.record(candidates=S.LONG, tree_factor=S.DOUBLE, folds=S.LONG),
+    budget=S.record(candidates=S.LONG, tree_factor=S.DOUBLE, survivor_share=S.DOUBLE, folds=S.LONG),
     parameters=S.record(excluded_features=T.ArrayType(S.STRING), test_share=S.DOUBLE, seed=S.LONG),
 )
 

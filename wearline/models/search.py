@@ -2,6 +2,10 @@
 
 Every score is stored as soon as it is known. A search that was stopped goes on where it left off, one with more
 candidates adds to those already tried, and a finished one is only read.
+
+A search can also be run as a *race*: after each fold only the leading candidates go on to the next (successive halving;
+Jamieson and Talwalkar, 2016). Every trial still has all its trees and rows, so it is one that the whole search would do
+as well, and either of them reuses what the other has stored.
 """
 
 from __future__ import annotations
@@ -12,8 +16,8 @@ import math
 import random
 import statistics
 import time
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from fractions import Fraction
 from functools import partial
 from typing import Any
@@ -25,7 +29,7 @@ from wearline import schemas as S
 from wearline.concurrency import run_together
 from wearline.models.boosting import FITS_AT_ONCE, MAX_BINS, SEED, BoostedModel, RulModel, Settings, StateModel
 from wearline.models.training_set import TrainingSet
-from wearline.models.trial_store import Trial, TrialStore
+from wearline.models.trial_store import Trial, TrialKey, TrialStore
 from wearline.operators.metrics import class_scores, error_figures
 from wearline.operators.splits import N_FOLDS
 from wearline.sources.readers import from_records
@@ -48,16 +52,31 @@ class UnfinishedSearch(RuntimeError):
 
 @dataclass(frozen=True)
 class Budget:
-    """How much of a search to run: its first ``candidates`` (None for all), with tree counts times ``tree_factor``."""
+    """How much of a search to run: its first ``candidates`` (None for all), with tree counts times ``tree_factor``.
+
+    A ``survivor_share`` below 1 makes it a race, in which that share of the candidates goes on after each fold.
+    """
 
     candidates: int | None = None
     tree_factor: float = 1.0
+    survivor_share: float = 1.0
 
     def __post_init__(self) -> None:
         if self.candidates is not None and self.candidates < 2:
             raise ValueError("A search needs at least 2 candidates")
         if not 0 < self.tree_factor <= 1:
             raise ValueError("tree_factor must be above 0 and at most 1")
+        if not 0 < self.survivor_share <= 1:
+            raise ValueError("survivor_share must be above 0 and at most 1")
+
+    @property
+    def heats(self) -> list[list[int]]:
+        """The folds, grouped into those that can be tried without waiting for each other's scores."""
+        return [list(range(N_FOLDS))] if self.survivor_share == 1 else [[fold] for fold in range(N_FOLDS)]
+
+    def survivors(self, starters: int) -> int:
+        """How many candidates go on after a heat: their share rounded up, and two at least, to leave a choice."""
+        return max(2, math.ceil(starters * Fraction(self.survivor_share).limit_denominator()))
 
     def trees(self, nominal: int) -> int:
         """A tree count under this budget, rounded up."""
@@ -90,7 +109,12 @@ class Search:
 
     def spending(self, budget: Budget) -> dict[str, float]:
         """What the search spends under a budget, for the record."""
-        return {"candidates": len(self.candidates(budget)), "tree_factor": budget.tree_factor, "folds": N_FOLDS}
+        return asdict(budget) | {"candidates": len(self.candidates(budget)), "folds": N_FOLDS}
+
+    def ranked(self, candidates: Iterable[Candidate]) -> list[Candidate]:
+        """Candidates by how many folds they lasted, then from the best mean score. Ties go to the lower number."""
+        sign = -1 if self.higher_is_better else 1
+        return sorted(candidates, key=lambda x: (-len(x.trials), sign * (x.mean_score or 0.0), x.number))
 
 
 def _mean_absolute_error(predictions: DataFrame) -> float | None:
@@ -138,7 +162,7 @@ STATE_SEARCH = Search(
 
 @dataclass(frozen=True)
 class Candidate:
-    """One draw of settings, as drawn and as fitted, and its trial on each fold."""
+    """One draw of settings, as drawn and as fitted, and its trial on each fold that it reached."""
 
     number: int
     drawn: Mapping[str, float | None]
@@ -162,9 +186,8 @@ class SearchResult:
 
     @property
     def best(self) -> Candidate:
-        """The candidate with the best mean score. Ties, and a search without scores, go to the first."""
-        choose = max if self.search.higher_is_better else min
-        return choose(self.candidates, key=lambda candidate: candidate.mean_score or 0.0)
+        """Of the candidates that reached the last fold, the one with the best mean score, or else the first."""
+        return self.search.ranked(self.candidates)[0]
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per candidate, with its settings and scores, and whether it is the best."""
@@ -221,29 +244,26 @@ class StoredSearch:
         return TrialStore(self.training.spark, self.folder, subject)
 
     def run(self, max_trials: int | None = None) -> int:
-        """Do the trials that are not stored yet, or ``max_trials`` of them, and return how many are left."""
+        """Do the trials that are not stored yet, or ``max_trials`` of them, and return how many are due next.
+
+        Those are all that are left, but in a race, whose later trials depend on the scores of earlier ones.
+        """
         store = self.store
         stored = store.read()
-        wanted = itertools.product(map(self.budget.settings, self.search.candidates(self.budget)), range(N_FOLDS))
-        pending = [trial for trial in dict.fromkeys(wanted) if trial not in stored]
-        # The longest fits go first, so that none of them is left to run alone at the end.
-        due = sorted(pending, key=lambda trial: -trial[0].trees * trial[0].max_depth)[:max_trials]
-        log.info("Search %s has %d trials to go, and does %d", store.path, len(pending), len(due))
-        if due:
-            run_no = 1 + max((trial.run_no for trial in stored.values()), default=0)
+        run_no = 1 + max((trial.run_no for trial in stored.values()), default=0)
+        while due := self._standings(stored)[1][:max_trials]:
+            log.info("Search %s has %d trials stored, and does %d", store.path, len(stored), len(due))
             store.begin_run(run_no, {"budget": self.search.spending(self.budget), **self.choices})
-            run_together(self.training.spark, [partial(self._try, store, *x, run_no) for x in due], FITS_AT_ONCE)
-        return len(pending) - len(due)
+            tries = [partial(self._try, store, *trial, run_no) for trial in due]
+            stored.update(zip(due, run_together(self.training.spark, tries, FITS_AT_ONCE)))
+            max_trials = None if max_trials is None else max_trials - len(due)
+        return len(self._standings(stored)[1])
 
     def result(self) -> SearchResult:
         """The finished search as read from the store. Nothing is fitted."""
-        stored, candidates = self.store.read(), []
-        for number, drawn in enumerate(self.search.candidates(self.budget), start=1):
-            settings = self.budget.settings(drawn)
-            trials = [stored.get((settings, fold)) for fold in range(N_FOLDS)]
-            if None in trials:
-                raise UnfinishedSearch(f"Candidate {number} of {self.store.path} has not been tried on every fold")
-            candidates.append(Candidate(number, drawn, settings, trials))
+        candidates, due = self._standings(self.store.read())
+        if due:
+            raise UnfinishedSearch(f"At least {len(due)} trials of {self.store.path} have not been done")
         return SearchResult(self.search, self.budget, candidates)
 
     def finish(self) -> SearchResult:
@@ -251,10 +271,31 @@ class StoredSearch:
         self.run()
         return self.result()
 
-    def _try(self, store: TrialStore, settings: Settings, fold: int, run_no: int) -> None:
+    def _standings(self, stored: Mapping[TrialKey, Trial]) -> tuple[list[Candidate], list[TrialKey]]:
+        """All candidates as of the last complete heat, and the trials that the next one lacks.
+
+        A stored trial counts only if its candidate got that far, so a race ends alike whatever else the store holds.
+        """
+        drawn = enumerate(self.search.candidates(self.budget), start=1)
+        candidates = {number: Candidate(number, draw, self.budget.settings(draw), []) for number, draw in drawn}
+        running, due = list(candidates.values()), []
+        for folds in self.budget.heats:
+            wanted = dict.fromkeys((candidate.settings, fold) for candidate in running for fold in folds)
+            if due := [trial for trial in wanted if trial not in stored]:
+                break
+            running = [replace(x, trials=[*x.trials, *(stored[x.settings, fold] for fold in folds)]) for x in running]
+            candidates.update((candidate.number, candidate) for candidate in running)
+            if any(stored[trial].score is not None for trial in wanted):
+                running = self.search.ranked(running)[: self.budget.survivors(len(running))]
+        # The longest fits go first, so that none of them is left to run alone at the end.
+        return list(candidates.values()), sorted(due, key=lambda trial: -trial[0].trees * trial[0].max_depth)
+
+    def _try(self, store: TrialStore, settings: Settings, fold: int, run_no: int) -> Trial:
         train, valid = self.training.without_fold(fold), self.training.fold(fold)
         started, score = time.monotonic(), None
         if train.n_rows and valid.n_rows:
             score = self.search.score(self.search.model.fit_on(train, settings).compare(valid.examples, keep=()))
-        store.add(Trial(settings, fold, run_no, train.n_rows, valid.n_rows, score, time.monotonic() - started))
+        trial = Trial(settings, fold, run_no, train.n_rows, valid.n_rows, score, time.monotonic() - started)
+        store.add(trial)
         log.info("Fold %d has the %s %s with %s", fold, self.search.metric, score, settings)
+        return trial

@@ -41,6 +41,9 @@ TRIALS = S.record(
     seconds=S.DOUBLE,
 )
 
+# Within a store, a trial is known by its settings and its fold.
+TrialKey = tuple[Settings, int]
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -63,7 +66,7 @@ class TrialStore:
         self.path = child(folder, "searches", f"{subject['model']}-{digest[:20]}")
         self._spark, self._subject, self._trials = spark, subject, child(self.path, "trials")
 
-    def read(self) -> dict[tuple[Settings, int], Trial]:
+    def read(self) -> dict[TrialKey, Trial]:
         """The finished trials by settings and fold. A damaged file is passed over, and so its trial is done again."""
         if not exists(self._spark, self._trials):
             return {}
