@@ -26,6 +26,7 @@ from wearline.models.boosting import BoostedModel, RulModel, Settings, StateMode
 from wearline.models.experiment import DEFAULT_SETTINGS, Design, Experiment
 from wearline.models.export import export_models
 from wearline.models.probabilities import publish_probabilities
+from wearline.models.promotion import promote_models
 from wearline.models.replay import replay_retraining
 from wearline.models.report import publish_model, publish_report
 from wearline.models.search import FULL_BUDGET, RUL_SEARCH, STATE_SEARCH, Budget, Search, StoredSearch
@@ -38,7 +39,7 @@ from wearline.operators.splits import N_FOLDS
 from wearline.plans.features import feature_engineering_job
 from wearline.plans.ingest import LIVE_TABLES
 from wearline.sources.folders import child, materialize, output_folder, scratch_folder
-from wearline.sources.readers import has_table, read_table, read_tables
+from wearline.sources.readers import has_table, read_table, read_tables, read_with_models
 from wearline.sources.release import Release
 from wearline.sources.writers import Publication, write_table
 
@@ -49,6 +50,9 @@ WITHOUT_WEAR = Design((S.WEAR, S.WEAR_RATE, S.WEAR_ACCELERATION), test_share=0.2
 EXPORTED_RUL = Settings(200, max_depth=3, learning_rate=0.1, row_fraction=0.8, feature_fraction=0.8, min_leaf_rows=5)
 EXPORTED_STATE = Settings(200, max_depth=3, learning_rate=0.1, row_fraction=0.8, feature_fraction=1.0)
 
+# A challenger is refitted with every delivery, so it has fewer and deeper trees.
+CHALLENGER = Settings(30, max_depth=5, learning_rate=0.15, row_fraction=0.8, min_leaf_rows=5)
+
 HALF_MONTHLY_CUTOFFS = (date(2025, 3, 16), date(2025, 4, 1), date(2025, 4, 16))
 
 
@@ -194,16 +198,26 @@ def model_export_job(
     ``model_leaves.json``. Pass the output folder to a stored-model job as its ``model_dir``. Labels other than the
     three wear states count as missing, and a model without labelled rows has no leaves.
     """
-    telemetry = read_table(spark, data_dir, "telemetry")
-    known_state = F.when(F.col(S.STATE).isin(*STORED_CLASSES), F.col(S.STATE))
-    experiment = Experiment.of(clean_readings(telemetry).withColumn(S.STATE, known_state), telemetry)
+    models, test = _fit_on_signals(read_table(spark, data_dir, "telemetry"), rul_settings, state_settings)
+    return export_models(models, test, output_folder(spark, output_dir))
 
-    def fit(kind: type[BoostedModel], settings: Settings) -> BoostedModel | None:
-        training = experiment.training_set(kind)
-        return kind.fit_on(training, settings) if training.n_rows else None
 
-    models = run_together(spark, [partial(fit, RulModel, rul_settings), partial(fit, StateModel, state_settings)])
-    return export_models(list(filter(None, models)), experiment.test, output_folder(spark, output_dir))
+def model_promotion_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    settings: Settings = CHALLENGER,
+) -> DataFrame:
+    """Retrain both models on the raw signals, and put each into service only if it beats the stored one.
+
+    The stored models are those in ``model_dir``, by default the supplier's. Returns per model how the two did on the
+    held-out units, and whether the gain is too large to be luck. Writes that as ``model_promotion``, and the models to
+    use from now on as ``model_leaves.parquet``. For periodic retraining, give one folder for models and output.
+    """
+    telemetry, incumbents = read_with_models(spark, data_dir, model_dir, "telemetry")
+    challengers, test = _fit_on_signals(telemetry, settings, settings)
+    return promote_models(challengers, incumbents, test, output_folder(spark, output_dir))
 
 
 def state_probability_job(
@@ -308,6 +322,21 @@ def _experiment(spark: SparkSession, data_dir: str, design: Design = Design()) -
     return Experiment.of(engineer_features(telemetry), telemetry, design)
 
 
+def _fit_on_signals(
+    telemetry: DataFrame, rul_settings: Settings, state_settings: Settings
+) -> tuple[list[BoostedModel], DataFrame]:
+    """Those of the two models that have labelled training rows, fit for a table of leaves, and the test readings."""
+    known_state = F.when(F.col(S.STATE).isin(*STORED_CLASSES), F.col(S.STATE))
+    experiment = Experiment.of(clean_readings(telemetry).withColumn(S.STATE, known_state), telemetry)
+
+    def fit(kind: type[BoostedModel], settings: Settings) -> BoostedModel | None:
+        training = experiment.training_set(kind)
+        return kind.fit_on(training, settings) if training.n_rows else None
+
+    fits = [partial(fit, RulModel, rul_settings), partial(fit, StateModel, state_settings)]
+    return list(filter(None, run_together(telemetry.sparkSession, fits))), experiment.test
+
+
 def _search(spark: SparkSession, data_dir: str, output_dir: str | None, search: Search, budget: Budget) -> DataFrame:
     folder = output_folder(spark, output_dir)
     result = _experiment(spark, data_dir).search(search, budget, folder).finish()
