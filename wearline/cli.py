@@ -105,7 +105,7 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     job.add_argument("name", choices=jobs, metavar="NAME", help="one of the jobs that 'list' prints")
     job.add_argument("--save", choices=WRITERS, help="also write the whole result under OUTPUT/results")
     job.add_argument("--unit", type=int, help="the unit to look up, for a trajectory")
-    job.add_argument("--models", metavar="FOLDER", help="folder with exported model_leaves, for a stored-model job")
+    job.add_argument("--models", metavar="FOLDER", help="folder with exported or saved models, for a job that scores")
 
     run = commands.add_parser("run", parents=[common], help="run or resume all stages")
     extent = run.add_mutually_exclusive_group()

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from wearline import schemas as S
 from wearline.functions.numeric import bin_start
 from wearline.models import stored
+from wearline.models.learning_curve import learning_curve
 from wearline.operators.cleaning import drop_copies
 from wearline.operators.metrics import error_slices
+from wearline.operators.splits import holdout_sides, with_sides
 from wearline.plans.ingest import LIVE_TABLES
 from wearline.sources.folders import child, output_folder
 from wearline.sources.readers import read_with_models
@@ -46,6 +48,16 @@ def stored_model_error_slices(spark: SparkSession, data_dir: str, model_dir: str
     return error_slices(predictions, [bin_start(S.SPEED, 20).alias("speed_band"), S.STATE])
 
 
+def stored_model_learning_curve(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """How many of its trees the stored life model needs: its errors by size, on training and on held-out units.
+
+    For an exported model, a held-out error that rises while the training error falls is overfitting.
+    """
+    telemetry, leaves = read_with_models(spark, data_dir, model_dir, "telemetry")
+    labelled = drop_copies(telemetry.where(F.isnotnull(S.RUL)).drop(S.STATE))
+    return learning_curve(with_sides(labelled, holdout_sides(telemetry)), leaves, ["side"])
+
+
 def stored_model_rul_attributions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:

@@ -3,19 +3,26 @@
 from wearline import schemas as S
 from wearline.plans.common_sql import READINGS, each
 from wearline.plans.ingest_sql import ASSEMBLED_TELEMETRY
+from wearline.plans.splits_sql import UNIT_SIDES
 
 
-def leaf_sums(rows: str, key: str, model_name: str, sums: dict[str, str]) -> str:
-    """Clean ``rows`` with, under each name in ``sums``, the total of the reached leaves that meet its condition."""
+def with_reached_leaves(rows: str, key: str, model_name: str) -> str:
+    """A clause that names clean ``rows`` as ``inputs``, and the leaves at which they arrive as ``reached``."""
     value = f"CASE split.feature {each('WHEN $${0}$$ THEN {0}', S.SIGNALS, ' ')} END"
     return f"""
     WITH inputs AS ({rows}), paths AS (
-        SELECT leaf_id, class_id, leaf_value, unnest(CASE WHEN len(splits) = 0 THEN [NULL] ELSE splits END) AS split
+        SELECT *, unnest(CASE WHEN len(splits) = 0 THEN [NULL] ELSE splits END) AS split
         FROM model_leaves WHERE model_name = '{model_name}'
     ), reached AS (
-        SELECT {key}, leaf_id, class_id, leaf_value FROM inputs, paths GROUP BY ALL
+        SELECT {key}, leaf_id, class_id, tree_no, leaf_value FROM inputs, paths GROUP BY ALL
         HAVING bool_and(coalesce(({value} <= split.threshold) = split.is_left, split.takes_missing, true))
-    ), totals AS (
+    )"""
+
+
+def leaf_sums(rows: str, key: str, model_name: str, sums: dict[str, str]) -> str:
+    """Clean ``rows`` with, under each name in ``sums``, the total of the reached leaves that meet its condition."""
+    return f"""
+    {with_reached_leaves(rows, key, model_name)}, totals AS (
         SELECT {key}, {", ".join(f"sum(leaf_value) FILTER ({test}) AS {name}" for name, test in sums.items())}
         FROM reached GROUP BY ALL
     )
@@ -47,6 +54,22 @@ SELECT 20 * floor(cutting_speed_m_min / 20)::BIGINT AS speed_band, tool_state, c
 FROM ({with_predicted_rul(READINGS)}) WHERE rul IS NOT NULL GROUP BY ALL
 """
 
+_LABELLED = f"SELECT * FROM ({READINGS}) JOIN ({UNIT_SIDES}) USING (unit_id) WHERE rul IS NOT NULL"
+
+LEARNING_CURVE = f"""
+{with_reached_leaves(_LABELLED, "unit_id, cycle", "rul")}, sizes AS (
+    SELECT max(tree_no) AS trees
+    FROM (SELECT tree_no, ceil(20 * tree_no / greatest(1, max(tree_no) OVER ())) AS point FROM paths) GROUP BY point
+), errors AS (
+    SELECT side, trees, coalesce(sum(leaf_value) FILTER (tree_no <= trees), 0) - rul AS miss
+    FROM inputs LEFT JOIN reached USING (unit_id, cycle), sizes GROUP BY unit_id, cycle, side, trees, rul
+)
+SELECT *, row_number() OVER (PARTITION BY side ORDER BY round(mae, 9), trees) = 1 AS is_best FROM (
+    SELECT side, trees, count(*) AS n_rows, avg(abs(miss)) AS mae, sqrt(avg(miss * miss)) AS rmse
+    FROM errors GROUP BY ALL
+)
+"""
+
 _RUNNING = f"""
 SELECT * FROM ({ASSEMBLED_TELEMETRY}) ANTI JOIN tool_changes USING (unit_id)
 QUALIFY cycle = max(cycle) OVER (PARTITION BY unit_id)

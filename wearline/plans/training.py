@@ -25,7 +25,7 @@ from wearline.models.all_columns import train_on_all_columns
 from wearline.models.boosting import BoostedModel, RulModel, Settings, StateModel
 from wearline.models.experiment import DEFAULT_SETTINGS, Design, Experiment
 from wearline.models.export import export_models
-from wearline.models.probabilities import publish_probabilities
+from wearline.models.probabilities import ProbabilityModel, publish_probabilities, rank_by_risk
 from wearline.models.promotion import promote_models
 from wearline.models.replay import replay_retraining
 from wearline.models.report import publish_model, publish_report
@@ -235,6 +235,25 @@ def state_probability_job(
     return publish_probabilities(_experiment(spark, data_dir, design), settings, output_folder(spark, output_dir))
 
 
+def tool_risk_ranking(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Give each plant its running tools, the one most likely to be critically worn first. Writes ``tool_risks``.
+
+    Uses the model that ``state_probability_job`` wrote to ``model_dir``. Without that folder, it fits the same anew.
+    """
+    if model_dir is None:
+        model = ProbabilityModel.fit_on(_experiment(spark, data_dir).training_set(StateModel), settings)
+    else:
+        model = ProbabilityModel.load(spark, child(model_dir, "state_probability_model"))
+    risks = rank_by_risk(*read_tables(spark, data_dir, *LIVE_TABLES, "shop_lines"), model)
+    return write_table(risks, child(output_folder(spark, output_dir), "tool_risks"))
+
+
 def ml_pipeline_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
