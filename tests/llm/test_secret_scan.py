@@ -29,7 +29,7 @@ BASE = [
 
 def plain_summary(text):
     spans = sorted(
-        (match.start(group), number, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), number, f"{kind}:{match.start()}:{match.end()}")
         for number, (kind, pattern, group, least) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -53,6 +53,13 @@ def test_base_spans_equal_those_of_plain_matching(spark, tmp_path):
     assert not re.search("Python|Pandas|Arrow", physical_plan(result))
 
 
+def test_an_assignment_is_reported_from_its_name_and_only_its_value_is_masked(spark, tmp_path):
+    docs = documents(spark, [(1, f'😀 Token = "{HEX}"', "a")], "source")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert document_secrets(spark, str(tmp_path)).first().spans == "assign:2:35,hex:11:35"
+    assert redact_secrets(docs, secrets_by_source(docs), "#").first().text == '😀 Token = "#"'
+
+
 def test_ownership_tells_examples_from_live_values(spark):
     rows = [(number, f"see {COPIED} {HEX}", f"owner{number % 5}/repo{number % 20}") for number in range(400)]
     rows += [(number, f"use {OWNED}", f"acme/repo{number}") for number in range(400, 430)]

@@ -93,7 +93,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in each document as ``kind:start:end``, with counts by base kind and by verdict."""
+    """The secrets in each document as ``kind:start:end``, with counts by base kind and by verdict.
+
+    The span of a base kind is its whole match, so that of an assignment starts at the name.
+    """
+
+    def widened(span: Column) -> Column:
+        whole = span.withField("start", span["match_start"]).withField("end", span["match_end"])
+        return F.when(span["base"], whole).otherwise(span)
 
     def count(field: str, value: str) -> Column:
         return F.size(F.filter("spans", lambda span: span[field] == value)).cast("long").alias(f"n_{value}")
@@ -102,7 +109,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
     docs = read_corpus_table(spark, data_dir)
-    return secrets_by_document(docs, secrets_by_source(docs)).select(
+    found = secrets_by_document(docs, secrets_by_source(docs))
+    return found.withColumn("spans", F.sort_array(F.transform("spans", widened))).select(
         "doc_id",
         *(count("kind", kind) for kind in ("assign", "access", "hex")),
         F.sha2(listed(F.filter("spans", lambda span: span["base"])), 256).alias("base_sha256"),
