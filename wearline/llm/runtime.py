@@ -14,12 +14,11 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.sources.folders import OwnFolder, child, scratch_folder, write_bytes
+from wearline.sources.folders import OwnFolder, child, releasing_shuffles, scratch_folder, write_bytes
 
 Batches = Iterator[pa.RecordBatch]
 
 CODE_ARCHIVE = "wearline-code.zip"
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Rows of intermediate tables can hold megabytes, so the writer must look at its buffers after every row.
 TABLE_OPTIONS = {
@@ -107,13 +106,8 @@ def stage(df: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
 
 def store(df: DataFrame, empty_folder: str) -> None:
     """Write a table whose rows may be large, and let Spark release the shuffles that led to it."""
-    spark = df.sparkSession
-    previous = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, True)
-    try:
+    with releasing_shuffles(df.sparkSession):
         df.write.options(**TABLE_OPTIONS).parquet(empty_folder, mode="append")
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, previous)
 
 
 def salted_join(rows: DataFrame, facts: DataFrame, key: str, spread_by: str, sizes: DataFrame | None = None):
