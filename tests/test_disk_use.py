@@ -6,12 +6,14 @@ from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
-from tests.support import wearing_fleet
+from tests.support import wearing_fleet, write_tables
 from wearline import schemas as S
 from wearline.models import training_set
 from wearline.models.boosting import RulModel, StateModel
 from wearline.models.experiment import Experiment
+from wearline.plans.full_run import FullRun
 from wearline.sources import folders
+from wearline.sources.writers import write_table
 
 
 def shuffle_files(spark):
@@ -51,3 +53,16 @@ def test_both_models_get_their_own_layout_from_one_checkpoint(spark, table, monk
     assert len(set(checkpoints.iterdir()) - before) == 1
     for label, examples in shared.items():
         assert examples == placed(training_set.TrainingSet.of(experiment.train, label, experiment.features, folds=4))
+
+
+def test_a_finished_stage_releases_the_shuffle_of_its_rows(spark, tmp_path, monkeypatch):
+    def watched(rows, path):
+        before = shuffle_files(spark)
+        write_table(rows, path)
+        released.append(all_released(spark, before))
+
+    released = []
+    monkeypatch.setattr("wearline.plans.full_run.write_table", watched)
+    tables = write_tables(tmp_path / "tables", telemetry=wearing_fleet(2))
+    FullRun(spark, tables, str(tmp_path / "output")).run_stage("telemetry")
+    assert released == [True]
