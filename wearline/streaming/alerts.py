@@ -13,7 +13,7 @@ from wearline.functions.clock import minutes_between, slot_start
 from wearline.functions.grading import CRITICAL, CRITICAL_WEAR_MM, DEGRADED, DEGRADED_WEAR_MM, is_failure
 from wearline.functions.numeric import finite
 from wearline.operators.assembly import MESSAGE_RECENCY, has_reading_key
-from wearline.operators.cleaning import drop_copies
+from wearline.operators.cleaning import merge_copies
 from wearline.operators.joins import matching
 from wearline.sources.folders import child, output_folder
 from wearline.sources.stored import KeyedTable
@@ -52,7 +52,7 @@ def raise_wear_alerts(feed: DataFrame, folder: str) -> StreamJob:
     limits = F.create_map(*map(F.lit, (DEGRADED, DEGRADED_WEAR_MM, CRITICAL, CRITICAL_WEAR_MM)))
     trigger = F.min_by(F.struct("message_id", S.CYCLE, "received_at", S.WEAR), F.struct(*MESSAGE_RECENCY))
     raised = (
-        drop_copies(feed.where(has_reading_key() & (finite(S.WEAR) >= DEGRADED_WEAR_MM)), ["message_id"])
+        merge_copies(feed.where(has_reading_key() & (finite(S.WEAR) >= DEGRADED_WEAR_MM)), ["message_id"])
         .select("*", F.explode(limits).alias("severity", "limit"))
         .where(F.col(S.WEAR) >= F.col("limit"))
         .groupBy(S.UNIT, "severity")
@@ -73,7 +73,7 @@ def match_failures(feed: DataFrame, tool_changes: DataFrame, folder: str) -> Str
     warnings = KeyedTable(feed.sparkSession, child(folder, "warnings"), WARNINGS, ["change_id"])
 
     def update(news: DataFrame, batch: int) -> None:
-        arrived = events.upsert(drop_copies(news, events.key), batch)
+        arrived = events.upsert(merge_copies(news, events.key), batch)
         with held(events.read(matching(_and_next_hour(arrived), UNIT_HOUR)).where("is_failure")) as failures:
             earlier = failures.withColumn("hour", F.col("hour") - F.lit(HOUR))
             messages = events.read(matching(_and_next_hour(earlier), UNIT_HOUR)).where("NOT is_failure")

@@ -9,7 +9,7 @@ from wearline import schemas as S
 from wearline.models.stored import score_rul, stored_rul_model
 from wearline.models.trees import Ensemble
 from wearline.operators.assembly import attach_conditions, has_reading_key
-from wearline.operators.cleaning import drop_copies, floor_sensors
+from wearline.operators.cleaning import floor_sensors, merge_copies
 from wearline.operators.metrics import error_figures, usable_predictions
 from wearline.sources.folders import child, output_folder
 from wearline.sources.readers import read_with_models
@@ -28,7 +28,7 @@ def score_messages(feed: DataFrame, jobs: DataFrame, model: Ensemble, folder: st
         with held(messages):
             scores.append(score_rul(attach_conditions(messages, jobs), model), batch)
 
-    new_messages = floor_sensors(drop_copies(feed.where(has_reading_key()), ["message_id"]))
+    new_messages = floor_sensors(merge_copies(feed.where(has_reading_key()), ["message_id"]))
     return StreamJob(folder, scores, [Sink("scores", new_messages, score)])
 
 

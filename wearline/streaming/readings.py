@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wearline import schemas as S
 from wearline.operators.assembly import MESSAGE_RECENCY, current_readings, has_reading_key, rejected_messages
-from wearline.operators.cleaning import drop_copies, floor_sensors, latest_per_key
+from wearline.operators.cleaning import floor_sensors, latest_per_key, merge_copies
 from wearline.operators.features import TREND_DEPTH, TREND_SIGNALS, add_trends
 from wearline.operators.health import HEALTH_WEIGHTS, grade_health, scale_signals, signal_extremes
 from wearline.operators.joins import matching
@@ -38,7 +38,7 @@ HEALTH_STATUS = S.record(
 def upsert_readings(feed: DataFrame, folder: str) -> StreamJob:
     """Keep the valid message of each reading in ``readings``, and those without a key in ``quarantine``."""
     spark = feed.sparkSession
-    messages = drop_copies(feed.where(has_reading_key()), ["message_id"])
+    messages = merge_copies(feed.where(has_reading_key()), ["message_id"])
     latest = floor_sensors(latest_per_key(messages, S.READING_KEY, MESSAGE_RECENCY, n_versions=F.count("*")))
     rejected = rejected_messages(feed)
     readings = KeyedTable(spark, child(folder, "readings"), latest.schema, S.READING_KEY)
