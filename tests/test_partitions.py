@@ -13,6 +13,7 @@ from wearline.settings import TASK_ROWS
 JOBS = [
     scoring.stored_model_rul_attributions,
     scoring.stored_model_rul_scores,
+    scoring.stored_model_state_drivers,
 ]
 
 
