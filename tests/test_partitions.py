@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tests.support import WEAR_STUMP, assert_same_rows, physical_plan, wearing_fleet, write_tables
 from wearline.operators.cleaning import drop_copies
-from wearline.plans import scoring
+from wearline.plans import health, scoring
 from wearline.settings import TASK_ROWS
 
 JOBS = [
     scoring.stored_model_rul_attributions,
     scoring.stored_model_rul_scores,
     scoring.stored_model_state_drivers,
+    health.first_critical_lead_time,
 ]
 
 
