@@ -1,16 +1,18 @@
 """What the jobs keep on disk while they run."""
 
 import time
+from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
-from tests.support import wearing_fleet, write_tables
+from tests.support import physical_plan, wearing_fleet, write_tables
 from wearline import schemas as S
 from wearline.models import training_set
 from wearline.models.boosting import RulModel, StateModel
 from wearline.models.experiment import Experiment
+from wearline.plans.archive import feature_table_refresh
 from wearline.plans.full_run import FullRun
 from wearline.sources import folders
 from wearline.sources.writers import write_table
@@ -66,3 +68,12 @@ def test_a_finished_stage_releases_the_shuffle_of_its_rows(spark, tmp_path, monk
     tables = write_tables(tmp_path / "tables", telemetry=wearing_fleet(2))
     FullRun(spark, tables, str(tmp_path / "output")).run_stage("telemetry")
     assert released == [True]
+
+
+def test_a_refreshed_table_is_read_without_shuffling_its_snapshot(run, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    text = ",".join(S.TELEMETRY.names) + "\n1,32," + "3.0," * len(S.SIGNALS) + "0,Critical\n"
+    upload = {"file_id": 1, "file_name": "late.csv", "received_at": datetime(2025, 1, 1), "csv_text": text}
+    refreshed = run(feature_table_refresh, telemetry=wearing_fleet(2), telemetry_files=[upload])
+    assert "SortMergeJoin" not in physical_plan(refreshed)
+    assert sorted(refreshed.groupBy(S.UNIT, "unit_refreshed").count().collect()) == [(1, True, 32), (2, False, 32)]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import WEAR_STUMP, assert_same_rows, physical_plan, wearing_fleet, write_tables
 from wearline.operators.cleaning import drop_copies
+from wearline.operators.features import engineer_features
 from wearline.plans import health, scoring
 from wearline.settings import TASK_ROWS
 
@@ -40,3 +41,12 @@ def test_a_job_takes_as_many_tasks_as_its_readings_need(spark, tmp_path, configu
     tasks = re.findall(r"(\d+)\), REPARTITION_BY_NUM", physical_plan(result))
     assert tasks and min(map(int, tasks)) >= 260 / 20
     assert_same_rows(result, expected)
+
+
+def test_features_are_sorted_in_as_many_tasks_as_the_readings_need(table, configure):
+    readings = table("telemetry", wearing_fleet(4))
+    expected = engineer_features(readings).toArrow()
+    configure(TASK_ROWS.key, "10")
+    features = engineer_features(readings)
+    assert features.rdd.getNumPartitions() >= 130 / 10
+    assert_same_rows(features, expected)

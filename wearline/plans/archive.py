@@ -10,13 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from wearline import schemas as S
 from wearline.concurrency import run_together
 from wearline.operators import archive
-from wearline.operators.joins import matching
+from wearline.operators.joins import matching, select_units
 from wearline.operators.uploads import winning_lines
 from wearline.sources.folders import child, materialize, output_folder
 from wearline.sources.readers import read_table, read_uploads
 from wearline.sources.stored import KeyedTable
 
 
+class _UnitTable(KeyedTable):
+    """A table of readings in which every upsert holds all rows of its units.
+
+    The changed units are far fewer than their readings, so the snapshot can be read without a shuffle.
+    """
+
+    def _unchanged(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        return select_units(snapshot, changes, keep=False)
+
+
 def telemetry_archive_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert new and re-measured readings from the CSV exports into the stored archive.
 
@@ -36,7 +46,7 @@ def feature_table_refresh(spark: SparkSession, data_dir: str, output_dir: str |
     are upserted in one step, which makes a stopped refresh safe to repeat.
     """
     path = child(output_folder(spark, output_dir), "feature_table")
-    table = KeyedTable(spark, path, archive.STORED_FEATURES, S.READING_KEY)
+    table = _UnitTable(spark, path, archive.STORED_FEATURES, S.READING_KEY)
     changes = materialize(_pending_changes(spark, data_dir, table, archive.starting_features))
     table.upsert(archive.refreshed_units(table.read(), changes))
     return table.read().select(*S.FEATURES.names, "unit_refreshed")

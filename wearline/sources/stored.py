@@ -122,12 +122,12 @@ class KeyedTable:
         changes = self._newest_changes(merged, recent, narrow)
         if not snapshot:
             return self._live(changes)
+        return self._live(changes).unionByName(self._unchanged(narrow(self._snapshots.read(snapshot)), changes))
+
+    def _unchanged(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         # Keys are compared as structs, in which null equals null.
         changed = changes.select(F.struct(*self.key).alias("changed"))
-        unchanged = narrow(self._snapshots.read(snapshot)).join(
-            changed, F.struct(*self.key) == F.col("changed"), "left_anti"
-        )
-        return self._live(changes).unionByName(unchanged)
+        return snapshot.join(changed, F.struct(*self.key) == F.col("changed"), "left_anti")
 
     def _next_batch(self) -> int:
         return max([-1, *self._snapshots.batches(), *self._changes.batches()]) + 1
