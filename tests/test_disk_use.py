@@ -1,5 +1,6 @@
 """What the jobs keep on disk while they run."""
 
+import gzip
 import time
 from datetime import datetime
 from pathlib import Path
@@ -7,13 +8,15 @@ from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
-from tests.support import physical_plan, wearing_fleet, write_tables
+from tests.support import assert_same_rows, physical_plan, wearing_fleet, write_tables
 from wearline import schemas as S
 from wearline.models import training_set
 from wearline.models.boosting import RulModel, StateModel
 from wearline.models.experiment import Experiment
 from wearline.plans.archive import feature_table_refresh
+from wearline.plans.features import feature_engineering_job
 from wearline.plans.full_run import FullRun
+from wearline.settings import MAX_PLAIN_CSV_ROWS
 from wearline.sources import folders
 from wearline.sources.writers import write_table
 
@@ -77,3 +80,14 @@ def test_a_refreshed_table_is_read_without_shuffling_its_snapshot(run, configure
     refreshed = run(feature_table_refresh, telemetry=wearing_fleet(2), telemetry_files=[upload])
     assert "SortMergeJoin" not in physical_plan(refreshed)
     assert sorted(refreshed.groupBy(S.UNIT, "unit_refreshed").count().collect()) == [(1, True, 32), (2, False, 32)]
+
+
+def test_a_large_feature_table_is_the_same_csv_gzipped(spark, tmp_path, configure):
+    def parts(output):
+        return [path.read_bytes() for path in sorted((tmp_path / output / "features.csv").glob("part-*"))]
+
+    tables = write_tables(tmp_path / "tables", telemetry=wearing_fleet(2))
+    plain = feature_engineering_job(spark, tables, tmp_path / "plain")
+    configure(MAX_PLAIN_CSV_ROWS.key, "10")
+    assert_same_rows(feature_engineering_job(spark, tables, tmp_path / "packed"), plain)
+    assert list(map(gzip.decompress, parts("packed"))) == parts("plain") != []
