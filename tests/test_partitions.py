@@ -16,6 +16,7 @@ JOBS = [
     scoring.stored_model_rul_scores,
     scoring.stored_model_state_drivers,
     health.first_critical_lead_time,
+    health.health_index_job,
 ]
 
 
