@@ -17,6 +17,7 @@ JOBS = [
     scoring.stored_model_state_drivers,
     health.first_critical_lead_time,
     health.health_index_job,
+    scoring.stored_model_state_scores,
 ]
 
 
