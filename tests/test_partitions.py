@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import WEAR_STUMP, assert_same_rows, physical_plan, wearing_fleet, write_tables
+from wearline import schemas as S
+from wearline.models.learning_curve import learning_curve
 from wearline.operators.cleaning import drop_copies
 from wearline.operators.features import engineer_features
 from wearline.plans import health, scoring
@@ -52,3 +54,9 @@ def test_features_are_sorted_in_as_many_tasks_as_the_readings_need(table, config
     features = engineer_features(readings)
     assert features.rdd.getNumPartitions() >= 130 / 10
     assert_same_rows(features, expected)
+
+
+def test_a_learning_curve_is_summed_up_before_it_becomes_rows(table):
+    curve = learning_curve(table("telemetry", wearing_fleet(1)), table("model_leaves", WEAR_STUMP), [S.UNIT])
+    assert "Generate" not in physical_plan(curve).rsplit("HashAggregate", 1)[1]
+    assert curve.select("trees", "n_rows").collect() == [(1, 31)]

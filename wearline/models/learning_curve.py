@@ -10,7 +10,7 @@ import itertools
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline import schemas as S
@@ -19,6 +19,8 @@ from wearline.models.routing import routed_score
 from wearline.models.trees import MAX_EXPRESSION_LEAVES, Ensemble, read_ensembles
 from wearline.operators.cleaning import nullify_non_finite
 
+_POINT = "struct<trees: int, n_rows: long, mae: double, rmse: double>"
+
 
 def learning_curve(readings: DataFrame, leaves: DataFrame, by: Sequence[str] = (), points: int = 20) -> DataFrame:
     """Per group of ``by``, the errors of the life model in ``leaves`` if it ended with the tree numbered ``trees``.
@@ -30,16 +32,19 @@ def learning_curve(readings: DataFrame, leaves: DataFrame, by: Sequence[str] = (
     stretches = _stretches(leaves, points)
     is_large = sum(len(tree) for stretch in stretches.values() for tree in stretch.trees) > MAX_EXPRESSION_LEAVES
     scores = [routed_score(x) if is_large and x.features else x.score() for x in stretches.values()]
-    scored = nullify_non_finite(readings.where(F.isnotnull(S.RUL))).select(
-        *by, S.RUL, F.array(*scores).cast("array<double>").alias("scores")
-    )
-    totals = F.array(*itertools.accumulate(F.col("scores")[at] for at in range(len(scores)))).cast("array<double>")
-    trees, error = F.get(F.lit(list(stretches)).cast("array<int>"), "at"), F.col("predicted") - F.col(S.RUL)
-    curve = (
-        scored.select(*by, S.RUL, F.posexplode(totals).alias("at", "predicted"))
-        .groupBy(*by, trees.alias("trees"))
-        .agg(F.count("*").alias("n_rows"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error**2)).alias("rmse"))
-    )
+    names = [f"_trees{trees}" for trees in stretches]
+    scored = nullify_non_finite(readings.where(F.isnotnull(S.RUL))).withColumns(dict(zip(names, scores)))
+    totals = itertools.accumulate(map(F.col, names))
+    errors = scored.select(*by, *[(total - F.col(S.RUL)).alias(name) for name, total in zip(names, totals)])
+
+    def point(trees: int, error: Column) -> Column:
+        n_rows = F.count("*")
+        mae, mse = (F.try_divide(F.sum(loss), n_rows) for loss in (F.abs(error), error * error))
+        return F.struct(F.lit(trees), n_rows, mae, F.sqrt(mse)).cast(_POINT)
+
+    # Every size is a column until the readings are summed up, so a reading is grouped once and not once per size.
+    sizes = F.array(*map(point, stretches, map(F.col, names))).cast(f"array<{_POINT}>")
+    curve = errors.groupBy(*by).agg(sizes.alias("sizes")).select(*by, F.inline("sizes")).where("n_rows > 0")
     return curve.withColumn("is_best", F.rank().over(Window.partitionBy(*by).orderBy(settled("mae"), "trees")) == 1)
 
 
