@@ -20,6 +20,7 @@ JOBS = [
     health.first_critical_lead_time,
     health.health_index_job,
     scoring.stored_model_state_scores,
+    scoring.stored_model_error_slices,
 ]
 
 
