@@ -21,6 +21,7 @@ JOBS = [
     health.health_index_job,
     scoring.stored_model_state_scores,
     scoring.stored_model_error_slices,
+    health.health_band_vs_wear_state,
 ]
 
 
