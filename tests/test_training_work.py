@@ -2,12 +2,13 @@
 
 import math
 import re
+from functools import partial
 
 from tests.support import unit_rows, wearing_fleet, write_tables
 from wearline import schemas as S
-from wearline.models.boosting import RulModel, Settings, StateModel
+from wearline.models.boosting import RulModel, Settings, StateModel, saved_ensembles
 from wearline.models.experiment import Experiment
-from wearline.models.training_set import MISSING, feature_vector
+from wearline.models.training_set import MISSING, Layouts, feature_vector
 from wearline.operators.features import engineer_features
 from wearline.plans import training
 
@@ -31,3 +32,16 @@ def test_held_out_readings_are_scored_in_methods_that_the_jvm_compiles(spark, ta
 def test_every_kind_of_missing_value_becomes_the_same_number(table):
     rows = table("telemetry", unit_rows(rpm=[1.5, None, math.nan, math.inf, -math.inf])).orderBy(S.CYCLE)
     assert [vector[0] for (vector,) in rows.select(feature_vector([S.RPM])).collect()] == [1.5, *[MISSING] * 4]
+
+
+def test_the_fleet_models_share_one_layout_and_equal_those_fitted_alone(spark, run, table, tmp_path, monkeypatch):
+    laid_out, lay_out = [], Layouts._lay_out
+    monkeypatch.setattr(Layouts, "_lay_out", lambda self, tasks: laid_out.append(tasks) or lay_out(self, tasks))
+    rows, settings = wearing_fleet(4), Settings(trees=2, max_depth=2, learning_rate=0.3, row_fraction=0.8)
+    for at, row in enumerate(rows[::5]):
+        row[S.RUL if at % 2 else S.STATE] = None
+    run(partial(training.live_fleet_forecast, output_dir=tmp_path / "out", settings=settings), telemetry=rows)
+    assert len(laid_out) == 1
+    for kind in (RulModel, StateModel):
+        alone = kind.fit(engineer_features(table("telemetry", rows)), settings)
+        assert saved_ensembles(spark, str(tmp_path / "out" / "fleet_models" / kind.label)) == alone.ensembles(spark)
