@@ -4,11 +4,15 @@ import math
 import re
 from functools import partial
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.support import unit_rows, wearing_fleet, write_tables
 from wearline import schemas as S
 from wearline.models.boosting import RulModel, Settings, StateModel, saved_ensembles
 from wearline.models.experiment import Experiment
-from wearline.models.training_set import MISSING, Layouts, feature_vector
+from wearline.models.stages import RulRegressor
+from wearline.models.training_set import MISSING, Layouts, TrainingSet, feature_vector
 from wearline.operators.features import engineer_features
 from wearline.plans import training
 
@@ -45,3 +49,18 @@ def test_the_fleet_models_share_one_layout_and_equal_those_fitted_alone(spark, r
     for kind in (RulModel, StateModel):
         alone = kind.fit(engineer_features(table("telemetry", rows)), settings)
         assert saved_ensembles(spark, str(tmp_path / "out" / "fleet_models" / kind.label)) == alone.ensembles(spark)
+
+
+def test_a_pipeline_stage_computes_the_features_of_a_row_once(spark, table):
+    computed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: computed.add(1) or value, "double")
+    readings = table("telemetry", wearing_fleet(2))
+    RulRegressor(trees=1, max_depth=1, features=[S.WEAR]).fit(readings.withColumn(S.WEAR, counted(S.WEAR)))
+    assert computed.value == readings.count()
+
+
+def test_rows_that_were_only_counted_have_no_version(table):
+    counted = TrainingSet.of(table("telemetry", wearing_fleet(1)), S.RUL, [S.WEAR], versioned=False)
+    assert counted.n_rows == 31
+    with pytest.raises(ValueError, match="not versioned"):
+        assert counted.version
