@@ -22,6 +22,10 @@ STUMP = Settings(trees=1, max_depth=1, learning_rate=0.3)
 MAX_COMPILED_BYTES = 8000
 
 
+class StopAtFit(Exception):
+    """Ends a job at its first fit."""
+
+
 def test_held_out_readings_are_scored_in_methods_that_the_jvm_compiles(spark, table, tmp_path, configure, capsys):
     configure("spark.sql.adaptive.enabled", "false")
     experiment = Experiment.of(engineer_features(table("telemetry", wearing_fleet(4))))
@@ -64,3 +68,21 @@ def test_rows_that_were_only_counted_have_no_version(table):
     assert counted.n_rows == 31
     with pytest.raises(ValueError, match="not versioned"):
         assert counted.version
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        training.state_probability_job,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_a_job_without_a_search_counts_its_rows_without_reading_their_features(run, monkeypatch, job):
+    def stop(training_rows, settings, *classes):
+        raise StopAtFit(training_rows.tallies)
+
+    for kind in (RulModel, StateModel):
+        monkeypatch.setattr(kind, "fit_on", stop)
+    with pytest.raises(StopAtFit) as stopped:
+        run(job, telemetry=wearing_fleet(3))
+    assert {tally.checksum for tally in stopped.value.args[0]} == {None}
