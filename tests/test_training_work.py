@@ -74,6 +74,7 @@ def test_rows_that_were_only_counted_have_no_version(table):
     "job",
     [
         training.state_probability_job,
+        training.tool_risk_ranking,
     ],
     ids=lambda job: job.__name__,
 )
