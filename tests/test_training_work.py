@@ -75,6 +75,7 @@ def test_rows_that_were_only_counted_have_no_version(table):
     [
         training.state_probability_job,
         training.tool_risk_ranking,
+        training.model_export_job,
     ],
     ids=lambda job: job.__name__,
 )
