@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.support import unit_rows, wearing_fleet, write_tables
 from wearline import schemas as S
+from wearline.models import training_set
 from wearline.models.boosting import RulModel, Settings, StateModel, saved_ensembles
-from wearline.models.experiment import Experiment
+from wearline.models.experiment import ABLATION_SETS, Experiment
 from wearline.models.stages import RulRegressor
 from wearline.models.training_set import MISSING, Layouts, TrainingSet, feature_vector
 from wearline.operators.features import engineer_features
@@ -70,6 +71,21 @@ def test_rows_that_were_only_counted_have_no_version(table):
         assert counted.version
 
 
+def test_an_ablation_shuffles_its_rows_once_and_fits_the_same_models(table, monkeypatch):
+    monkeypatch.setattr(training_set, "MIN_ROWS_PER_TASK", 30)
+    laid_out, lay_out = [], Layouts._lay_out
+    monkeypatch.setattr(Layouts, "_lay_out", lambda self, tasks: laid_out.append(tasks) or lay_out(self, tasks))
+    rows, settings = wearing_fleet(6), Settings(trees=2, max_depth=2, learning_rate=0.3, row_fraction=0.8)
+    for at, row in enumerate(rows):
+        row[S.RPM], row[S.VIBRATION] = at % 7, None if at % 5 else row[S.RUL] / 2
+    experiment = Experiment.of(engineer_features(table("telemetry", rows)))
+    errors = dict(experiment.ablation(settings=settings).select("feature_set", "mae").collect())
+    assert len(laid_out) == 1
+    for name, features in ABLATION_SETS.items():
+        alone = experiment.predictions(RulModel.fit(experiment.train, settings, features))
+        assert errors[name] == pytest.approx(alone.agg(F.avg(F.abs(F.expr("predicted - actual")))).first()[0], 1e-12)
+
+
 @pytest.mark.parametrize(
     "job",
     [
