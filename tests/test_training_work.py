@@ -92,6 +92,7 @@ def test_an_ablation_shuffles_its_rows_once_and_fits_the_same_models(table, monk
         training.state_probability_job,
         training.tool_risk_ranking,
         training.model_export_job,
+        training.model_promotion_job,
     ],
     ids=lambda job: job.__name__,
 )
