@@ -93,6 +93,7 @@ def test_an_ablation_shuffles_its_rows_once_and_fits_the_same_models(table, monk
         training.tool_risk_ranking,
         training.model_export_job,
         training.model_promotion_job,
+        training.all_columns_training_job,
     ],
     ids=lambda job: job.__name__,
 )
