@@ -2,18 +2,20 @@
 
 import math
 import re
+import time
 from functools import partial
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from tests.support import unit_rows, wearing_fleet, write_tables
 from wearline import schemas as S
-from wearline.models import training_set
+from wearline.models import boosting, training_set
 from wearline.models.boosting import RulModel, Settings, StateModel, saved_ensembles
 from wearline.models.experiment import ABLATION_SETS, Experiment
 from wearline.models.stages import RulRegressor
-from wearline.models.training_set import MISSING, Layouts, TrainingSet, feature_vector
+from wearline.models.training_set import MISSING, Layouts, Tally, TrainingSet, feature_vector
 from wearline.operators.features import engineer_features
 from wearline.plans import training
 
@@ -106,3 +108,22 @@ def test_a_job_without_a_search_counts_its_rows_without_reading_their_features(r
     with pytest.raises(StopAtFit) as stopped:
         run(job, telemetry=wearing_fleet(3))
     assert {tally.checksum for tally in stopped.value.args[0]} == {None}
+
+
+@pytest.mark.parametrize(("n_rows", "at_once"), [(3_000_000, 2), (10**12, 1)])
+def test_large_fits_run_in_pairs_only_while_the_cache_holds_both(spark, table, monkeypatch, n_rows, at_once):
+    running, seen = [], []
+
+    def pretend_to_fit(learner, rows):
+        running.append(learner)
+        time.sleep(0.5)
+        seen.append(len(running))
+        running.remove(learner)
+
+    monkeypatch.setattr(GBTClassifier, "fit", pretend_to_fit)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    assert n_rows > 2 * boosting.MAX_ROWS_PER_TASK
+    rows = table("telemetry", unit_rows(rpm=[1, 2, 3], tool_state=["Healthy", "Degraded", "Critical"]))
+    tallies = tuple(Tally(None, state, n_rows // 3, None) for state in ("Healthy", "Degraded", "Critical"))
+    StateModel.fit_on(TrainingSet(spark, S.STATE, (S.RPM,), tallies, lambda: rows), STUMP)
+    assert max(seen) == at_once
